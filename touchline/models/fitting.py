@@ -1,0 +1,58 @@
+"""Fit MLlib models on named columns, and hand them back as column expressions that score rows in the JVM."""
+
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A little shrinkage keeps correlated features, and classes that a few rows separate, from blowing up.
+RIDGE = 1e-3
+# The share of every forecast that is spread evenly, so that no class is ever ruled out.
+_DOUBT = 1e-6
+
+
+def linear_combination(features: Sequence[str], coefficients: Iterable[float], constant: float) -> Column:
+    """The constant plus each feature times its coefficient."""
+    terms = [f"{coefficient:.17e} * {feature}" for coefficient, feature in zip(coefficients, features)]
+    return F.expr(" + ".join([f"{constant:.17e}", *terms]))
+
+
+def _examples(training: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
+    return assembled.select("features", label.cast("double").alias("label"))
+
+
+def fit_linear(training: DataFrame, features: Sequence[str], label: str, ridge: float = RIDGE) -> Column:
+    """The least-squares prediction of `label`, from the normal equations. Null if there are no training rows."""
+    if training.isEmpty():
+        return F.lit(None).cast("double")
+    regression = LinearRegression(solver="normal", regParam=ridge, tol=1e-14, maxIter=1_000)
+    model = regression.fit(_examples(training, features, F.col(label)))
+    return linear_combination(features, model.coefficients.toArray(), model.intercept)
+
+
+def fit_class_chances(
+    training: DataFrame,
+    features: Sequence[str],
+    label: str,
+    classes: Sequence[str],
+) -> dict[str, Column]:
+    """The chance of each class by multinomial logistic regression. Even chances if there are no training rows."""
+    if training.isEmpty():
+        return dict.fromkeys(classes, F.lit(1 / len(classes)))
+    examples = _examples(training, features, F.array_position(F.lit(list(classes)), F.col(label)) - 1)
+    # Declaring the classes keeps one in the model even if no training row has it.
+    examples = examples.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(classes)}})
+    model = LogisticRegression(family="multinomial", regParam=RIDGE, tol=1e-4).fit(examples)
+
+    rows = zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray().clip(-100, 100))
+    scores = [linear_combination(features, coefficients, constant) for coefficients, constant in rows]
+    highest = F.greatest(*scores)
+    odds = [F.exp(score - highest) for score in scores]
+    total = reduce(operator.add, odds)
+    return {name: (1 - _DOUBT) * own / total + _DOUBT / len(classes) for name, own in zip(classes, odds)}
