@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from touchline.plans.ingest import ingest_downloads
 from touchline.plans.load import LAKE_TABLE, MATCH_TABLE, rebuild_match_table, register_lake
 from touchline.plans.transform import STATS_TABLE, TRANSFORMED_FOLDER, load_season_stats, write_season_stats
+from touchline.sources.storage import absolute
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,9 +64,9 @@ def full_refresh(
 def _require_separate_folders(warehouse: Warehouse, targets: RefreshTargets) -> None:
     """Replacing one output must not take another with it."""
     tables = [warehouse.folder(table) for table in (targets.match_table, targets.stats_table)]
-    folders = [folder.rstrip("/") + "/" for folder in (targets.lake_folder, targets.transformed_folder, *tables)]
-    for outer, inner in permutations(folders, 2):
-        if inner.startswith(outer):
+    others = [absolute(warehouse.spark, folder) for folder in (targets.lake_folder, targets.transformed_folder)]
+    for outer, inner in permutations(tables + others, 2):
+        if f"{inner}/".startswith(f"{outer}/"):
             raise ValueError(f"Each output needs a folder of its own, but {inner} lies in {outer}")
 
 

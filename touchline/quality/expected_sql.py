@@ -1,11 +1,13 @@
 """What the quality checks must return, stated independently as DuckDB SQL over the input tables."""
 
 from touchline.operators.expected_sql import DISTINCT_MATCHES, DISTINCT_SIDES, PLAYED_SIDES, SEASON_DATES, START_YEAR
-from touchline.schema import SOURCE_HEADERS, STATISTIC_COLUMNS
+from touchline.schema import GOAL_COLUMNS, HALF_TIME_COLUMNS, PRICE_COLUMNS, SOURCE_HEADERS, STATISTIC_COLUMNS
 from touchline.sources.expected_sql import CHECKED_LINES, LINES
 
 _SOURCE_HEADERS = str(list(SOURCE_HEADERS.values()))
-_STATISTICS = f"[{', '.join(STATISTIC_COLUMNS)}]"
+_GOALS = ", ".join(GOAL_COLUMNS + HALF_TIME_COLUMNS)
+_STATISTICS = ", ".join(STATISTIC_COLUMNS)
+_PRICES = ", ".join(PRICE_COLUMNS)
 
 FILE_AUDIT = f"""
     SELECT FileID, FileName,
@@ -81,9 +83,8 @@ RULE_VIOLATIONS = f"""
                     AS half_time_over_full_time,
                 HomeTeamShots BETWEEN 0 AND HomeTeamShotsOnTarget - 1
                     OR AwayTeamShots BETWEEN 0 AND AwayTeamShotsOnTarget - 1 AS on_target_over_shots,
-                least(*COLUMNS('TeamGoals$')) < 0 OR list_min({_STATISTICS}) < -1 AS negative_count,
-                least(*COLUMNS('^(B365|Market)')) <= 1 OR NOT isfinite(greatest(*COLUMNS('^(B365|Market)')))
-                    AS bad_price
+                least({_GOALS}) < 0 OR least({_STATISTICS}) < -1 AS negative_count,
+                least({_PRICES}) <= 1 OR NOT isfinite(greatest({_PRICES})) AS bad_price
             FROM {DISTINCT_MATCHES}
         ) ON COLUMNS(* EXCLUDE MatchID) INTO NAME RuleName VALUE Broken
     ) WHERE Broken
@@ -91,7 +92,7 @@ RULE_VIOLATIONS = f"""
 
 BEST_ENTRIES = f"""
     SELECT * EXCLUDE (Known), count(*) OVER same AS SourceRows, count(DISTINCT MatchID) OVER same AS SourceIds
-    FROM (SELECT *, len([value FOR value IN {_STATISTICS} IF value <> -1]) AS Known FROM match_records)
+    FROM (SELECT *, len([value FOR value IN [{_STATISTICS}] IF value <> -1]) AS Known FROM match_records)
     WINDOW same AS (
         PARTITION BY Date, HomeTeam, AwayTeam,
                      CASE WHEN Date IS NULL OR HomeTeam IS NULL OR AwayTeam IS NULL THEN MatchID END

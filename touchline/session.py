@@ -1,5 +1,7 @@
 """Spark sessions for the command line and for tests. Library functions use the session they are given."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -18,13 +20,14 @@ def cluster_session() -> SparkSession:
     return SparkSession.builder.appName("touchline").config(map=_SETTINGS).getOrCreate()
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with one shuffle partition per core and no web page."""
     local_settings = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        **(settings or {}),
     }
     builder = SparkSession.builder.appName("touchline").master(f"local[{cores}]")
     return builder.config(map=_SETTINGS | local_settings).getOrCreate()

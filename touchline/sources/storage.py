@@ -51,6 +51,12 @@ def read_parquet_or_empty(spark: SparkSession, folder: str, schema: StructType |
     return spark.read.schema(schema).parquet(folder)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A path with its file system named. The catalog would resolve a relative one differently from a writer."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def read_marker(spark: SparkSession, location: str) -> str:
     """The text of a small file; empty if there is no such file."""
     file_system, path = _locate(spark, location)

@@ -1,5 +1,7 @@
 """Readers for the four input tables of a data folder. Each table is a Parquet file or a folder of them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -39,6 +41,17 @@ def read_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FILTER_SCHEMA).parquet(table_path(data_dir, FILTERS))
 
 
+def read_source(
+    spark: SparkSession,
+    source: str,
+    data_format: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """A table from elsewhere: by its catalog name, or through any data source, with options such as credentials."""
+    reader = spark.read.options(**(options or {}))
+    return reader.load(source, data_format) if data_format else reader.table(source)
+
+
 def stream_updates(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The update feed as a stream that picks up files as they land."""
     return _stream(spark, data_dir, UPDATES, UPDATE_SCHEMA, files_per_batch)

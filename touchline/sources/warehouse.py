@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from touchline.sources.storage import new_work_folder
+from touchline.sources.storage import absolute, new_work_folder
 
 
 def _quoted(identifier: str) -> str:
@@ -22,7 +22,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = absolute(spark, root)
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :root", {"root": self.root})
 
@@ -69,7 +69,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
             f"OPTIONS (pathGlobFilter '*.parquet') {partitioning} LOCATION :folder",
-            {"folder": folder},
+            {"folder": absolute(self.spark, folder)},
         )
         if partition_by:
             self.spark.catalog.recoverPartitions(name)
