@@ -7,14 +7,14 @@
 Weight). Each combination of keys is a system of its own. Repeating the update from all ones must
 converge to the solution.
 
-Plain repetition needs hundreds of sweeps when leagues are only loosely linked. After every few sweeps
-the iteration therefore jumps to the mix of their values that has the smallest residual (reduced rank
-extrapolation), which saves about three sweeps in four. No value jumps across zero, which keeps
-equations that divide by their unknowns on safe ground.
+Plain repetition needs hundreds of sweeps when leagues are only loosely linked. After every cycle of a few
+sweeps the iteration therefore jumps to the mix of their values that has the smallest residual (reduced
+rank extrapolation), which saves about three sweeps in four.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
@@ -27,20 +27,28 @@ from touchline.sources.storage import checkpoint
 
 send_to_tasks_by_value(__name__)
 
-# Plain arithmetic on `nodes["Attribute"]` and the pulled sums, so that it works on Spark columns and NumPy arrays.
-Update = Callable[[Any, Any], Any]
-
-# A system is solved when a sweep changes no value by more than this, or by this share if the value is above 1.
+# A system is solved when no step of a sweep is larger than this.
 TOLERANCE = 1e-10
 SWEEPS_PER_CYCLE = 8
 MAX_CYCLES = 2_000
 
 
+@dataclass(frozen=True)
+class Equation:
+    """How a node's value follows from its attributes and from what it pulls."""
+
+    update: Callable[[Any, Any], Any]
+    """Plain arithmetic on `node["Attribute"]` and the pulled sum, so that it works on Spark columns and on arrays."""
+
+    positive: bool = False
+    """Values are above zero and move by ratios. Two factors that offset each other only converge when seen so."""
+
+
 def solve_by_group(
     nodes: DataFrame,
     links: DataFrame,
     keys: Sequence[str],
-    update: Update,
+    equation: Equation,
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """The nodes with their `Value` and `Pulled` at the solution.
@@ -50,21 +58,27 @@ def solve_by_group(
     """
     sizes = GroupSizes.measure(links, keys, task_rows)
     packs = max(nodes.sparkSession.sparkContext.defaultParallelism, math.ceil(sizes.total_rows / task_rows))
-    solved = _solve_in_packs(sizes.fitting(nodes), sizes.fitting(links), keys, update, packs)
+    solved = _solve_in_packs(sizes.fitting(nodes), sizes.fitting(links), keys, equation, packs)
     if not sizes.oversized_rows:
         return solved
-    return solved.unionByName(solve_spread(sizes.oversized(nodes), sizes.oversized(links), keys, update, task_rows))
+    return solved.unionByName(solve_spread(sizes.oversized(nodes), sizes.oversized(links), keys, equation, task_rows))
 
 
-def _extrapolation_weights(step_products: np.ndarray) -> np.ndarray:
-    """Weights that add up to 1 and make the mix of the sweeps' steps as short as possible."""
+def _jump_coefficients(step_products: np.ndarray) -> np.ndarray:
+    """The multiples of a cycle's steps that lead from its last values to the best mix of all its values."""
     lengths = np.sqrt(np.diag(step_products))
     cosines = step_products / np.outer(lengths, lengths)
     weights = np.linalg.solve(cosines + 1e-13 * np.eye(len(lengths)), 1 / lengths) / lengths
-    return weights / weights.sum()
+    return (weights - weights.cumsum()) / weights.sum()
 
 
-def _solve_in_packs(nodes: DataFrame, links: DataFrame, keys: Sequence[str], update: Update, packs: int) -> DataFrame:
+def _solve_in_packs(
+    nodes: DataFrame,
+    links: DataFrame,
+    keys: Sequence[str],
+    equation: Equation,
+    packs: int,
+) -> DataFrame:
     """Hash whole systems into packs, and treat each pack as one sparse system in NumPy."""
 
     def solve(pack_nodes: pd.DataFrame, pack_links: pd.DataFrame) -> pd.DataFrame:
@@ -78,7 +92,7 @@ def _solve_in_packs(nodes: DataFrame, links: DataFrame, keys: Sequence[str], upd
         def pull(values: np.ndarray) -> np.ndarray:
             return np.bincount(targets, weights * values[sources], len(index))
 
-        values = _fixed_point(lambda values: update(attributes, pull(values)), np.ones(len(index)))
+        values = _fixed_point(lambda values: equation.update(attributes, pull(values)), len(index), equation.positive)
         return pack_nodes.assign(Value=values, Pulled=pull(values))
 
     pack = F.pmod(F.xxhash64(*keys), F.lit(packs))
@@ -87,16 +101,17 @@ def _solve_in_packs(nodes: DataFrame, links: DataFrame, keys: Sequence[str], upd
     return cogrouped(packed_nodes, packed_links, "Pack").applyInPandas(solve, schema).drop("Pack")
 
 
-def _fixed_point(sweep: Callable[[np.ndarray], np.ndarray], values: np.ndarray) -> np.ndarray:
+def _fixed_point(sweep: Callable[[np.ndarray], np.ndarray], size: int, positive: bool) -> np.ndarray:
+    values = np.ones(size)
     for _ in range(MAX_CYCLES):
         trail = [values]
         for _ in range(SWEEPS_PER_CYCLE):
             trail.append(sweep(trail[-1]))
-        steps = np.diff(trail, axis=0) / np.maximum(np.abs(trail[-1]), 1)
+        steps = np.diff(np.log(trail) if positive else trail, axis=0)
         if np.abs(steps[-1]).max() < TOLERANCE:
             return trail[-1]
-        mixed = _extrapolation_weights(steps @ steps.T) @ np.array(trail[1:])
-        values = np.where(mixed * trail[-1] > 0, mixed, trail[-1])
+        jump = (_jump_coefficients(steps @ steps.T) @ steps).clip(-1, 1)
+        values = trail[-1] * np.exp(jump) if positive else trail[-1] + jump
     raise ArithmeticError("The rating equations did not converge.")
 
 
@@ -104,56 +119,63 @@ def solve_spread(
     nodes: DataFrame,
     links: DataFrame,
     keys: Sequence[str],
-    update: Update,
+    equation: Equation,
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
-    """Like `solve_by_group`, for systems of any size: every sweep is a join and an aggregation.
+    """Like `solve_by_group`, for systems of any size: a sweep is a join and an aggregation, and a cycle one query.
 
     The links are partitioned by Source once and stay in place; only values travel. The links of a
     Source with more than `task_rows` of them are salted over several partitions.
     """
     source = [*keys, "Source"]
-    salts = links.groupBy(*source).agg(F.ceil(F.count("*") / task_rows).alias("Salts"))
-    salted_links = links.join(salts, source).withColumn("Salt", F.pmod(F.xxhash64("Node"), "Salts")).drop("Salts")
-    placed_links = salted_links.repartition(*source, "Salt").persist()
-    state = nodes.join(salts.withColumnRenamed("Source", "Node"), [*keys, "Node"], "left")
-    node_columns = state.columns
-    state = checkpoint(state.withColumn("Value0", F.lit(1.0)))
+    salts = links.groupBy(*source).agg(F.ceil(F.count("*") / task_rows).alias("Salts")).where("Salts > 1")
+    nodes_with_salts = nodes.join(salts.withColumnRenamed("Source", "Node"), [*keys, "Node"], "left")
+    state = checkpoint(nodes_with_salts.fillna({"Salts": 1}).withColumn("Value0", F.lit(1.0)))
+    node_columns = state.drop("Value0").columns
+
+    # A node's own row gets through a sweep along a link without weight, so each sweep reads the one before once.
+    links = links.unionByName(state.selectExpr(*keys, "Node", "Node AS Source"), allowMissingColumns=True)
+    if not state.where("Salts > 1").isEmpty():
+        salt = F.zeroifnull(F.pmod(F.xxhash64("Node"), "Salts"))
+        links = links.join(salts, source, "left").withColumn("Salt", salt).drop("Salts")
+        source.append("Salt")
+    placed_links = links.repartition(*source).persist()
+
     last = f"Value{SWEEPS_PER_CYCLE}"
+    step = "ln(Value{} / Value{})" if equation.positive else "(Value{} - Value{})"
+    steps = [step.format(sweep + 1, sweep) for sweep in range(SWEEPS_PER_CYCLE)]
     try:
         for _ in range(MAX_CYCLES):
             for sweep in range(SWEEPS_PER_CYCLE):
-                pulled = _with_pulled(state, placed_links, keys, f"Value{sweep}")
-                state = checkpoint(pulled.withColumn(f"Value{sweep + 1}", update(pulled, pulled["Pulled"])))
-            last_change, step_products = _measure_steps(state)
-            if last_change < TOLERANCE:
+                state = _with_pulled(state.drop("Pulled"), placed_links, keys, source, f"Value{sweep}")
+                state = state.withColumn(f"Value{sweep + 1}", equation.update(state, state["Pulled"]))
+            state = checkpoint(state)
+            last_step, step_products = _measure_steps(state, steps)
+            if last_step < TOLERANCE:
                 return state.select(*nodes.columns, F.col(last).alias("Value"), "Pulled")
-            weights = _extrapolation_weights(step_products)
-            mixed = " + ".join(f"{weight:.17e} * Value{sweep}" for sweep, weight in enumerate(weights, start=1))
-            state = state.selectExpr(*node_columns, f"if(({mixed}) * {last} > 0, {mixed}, {last}) AS Value0")
+            terms = (f"{multiple:.17e} * {step}" for multiple, step in zip(_jump_coefficients(step_products), steps))
+            jump = f"least(greatest({' + '.join(terms)}, -1D), 1D)"
+            start = f"{last} * exp({jump})" if equation.positive else f"{last} + {jump}"
+            state = state.selectExpr(*node_columns, f"{start} AS Value0")
     finally:
         placed_links.unpersist()
     raise ArithmeticError("The rating equations did not converge.")
 
 
-def _with_pulled(state: DataFrame, placed_links: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    values = state.selectExpr(*keys, "Node AS Source", "explode(sequence(0, Salts - 1)) AS Salt", value)
-    sent = placed_links.join(values.hint("shuffle_hash"), [*keys, "Source", "Salt"])
-    # Each node's own row joins the rows sent to it, and the sums pass its other columns through unchanged.
-    own = state.withColumn("Pulled", F.lit(0.0))
-    sums = [F.expr(f"sum({name}) AS {name}") for name in own.columns if name not in (*keys, "Node")]
-    rows = own.unionByName(sent.selectExpr(*keys, "Node", f"Weight * {value} AS Pulled"), allowMissingColumns=True)
-    return rows.groupBy(*keys, "Node").agg(*sums)
+def _with_pulled(state: DataFrame, links: DataFrame, keys: Sequence[str], source: list[str], value: str) -> DataFrame:
+    carried = [name for name in state.columns if name not in (*keys, "Node")]
+    salt = ["explode(sequence(0, Salts - 1)) AS Salt"] if "Salt" in source else []
+    sent = links.join(state.selectExpr(*keys, "Node AS Source", *salt, *carried).hint("shuffle_hash"), source)
+    own_columns = [F.expr(f"max(if(Weight IS NULL, {name}, NULL)) AS {name}") for name in carried]
+    return sent.groupBy(*keys, "Node").agg(*own_columns, F.expr(f"zeroifnull(sum(Weight * {value})) AS Pulled"))
 
 
-def _measure_steps(state: DataFrame) -> tuple[float, np.ndarray]:
-    """The largest relative change of the last sweep, and the inner products of all the sweeps' changes."""
-    scale = f"greatest(abs(Value{SWEEPS_PER_CYCLE}), 1D)"
-    steps = [f"(Value{sweep + 1} - Value{sweep}) / {scale}" for sweep in range(SWEEPS_PER_CYCLE)]
-    rows, columns = np.triu_indices(SWEEPS_PER_CYCLE)
+def _measure_steps(state: DataFrame, steps: Sequence[str]) -> tuple[float, np.ndarray]:
+    """The largest step of the last sweep, and the inner products of the steps of all sweeps."""
+    rows, columns = np.triu_indices(len(steps))
     sums = [f"sum(Step{row} * Step{column})" for row, column in zip(rows, columns)]
     named_steps = state.selectExpr(*[f"{step} AS Step{sweep}" for sweep, step in enumerate(steps)])
-    last_change, *upper = named_steps.selectExpr(f"max(abs(Step{SWEEPS_PER_CYCLE - 1}))", *sums).first()
-    products = np.zeros((SWEEPS_PER_CYCLE, SWEEPS_PER_CYCLE))
+    last_step, *upper = named_steps.selectExpr(f"max(abs(Step{len(steps) - 1}))", *sums).first()
+    products = np.zeros((len(steps), len(steps)))
     products[rows, columns] = products[columns, rows] = upper
-    return last_change or 0.0, products
+    return last_step or 0.0, products

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.scores import goal_margin
 from touchline.operators.components import connected_components
-from touchline.operators.equations import solve_by_group, solve_spread
+from touchline.operators.equations import Equation, solve_by_group, solve_spread
 from touchline.operators.groups import TASK_ROWS
 from touchline.operators.matches import having, is_played, played_appearances
 from touchline.operators.totals import added_up
@@ -44,7 +44,7 @@ def colley_ratings(matches: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     def rating(team, opponents):
         return (1 + (team["Wins"] - team["Losses"]) / 2 + opponents) / (2 + team["Played"])
 
-    return solve_by_group(teams, links, ["Season"], rating, task_rows).selectExpr(
+    return solve_by_group(teams, links, ["Season"], Equation(rating), task_rows).selectExpr(
         "Season", "Node AS Team", "Played", "Wins", "Losses", "Value AS Rating", "Pulled / Played AS ScheduleStrength"
     )
 
@@ -70,7 +70,7 @@ def attack_and_defence(matches: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
     def factor(node, opposition):
         return (node["Goals"] + PRIOR_GOALS) / (node["MeanGoals"] * opposition + PRIOR_GOALS)
 
-    solved = solve_by_group(factors, duels.drop("Goals"), table, factor, task_rows)
+    solved = solve_by_group(factors, duels.drop("Goals"), table, Equation(factor, positive=True), task_rows)
     attack = F.col("Node").startswith("A")
     return solved.groupBy(*table, F.expr("substr(Node, 2) AS Team")).agg(
         F.max(F.when(attack, F.col("Goals"))).alias("GoalsFor"),
@@ -93,7 +93,8 @@ def win_graph_rank(matches: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
         .join(teams.selectExpr("Node AS Opponent", "Losses AS OpponentLosses"), "Opponent")
         .selectExpr("Team AS Node", "Opponent AS Source", "Wins / OpponentLosses AS Weight")
     )
-    solved = solve_spread(teams, links, [], lambda _, won: 1 - DAMPING + DAMPING * won, task_rows)
+    score = Equation(lambda _, won: 1 - DAMPING + DAMPING * won, positive=True)
+    solved = solve_spread(teams, links, [], score, task_rows)
     total = solved.agg(F.sum("Value")).scalar()
     return solved.select(F.col("Node").alias("Team"), "Wins", "Losses", (F.col("Value") / total).alias("Score"))
 

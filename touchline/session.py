@@ -12,6 +12,10 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An application with one user needs no class loader per session, which slows down compiling every query.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Iterations and micro-batches repeat their plans; the compiled code of all of them should stay at hand.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -24,6 +28,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
     """A session on this machine, with one shuffle partition per core and no web page."""
     local_settings = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -7,6 +7,11 @@ from pyspark.sql.types import StructType
 
 from touchline.sources.storage import absolute, new_work_folder
 
+# Spark lists a table's partitions in one task per folder. For thousands of daily partitions, starting those
+# tasks takes longer than reading the table, so a warehouse shares them out unless the session says otherwise.
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LISTING_TASKS = 32
+
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
@@ -25,6 +30,8 @@ class Warehouse:
         self.root = absolute(spark, root)
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :root", {"root": self.root})
+        if spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
+            spark.conf.set(_LISTING_TASKS_SETTING, max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
