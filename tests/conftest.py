@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.messy_data import write_messy_tables
-from tests.support import SCHEMAS, land
+from tests.support import SCHEMAS, land, setting
+from touchline.operators import skew
 from touchline.session import local_session
 from touchline.sources.warehouse import Warehouse
 
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         # Small tables then still span several tasks, as large ones do.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        # The tests run many tiny queries, for which the JVM's optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -32,6 +35,15 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def as_if_huge(spark, monkeypatch):
+    """Send small tables down the paths of huge ones: nothing is small enough to broadcast, and hot keys are split."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1), setting(spark, "spark.sql.shuffle.partitions", 12):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

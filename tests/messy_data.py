@@ -13,9 +13,11 @@ from touchline.sources import tables
 
 BUSY_TEAM = "Scratch XI"
 TEAMS = ["Ashby", "Brook", "Corby", "Derwent", "Elm Park", "Fenn, Old Boys", 'The "Gulls"', "Håby", "Isle\\Rovers"]
-ODD_TEAMS = [None, "", " ", "A", "ashby", "ASHBY", " Ashby", "Ashbby", "Asby", "Elm  Park ", "Haby", "HÅBY", "Håby🏆", "ｚ"]
+MISSPELT_TEAMS = ["ashby", "ASHBY", " Ashby", "Ashbby", "Asby", "Elm  Park ", "Haby", "HÅBY", "Håby🏆"]
+ODD_TEAMS = [None, "", " ", "A", *MISSPELT_TEAMS, "ｚ"]
 LEAGUES = ["First", "Second", "Friendlies"]
-ODD_SEASONS = [None, "", "1999", "2020-21", "2020/2021", "unknown", "2020-2022", "x-2021", "2020-2021-2022", " 2020-2021"]
+ODD_LABELS = ["1999", "2020-21", "2020/2021", "unknown", "2020-2022", "x-2021", "2020-2021-2022", " 2020-2021"]
+ODD_SEASONS = [None, "", *ODD_LABELS]
 ODD_TIMES = [None, "", "nan", "TBC", "9:30", "25:00", "15:00:00", "15:60", "07:05:61", " 15:00"]
 ODD_PRICES = [None, None, 0.0, 1.0, -1.0, 1.005, 1.125, 95.0, math.nan, math.inf]
 BROKEN_FIELDS = ["?", "abd", "4.5", "5/2", "14/08/1993", "2021-02-30", "2021-2-3", " 3", "9" * 20]
@@ -65,9 +67,10 @@ def messy_updates(rng: random.Random, matches: list[dict], count: int = 400) ->
         delay = rng.choice([0.0, 0.0001, -0.0001, 23.5, 24.0, 24.000001, 500.0, 1_500.0])
         version = rng.choice([subject, subject | {"FullTimeHomeTeamGoals": 7}, messy_match(rng, subject["MatchID"])])
         withdrawn = rng.random() < 0.15 or version["Season"] == "2010-2011"
-        updates.append(
-            withdrawal(update_id, hour, subject["MatchID"], delay) if withdrawn else update(update_id, hour, version, delay)
-        )
+        if withdrawn:
+            updates.append(withdrawal(update_id, hour, subject["MatchID"], delay))
+        else:
+            updates.append(update(update_id, hour, version, delay))
     updates += rng.choices(updates, k=count // 8)
     rng.shuffle(updates)
     return updates
@@ -84,7 +87,8 @@ def _messy_content(rng: random.Random, rows: list[dict], headers: dict[str, str]
     lines = [csv_line(list(headers.values()))]
     for row in rows:
         fields = [row.get(name, rng.choice(["", 'said "no", twice'])) for name in headers]
-        fields = [f"{field}.0" if name in STATISTIC_COLUMNS and field else field for name, field in zip(headers, fields)]
+        named = zip(headers, fields)
+        fields = [f"{field}.0" if name in STATISTIC_COLUMNS and field else field for name, field in named]
         for _ in range(rng.choice([0] * 8 + [1, 3])):
             fields[rng.randrange(len(fields))] = rng.choice(BROKEN_FIELDS)
         odd_lines = ["", " ", lines[0], lines[-1], csv_line(fields[:-1]), csv_line([*fields, ""])]

@@ -140,13 +140,17 @@ def physical_plan(result: DataFrame) -> str:
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str):
+def setting(spark: SparkSession, key: str, value: str | int):
     """Give the session a setting for the length of a block."""
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 @contextmanager

@@ -13,7 +13,10 @@ from touchline.betting.prices import implied_goals
 def test_implied_goals_solve_their_equation_for_extreme_prices(spark):
     prices = [(1.01, 10.0**power) for power in (15, 12, 10, 9, 6, 3, 1)] + [(1.9, 1.9)]
     prices += [(10.0**power, 1.01) for power in (1, 3, 9, 50, 300)]
-    rows = [match(number, "A", "B", B365_Over_2_5_Goals=over, B365_Under_2_5_Goals=under) for number, (over, under) in enumerate(prices)]
+    rows = [
+        match(number, "A", "B", B365_Over_2_5_Goals=over, B365_Under_2_5_Goals=under)
+        for number, (over, under) in enumerate(prices)
+    ]
     goals = [goals for *_, goals in sorted(tuples(implied_goals(frame(spark, rows))))]
 
     assert goals == sorted(set(goals)) and goals[7] == pytest.approx(2.674, abs=1e-3)
@@ -25,6 +28,9 @@ def test_implied_goals_solve_their_equation_for_extreme_prices(spark):
 
 def test_payouts_go_up_from_half_a_cent_and_drawdown_counts_from_zero(spark):
     bets = [(0, 2.0), (1, 1.005), (1, 3.125), (0, 2.0)]
-    rows = [match(day, "A", "B", goals, 0, Date=date(2020, 1, day), B365HomeTeam=price) for day, (goals, price) in enumerate(bets, 1)]
+    rows = [
+        match(day, "A", "B", goals, 0, Date=date(2020, 1, day), B365HomeTeam=price)
+        for day, (goals, price) in enumerate(bets, start=1)
+    ]
     returns = flat_stake_returns(frame(spark, rows)).select("ProfitCents", "BalanceCents", "DrawdownCents")
     assert_rows(returns, [(-100, -100, 100), (1, -99, 99), (213, 114, 0), (-100, 14, 100)])

@@ -23,7 +23,8 @@ def test_refresh_then_transform_by_table_name(warehouse, into_warehouse, tmp_pat
     (tmp_path / "results.csv").write_text("Season,HomeTeam,AwayTeam,FullTimeResult\n2019-2020,A,B,A\n")
 
     main(["refresh", "--landing", str(tmp_path), "--stats-table", "published", *into_warehouse])
-    main(["transform", f"{warehouse.database}.matches", "--outcomes", "perspective", "--stats-table", "own", *into_warehouse])
+    match_table = f"{warehouse.database}.matches"
+    main(["transform", match_table, "--outcomes", "perspective", "--stats-table", "own", *into_warehouse])
 
     assert_rows(warehouse.read("published").select("Team", "TotalWins"), [("A", 0), ("B", 0)])
     assert_rows(warehouse.read("own").select("Team", "TotalWins"), [("A", 0), ("B", 1)])

@@ -1,6 +1,7 @@
 """Ingest of CSV downloads, and export back to CSV. The broken lines are made up for the tests."""
 
 import csv
+import math
 import random
 from datetime import date
 
@@ -8,13 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.messy_data import csv_line
-from tests.support import assert_rows, download, frame, match, tuples
+from tests.support import assert_rows, download, frame, match, setting, stored_rows, tuples
 from touchline.functions.csv_text import split_fields
-from touchline.plans.ingest import REFUSED_FILES_FOLDER, IngestReport, ingest_downloads
+from touchline.plans.ingest import REFUSED_FILES_FOLDER, IngestReport, ingest_downloads, ingest_folder
 from touchline.quality.downloads import bad_lines
 from touchline.schema import DOWNLOAD_SCHEMA, MATCH_COLUMNS
-from touchline.sources.downloads import CHUNK_LINES, LAKE_SCHEMA, download_lines, read_landing_folder
+from touchline.sources.csv_lines import LAKE_SCHEMA
+from touchline.sources.downloads import CHUNK_LINES, download_lines
+from touchline.sources.landing import landed_lines
 from touchline.sources.match_csv import read_match_csv, write_match_csv
+from touchline.sources.tables import DOWNLOADS
 
 RESULTS = "\r\n".join(
     [
@@ -61,11 +65,27 @@ def test_bad_lines_name_their_place_and_leftmost_fault(spark):
     assert_rows(found.select("LineNumber", "Reason", "BadColumn"), expected)
 
 
+def test_every_day_of_the_calendar_is_good_and_no_other(spark):
+    days = [f"{year}-{month:02d}-{day:02d}" for year in (1900, 2000, 2023) for month in range(14) for day in range(33)]
+    found = bad_lines(frame(spark, [download(1, "a.csv", "\n".join(["Date", *days]))], DOWNLOAD_SCHEMA))
+    ordinals = range(date(1900, 1, 1).toordinal(), date(2024, 1, 1).toordinal())
+    real = {date.fromordinal(ordinal).isoformat() for ordinal in ordinals}
+    assert_rows(found.select("RawLine"), [(day,) for day in days if day not in real])
+
+
+def test_numbers_fit_only_if_nothing_is_lost(spark):
+    good = ["0", "-7", "007", "15.0", "15.000", '"15"', '""', str(2**63 - 1), str(-(2**63))]
+    bad = ["4.5", "15.01", "15.", " 15", "1e3", '"1,5"', "-", "٣", str(2**63)]
+    found = bad_lines(frame(spark, [download(1, "a.csv", "\n".join(["MatchID", *good, *bad]))], DOWNLOAD_SCHEMA))
+    assert_rows(found.select("RawLine"), [(text,) for text in bad])
+
+
 def test_fields_split_as_pythons_csv_module_wrote_them(spark):
     rng = random.Random(1)
-    rows = [["".join(rng.choices('a ,"\\é🏆', k=rng.randrange(5))) for _ in range(rng.randrange(1, 6))] for _ in range(500)]
+    widths = rng.choices(range(1, 6), k=500)
+    rows = [["".join(rng.choices('a ,"\\é🏆', k=rng.randrange(5))) for _ in range(width)] for width in widths]
     rows.append(['a long "remark", ' * 20_000, ""])
-    lines = spark.createDataFrame([(number, csv_line(row)) for number, row in enumerate(rows)], "Number int, Line string")
+    lines = spark.createDataFrame(list(enumerate(map(csv_line, rows))), "Number int, Line string")
     assert_rows(lines.select("Number", split_fields(F.col("Line"))), enumerate(rows))
 
 
@@ -84,21 +104,41 @@ def test_files_in_a_landing_folder_are_ingested(spark, tmp_path):
     (landing / "2019" / "a.csv").write_bytes(RESULTS.encode("utf-8-sig"))
     (landing / "notes.txt").write_text("HomeTeam\nBrook")
 
-    report = ingest_downloads(read_landing_folder(spark, str(landing)), str(tmp_path / "lake"))
+    report = ingest_folder(spark, str(landing), str(tmp_path / "lake"))
 
     assert report == IngestReport(good_lines=2, bad_lines=3, refused_files=1)
     assert_rows(spark.read.parquet(str(tmp_path / "lake")).select("Date"), [(date(1993, 8, 14),), (date(2019, 8, 9),)])
 
 
+def test_landed_files_are_read_in_blocks_and_give_the_same_lines_as_a_table(spark, messy_dir, tmp_path):
+    contents = [row["Content"] or "" for row in stored_rows(messy_dir, DOWNLOADS)]
+    files = [download(number, f"file:{tmp_path}/{number}.csv", content) for number, content in enumerate(contents)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 20_000):
+        lines = landed_lines(spark, str(tmp_path))
+
+    shown = ["FileName", "LineNumber", "RawLine", "Header", "Fields"]
+    assert_rows(lines.select(shown), tuples(download_lines(frame(spark, files, DOWNLOAD_SCHEMA)).select(shown)))
+    assert lines.where("LineNumber > 100").select(F.spark_partition_id()).distinct().count() > 5
+
+
+def test_the_lake_may_not_replace_the_landing_folder(spark, tmp_path):
+    with pytest.raises(ValueError, match="folder of its own"):
+        ingest_folder(spark, str(tmp_path / "landing"), str(tmp_path))
+
+
 AWKWARD_TEXT = [
     *(" padded ", " ", "\t", "a,b", '"', '""', '"quoted"', 'in"side', "back\\slash", "ends\\", '\\"', '",\\'),
-    *("line\nbreak", "\n", "\r", "ends\r", "crlf\r\ninside", "#comment", "null", "NaN", "Håby 🏆", "\0", "﻿"),
+    *("line\nbreak", "\n", "\r", "ends\r", "crlf\r\ninside", "#comment", "null", "NaN", "Håby 🏆"),
+    *("\0", "\N{BYTE ORDER MARK}"),
 ]
 
 
 def test_export_reads_back_without_loss(spark, tmp_path):
-    prices = {"B365Draw": float("nan"), "B365HomeTeam": float("inf"), "B365AwayTeam": float("-inf"), "MarketMaxDraw": 1e-9}
-    rows = [match(number, text, text, -1, League=text, Time="09:30", **prices) for number, text in enumerate(AWKWARD_TEXT)]
+    prices = {"B365Draw": math.nan, "B365HomeTeam": math.inf, "B365AwayTeam": -math.inf, "MarketMaxDraw": 1e-9}
+    rows = [match(at, text, text, -1, League=text, Time="09:30", **prices) for at, text in enumerate(AWKWARD_TEXT)]
     matches = frame(spark, [*rows, rows[0], {"MatchID": 2**63 - 1, "Date": date(1, 1, 1)}])
 
     write_match_csv(frame(spark, [match(99, "Earlier", "export")]), str(tmp_path))

@@ -86,13 +86,16 @@ def test_a_forecast_knows_no_prices_and_nothing_from_its_own_day_on(spark, messy
     changed = scrambled(changed, PRICE_COLUMNS, lambda row: True)
     on_the_day = [row["MatchID"] for row in rows if row["Date"] == day]
 
-    before, after = (forecast(frame(spark, table)).drop("HomeGoals", "AwayGoals", "Outcome") for table in (rows, changed))
+    actuals = ("HomeGoals", "AwayGoals", "Outcome")
+    before, after = (forecast(frame(spark, table)).drop(*actuals) for table in (rows, changed))
     expected = tuples(before.where(before["MatchID"].isin(on_the_day)))
     assert expected
     assert_rows(after.where(after["MatchID"].isin(on_the_day)), expected, tolerance=1e-6)
 
 
-@pytest.mark.parametrize("history", [[], [match(1, "A", "B", 1, 0)], [match(1, "A", "B", 0, 0), match(2, "B", "A", 0, 2)]])
+@pytest.mark.parametrize(
+    "history", [[], [match(1, "A", "B", 1, 0)], [match(1, "A", "B", 0, 0), match(2, "B", "A", 0, 2)]]
+)
 def test_forecasts_need_little_or_no_history(spark, history):
     matches = frame(spark, [*history, match(9, "New", "A", 1, 1, Date=date(2022, 1, 1), League=None)])
     ((_, *chances, outcome),) = tuples(forecast_results(matches))
@@ -136,7 +139,8 @@ def fitted_goals(sides: pd.DataFrame) -> list[tuple]:
     sides = sides.query("0 <= ShotsOnTarget <= Shots").astype({"Shots": int, "ShotsOnTarget": int})
     design = np.column_stack([np.ones(len(sides)), sides["ShotsOnTarget"], sides["Shots"] - sides["ShotsOnTarget"]])
     sides = sides.assign(One=1, Fitted=design @ np.linalg.lstsq(design, sides["GoalsFor"])[0])
-    sums = sides.groupby(["Season", "Team"], dropna=False)[["One", "GoalsFor", "Shots", "ShotsOnTarget", "Fitted"]].sum()
+    teams = sides.groupby(["Season", "Team"], dropna=False)
+    sums = teams[["One", "GoalsFor", "Shots", "ShotsOnTarget", "Fitted"]].sum()
     return list(sums.reset_index().replace({np.nan: None}).itertuples(index=False))
 
 
@@ -146,11 +150,12 @@ def test_goals_from_shots_is_ordinary_least_squares(spark, data_dir):
 
 @pytest.mark.parametrize("shots_per_target", [1, 2, 3])
 def test_goals_from_shots_copes_with_counts_that_move_in_step(spark, shots_per_target):
-    sides = pd.DataFrame({"Season": "2019-2020", "Team": list("ABCAB"), "GoalsFor": [0, 2, 1, 5, 1], "ShotsOnTarget": [1, 3, 4, 7, 2]})
+    sides = pd.DataFrame({"Season": "2019-2020", "Team": list("ABCAB"), "GoalsFor": [0, 2, 1, 5, 1]})
+    sides["ShotsOnTarget"] = [1, 3, 4, 7, 2]
     sides["Shots"] = sides["ShotsOnTarget"] * shots_per_target
     rows = [
-        match(side.Index, side.Team, "Z", side.GoalsFor, 0, HomeTeamShots=side.Shots, HomeTeamShotsOnTarget=side.ShotsOnTarget)
-        for side in sides.itertuples()
+        match(number, team, "Z", goals, 0, HomeTeamShots=shots, HomeTeamShotsOnTarget=on_target)
+        for number, _, team, goals, on_target, shots in sides.itertuples()
     ]
     assert_rows(finishing(frame(spark, rows)), fitted_goals(sides), tolerance=1e-7)
 
@@ -168,13 +173,15 @@ def test_imputed_shots_beat_the_mean_on_held_out_seasons(spark, data_dir):
     held_out = rows.query("not Imputed and Date < '2012-08-01'")
     if len(held_out) >= 1_000:
         mean = rows.query("Date >= '2012-08-01'")["RecordedShots"].mean()
-        assert squared_error(held_out["EstimatedShots"], held_out["Shots"]) < 0.88 * squared_error(mean, held_out["Shots"])
+        actual = held_out["Shots"]
+        assert squared_error(held_out["EstimatedShots"], actual) < 0.88 * squared_error(mean, actual)
 
 
 def test_imputation_ignores_held_out_statistics(spark, messy_dir):
     rows = stored_rows(messy_dir)
     changed = scrambled(rows, STATISTIC_COLUMNS, lambda row: not row["Date"] or row["Date"] < date(2012, 8, 1))
-    before, after = (impute_shots(frame(spark, table)).select("MatchID", "Side", "EstimatedShots") for table in (rows, changed))
+    estimates = ["MatchID", "Side", "EstimatedShots"]
+    before, after = (impute_shots(frame(spark, table)).select(estimates) for table in (rows, changed))
     assert_rows(after, tuples(before))
 
 
@@ -268,5 +275,6 @@ def test_oddness_is_the_mahalanobis_distance(spark, data_dir):
 
 @pytest.mark.parametrize("count", [1, 12, 300])
 def test_oddness_ignores_directions_without_variance(spark, messy_dir, count):
-    rows = [row | {"HomeTeamRedCards": 7, "AwayTeamFouls": row["HomeTeamFouls"]} for row in stored_rows(messy_dir)[:count]]
+    rows = stored_rows(messy_dir)[:count]
+    rows = [row | {"HomeTeamRedCards": 7, "AwayTeamFouls": row["HomeTeamFouls"]} for row in rows]
     assert_rows(oddness_scores(frame(spark, rows)), mahalanobis(rows))

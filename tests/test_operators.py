@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, setting, tuples
 from touchline.operators.components import connected_components
 from touchline.operators.edit_distance import one_edit_pairs
 from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.ordered import SEGMENT, OrderedRows
 from touchline.operators.ranking import with_place
+from touchline.operators.skew import hot_keys, join_lookup
 
 
 @pytest.fixture(scope="module")
@@ -27,33 +28,61 @@ def events(spark):
     return spark.createDataFrame(rows, "Key string, Day int, Number int, Amount long")
 
 
-@pytest.mark.parametrize("segments", [1, 7, 90])
+@pytest.fixture(params=[2, 7, 90])
+def segments(request, spark, as_if_huge):
+    """With few segments only the one key is hot; with many, nearly all are."""
+    with setting(spark, "spark.sql.shuffle.partitions", request.param):
+        yield request.param
+
+
+def test_hot_keys_are_those_with_a_large_share_of_rows(events, as_if_huge):
+    assert set(tuples(events.where(hot_keys(events, ["Key"])).select("Key"))) == {("hot",)}
+    assert hot_keys(events, ["Number"]) is None
+
+
+def test_a_small_table_has_no_hot_keys(events):
+    assert hot_keys(events, ["Key"]) is None
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot_key", ["'hot'", "'unknown'", "NULL"])
+def test_a_lookup_too_large_to_broadcast_joins_like_any_other(events, as_if_huge, hot_key, how):
+    rows = events.withColumn("Key", F.expr(f"if(Key = 'hot', {hot_key}, Key)"))
+    lookup = events.where("Key < 'key 2'").groupBy("Key").agg(F.max("Number").alias("Highest"))
+    assert_rows(join_lookup(rows, lookup, ["Key"], how), tuples(rows.join(lookup, "Key", how)))
+
+
 def test_running_totals_equal_a_plain_window(events, segments):
-    ordered = OrderedRows.of(events, ["Key"], ["Day", "Number"], segments)
+    ordered = OrderedRows.of(events.union(events), ["Key"], ["Day", "Number"])
     so_far = Window.partitionBy("Key").orderBy("Day", "Number")
     expected = events.withColumns({"Count": F.count("*").over(so_far), "Sum": F.sum("Amount").over(so_far)})
-    assert_rows(ordered.with_running_totals(Count=F.lit(1), Sum=F.col("Amount")).rows.drop(SEGMENT), tuples(expected))
+    assert_rows(ordered.with_running_totals(Count=F.lit(1), Sum=F.col("Amount")).rows, tuples(expected))
 
 
-@pytest.mark.parametrize("segments", [1, 7, 90])
 def test_nearby_rows_equal_a_plain_window(events, segments):
     def nearby(window):
         return {"Before": F.sum("Amount").over(window.rowsBetween(-4, -1)), "After": F.lead("Number", 4).over(window)}
 
-    ordered = OrderedRows.of(events, ["Key"], ["Day", "Number"], segments)
+    ordered = OrderedRows.of(events, ["Key"], ["Day", "Number"])
     expected = events.withColumns(nearby(Window.partitionBy("Key").orderBy("Day", "Number")))
-    assert_rows(ordered.with_nearby(4, nearby).rows.drop(SEGMENT), tuples(expected))
+    assert_rows(ordered.with_nearby(4, nearby).rows, tuples(expected))
 
 
 def test_segments_split_a_hot_key_evenly(events):
-    sizes = OrderedRows.of(events, ["Key"], ["Day", "Number"], 12).rows.groupBy(SEGMENT).count()
+    sizes = in_segments(events, ["Key", "Day", "Number"], 12).groupBy(SEGMENT).count()
     assert max(size for _, size in tuples(sizes)) <= 2 * events.count() / 12
 
 
-def test_places_equal_a_plain_rank(events):
+def test_only_hot_keys_are_cut_into_segments(events, as_if_huge):
+    pieces = set(tuples(OrderedRows.of(events, ["Key"], ["Day", "Number"]).segmented.select("Key", SEGMENT)))
+    assert len(pieces) > 1 and {key for key, _ in pieces} == {"hot"}
+
+
+@pytest.mark.parametrize("hot", [None, "Key = 'hot'"])
+def test_places_equal_a_plain_rank(events, hot):
     best_first = Window.partitionBy("Key").orderBy(F.desc("Day"), F.desc("Amount"))
     expected = events.withColumn("Place", F.rank().over(best_first))
-    assert_rows(with_place(events, ["Key"], ["Day", "Amount"]), tuples(expected))
+    assert_rows(with_place(events, ["Key"], ["Day", "Amount"], hot and F.expr(hot)), tuples(expected))
 
 
 @pytest.mark.parametrize("task_rows", [1_000, 50, 1])
@@ -90,7 +119,7 @@ def edit_distance(first: str, second: str) -> int:
 def test_one_edit_pairs_are_those_of_comparing_all_names(spark):
     rng = random.Random(2)
     names = sorted({(rng.choice("XY"), "".join(rng.choices("aA é🏆", k=rng.randrange(5)))) for _ in range(400)})
-    expected = [(a[0], a[1], b[1]) for a, b in combinations(names, 2) if a[0] == b[0] and edit_distance(a[1], b[1]) == 1]
+    expected = [(*a, b[1]) for a, b in combinations(names, 2) if a[0] == b[0] and edit_distance(a[1], b[1]) == 1]
     pairs = one_edit_pairs(spark.createDataFrame(names, "League string, Team string"), "Team", ["League"])
     assert_rows(pairs.select("League", F.col("A.Team").alias("First"), "B.Team"), expected)
 

@@ -39,7 +39,8 @@ def test_statistics_that_do_not_balance_are_an_error(spark, tamper):
 
 
 def weekly(home, weeks, away="Visitors", **columns):
-    return [{"HomeTeam": home, "AwayTeam": away, "Date": date(2019, 8, 3) + timedelta(weeks=week), **columns} for week in weeks]
+    days = [date(2019, 8, 3) + timedelta(weeks=week) for week in weeks]
+    return [{"HomeTeam": home, "AwayTeam": away, "Date": day, **columns} for day in days]
 
 
 def test_typing_errors_join_their_club_and_similar_clubs_stay_apart(spark):

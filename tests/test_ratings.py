@@ -10,6 +10,7 @@ from touchline.operators.groups import TASK_ROWS
 from touchline.ratings import expected_sql, queries
 from touchline.ratings.elo import elo_ratings
 from touchline.ratings.strength import attack_and_defence, colley_ratings, linked_teams, win_graph_rank
+from touchline.schema import GOAL_COLUMNS
 from touchline.sources.tables import read_matches
 
 
@@ -19,7 +20,7 @@ def results_by(rows, *keys):
     for row in played(rows):
         key = tuple(row[name] for name in keys)
         if None not in key:
-            groups[key].append((row["HomeTeam"], row["AwayTeam"], row["FullTimeHomeTeamGoals"], row["FullTimeAwayTeamGoals"]))
+            groups[key].append(tuple(row[name] for name in ("HomeTeam", "AwayTeam", *GOAL_COLUMNS)))
     return groups.items()
 
 

@@ -50,8 +50,9 @@ def record_steps(monkeypatch, failing, failures):
 
 def test_a_load_leaves_nothing_of_the_one_before(spark, warehouse, tmp_path):
     load(warehouse, tmp_path / "old", [match(1, "A", "B", Date=date(2001, 1, 1))])
+    rows = [match(2, "A", "B"), match(2, "A", "B"), match(3, "", None, Date=None)]
     with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        loaded = load(warehouse, tmp_path / "new", [match(2, "A", "B"), match(2, "A", "B"), match(3, "", None, Date=None)])
+        loaded = load(warehouse, tmp_path / "new", rows)
 
     assert_rows(loaded.select("MatchID", "Date"), [(2, date(2019, 9, 1)), (2, date(2019, 9, 1)), (3, None)])
     folders = {folder.name for folder in Path.from_uri(warehouse.folder(MATCH_TABLE)).glob("Date=*")}
@@ -70,6 +71,11 @@ def test_a_load_reads_only_parquet_files_and_changes_none(warehouse, tmp_path):
     assert {file: file.read_bytes() for file in lake.iterdir()} == before
 
 
+def test_a_missing_lake_is_not_taken_for_an_empty_one(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        register_lake(warehouse, str(tmp_path / "misspelt"))
+
+
 def test_a_period_prunes_the_date_partitions(warehouse, tmp_path):
     matches = load(warehouse, tmp_path, [match(day, "A", "B", day, 0, Date=date(2020, 1, day)) for day in range(1, 6)])
     totals = period_totals(matches, date(2020, 1, 2), date(2020, 1, 3))

@@ -30,7 +30,9 @@ def forget_last_commit(warehouse):
 @pytest.mark.parametrize(
     ("define", "needs_snapshot", "sql", "hidden"), FEED_STREAMS, ids=[stream[0].__name__ for stream in FEED_STREAMS]
 )
-def test_feed_streams_survive_restarts_and_replays(spark, warehouse, messy_dir, tmp_path, define, needs_snapshot, sql, hidden):
+def test_feed_streams_survive_restarts_and_replays(
+    spark, warehouse, messy_dir, tmp_path, define, needs_snapshot, sql, hidden
+):
     snapshot = [read_matches(spark, messy_dir)] if needs_snapshot else []
     updates = stored_rows(messy_dir, UPDATES)
 

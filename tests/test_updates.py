@@ -90,7 +90,7 @@ def test_a_rerun_after_a_stop_neither_loses_nor_doubles_rows(spark, warehouse, j
 
 def test_partitions_lost_half_way_through_a_change_are_restored(warehouse, job):
     run, expected = job
-    with stop_at_call(PartitionedTable, "overwrite_partitions", 1):
+    with stop_at_call(PartitionedTable, "_copy_over_table", 1):
         run(warehouse, UPDATES)
     for file in data_files(warehouse, "2019-2020"):
         file.unlink()

@@ -23,7 +23,8 @@ def book_accuracy(matches: DataFrame) -> DataFrame:
     overrounds = {f"{book}_{market}": overround(market_columns(book, market)) for book, market in markets}
 
     def scored(book: str, market: str) -> Column:
-        chances = {pick: F.expr(f"try_divide(1D, {price_column(book, pick)}) / {book}_{market}") for pick in MARKETS[market]}
+        prices = zip(MARKETS[market], market_columns(book, market))
+        chances = {pick: F.expr(f"try_divide(1D, {price}) / {book}_{market}") for pick, price in prices}
         errors = [(chance - pick_wins(pick).cast("double")) ** 2 for pick, chance in chances.items()]
         return F.struct(
             F.lit(book).alias("Book"),
@@ -123,7 +124,8 @@ def upsets(matches: DataFrame, places: int = 3) -> DataFrame:
         "GoalsAgainst": "LoserGoals",
         "WinPrice": "WinnerPrice",
     }
-    priced = having(matches, "League", "Season").where(usable(price_column("B365", "home"), price_column("B365", "away")))
+    win_prices = price_column("B365", "home"), price_column("B365", "away")
+    priced = having(matches, "League", "Season").where(usable(*win_prices))
     longest_first = Window.partitionBy("League", "Season").orderBy(F.desc("WinPrice"), "MatchID")
     return (
         played_appearances(priced, "League", "Season", "MatchID", "LossPrice", *winner)

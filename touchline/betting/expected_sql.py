@@ -42,7 +42,8 @@ IMPLIED_GOALS = f"""
         SELECT MatchID, Probability, 0::DOUBLE AS Below, 512::DOUBLE AS Step
         FROM {_ALL_OFFERS} WHERE Book = 'B365' AND Pick = 'under' AND Overround IS NOT NULL
         UNION ALL
-        SELECT MatchID, Probability, CASE WHEN exp(-g) * (1 + g + g * g / 2) > Probability THEN g ELSE Below END, Step / 2
+        SELECT MatchID, Probability,
+               CASE WHEN exp(-g) * (1 + g + g * g / 2) > Probability THEN g ELSE Below END, Step / 2
         FROM (SELECT *, Below + Step AS g FROM bisection WHERE Step > 1e-13)
     )
     SELECT MatchID, Probability AS UnderProbability, max(Below) AS ExpectedGoals FROM bisection GROUP BY ALL
@@ -63,12 +64,14 @@ CALIBRATION = f"""
 FLAT_STAKE_RETURNS = f"""
     WITH days AS (
         SELECT League, Pick, Date, count(*) AS Bets,
-               sum(CASE WHEN Won THEN round(100 * Price::VARCHAR::DECIMAL(30, 16)) ELSE 0 END - 100)::BIGINT AS ProfitCents
+               sum(CASE WHEN Won THEN round(100 * Price::VARCHAR::DECIMAL(30, 16)) ELSE 0 END - 100)::BIGINT
+                   AS ProfitCents
         FROM {_PLAYED_OFFERS} WHERE Book = 'B365' AND League IS NOT NULL AND Date IS NOT NULL GROUP BY ALL
     ), balances AS (
         SELECT *, (sum(ProfitCents) OVER (PARTITION BY League, Pick ORDER BY Date))::BIGINT AS BalanceCents FROM days
     )
-    SELECT *, greatest(0, max(BalanceCents) OVER (PARTITION BY League, Pick ORDER BY Date)) - BalanceCents AS DrawdownCents
+    SELECT *, greatest(0, max(BalanceCents) OVER (PARTITION BY League, Pick ORDER BY Date))
+              - BalanceCents AS DrawdownCents
     FROM balances
 """
 

@@ -14,7 +14,6 @@ from touchline.plans.refresh import RefreshTargets, full_refresh
 from touchline.plans.transform import STATS_TABLE, publish_season_stats
 from touchline.session import cluster_session, local_session
 from touchline.sources import tables
-from touchline.sources.downloads import read_landing_folder
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import feed, ingest
 
@@ -102,10 +101,7 @@ def _warehouse(arguments: argparse.Namespace) -> Warehouse:
 def _refresh(arguments: argparse.Namespace) -> None:
     """Rebuild the lake, the match table and the season statistics from the downloads."""
     warehouse = _warehouse(arguments)
-    if arguments.landing:
-        downloads = read_landing_folder(warehouse.spark, arguments.landing)
-    else:
-        downloads = tables.read_downloads(warehouse.spark, arguments.data)
+    downloads = arguments.landing or tables.read_downloads(warehouse.spark, arguments.data)
     chosen = {target.name: value for target in fields(RefreshTargets) if (value := getattr(arguments, target.name))}
     full_refresh(downloads, warehouse, replace(RefreshTargets.inside(warehouse), **chosen))
 

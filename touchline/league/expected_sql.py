@@ -119,8 +119,10 @@ HOME_ADVANTAGE = f"""
            count(*) FILTER (Taken = 1) AS Draws, count(*) FILTER (Taken = 0) AS AwayWins,
            sum(Taken) / (3 * Played - Draws) AS HomePointsShare,
            avg(GoalsFor) AS HomeGoalsPerMatch, avg(GoalsAgainst) AS AwayGoalsPerMatch,
-           avg(HomeTeamYellowCards) FILTER (-1 NOT IN (HomeTeamYellowCards, AwayTeamYellowCards)) AS HomeYellowsPerMatch,
-           avg(AwayTeamYellowCards) FILTER (-1 NOT IN (HomeTeamYellowCards, AwayTeamYellowCards)) AS AwayYellowsPerMatch
+           avg(HomeTeamYellowCards) FILTER (-1 NOT IN (HomeTeamYellowCards, AwayTeamYellowCards))
+               AS HomeYellowsPerMatch,
+           avg(AwayTeamYellowCards) FILTER (-1 NOT IN (HomeTeamYellowCards, AwayTeamYellowCards))
+               AS AwayYellowsPerMatch
     FROM {_HOME_SIDES} WHERE League IS NOT NULL AND Season IS NOT NULL GROUP BY League, Season
 """
 

@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.scores import goal_margin, points
-from touchline.operators.matches import having, played_appearances
+from touchline.operators.matches import appearances, having, is_played
 from touchline.operators.ordered import OrderedRows
 
 FORM_MATCHES = 5
 
 
 def _team_histories(matches: DataFrame) -> OrderedRows:
-    sides = played_appearances(having(matches, "Date"), "MatchID", "Team", "Date", "GoalsFor", "GoalsAgainst")
+    played = having(matches, "Date").where(is_played())
+    sides = appearances(played, "MatchID", "Team", "Date", "GoalsFor", "GoalsAgainst")
     return OrderedRows.of(sides, ["Team"], ["Date", "MatchID"])
 
 
@@ -42,15 +43,19 @@ def longest_streaks(matches: DataFrame) -> DataFrame:
     margin = goal_margin()
     kinds = {"win": margin > 0, "unbeaten": margin >= 0, "loss": margin < 0, "clean_sheet": F.col("GoalsAgainst") == 0}
     interruptions = {kind: (~met).cast("int") for kind, met in kinds.items()}
-    counted = _team_histories(matches).with_running_totals(**interruptions).rows
+    counted = _team_histories(matches).with_running_totals(Number=F.lit(1), **interruptions).rows
+    # Unlike an unpivot, `inline` keeps the rows partitioned by team, so the runs are found without another shuffle.
+    runs = [
+        F.struct(F.lit(kind).alias("Kind"), F.when(met, F.col(kind)).alias("Interruptions"))
+        for kind, met in kinds.items()
+    ]
     streaks = (
-        counted.withColumns({kind: F.when(met, F.col(kind)) for kind, met in kinds.items()})
-        .unpivot(["Team", "Date", "MatchID"], list(kinds), "Kind", "Interruptions")
+        counted.select("Team", "Number", "Date", "MatchID", F.inline(F.array(*runs)))
         .where("Interruptions IS NOT NULL")
         .groupBy("Team", "Kind", "Interruptions")
         .agg(
             F.count("*").alias("StreakLength"),
-            F.min_by("MatchID", F.struct("Date", "MatchID")).alias("FirstMatchID"),
+            F.min_by("MatchID", "Number").alias("FirstMatchID"),
             F.min("Date").alias("FirstDate"),
             F.max("Date").alias("LastDate"),
         )

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.scores import goal_margin, points
 from touchline.functions.seasons import start_year
-from touchline.operators.matches import appearances, distinct_appearances, having, played_appearances
+from touchline.operators.matches import appearances, distinct_appearances, having, is_played, played_appearances
 from touchline.operators.ordered import OrderedRows
 from touchline.operators.ranking import with_place
+from touchline.operators.skew import hot_keys
 from touchline.schema import STATISTICS
 
 TABLE = ("League", "Season")
@@ -31,14 +32,13 @@ def league_tables(matches: DataFrame) -> DataFrame:
             F.sum(points()).alias("Points"),
         )
     )
-    return with_place(records, TABLE, RANKED_BY)
+    return with_place(records, TABLE, RANKED_BY, hot_keys(matches, TABLE))
 
 
 def table_progression(matches: DataFrame) -> DataFrame:
     """Each team's totals after each of its dated matches, and its place among the teams after as many matches."""
-    sides = played_appearances(
-        having(matches, *TABLE, "Date"), *TABLE, "Team", "Date", "MatchID", "GoalsFor", "GoalsAgainst"
-    )
+    played = having(matches, *TABLE, "Date").where(is_played())
+    sides = appearances(played, *TABLE, "Team", "Date", "MatchID", "GoalsFor", "GoalsAgainst")
     running = OrderedRows.of(sides, [*TABLE, "Team"], ["Date", "MatchID"]).with_running_totals(
         MatchNumber=F.lit(1),
         Points=points(),
@@ -46,7 +46,7 @@ def table_progression(matches: DataFrame) -> DataFrame:
         GoalsFor=F.col("GoalsFor"),
     )
     totals = running.rows.select(*TABLE, "Team", "MatchNumber", "MatchID", "Date", *RANKED_BY)
-    return with_place(totals, [*TABLE, "MatchNumber"], RANKED_BY)
+    return with_place(totals, [*TABLE, "MatchNumber"], RANKED_BY, hot_keys(matches, TABLE))
 
 
 def leaderboards(matches: DataFrame, places: int = 10) -> DataFrame:

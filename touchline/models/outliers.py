@@ -29,7 +29,8 @@ def oddness_scores(matches: DataFrame) -> DataFrame:
     score = F.lit(0.0)
     for direction in _whitening(mean, covariance):
         score += linear_combination(FIGURES, direction, -direction @ mean) ** 2
-    return rows.select("MatchID", score.alias("OddnessScore")).withColumn("Unusual", F.col("OddnessScore") > UNUSUAL_ABOVE)
+    scores = rows.select("MatchID", score.alias("OddnessScore"))
+    return scores.withColumn("Unusual", F.col("OddnessScore") > UNUSUAL_ABOVE)
 
 
 def _moments(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -61,5 +61,7 @@ def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("Style", F.lit(0))
     points = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(profiles)
-    models = [KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="Style").fit(points) for seed in _SEEDS]
+    # The row solver copes with fewer different points than clusters; each seeding step finds at least one more.
+    k_means = KMeans(k=clusters, initSteps=clusters - 1, tol=1e-2, solver="row", predictionCol="Style")
+    models = [k_means.setSeed(seed).fit(points) for seed in _SEEDS]
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -15,6 +15,7 @@ MIN_MATCHES_PER_HALF = 3
 
 _TYPICAL_POINTS = 1.37
 _PAST_SEASONS = 2
+_RIDGE = 0.05
 
 
 def second_half_forecasts(matches: DataFrame, first_season: int = FIRST_FORECAST_SEASON) -> DataFrame:
@@ -22,6 +23,9 @@ def second_half_forecasts(matches: DataFrame, first_season: int = FIRST_FORECAST
 
     Seasons that start before `first_season` train a linear model, and the others are forecast. It weighs
     the team's points, goal margin and shot margin before New Year and in its last seasons in that league.
+
+    A match that is dated years after its season counts towards LateRate, but nothing is learned from it:
+    it may lie in the future of a later forecast.
     """
     shots = ("ShotsOnTarget", "OpponentShotsOnTarget")
     edges = {
@@ -29,20 +33,21 @@ def second_half_forecasts(matches: DataFrame, first_season: int = FIRST_FORECAST
         "Goals": goal_margin(),
         "Shots": F.when(F.least(*shots) >= 0, F.col(shots[0]) - F.col(shots[1])),
     }
-    early = F.year("Date") <= F.col("Year")
+    years_in = F.year("Date") - F.col("Year")
     sides = played_appearances(
         having(matches, "League", "Date"), "League", "Season", "Team", "Date", "GoalsFor", "GoalsAgainst", *shots
     )
     seasons = (
         having(sides.withColumn("Year", start_year()), "Year")
-        .withColumns({"Early": early, "Taken": points()} | edges)
+        .withColumns({"Early": years_in <= 0, "Timely": years_in <= 1, "Taken": points()} | edges)
         .groupBy("League", "Season", "Year", "Team")
         .agg(
             F.expr("least(count_if(Early), count_if(NOT Early)) AS MatchesPerHalf"),
             F.expr("avg(Taken) FILTER (WHERE Early) AS EarlyRate"),
             F.expr("avg(Taken) FILTER (WHERE NOT Early) AS LateRate"),
-            *[F.expr(f"{_steadied(f'if(Early, {edge}, NULL)')} AS Early{edge}") for edge in edges],
-            *[F.expr(f"{_steadied(edge)} AS Season{edge}") for edge in edges],
+            F.expr("avg(Taken) FILTER (WHERE Timely AND NOT Early) AS Label"),
+            *[F.expr(f"{_steadied(edge, 'Early')} AS Early{edge}") for edge in edges],
+            *[F.expr(f"{_steadied(edge, 'Timely')} AS Season{edge}") for edge in edges],
         )
     )
 
@@ -51,12 +56,15 @@ def second_half_forecasts(matches: DataFrame, first_season: int = FIRST_FORECAST
     cases = checkpoint(seasons.where(F.col("MatchesPerHalf") >= MIN_MATCHES_PER_HALF))
 
     features = [period + edge for period in ("Early", "Past") for edge in edges]
-    rate = F.coalesce(fit_linear(cases.where(F.col("Year") < first_season), features, "LateRate", ridge=0.05), "EarlyRate")
+    training = having(cases, "Label").where(F.col("Year") < first_season)
+    rate = F.coalesce(fit_linear(training, features, "Label", _RIDGE), "EarlyRate")
     possible_rate = F.least(F.greatest(rate, F.lit(0)), F.lit(POINTS_FOR_WIN))
     return cases.where(F.col("Year") >= first_season).select(
         "League", "Season", "Team", "EarlyRate", "LateRate", possible_rate.alias("PredictedRate")
     )
 
 
-def _steadied(edge: str) -> str:
-    return f"zeroifnull(sum({edge})) / (count({edge}) + {PRIOR_MATCHES})"
+def _steadied(edge: str, condition: str) -> str:
+    """The mean of an edge over the matches that meet the condition, pulled towards 0 if they are few."""
+    values = f"if({condition}, {edge}, NULL)"
+    return f"zeroifnull(sum({values})) / (count({values}) + {PRIOR_MATCHES})"

@@ -9,6 +9,7 @@ from touchline.functions.odds import fair_probability
 from touchline.models.features import TYPICAL
 from touchline.models.fitting import fit_linear
 from touchline.operators.matches import played_appearances
+from touchline.operators.skew import join_lookup
 from touchline.schema import HOME, market_columns
 from touchline.sources.storage import checkpoint
 
@@ -79,17 +80,10 @@ def impute_shots(matches: DataFrame, train_from: date = TRAIN_IMPUTER_FROM) -> D
 
 
 def _with_habits(rows: DataFrame) -> DataFrame:
-    """Shift each Estimate by the mean error that is left in its league, then its team, then its opponent.
-
-    The errors are learned on one row per pairing, and only the resulting shifts meet the full table.
-    """
-    pairings = rows.where("Label IS NOT NULL").groupBy(*_HABITS)
-    errors = pairings.agg(F.expr("sum(Label - Estimate) AS Error"), F.count("*").alias("Sides"))
+    """Shift each Estimate by the mean error that is left in its league, then its team, then its opponent."""
     for group, prior_sides in _HABITS.items():
-        errors = checkpoint(errors)
-        shifts = errors.groupBy(group).agg((F.sum("Error") / (F.sum("Sides") + prior_sides)).alias("Shift"))
-        shift = F.zeroifnull("Shift")
-        rows = rows.join(shifts, group, "left").withColumn("Estimate", F.col("Estimate") + shift).drop("Shift")
-        left_over = F.col("Error") - F.col("Sides") * shift
-        errors = errors.join(shifts, group, "left").withColumn("Error", left_over).drop("Shift")
+        shift = F.expr(f"sum(Label - Estimate) / (count(*) + {prior_sides}) AS Shift")
+        shifts = checkpoint(rows.where("Label IS NOT NULL").groupBy(group).agg(shift))
+        shifted = join_lookup(rows, shifts, [group], "left")
+        rows = shifted.withColumn("Estimate", F.col("Estimate") + F.zeroifnull("Shift")).drop("Shift")
     return rows

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.groups import TASK_ROWS, GroupSizes, send_to_tasks_by_value
+from touchline.operators.skew import join_lookup
 from touchline.sources.storage import checkpoint, new_work_folder, write_parquet
 
 send_to_tasks_by_value(__name__)
@@ -63,18 +64,19 @@ def _contract_to_stars(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return edges.groupBy(*keys, "High").agg(F.min("Low").alias("Smallest"))
+    return checkpoint(edges.groupBy(*keys, "High").agg(F.min("Low").alias("Smallest")))
 
 
 def _large_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link every node's larger neighbours to its smallest neighbour instead."""
     smallest = _smallest_neighbours(edges, keys).withColumnRenamed("High", "Low")
-    return edges.join(smallest, [*keys, "Low"], "left").selectExpr(*keys, "coalesce(Smallest, Low) AS Low", "High")
+    linked = join_lookup(edges, smallest, [*keys, "Low"], "left")
+    return linked.selectExpr(*keys, "coalesce(Smallest, Low) AS Low", "High")
 
 
 def _small_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    linked = edges.join(_smallest_neighbours(edges, keys), [*keys, "High"])
+    linked = join_lookup(edges, _smallest_neighbours(edges, keys), [*keys, "High"])
     return linked.selectExpr(*keys, "Smallest AS Low", "if(Low = Smallest, High, Low) AS High").distinct()
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.groups import TASK_ROWS, GroupSizes, cogrouped, send_to_tasks_by_value
+from touchline.operators.skew import join_lookup
 from touchline.sources.storage import checkpoint
 
 send_to_tasks_by_value(__name__)
@@ -137,7 +138,7 @@ def solve_spread(
     links = links.unionByName(state.selectExpr(*keys, "Node", "Node AS Source"), allowMissingColumns=True)
     if not state.where("Salts > 1").isEmpty():
         salt = F.zeroifnull(F.pmod(F.xxhash64("Node"), "Salts"))
-        links = links.join(salts, source, "left").withColumn("Salt", salt).drop("Salts")
+        links = join_lookup(links, salts, source, "left").withColumn("Salt", salt).drop("Salts")
         source.append("Salt")
     placed_links = links.repartition(*source).persist()
 

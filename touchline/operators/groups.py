@@ -8,11 +8,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
+from touchline.operators.skew import join_lookup
 from touchline.sources.storage import checkpoint
 
-# The most rows of one group that a task may hold in memory, and the most narrow rows that are broadcast.
+# The most rows of one group that a task may hold in memory.
 TASK_ROWS = 1_000_000
-BROADCAST_ROWS = 1_000_000
 
 
 def send_to_tasks_by_value(module_name: str) -> None:
@@ -20,11 +20,6 @@ def send_to_tasks_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
-    """Mark rows for broadcast if their known upper bound allows it; otherwise Spark shuffles them."""
-    return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows
-
-
 def cogrouped(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
     """Group two tables by the same keys, even if both derive from one table.
 
@@ -48,20 +43,17 @@ class GroupSizes:
         """Count the rows of each group; those with more than `task_rows` are oversized."""
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("Rows"))
         too_large = F.col("Rows") > task_rows
-        total, oversized_rows, oversized_groups = sizes.agg(
+        total, oversized_rows = sizes.agg(
             F.zeroifnull(F.sum("Rows")),
             F.zeroifnull(F.sum(F.when(too_large, F.col("Rows")))),
-            F.count_if(too_large),
         ).first()
         oversized = sizes.where(too_large).select(*keys)
-        if oversized_groups:
-            oversized = broadcast_if_few(checkpoint(oversized), oversized_groups)
-        return cls(list(keys), total, oversized_rows, oversized)
+        return cls(list(keys), total, oversized_rows, checkpoint(oversized) if oversized_rows else oversized)
 
     def fitting(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to groups that fit in a task."""
-        return rows.join(self.oversized_keys, self.keys, "left_anti") if self.oversized_rows else rows
+        return join_lookup(rows, self.oversized_keys, self.keys, "left_anti") if self.oversized_rows else rows
 
     def oversized(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to the other groups."""
-        return rows.join(self.oversized_keys, self.keys, "left_semi")
+        return join_lookup(rows, self.oversized_keys, self.keys, "left_semi")

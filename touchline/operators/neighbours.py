@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from touchline.operators.groups import broadcast_if_few, cogrouped, send_to_tasks_by_value
+from touchline.operators.groups import cogrouped, send_to_tasks_by_value
+from touchline.operators.skew import join_lookup
 from touchline.sources.storage import checkpoint
 
 send_to_tasks_by_value(__name__)
@@ -70,9 +71,9 @@ def _tile(points: DataFrame, dimensions: int, cells: int) -> tuple[DataFrame, li
         fan_out = max(2, math.ceil((cells / cells_so_far) ** (1 / (depth - axis))))
         shares = [part / fan_out for part in range(1, fan_out)]
         cuts = points.groupBy("Cell").agg(F.percentile_approx(F.col("FiledAt")[axis], shares).alias("Cuts"))
-        levels.append(broadcast_if_few(checkpoint(cuts), cells_so_far * fan_out))
+        levels.append(checkpoint(cuts))
         part = f"size(filter(Cuts, cut -> cut < FiledAt[{axis}]))"
-        points = _enter_part(points.join(levels[-1], "Cell").withColumn("Part", F.expr(part)))
+        points = _enter_part(join_lookup(points, levels[-1], ["Cell"]).withColumn("Part", F.expr(part)))
         points, cells_so_far = checkpoint(points), cells_so_far * fan_out
     return points, levels
 
@@ -94,7 +95,7 @@ def _visitors(residents: DataFrame, found_at_home: DataFrame, levels: list[DataF
     for axis, cuts in enumerate(levels):
         gap = f"greatest(0D, get(Cuts, Part - 1) - FiledAt[{axis}], FiledAt[{axis}] - get(Cuts, Part))"
         seekers = _enter_part(
-            seekers.join(cuts, "Cell")
+            join_lookup(seekers, cuts, ["Cell"])
             .withColumn("Part", F.expr("explode(sequence(0, size(Cuts)))"))
             .withColumn("SquaredGap", F.expr(f"SquaredGap + power({gap}, 2)"))
             .where("SquaredGap < Radius * Radius")

@@ -1,46 +1,74 @@
-"""Window calculations that don't send all rows of a key to one task.
+"""Window calculations that don't send all rows of a hot key to one task.
 
 A plain window over `PARTITION BY Team` puts a team that is in a third of all matches into a single
-task. Here the rows are first cut into evenly sized segments of the overall order. Windows run within
-a segment, and only a few rows per segment are brought together to carry results across the cuts.
+task. Here only ordinary keys get a plain window. The rows of hot keys are cut into evenly sized segments
+of their order. Windows run within a segment, and only a few rows per segment are brought together to
+carry results across the cuts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from touchline.operators.skew import hot_keys
 from touchline.sources.storage import checkpoint
 
 SEGMENT = "Segment"
 
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+
+
+def in_segments(rows: DataFrame, order: Sequence[str], segments: int | None = None) -> DataFrame:
+    """Add the rising number of each row's segment of the order. By default Spark sizes them like any shuffle."""
+    count = [segments] if segments else []
+    # Spark draws the cuts from a sample. The checkpoint makes every later reader see the same ones.
+    return checkpoint(rows.repartitionByRange(*count, *order).withColumn(SEGMENT, F.spark_partition_id()))
+
 
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows in a sequence per key. Keys must not be null, and `order` must tell the rows of a key apart."""
 
-    rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    ordinary: DataFrame
+    segmented: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], segments: int | None = None):
-        """Number the rows' segments in rising order; by default there is one per shuffle partition."""
-        count = [segments] if segments else []
-        ranges = rows.repartitionByRange(*count, *keys, *order).withColumn(SEGMENT, F.spark_partition_id())
-        # Spark draws the cuts from a sample. The checkpoint makes every later reader see the same ones.
-        return cls(checkpoint(ranges), keys, order)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
+        """Sort out the hot keys. Copies of a row count once, and are removed in the shuffle that the windows need."""
+        hot = hot_keys(rows, keys)
+        if hot is None:
+            return cls(keys, order, rows.repartition(*keys).distinct(), None)
+        segmented = in_segments(rows.where(hot).distinct(), [*keys, *order])
+        return cls(keys, order, rows.where(~hot).repartition(*keys).distinct(), segmented)
 
     @property
-    def _within_segment(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SEGMENT).orderBy(*self.order)
+    def rows(self) -> DataFrame:
+        """The rows of all keys."""
+        return self.ordinary if self.segmented is None else self.ordinary.unionByName(self.segmented.drop(SEGMENT))
 
     def with_running_totals(self, **amounts: Column) -> "OrderedRows":
         """Add, under each name, the sum of its amount over the key's rows up to and including this one."""
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ordinary = self.ordinary.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        segmented = None if self.segmented is None else self._running_totals_across_cuts(amounts)
+        return replace(self, ordinary=ordinary, segmented=segmented)
+
+    def with_nearby(self, reach: int, columns: WindowColumns) -> "OrderedRows":
+        """Add window `columns` that look no further than `reach` rows back or ahead within the key."""
+        segmented = None if self.segmented is None else self._nearby_across_cuts(reach, columns)
+        return replace(self, ordinary=self.ordinary.withColumns(columns(self._window())), segmented=segmented)
+
+    def _window(self, *within: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
+
+    def _running_totals_across_cuts(self, amounts: Mapping[str, Column]) -> DataFrame:
         earlier_segments = Window.partitionBy(*self.keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            self.rows.groupBy(*self.keys, SEGMENT)
+            self.segmented.groupBy(*self.keys, SEGMENT)
             .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
             .select(
                 *self.keys,
@@ -50,29 +78,26 @@ class OrderedRows:
             )
             .where("EarlierSegments > 0")
         )
-        so_far = self._within_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = self._window(SEGMENT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {
             name: F.sum(amount).over(so_far) + F.zeroifnull(f"Carried.{name}") for name, amount in amounts.items()
         }
         # A cut runs through at most one key, so there are fewer carried rows than segments.
-        joined = self.rows.join(F.broadcast(carried), [*self.keys, SEGMENT], "left")
-        return replace(self, rows=joined.withColumns(totals).drop("EarlierSegments", "Carried"))
-
-    def with_nearby(self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]) -> "OrderedRows":
-        """Add window `columns` that look no further than `reach` rows back or ahead within the key.
+        joined = self.segmented.join(F.broadcast(carried), [*self.keys, SEGMENT], "left")
+        return joined.withColumns(totals).drop("EarlierSegments", "Carried")
 
-        Rows within `reach` of either end of their segment may need rows beyond it. They get their
-        values from a second window over just the ends of the key's segments.
-        """
-        whole_segment = self._within_segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        position = F.row_number().over(self._within_segment)
-        from_end = {"FromEnd": F.least(position, F.count("*").over(whole_segment) - position + 1)}
+    def _nearby_across_cuts(self, reach: int, columns: WindowColumns) -> DataFrame:
+        """Rows near either end of their segment get their values from a second window over just the segments' ends."""
+        segment = self._window(SEGMENT)
+        position = F.row_number().over(segment)
+        length = F.count("*").over(segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        from_end = {"FromEnd": F.least(position, length - position + 1)}
 
-        middles = self.rows.withColumns(from_end | columns(self._within_segment)).where(F.col("FromEnd") > reach)
+        middles = self.segmented.withColumns(from_end | columns(segment)).where(F.col("FromEnd") > reach)
         ends = (
-            self.rows.withColumns(from_end)
+            self.segmented.withColumns(from_end)
             .where(F.col("FromEnd") <= 2 * reach)
-            .withColumns(columns(Window.partitionBy(*self.keys).orderBy(*self.order)))
+            .withColumns(columns(self._window()))
             .where(F.col("FromEnd") <= reach)
         )
-        return replace(self, rows=middles.unionByName(ends).drop("FromEnd"))
+        return middles.unionByName(ends).drop("FromEnd")

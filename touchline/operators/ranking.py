@@ -1,24 +1,28 @@
-"""Places within groups, without sorting a whole group in one task."""
+"""Places within groups, without sorting a very large group in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.skew import join_lookup
 from touchline.sources.storage import checkpoint
 
 
-def with_place(rows: DataFrame, keys: Sequence[str], scores: Sequence[str]) -> DataFrame:
+def with_place(rows: DataFrame, keys: Sequence[str], scores: Sequence[str], hot: Column | None) -> DataFrame:
     """Add `Place`: 1 plus the number of rows of the same keys that are strictly ahead on the scores.
 
-    Higher scores are better and earlier ones decide first; neither keys nor scores may be null. Only a
-    group's distinct scores are sorted, and with whole-number scores those stay few as the group grows.
+    Higher scores are better and earlier ones decide first; neither keys nor scores may be null. Of the
+    groups that `hot` picks out, only the distinct scores are sorted. Being whole numbers, those stay
+    few as a group grows.
     """
-    rows = checkpoint(rows)
-    ahead = Window.partitionBy(*keys).orderBy(*map(F.desc, scores)).rowsBetween(Window.unboundedPreceding, -1)
-    places = (
-        rows.groupBy(*keys, *scores)
-        .agg(F.count("*").alias("Level"))
-        .select(*keys, *scores, (F.zeroifnull(F.sum("Level").over(ahead)) + 1).alias("Place"))
-    )
-    return rows.join(places, [*keys, *scores]).select(*rows.columns, "Place")
+    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, scores))
+    place = F.rank().over(best_first).cast("long")
+    if hot is None:
+        return rows.withColumn("Place", place)
+
+    crowded = checkpoint(rows.where(hot))
+    ahead = F.sum("Level").over(best_first.rowsBetween(Window.unboundedPreceding, -1))
+    levels = crowded.groupBy(*keys, *scores).agg(F.count("*").alias("Level"))
+    places = checkpoint(levels.select(*keys, *scores, (F.zeroifnull(ahead) + 1).alias("Place")))
+    return rows.where(~hot).withColumn("Place", place).unionByName(join_lookup(crowded, places, [*keys, *scores]))

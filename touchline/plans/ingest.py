@@ -4,11 +4,13 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.sources.downloads import check_lines, download_lines, is_csv, latest_downloads, typed_matches
-from touchline.sources.storage import write_parquet
+from touchline.sources.csv_lines import check_lines, typed_matches
+from touchline.sources.downloads import download_lines, is_csv, latest_downloads
+from touchline.sources.landing import landed_files, landed_lines
+from touchline.sources.storage import require_separate, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -30,36 +32,42 @@ def ingest_downloads(downloads: DataFrame, lake_folder: str) -> IngestReport:
 
     Files that aren't named `*.csv` are refused and listed in the lake's `_refused_files` folder.
     """
-    return ingest_with(
-        lambda rows: write_parquet(rows, lake_folder),
-        downloads,
-        current=latest_downloads(downloads),
-        refused_folder=f"{lake_folder}/{REFUSED_FILES_FOLDER}",
-    )
+    return _replace_lake(downloads, download_lines(downloads, latest_downloads(downloads)), lake_folder)
+
+
+def ingest_folder(spark: SparkSession, landing_folder: str, lake_folder: str) -> IngestReport:
+    """Like `ingest_downloads`, for downloads that lie as files in a folder."""
+    require_separate(spark, landing_folder, lake_folder)
+    return _replace_lake(landed_files(spark, landing_folder), landed_lines(spark, landing_folder), lake_folder)
+
+
+def _replace_lake(files: DataFrame, lines: DataFrame, lake_folder: str) -> IngestReport:
+    refused_folder = f"{lake_folder}/{REFUSED_FILES_FOLDER}"
+    return ingest_lines(files, lines, lambda rows: write_parquet(rows, lake_folder), refused_folder)
 
 
-def ingest_with(
+def ingest_lines(
+    files: DataFrame,
+    lines: DataFrame,
     write_rows: Callable[[DataFrame], None],
-    downloads: DataFrame,
-    current: DataFrame,
     refused_folder: str,
 ) -> IngestReport:
-    """Type the downloads that `current` lists by FileID and FileName, write their rows, and report the rest.
+    """Type the lines and write the good ones, list those of the `files` that aren't CSV, and report on both.
 
     The counts are taken while the rows are written, at no extra pass.
     """
-    lines, files = Observation(), Observation()
-    checked = check_lines(download_lines(downloads, current)).observe(
-        lines,
+    line_counts, file_counts = Observation(), Observation()
+    checked = check_lines(lines).observe(
+        line_counts,
         F.count_if(F.col("Reason").isNull()).alias("good_lines"),
         F.count("Reason").alias("bad_lines"),
     )
     write_rows(typed_matches(checked))
 
-    refused = downloads.where(~is_csv()).select("FileID", "FileName")
-    write_parquet(refused.observe(files, F.count("*").alias("refused_files")), refused_folder)
+    refused = files.where(~is_csv()).select("FileID", "FileName")
+    write_parquet(refused.observe(file_counts, F.count("*").alias("refused_files")), refused_folder)
 
-    report = IngestReport(**lines.get, **files.get)
+    report = IngestReport(**line_counts.get, **file_counts.get)
     log.info("Ingested %d lines", report.good_lines)
     if report.bad_lines:
         log.warning("Skipped %d lines that could not be typed", report.bad_lines)

@@ -4,14 +4,14 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import permutations
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from touchline.plans.ingest import ingest_downloads
+from touchline.plans.ingest import ingest_downloads, ingest_folder
 from touchline.plans.load import LAKE_TABLE, MATCH_TABLE, rebuild_match_table, register_lake
 from touchline.plans.transform import STATS_TABLE, TRANSFORMED_FOLDER, load_season_stats, write_season_stats
-from touchline.sources.storage import absolute
+from touchline.sources.storage import require_separate
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,22 +38,31 @@ class RefreshTargets:
 
 
 def full_refresh(
-    downloads: DataFrame,
+    downloads: DataFrame | str,
     warehouse: Warehouse,
     targets: RefreshTargets,
     retry_pause_seconds: float = 5.0,
 ) -> DataFrame:
     """Run ingest, load and transform in order, and return the published statistics.
 
+    `downloads` is a table of downloads, or the folder in which they lie as files.
+
     A step that keeps failing stops the run before any later step. Each step replaces its whole output
     and changes none of its input, so a restart after a stop at any point ends with the same tables.
     """
-    _require_separate_folders(warehouse, targets)
+    outputs = [targets.lake_folder, targets.transformed_folder]
+    outputs += [warehouse.folder(table) for table in (targets.match_table, targets.stats_table)]
+    if isinstance(downloads, str):
+        require_separate(warehouse.spark, downloads, *outputs)
+        ingest = partial(ingest_folder, warehouse.spark)
+    else:
+        require_separate(warehouse.spark, *outputs)
+        ingest = ingest_downloads
 
     def run(step: str, action: Callable[[], object], retries: int = STEP_RETRIES) -> None:
         _run_with_retries(step, action, retries, retry_pause_seconds)
 
-    run("ingest", lambda: ingest_downloads(downloads, targets.lake_folder), INGEST_RETRIES)
+    run("ingest", lambda: ingest(downloads, targets.lake_folder), INGEST_RETRIES)
     run("register lake", lambda: register_lake(warehouse, targets.lake_folder, targets.lake_table))
     run("load matches", lambda: rebuild_match_table(warehouse, targets.lake_table, targets.match_table))
     run("transform", lambda: write_season_stats(warehouse.read(targets.match_table), targets.transformed_folder))
@@ -61,15 +70,6 @@ def full_refresh(
     return warehouse.read(targets.stats_table)
 
 
-def _require_separate_folders(warehouse: Warehouse, targets: RefreshTargets) -> None:
-    """Replacing one output must not take another with it."""
-    tables = [warehouse.folder(table) for table in (targets.match_table, targets.stats_table)]
-    others = [absolute(warehouse.spark, folder) for folder in (targets.lake_folder, targets.transformed_folder)]
-    for outer, inner in permutations(tables + others, 2):
-        if f"{inner}/".startswith(f"{outer}/"):
-            raise ValueError(f"Each output needs a folder of its own, but {inner} lies in {outer}")
-
-
 def _run_with_retries(step: str, action: Callable[[], object], retries: int, pause_seconds: float) -> None:
     for retries_left in range(retries, -1, -1):
         try:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.seasons import season_dates
 from touchline.operators.matches import appearances, distinct_matches, having, played_matches
+from touchline.operators.skew import join_lookup
 from touchline.schema import GOAL_COLUMNS, HALF_TIME_COLUMNS, PRICE_COLUMNS, STATISTIC_COLUMNS, UNKNOWN
 from touchline.sources.storage import checkpoint
 
@@ -61,7 +62,7 @@ def schedule_gaps(matches: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("PlayedFixtures"), F.sum("Matches").alias("Matches"))
     )
     league_sizes = teams.groupBy(*table).agg(F.count("*").alias("LeagueTeams"))
-    return teams.join(league_sizes, table).selectExpr(
+    return join_lookup(teams, league_sizes, table).selectExpr(
         *table,
         "Team",
         "LeagueTeams",

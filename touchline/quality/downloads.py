@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from touchline.functions.csv_text import DECIMAL_NUMBER, INTEGER, LINE_END, first_line, is_date, split_fields
 from touchline.operators.ordered import OrderedRows
 from touchline.schema import SOURCE_HEADERS
-from touchline.sources.downloads import check_lines, download_lines, is_csv, latest_downloads
+from touchline.sources.csv_lines import check_lines
+from touchline.sources.downloads import download_lines, is_csv, latest_downloads
 from touchline.sources.storage import checkpoint
 
 

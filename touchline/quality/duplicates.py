@@ -3,21 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.skew import join_lookup
 from touchline.schema import STATISTIC_COLUMNS, UNKNOWN
+from touchline.sources.storage import checkpoint
 
 MATCH_KEY = ("Date", "HomeTeam", "AwayTeam")
 
+# A row with a gap in its key only matches its own copies.
+_LONE_ID = f"if({' OR '.join(f'{name} IS NULL' for name in MATCH_KEY)}, MatchID, NULL)"
+
 
 def best_entries(matches: DataFrame) -> DataFrame:
     """The fullest entry of each match, with the number of rows and of ids that it stands for.
 
-    Rows are the same match if they agree on the date and both teams. A row that lacks one of these only
-    matches its own copies. The entry with the most known statistics is kept, or else the lowest MatchID.
+    Rows are the same match if they agree on the date and both teams. The entry with the most known
+    statistics is kept, or else the lowest MatchID.
+
+    Nearly all matches have a single row. Counting hashes of the key finds the others, and only their
+    wide rows are compared.
     """
+    hashed = matches.withColumn("KeyHash", F.xxhash64(*MATCH_KEY, F.expr(_LONE_ID)))
+    contested = checkpoint(hashed.groupBy("KeyHash").count().where("count > 1").select("KeyHash"))
+    single, rivals = (join_lookup(hashed, contested, ["KeyHash"], how) for how in ("left_anti", "left_semi"))
+    kept = single.selectExpr(*matches.columns, "1L AS SourceRows", "1L AS SourceIds")
+    return kept.unionByName(_best_of_rivals(rivals.drop("KeyHash")))
+
+
+def _best_of_rivals(matches: DataFrame) -> DataFrame:
     known_statistics = " + ".join(f"if({name} != {UNKNOWN}, 1, 0)" for name in STATISTIC_COLUMNS)
-    incomplete_key = " OR ".join(f"{name} IS NULL" for name in MATCH_KEY)
     entries = matches.groupBy(*matches.columns).agg(F.count("*").alias("Copies"))
-    best = entries.groupBy(*MATCH_KEY, F.expr(f"if({incomplete_key}, MatchID, NULL) AS LoneID")).agg(
+    best = entries.groupBy(*MATCH_KEY, F.expr(_LONE_ID).alias("LoneID")).agg(
         F.expr(f"min_by(struct({', '.join(matches.columns)}), (-({known_statistics}), MatchID)) AS Entry"),
         F.sum("Copies").alias("SourceRows"),
         F.count("*").alias("SourceIds"),

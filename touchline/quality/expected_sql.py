@@ -132,7 +132,8 @@ SCHEDULE_GAPS = f"""
 """
 
 NAME_VARIANTS = f"""
-    SELECT Team, NameKey, first_value(Team) OVER (PARTITION BY NameKey ORDER BY Appearances DESC, Team) AS PreferredName,
+    SELECT Team, NameKey,
+           first_value(Team) OVER (PARTITION BY NameKey ORDER BY Appearances DESC, Team) AS PreferredName,
            Appearances, count(*) OVER (PARTITION BY NameKey) AS Spellings
     FROM (
         SELECT Team, trim(regexp_replace(lower(Team), ' +', ' ', 'g'), ' ') AS NameKey, count(*) AS Appearances

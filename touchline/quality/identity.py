@@ -3,7 +3,7 @@
 Spellings that differ only in case, spaces, accents or punctuation are the same club. A name that is one
 letter off a far more common name is either a typing error or another club, and the schedule decides: a
 typing error turns up where the club plays, on days when the club has no other match, and never as the
-club's opponent.
+opponent of a club that it resembles.
 """
 
 from pyspark.sql import DataFrame
@@ -12,80 +12,86 @@ from pyspark.sql import functions as F
 from touchline.functions.names import folded_name
 from touchline.functions.seasons import season_dates
 from touchline.operators.edit_distance import one_edit_pairs
-from touchline.operators.matches import distinct_appearances, having
+from touchline.operators.matches import appearances, distinct_matches, having, match_columns_behind
+from touchline.operators.skew import join_lookup
 from touchline.operators.totals import Outcomes, added_up, team_totals
 from touchline.sources.storage import checkpoint
 
 # A club's name is used at least this many times as often as any typing error of it.
 MIN_USE_RATIO = 4
-# A name in no more matches than this is too rare to be a club, wherever it turns up.
+# A name in no more matches than this is too rare to be a club, wherever and whenever it turns up.
 STRAY_MATCHES = 2
-# A name with this many matches per match day is a stock name for scratch sides, and is never "busy elsewhere".
-STOCK_NAME_MATCHES_PER_DAY = 1.2
+
+_SCHEDULE = ("MatchID", "League", "Season", "Date", "Team", "Opponent")
+_CLUB_SEASON = ["Club", "League", "Season"]
 
 
 def club_identities(matches: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per spelling (Team) in the matches or any update, with its club and its number of Appearances.
 
     ClubID is the club's name in normal form and ClubName its most used spelling. `Link` says how the
-    spelling relates to that: it is the `preferred` one, a `variant` of it, or a `typo`.
+    spelling relates to that: it is the `preferred` one, a `variant` of it, or a `typo`. An update only
+    adds to the Appearances if it changes who played, when or in which league.
     """
     all_versions = matches.unionByName(updates, allowMissingColumns=True)
-    sides = having(distinct_appearances(all_versions, "MatchID", "League", "Season", "Date", "Team", "Opponent"), "Team")
-    sides = checkpoint(sides.withColumn("Name", folded_name("Team")))
-
-    typos = _typing_errors(sides)
-    spellings = checkpoint(
-        sides.groupBy("Team", "Name")
-        .agg(F.count_distinct("MatchID").alias("Appearances"))
-        .join(typos, "Name", "left")
-        .selectExpr("Team", "Appearances", "coalesce(Club, Name) AS ClubID", "Club IS NOT NULL AS IsTypo")
+    fixtures = checkpoint(distinct_matches(all_versions, *match_columns_behind(*_SCHEDULE)))
+    sides = having(appearances(fixtures, *_SCHEDULE), "Team")
+    uses = sides.groupBy("Team").agg(F.count("*").alias("Appearances"))
+    spellings = checkpoint(uses.withColumn("Name", folded_name("Team")))
+
+    resolved = join_lookup(spellings, _typing_errors(sides, spellings), ["Name"], "left").selectExpr(
+        "Team", "Appearances", "coalesce(Club, Name) AS ClubID", "Club IS NOT NULL AS IsTypo"
     )
     most_used = F.min_by("Team", F.struct("IsTypo", -F.col("Appearances"), "Team"))
     link = "CASE WHEN IsTypo THEN 'typo' WHEN Team = ClubName THEN 'preferred' ELSE 'variant' END AS Link"
-    clubs = spellings.groupBy("ClubID").agg(most_used.alias("ClubName"))
-    return spellings.join(clubs, "ClubID").selectExpr("Team", "ClubID", "ClubName", link, "Appearances")
+    clubs = checkpoint(resolved.groupBy("ClubID").agg(most_used.alias("ClubName")))
+    return join_lookup(resolved, clubs, ["ClubID"]).selectExpr("Team", "ClubID", "ClubName", link, "Appearances")
 
 
-def _typing_errors(sides: DataFrame) -> DataFrame:
+def _typing_errors(sides: DataFrame, spellings: DataFrame) -> DataFrame:
     """(Name, Club) for the normalised names that are misspellings of another."""
-    names = sides.groupBy("Name").agg(F.count("*").alias("Uses"), F.count_distinct("Date").alias("Days"), F.count("Date").alias("Dated"))
+    names = spellings.groupBy("Name").agg(F.sum("Appearances").alias("Uses"))
     suspects = checkpoint(
         one_edit_pairs(names, "Name")
         .selectExpr("if(A.Uses < B.Uses, A, B) AS Rare", "if(A.Uses < B.Uses, B, A) AS Common")
         .where(f"Common.Uses >= {MIN_USE_RATIO} * Rare.Uses AND Rare.Name != '' AND Common.Name != ''")
-        .selectExpr(
-            "Rare.Name AS Name",
-            "Common.Name AS Club",
-            "Common.Uses AS ClubUses",
-            f"Common.Dated >= {STOCK_NAME_MATCHES_PER_DAY} * Common.Days AS IsStockName",
-        )
+        .selectExpr("Rare.Name AS Name", "Common.Name AS Club", "Common.Uses AS ClubUses")
     )
-    believable = _schedule_evidence(sides, suspects).where(
-        f"Meetings = 0 AND (Uses <= {STRAY_MATCHES} OR 2 * Fits >= Uses) AND (IsStockName OR 2 * Clashes <= Uses)"
+    believable = F.expr(f"Uses <= {STRAY_MATCHES} OR (2 * Fits >= Uses AND 2 * Clashes <= Uses)")
+    merit = F.when(believable, F.struct("Fits", -F.col("Clashes"), "ClubUses", "Club"))
+    verdicts = (
+        _schedule_evidence(sides, spellings, suspects)
+        .groupBy("Name")
+        .agg(F.max_by("Club", merit).alias("Club"), F.sum("Meetings").alias("Meetings"))
     )
-    best_club = F.max_by("Club", F.struct("Fits", -F.col("Clashes"), "ClubUses", "Club"))
-    return _to_end_of_chains(checkpoint(believable.groupBy("Name").agg(best_club.alias("Club"))))
+    return _to_end_of_chains(checkpoint(verdicts.where("Club IS NOT NULL AND Meetings = 0").drop("Meetings")))
 
 
-def _schedule_evidence(sides: DataFrame, suspects: DataFrame) -> DataFrame:
-    """How the matches of each suspect name sit in the schedule of the Club that it resembles.
+def _schedule_evidence(sides: DataFrame, spellings: DataFrame, suspects: DataFrame) -> DataFrame:
+    """How the matches of each suspect name sit in the schedule of each Club that it resembles.
 
     Of its Uses, `Fits` are in a league season of the club, `Clashes` on a day when the club had another
-    match in that league, and `Meetings` against the club itself.
+    match there, and `Meetings` against the club itself. A club with several matches on one day is a stock
+    name for scratch sides, and one more match is no clash.
     """
-    club_sides = sides.withColumnRenamed("Name", "Club").join(suspects, "Club", "left_semi")
-    club_seasons = club_sides.select("Club", "League", "Season", F.lit(True).alias("Fit")).distinct()
-    club_days = club_sides.groupBy("Club", "League", "Date").agg(F.min("MatchID").alias("ClubMatchID"))
+    suspect_spellings = spellings.join(suspects, "Name", "left_semi").select("Team", "Name")
+    cases = checkpoint(join_lookup(sides, suspect_spellings, ["Team"]).join(suspects, "Name"))
+
+    in_question = cases.select(_CLUB_SEASON).distinct().join(spellings.selectExpr("Name AS Club", "Team"), "Club")
+    club_days = checkpoint(
+        join_lookup(sides, in_question, ["Team", "League", "Season"])
+        .groupBy(*_CLUB_SEASON, "Date")
+        .agg(F.when(F.min("MatchID") == F.max("MatchID"), F.min("MatchID")).alias("OnlyMatchID"))
+    )
+    club_seasons = club_days.select(*_CLUB_SEASON, F.lit(True).alias("Fit")).distinct()
     return (
-        sides.join(suspects, "Name")
-        .join(club_seasons, ["Club", "League", "Season"], "left")
-        .join(club_days, ["Club", "League", "Date"], "left")
+        cases.join(club_seasons, _CLUB_SEASON, "left")
+        .join(club_days, [*_CLUB_SEASON, "Date"], "left")
         .groupBy(*suspects.columns)
         .agg(
             F.count("*").alias("Uses"),
             F.count("Fit").alias("Fits"),
-            F.count_if(F.col("ClubMatchID") != F.col("MatchID")).alias("Clashes"),
+            F.count_if(F.col("OnlyMatchID") != F.col("MatchID")).alias("Clashes"),
             F.count_if(folded_name("Opponent") == F.col("Club")).alias("Meetings"),
         )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.names import name_key
 from touchline.operators.edit_distance import one_edit_pairs
 from touchline.operators.matches import distinct_appearances, having
+from touchline.operators.skew import join_lookup
 from touchline.sources.storage import checkpoint
 
 
@@ -23,7 +24,8 @@ def name_variants(matches: DataFrame) -> DataFrame:
         F.min_by("Team", F.struct(-F.col("Appearances"), "Team")).alias("PreferredName"),
         F.count("*").alias("Spellings"),
     )
-    return names.join(preferred, "NameKey").select("Team", "NameKey", "PreferredName", "Appearances", "Spellings")
+    mapped = join_lookup(names, preferred, ["NameKey"])
+    return mapped.select("Team", "NameKey", "PreferredName", "Appearances", "Spellings")
 
 
 def near_matches(matches: DataFrame) -> DataFrame:

@@ -21,8 +21,9 @@ def _rules() -> dict[str, Column]:
     """Each rule's name and the condition under which a row breaks it. A null condition breaks nothing."""
     implied_result = result_by_goals()
     shots = [(side.statistic("Shots"), side.statistic("ShotsOnTarget")) for side in SIDES]
+    blank_names = [f"coalesce({name}, '') = ''" for name in ("Season", "HomeTeam", "AwayTeam")]
     return {
-        "missing_key": _any("Date IS NULL", *[f"coalesce({key}, '') = ''" for key in ("Season", "HomeTeam", "AwayTeam")]),
+        "missing_key": _any("Date IS NULL", *blank_names),
         "same_team": F.col("HomeTeam") == F.col("AwayTeam"),
         "bad_season": F.col("Season").isNotNull() & start_year().isNull(),
         "missing_score": implied_result.isNull(),

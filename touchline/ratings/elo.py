@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.groups import TASK_ROWS, GroupSizes, cogrouped, send_to_tasks_by_value
 from touchline.operators.matches import having, played_matches
-from touchline.operators.ordered import SEGMENT, OrderedRows
+from touchline.operators.ordered import SEGMENT, in_segments
 from touchline.schema import AWAY, GOAL_COLUMNS, HOME
 from touchline.sources.storage import checkpoint
 
@@ -95,7 +95,7 @@ def _replay_in_segments(results: DataFrame, segments: int) -> DataFrame:
     def replay_from(segment: pd.DataFrame, openings: pd.DataFrame) -> pd.DataFrame:
         return _replay(segment, dict(zip(openings["Team"], openings["Opening"])))
 
-    results = OrderedRows.of(results, ["League"], _MATCH_ORDER, segments).rows
+    results = in_segments(results, ["League", *_MATCH_ORDER], segments)
     by_segment = results.groupBy("League", SEGMENT)
     replays = _with_jumps(by_segment.applyInPandas(lambda segment: _replay(segment, {}), _REPLAY_SCHEMA))
     while not replays.where(F.abs("Jump") > _SEAM_TOLERANCE).isEmpty():

@@ -8,6 +8,7 @@ from touchline.operators.components import connected_components
 from touchline.operators.equations import Equation, solve_by_group, solve_spread
 from touchline.operators.groups import TASK_ROWS
 from touchline.operators.matches import having, is_played, played_appearances
+from touchline.operators.skew import join_lookup
 from touchline.operators.totals import added_up
 from touchline.schema import AWAY, GOAL_COLUMNS, HOME
 from touchline.sources.storage import checkpoint
@@ -57,7 +58,7 @@ def attack_and_defence(matches: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
     """
     table = ["League", "Season"]
     pairings = _pairings(having(matches, *table).where(F.least(*GOAL_COLUMNS) >= 0), *table)
-    levels = pairings.groupBy(*table).agg((F.sum("GoalsFor") / F.sum("Played")).alias("MeanGoals"))
+    levels = checkpoint(pairings.groupBy(*table).agg((F.sum("GoalsFor") / F.sum("Played")).alias("MeanGoals")))
     # Each team is two nodes, marked by a first letter: A for its attack and D for its defence.
     duels = pairings.selectExpr(
         *table,
@@ -65,7 +66,7 @@ def attack_and_defence(matches: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
         "stack(2, 'A' || Team, 'D' || Opponent, GoalsFor, 'D' || Team, 'A' || Opponent, GoalsAgainst)"
         " AS (Node, Source, Goals)",
     )
-    factors = duels.groupBy(*table, "Node").agg(F.sum("Goals").alias("Goals")).join(levels, table)
+    factors = join_lookup(duels.groupBy(*table, "Node").agg(F.sum("Goals").alias("Goals")), levels, table)
 
     def factor(node, opposition):
         return (node["Goals"] + PRIOR_GOALS) / (node["MeanGoals"] * opposition + PRIOR_GOALS)
@@ -88,11 +89,9 @@ def win_graph_rank(matches: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """
     pairings = _pairings(matches)
     teams = checkpoint(pairings.groupBy(F.col("Team").alias("Node")).agg(*added_up(["Wins", "Losses"])))
-    links = (
-        pairings.where("Wins > 0")
-        .join(teams.selectExpr("Node AS Opponent", "Losses AS OpponentLosses"), "Opponent")
-        .selectExpr("Team AS Node", "Opponent AS Source", "Wins / OpponentLosses AS Weight")
-    )
+    losers = teams.selectExpr("Node AS Opponent", "Losses AS OpponentLosses")
+    wins = join_lookup(pairings.where("Wins > 0"), losers, ["Opponent"])
+    links = wins.selectExpr("Team AS Node", "Opponent AS Source", "Wins / OpponentLosses AS Weight")
     score = Equation(lambda _, won: 1 - DAMPING + DAMPING * won, positive=True)
     solved = solve_spread(teams, links, [], score, task_rows)
     total = solved.agg(F.sum("Value")).scalar()
@@ -108,4 +107,4 @@ def linked_teams(matches: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     )
     members = checkpoint(connected_components(edges, ["Season"], task_rows).toDF("Season", "Team", "GroupName"))
     sizes = members.groupBy("Season", "GroupName").agg(F.count("*").alias("GroupSize"))
-    return members.join(sizes, ["Season", "GroupName"]).select("Season", "Team", "GroupName", "GroupSize")
+    return join_lookup(members, sizes, ["Season", "GroupName"]).select("Season", "Team", "GroupName", "GroupSize")

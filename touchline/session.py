@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Split the partitions of a hot join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -25,12 +26,11 @@ def cluster_session() -> SparkSession:
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine, with one shuffle partition per core and no web page."""
+    """A session on this machine, with one shuffle partition per core."""
     local_settings = {
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         **(settings or {}),
     }

@@ -61,8 +61,11 @@ class PartitionedTable:
         write_marker(self._spark, self._staged_marker, json.dumps({"version": version, "emptied": sorted(emptied)}))
         self._apply_staged_change()
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in, without staging. Only for rows that a retry can make again."""
+    def overwrite_partition(self, partition: str, rows: DataFrame) -> None:
+        """Replace one partition without staging. Only for rows that a retry can make again."""
+        self._warehouse.replace_partition(self._name, self._partition_by, partition, rows.drop(self._partition_by))
+
+    def _copy_over_table(self, rows: DataFrame) -> None:
         writer = clustered_by(rows, self._partition_by).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._warehouse.folder(self._name), mode="overwrite", partitionBy=self._partition_by)
         self._spark.catalog.recoverPartitions(self._warehouse.qualified(self._name))
@@ -82,12 +85,7 @@ class PartitionedTable:
         if change is None or read_marker(self._spark, self._applied_marker) == str(change["version"]):
             return
         staged = self._read_staged_rows()
-        self.overwrite_partitions(staged)
+        self._copy_over_table(staged)
         for partition in change["emptied"]:
-            self._spark.sql(
-                f"INSERT OVERWRITE {self._warehouse.qualified(self._name)} "
-                f"PARTITION ({self._partition_by} = :partition) SELECT * FROM {{nothing}}",
-                {"partition": partition},
-                nothing=staged.drop(self._partition_by).where("false"),
-            )
+            self.overwrite_partition(partition, staged.where("false"))
         write_marker(self._spark, self._applied_marker, str(change["version"]))

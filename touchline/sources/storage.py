@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may go without one."""
+    """The folder that the cluster names for checkpoints. Only a session on a single machine may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="touchline-")
     if context.getCheckpointDir() is None:
@@ -46,9 +47,20 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_parquet_or_empty(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of a Parquet folder, which is created empty if nothing has been written to it yet."""
+    make_folder(spark, folder)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it is there already."""
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
-    return spark.read.schema(schema).parquet(folder)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """True if there is such a file or folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
 
 
 def absolute(spark: SparkSession, location: str) -> str:
@@ -57,6 +69,13 @@ def absolute(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def require_separate(spark: SparkSession, *folders: str) -> None:
+    """Refuse folders that lie in each other, since replacing one would take the other with it."""
+    for outer, inner in permutations([absolute(spark, folder) for folder in folders], 2):
+        if f"{inner}/".startswith(f"{outer.rstrip('/')}/"):
+            raise ValueError(f"Each input and output needs a folder of its own, but {inner} lies in {outer}")
+
+
 def read_marker(spark: SparkSession, location: str) -> str:
     """The text of a small file; empty if there is no such file."""
     file_system, path = _locate(spark, location)

@@ -68,6 +68,11 @@ class Warehouse:
         )
         return self.spark.table(self.qualified(table)).select(*map(_quoted, rows.columns))
 
+    def replace_partition(self, table: str, column: str, value: str, rows: DataFrame) -> None:
+        """Make `rows`, which lack the partition column, the whole content of one partition of a table."""
+        target = f"{self.qualified(table)} PARTITION ({_quoted(column)} = :value)"
+        rows.sparkSession.sql(f"INSERT OVERWRITE {target} BY NAME SELECT * FROM {{rows}}", {"value": value}, rows=rows)
+
     def register(self, table: str, folder: str, schema: StructType, partition_by: str | None = None) -> None:
         """Expose the `*.parquet` files of a folder as an external table. The files are left untouched."""
         name = self.qualified(table)

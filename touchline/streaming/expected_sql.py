@@ -18,7 +18,8 @@ CURRENT_MATCHES = f"""
 LIVE_SEASON_TOTALS = CURRENT_TOTALS
 
 FEED_HEALTH = """
-    SELECT PublishedAt::DATE AS PublishedDay, League, count(*) AS UpdateCount, count(*) FILTER (Withdrawn) AS Withdrawals,
+    SELECT PublishedAt::DATE AS PublishedDay, League,
+           count(*) AS UpdateCount, count(*) FILTER (Withdrawn) AS Withdrawals,
            count(*) FILTER (ReceivedAt > PublishedAt + INTERVAL 24 HOUR) AS LateUpdates,
            floor(max(epoch_us(ReceivedAt) - epoch_us(PublishedAt)) / 1e6)::BIGINT AS MaxDelaySeconds
     FROM (SELECT DISTINCT * FROM match_updates) GROUP BY ALL
@@ -32,7 +33,8 @@ SCORE_ALERTS = """
                 WHEN NewHomeGoals <> OldHomeGoals OR NewAwayGoals <> OldAwayGoals THEN 'score_changed' END AS Alert,
            OldHomeGoals, OldAwayGoals, NewHomeGoals, NewAwayGoals
     FROM (SELECT *, FullTimeHomeTeamGoals AS NewHomeGoals, FullTimeAwayTeamGoals AS NewAwayGoals FROM match_updates)
-    JOIN (SELECT MatchID, FullTimeHomeTeamGoals AS OldHomeGoals, FullTimeAwayTeamGoals AS OldAwayGoals FROM match_records)
+    JOIN (SELECT MatchID, FullTimeHomeTeamGoals AS OldHomeGoals, FullTimeAwayTeamGoals AS OldAwayGoals
+          FROM match_records)
     USING (MatchID)
     WHERE OldHomeGoals IS NOT NULL AND OldAwayGoals IS NOT NULL AND Alert IS NOT NULL
 """

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.functions.scores import result_by_goals
 from touchline.operators.matches import having
+from touchline.operators.skew import join_lookup
 from touchline.schema import AWAY, GOAL_COLUMNS, HOME
 from touchline.sources.partitioned import PartitionedTable
-from touchline.sources.storage import checkpoint, no_rows, read_parquet_or_empty
+from touchline.sources.storage import checkpoint, make_folder, no_rows, read_parquet_or_empty
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.job import StreamJob
 from touchline.updates.match_table import MatchTable
@@ -15,6 +17,11 @@ from touchline.updates.season_stats import SeasonStatsTable
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
+_ALERT_SCHEMA = """
+    UpdateID bigint, MatchID bigint, PublishedAt timestamp_ntz, Alert string,
+    OldHomeGoals bigint, OldAwayGoals bigint, NewHomeGoals bigint, NewAwayGoals bigint, Batch string
+"""
+
 
 def keep_matches_current(warehouse: Warehouse, matches: DataFrame, updates: DataFrame) -> StreamJob:
     """Merge every batch into the stored match table. A batch that is replayed after a stop changes nothing."""
@@ -44,10 +51,27 @@ def alert_on_score_corrections(
     updates: DataFrame,
     table: str = "score_alerts",
 ) -> StreamJob:
-    """Append one alert for each update that changes or takes away a final score of the snapshot `matches`."""
+    """Append one alert for each update that changes or takes away a final score of the snapshot `matches`.
+
+    Each batch has its own partition of the table, so one that is replayed repeats no alert.
+    """
+    make_folder(warehouse.spark, warehouse.folder(table))
+    warehouse.register(table, warehouse.folder(table), StructType.fromDDL(_ALERT_SCHEMA), "Batch")
+
+    def append_alerts(batch: DataFrame, batch_id: int) -> None:
+        warehouse.replace_partition(table, "Batch", str(batch_id), _score_alerts(matches, checkpoint(batch)))
+
+    new_scores = updates.select("UpdateID", "MatchID", "PublishedAt", "Withdrawn", *GOAL_COLUMNS)
+    writer = new_scores.dropDuplicates(["UpdateID"]).writeStream.foreachBatch(append_alerts)
+    return StreamJob(warehouse, table, writer, lambda: warehouse.read(table).drop("Batch"))
+
+
+def _score_alerts(matches: DataFrame, updates: DataFrame) -> DataFrame:
+    """The snapshot is narrowed to the updated matches as it is read, so a batch doesn't shuffle all of it."""
     old_goals = {HOME.goals: "OldHomeGoals", AWAY.goals: "OldAwayGoals"}
     new_goals = {HOME.goals: "NewHomeGoals", AWAY.goals: "NewAwayGoals"}
-    scores = having(matches, *GOAL_COLUMNS).select("MatchID", *GOAL_COLUMNS).distinct().withColumnsRenamed(old_goals)
+    scores = having(matches, *GOAL_COLUMNS).select("MatchID", *GOAL_COLUMNS).withColumnsRenamed(old_goals)
+    old_scores = join_lookup(scores, updates.select("MatchID").distinct(), ["MatchID"], "left_semi").distinct()
     old_result, new_result = result_by_goals(*old_goals.values()), result_by_goals(*new_goals.values())
     alert = (
         F.when(F.col("Withdrawn"), "withdrawn")
@@ -55,17 +79,8 @@ def alert_on_score_corrections(
         .when(new_result != old_result, "result_changed")
         .when(F.array(*new_goals.values()) != F.array(*old_goals.values()), "score_changed")
     )
-    # Copies are dropped last, so the stream only has to remember the updates that raised an alert.
-    alerts = (
-        updates.withColumnsRenamed(new_goals)
-        .join(scores, "MatchID")
-        .select("UpdateID", "MatchID", "PublishedAt", alert.alias("Alert"), *old_goals.values(), *new_goals.values())
-        .where("Alert IS NOT NULL")
-        .dropDuplicates(["UpdateID"])
-    )
-    warehouse.register(table, warehouse.folder(table), alerts.schema)
-    writer = alerts.writeStream.format("parquet").option("path", warehouse.folder(table))
-    return StreamJob(warehouse, table, writer, lambda: warehouse.read(table))
+    compared = updates.withColumnsRenamed(new_goals).join(old_scores, "MatchID").withColumn("Alert", alert)
+    return compared.where("Alert IS NOT NULL").drop("Withdrawn")
 
 
 def watch_feed_health(warehouse: Warehouse, updates: DataFrame, name: str = "feed_health") -> StreamJob:
@@ -75,8 +90,9 @@ def watch_feed_health(warehouse: Warehouse, updates: DataFrame, name: str = "fee
     so writing a batch twice does no harm.
     """
     delay = (F.col("ReceivedAt") - F.col("PublishedAt")).cast("decimal(20, 6)")
+    day = F.col("PublishedAt").cast("date")
     totals = (
-        updates.select("UpdateID", F.col("PublishedAt").cast("date").alias("PublishedDay"), "League", "Withdrawn", delay.alias("Delay"))
+        updates.select("UpdateID", day.alias("PublishedDay"), "League", "Withdrawn", delay.alias("Delay"))
         .dropDuplicates(["UpdateID"])
         .groupBy("PublishedDay", "League")
         .agg(

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.plans.ingest import ingest_with
-from touchline.schema import DOWNLOAD_SCHEMA
-from touchline.sources.downloads import LAKE_SCHEMA, latest_downloads
+from touchline.operators.skew import join_lookup
+from touchline.plans.ingest import ingest_lines
+from touchline.sources.csv_lines import LAKE_SCHEMA
+from touchline.sources.downloads import download_lines, latest_downloads
 from touchline.sources.partitioned import PartitionedTable
 from touchline.sources.storage import checkpoint, no_rows, read_parquet_or_empty, write_parquet
 from touchline.sources.warehouse import Warehouse
@@ -27,25 +28,27 @@ def keep_lake_current(warehouse: Warehouse, downloads: DataFrame, name: str = "s
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         register = read_parquet_or_empty(spark, register_folder, "FileName string, FileID long, Batch long")
-        held = register.where(F.col("Batch") < batch_id).groupBy("FileName").agg(
+        earlier = register.where(F.col("Batch") < batch_id)
+        held = earlier.groupBy("FileName").agg(
             F.max("FileID").alias("HeldFileID"),
             F.max("Batch").cast("string").alias("Batch"),
         )
-        candidates = latest_downloads(batch).join(held, "FileName", "left")
+        files = checkpoint(batch.select("FileID", "FileName"))
+        candidates = latest_downloads(files).join(held, "FileName", "left")
         accepted = checkpoint(candidates.where("HeldFileID IS NULL OR FileID > HeldFileID"))
-        files = accepted.select("FileName", "FileID")
-        write_parquet(files, f"{register_folder}/Batch={batch_id}")
-        ingest_with(
-            lambda rows: lake.overwrite_partitions(rows.withColumn("Batch", F.lit(str(batch_id)))),
-            batch,
-            current=files,
+        current = accepted.select("FileName", "FileID")
+        write_parquet(current, f"{register_folder}/Batch={batch_id}")
+        ingest_lines(
+            files,
+            download_lines(batch, current),
+            write_rows=lambda rows: lake.overwrite_partition(str(batch_id), rows),
             refused_folder=warehouse.folder(f"{name}_refused_files/Batch={batch_id}"),
         )
 
         replaced = accepted.where("HeldFileID IS NOT NULL").selectExpr("HeldFileID AS FileID", "Batch")
         outdated = lake.partitions_of(replaced)
         if outdated:
-            lake.replace_partitions(outdated, lake.read(outdated).join(replaced, "FileID", "left_anti"))
+            lake.replace_partitions(outdated, join_lookup(lake.read(outdated), replaced, ["FileID"], "left_anti"))
 
     writer = downloads.writeStream.foreachBatch(ingest_batch)
     return StreamJob(warehouse, name, writer, lambda: lake.read().drop("Batch"))

@@ -53,7 +53,9 @@ MONTHLY_SEASON_TOTALS = f"""
         SELECT RunDate, Season, Withdrawn, FullTimeHomeTeamGoals + FullTimeAwayTeamGoals AS Scored
         FROM runs JOIN (FROM match_updates UNION ALL BY NAME SELECT *, false AS Withdrawn FROM {DISTINCT_MATCHES})
         ON ReceivedAt IS NULL OR ReceivedAt < RunDate
-        QUALIFY row_number() OVER (PARTITION BY RunDate, MatchID ORDER BY PublishedAt DESC NULLS LAST, UpdateID DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY RunDate, MatchID ORDER BY PublishedAt DESC NULLS LAST, UpdateID DESC
+        ) = 1
     )
     SELECT RunDate, Season, count(*) AS MatchCount, count(Scored) AS ScoredMatches,
            coalesce(sum(Scored), 0)::BIGINT AS Goals

@@ -13,29 +13,17 @@ def version_history(matches: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of every match, numbered from 1, with the period from ValidFrom to ValidTo in which it held.
 
     The snapshot's row comes first and has no ValidFrom; the version in force has no ValidTo. Withdrawals
-    are versions too. Only ids and times are sorted, and the wide rows are joined to them afterwards.
+    are versions too.
     """
-    stamps = updates.select("MatchID", *VERSION_ORDER).distinct()
-    first_changes = stamps.groupBy("MatchID").agg(F.min("PublishedAt").alias("ValidTo"))
-    originals = (
-        matches.dropDuplicates(["MatchID"])
-        .join(first_changes, "MatchID", "left")
-        .withColumns({"VersionNumber": F.lit(1).cast("long"), "Withdrawn": F.lit(False)})
-    )
-
-    # A stamp without a time sorts first, and holds number 1 for the snapshot's row.
-    original_stamps = matches.select("MatchID").intersect(stamps.select("MatchID"))
+    originals = matches.withColumn("Withdrawn", F.lit(False))
+    versions = updates.drop("ReceivedAt").unionByName(originals, allowMissingColumns=True)
     numbered = (
-        OrderedRows.of(stamps.unionByName(original_stamps, allowMissingColumns=True), ["MatchID"], VERSION_ORDER)
+        OrderedRows.of(versions, ["MatchID"], VERSION_ORDER)
         .with_running_totals(VersionNumber=F.lit(1))
-        .with_nearby(1, lambda versions: {"ValidTo": F.lead("PublishedAt").over(versions)})
-        .rows.selectExpr("UpdateID", "VersionNumber", "PublishedAt AS ValidFrom", "ValidTo")
+        .with_nearby(1, lambda in_order: {"ValidTo": F.lead("PublishedAt").over(in_order)})
     )
-    later = updates.dropDuplicates(["UpdateID"]).join(numbered, "UpdateID")
-
-    versions = originals.unionByName(later, allowMissingColumns=True)
-    period = ("VersionNumber", "UpdateID", "ValidFrom", "ValidTo", "Withdrawn")
-    return versions.selectExpr("MatchID", *period, *MATCH_COLUMNS[1:])
+    period = ("VersionNumber", "UpdateID", "PublishedAt AS ValidFrom", "ValidTo", "Withdrawn")
+    return numbered.rows.selectExpr("MatchID", *period, *MATCH_COLUMNS[1:])
 
 
 def monthly_season_totals(matches: DataFrame, updates: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.seasons import season_partition
-from touchline.operators.groups import broadcast_if_few
+from touchline.operators.skew import join_lookup
 from touchline.operators.versions import latest_updates
 from touchline.schema import MATCH_COLUMNS
 from touchline.sources.partitioned import PartitionedTable
@@ -31,7 +31,8 @@ class MatchTable:
             "false AS Withdrawn",
             "'unchanged' AS ChangeType",
         )
-        self._table = PartitionedTable(warehouse, name, PARTITION, initial_rows.withColumn(PARTITION, season_partition()))
+        initial_rows = initial_rows.withColumn(PARTITION, season_partition())
+        self._table = PartitionedTable(warehouse, name, PARTITION, initial_rows)
 
     def read(self) -> DataFrame:
         """The matches that aren't withdrawn, each with its last update and the `ChangeType` that this caused."""
@@ -40,15 +41,13 @@ class MatchTable:
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and withdraw matches, rewriting only the seasons that they leave or enter."""
         accepted = checkpoint(self._newer_than_stored(updates))
-        accepted_count = accepted.count()
-        if not accepted_count:
-            return
-        ids = broadcast_if_few(accepted.select("MatchID"), accepted_count)
         moves = accepted.selectExpr(f"explode(array_compact(array(StoredIn, {PARTITION}))) AS {PARTITION}")
         touched = self._table.partitions_of(moves)
-        stored = self._table.read(touched)
+        if not touched:
+            return
+        stored, ids = self._table.read(touched), accepted.select("MatchID")
 
-        replaced = stored.where("NOT Withdrawn").join(ids, "MatchID", "left_semi")
+        replaced = join_lookup(stored.where("NOT Withdrawn"), ids, ["MatchID"], "left_semi")
         change_type = f"""
             CASE WHEN Withdrawn THEN 'withdrawn'
                  WHEN Replaced IS NULL THEN 'inserted'
@@ -64,13 +63,14 @@ class MatchTable:
             change_type,
             PARTITION,
         )
-        self._table.replace_partitions(touched, stored.join(ids, "MatchID", "left_anti").unionByName(new_rows))
+        kept = join_lookup(stored, ids, ["MatchID"], "left_anti")
+        self._table.replace_partitions(touched, kept.unionByName(new_rows))
 
     def _newer_than_stored(self, updates: DataFrame) -> DataFrame:
         """Each match's latest update unless the table is ahead of it, with the partitions it moves between."""
         latest = checkpoint(latest_updates(updates))
         stamps = self._table.read().selectExpr("MatchID", "LastPublishedAt", "LastUpdateID", f"{PARTITION} AS StoredIn")
-        wanted_stamps = stamps.join(broadcast_if_few(latest.select("MatchID"), latest.count()), "MatchID", "left_semi")
+        wanted_stamps = join_lookup(stamps, latest.select("MatchID"), ["MatchID"], "left_semi")
         # A withdrawal names no season, so its marker takes the place of the match.
         partition = F.coalesce(F.when(F.col("Withdrawn"), F.col("StoredIn")), season_partition())
         return (

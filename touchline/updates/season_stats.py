@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.seasons import season_dates, season_partition
-from touchline.operators.groups import broadcast_if_few
 from touchline.operators.matches import appearances, match_columns_behind
+from touchline.operators.skew import join_lookup
 from touchline.operators.totals import SUMMED, TOTALS, TOTALS_INPUT, added_up, team_totals, total_aggregates
 from touchline.operators.versions import latest_updates
 from touchline.sources.partitioned import PartitionedTable
@@ -47,13 +47,12 @@ class SeasonStatsTable:
         """
         version = self._table.version
         accepted = checkpoint(self._newer_than_counted(updates, version))
-        accepted_count = accepted.count()
-        if not accepted_count:
+        if accepted.isEmpty():
             return
         # The log entry only takes effect with the table's next version. Until then a retry overwrites it.
         write_parquet(accepted.drop("Counted"), f"{self._log_folder}/Version={version + 1}")
 
-        differences = checkpoint(self._differences(accepted, accepted_count))
+        differences = checkpoint(self._differences(accepted))
         touched = self._table.partitions_of(differences.withColumn(PARTITION, season_partition()))
         stored = self._table.read(touched).selectExpr(*differences.columns)
         combined = stored.unionByName(differences).groupBy(*_KEY).agg(*added_up([*TOTALS, *_TALLIES]))
@@ -62,17 +61,18 @@ class SeasonStatsTable:
 
     def _newer_than_counted(self, updates: DataFrame, version: int) -> DataFrame:
         """Each match's latest update if it is news, with the update `Counted` so far, if there is one."""
-        latest = latest_updates(updates.selectExpr(*_UPDATE_FACTS))
+        latest = checkpoint(latest_updates(updates.selectExpr(*_UPDATE_FACTS)))
         log_schema = latest.withColumn("Version", F.lit(0)).schema
         log = read_parquet_or_empty(self._spark, self._log_folder, log_schema).where(F.col("Version") <= version)
-        counted = latest_updates(log.join(updates, "MatchID", "left_semi")).selectExpr("MatchID", "struct(*) AS Counted")
+        logged = join_lookup(log, latest.select("MatchID"), ["MatchID"], "left_semi")
+        counted = latest_updates(logged).selectExpr("MatchID", "struct(*) AS Counted")
         is_news = "Counted IS NULL OR (PublishedAt, UpdateID) > (Counted.PublishedAt, Counted.UpdateID)"
         return latest.join(counted, "MatchID", "left").where(is_news)
 
-    def _differences(self, accepted: DataFrame, accepted_count: int) -> DataFrame:
+    def _differences(self, accepted: DataFrame) -> DataFrame:
         """The totals of the new versions, and the negated totals of the rows that they replace."""
-        first_updated = broadcast_if_few(accepted.where("Counted IS NULL").select("MatchID"), accepted_count)
-        from_snapshot = self._snapshot.join(first_updated, "MatchID", "left_semi")
+        first_updated = accepted.where("Counted IS NULL").select("MatchID")
+        from_snapshot = join_lookup(self._snapshot, first_updated, ["MatchID"], "left_semi")
         from_log = accepted.select("Counted.*").where("NOT Withdrawn").selectExpr(*_MATCH_FACTS)
         removed = from_snapshot.unionByName(from_log).withColumn("Sign", F.lit(-1))
         added = accepted.where("NOT Withdrawn").selectExpr(*_MATCH_FACTS, "1 AS Sign")
@@ -104,7 +104,7 @@ def pending_changes(matches: DataFrame, updates: DataFrame) -> DataFrame:
     }
     updated = updates.select("MatchID").distinct().withColumn("OnlyIn", F.lit("Old"))
     new_versions = latest_updates(updates).where("NOT Withdrawn").selectExpr(*_MATCH_FACTS, "'New' AS OnlyIn")
-    rows = matches.selectExpr(*_MATCH_FACTS).join(updated, "MatchID", "left").unionByName(new_versions)
+    rows = join_lookup(matches.selectExpr(*_MATCH_FACTS), updated, ["MatchID"], "left").unionByName(new_versions)
 
     old_and_new = [
         F.expr(f"sum({total}) FILTER (WHERE coalesce(OnlyIn, '{state}') = '{state}') AS {state}{figure}")
