@@ -12,7 +12,7 @@ from tests.support import assert_rows, setting, tuples
 from touchline.operators.components import connected_components
 from touchline.operators.edit_distance import one_edit_pairs
 from touchline.operators.neighbours import nearest_neighbours
-from touchline.operators.ordered import SEGMENT, OrderedRows
+from touchline.operators.ordered import SEGMENT, OrderedRows, in_segments
 from touchline.operators.ranking import with_place
 from touchline.operators.skew import hot_keys, join_lookup
 

@@ -1,8 +1,8 @@
 """What was known about a team or a league before a given day."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A side's figures in an ordinary match. Features measure the distance from these, so no history reads as 0.
@@ -18,24 +18,24 @@ TYPICAL = {
 PRIOR_MATCHES = 8
 
 
-def daily_figures(sides: DataFrame, key: str, figures: Sequence[str]) -> DataFrame:
-    """Per key and Date, how far each figure was above the typical value in all, and how often it was known."""
-    sums = [f"sum({name} - {TYPICAL[name]}D) FILTER (WHERE {name} >= 0) AS {name}Excess" for name in figures]
-    counts = [f"count_if({name} >= 0) AS {name}Count" for name in figures]
-    return sides.groupBy(key, "Date").agg(*map(F.expr, sums + counts))
+def trailing_averages(sides: DataFrame, key: str, figures: Sequence[str], match_days: int, prefix: str) -> DataFrame:
+    """Per key and Date, how far each figure was above the typical value on the key's last match days before it.
 
-
-def trailing_averages(days: DataFrame, key: str, figures: Sequence[str], spans: Mapping[str, int]) -> DataFrame:
-    """Per key and Date, each figure's mean excess over the key's last match days, never the day itself.
-
-    `spans` maps a prefix for the new columns to a number of match days. As the input has one row per day,
-    the window of even the busiest key is no longer than the calendar.
+    The sides are added up per day first, so the window of even the busiest key is no longer than the
+    calendar. A span's sum is the difference of two running sums, which costs the same for any span.
     """
+    sums = {f"{name}Sum": f"sum(greatest({name}, 0))" for name in figures}
+    counts = {f"{name}Count": f"count_if({name} >= 0)" for name in figures}
+    days = sides.groupBy(key, "Date").agg(*[F.expr(total).alias(name) for name, total in (sums | counts).items()])
+
     history = Window.partitionBy(key).orderBy("Date")
-    averages = []
-    for prefix, match_days in spans.items():
-        recent = history.rowsBetween(-match_days, -1)
-        for name in figures:
-            excess, count = (F.sum(f"{name}{part}").over(recent) for part in ("Excess", "Count"))
-            averages.append(F.zeroifnull(excess / (count + PRIOR_MATCHES)).alias(prefix + name))
-    return days.select(key, "Date", *averages)
+    earlier_days = history.rowsBetween(Window.unboundedPreceding, -1)
+    running = days.withColumns({name: F.sum(name).over(earlier_days) for name in sums | counts})
+
+    def average(name: str) -> Column:
+        total, count = (
+            F.col(part) - F.zeroifnull(F.lag(part, match_days).over(history)) for part in (f"{name}Sum", f"{name}Count")
+        )
+        return F.zeroifnull((total - TYPICAL[name] * count) / (count + PRIOR_MATCHES))
+
+    return running.select(key, "Date", *[average(name).alias(prefix + name) for name in figures])

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.scores import AWAY_WIN, DRAW, HOME_WIN, result_by_goals
-from touchline.models.features import TYPICAL, daily_figures, trailing_averages
-from touchline.models.fitting import fit_class_chances, fit_linear
+from touchline.models.classifier import fit_class_chances
+from touchline.models.features import TYPICAL, trailing_averages
+from touchline.models.moments import Moments
 from touchline.operators.matches import appearances, having, match_columns_behind, played_matches
+from touchline.operators.skew import join_lookup
 from touchline.schema import AWAY, HOME
 from touchline.sources.storage import checkpoint
 
@@ -23,18 +25,17 @@ _TEAM_DAYS = 40
 _LEAGUE_DAYS = 200
 
 _FEATURES = (*(f"{side}Form{name}" for side in ("Home", "Away") for name in TYPICAL), "LeagueGoalsFor")
+_PREDICTIONS = {"HomeGoals": "PredictedHomeGoals", "AwayGoals": "PredictedAwayGoals"}
 
 
 def _matches_with_form(matches: DataFrame) -> DataFrame:
     facts = ("League", "Date", "Team", *TYPICAL)
     played = checkpoint(played_matches(having(matches, "Date"), *match_columns_behind(*facts)))
     sides = appearances(played, *facts)
-    forms = trailing_averages(daily_figures(sides, "Team", TYPICAL), "Team", TYPICAL, {"Form": _TEAM_DAYS})
-    league_days = daily_figures(sides, "League", ["GoalsFor"])
-    levels = trailing_averages(league_days, "League", ["GoalsFor"], {"League": _LEAGUE_DAYS})
+    forms = checkpoint(trailing_averages(sides, "Team", list(TYPICAL), _TEAM_DAYS, "Form"))
+    levels = checkpoint(trailing_averages(sides, "League", ["GoalsFor"], _LEAGUE_DAYS, "League"))
 
-    forms = checkpoint(forms)
-    rows = played.join(levels, ["League", "Date"], "left").fillna({"LeagueGoalsFor": 0.0})
+    rows = join_lookup(played, levels, ["League", "Date"], "left").fillna({"LeagueGoalsFor": 0.0})
     for prefix, side in (("Home", HOME), ("Away", AWAY)):
         names = {"Team": side.team} | {f"Form{name}": f"{prefix}Form{name}" for name in TYPICAL}
         rows = rows.join(forms.withColumnsRenamed(names), [side.team, "Date"])
@@ -44,10 +45,10 @@ def _matches_with_form(matches: DataFrame) -> DataFrame:
 
 def _with_predicted_goals(matches: DataFrame, cutoff: date) -> DataFrame:
     rows = _matches_with_form(matches)
-    training = rows.where(F.col("Date") < cutoff)
+    training = Moments.of(rows.where(F.col("Date") < cutoff), [*_FEATURES, *_PREDICTIONS])
     predictions = {
-        f"Predicted{goals}": F.coalesce(fit_linear(training, _FEATURES, goals), F.lit(TYPICAL["GoalsFor"]))
-        for goals in ("HomeGoals", "AwayGoals")
+        name: F.coalesce(training.regression(_FEATURES, goals), F.lit(TYPICAL["GoalsFor"]))
+        for goals, name in _PREDICTIONS.items()
     }
     return rows.withColumns({name: F.greatest(goals, F.lit(0.0)) for name, goals in predictions.items()})
 
@@ -55,14 +56,16 @@ def _with_predicted_goals(matches: DataFrame, cutoff: date) -> DataFrame:
 def forecast_goals(matches: DataFrame, cutoff: date = FORECAST_FROM) -> DataFrame:
     """The goals expected of each side, by linear regression on both teams' form, next to those it scored."""
     forecasts = _with_predicted_goals(matches, cutoff).where(F.col("Date") >= cutoff)
-    return forecasts.select("MatchID", "PredictedHomeGoals", "PredictedAwayGoals", "HomeGoals", "AwayGoals")
+    return forecasts.select("MatchID", *_PREDICTIONS.values(), *_PREDICTIONS)
 
 
 def forecast_results(matches: DataFrame, cutoff: date = FORECAST_FROM) -> DataFrame:
     """The chances of a home win, a draw and an away win, learned from the expected goals, next to the Outcome."""
     rows = _with_predicted_goals(matches, cutoff).withColumn("Outcome", result_by_goals("HomeGoals", "AwayGoals"))
     names = {HOME_WIN: "HomeChance", DRAW: "DrawChance", AWAY_WIN: "AwayChance"}
-    training = rows.where(F.col("Date") < cutoff)
-    chances = fit_class_chances(training, ["PredictedHomeGoals", "PredictedAwayGoals"], "Outcome", list(names))
+    # To a hundredth of a goal, any number of matches comes down to a small table of different cases.
+    rounded = {name: F.rint(100 * F.col(name)) / 100 for name in _PREDICTIONS.values()}
+    training = rows.where(F.col("Date") < cutoff).withColumns(rounded)
+    chances = fit_class_chances(training, list(rounded), "Outcome", list(names))
     forecasts = rows.where(F.col("Date") >= cutoff)
     return forecasts.select("MatchID", *[chances[code].alias(name) for code, name in names.items()], "Outcome")

@@ -1,10 +1,9 @@
 """Matches whose goals and statistics combine in an unusual way."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.models.fitting import linear_combination
+from touchline.models.moments import Moments, linear_combination
 from touchline.operators.matches import distinct_matches
 from touchline.schema import GOAL_COLUMNS, STATISTIC_COLUMNS
 from touchline.sources.storage import checkpoint
@@ -14,43 +13,20 @@ FIGURES = (*GOAL_COLUMNS, *STATISTIC_COLUMNS)
 # The chi-squared value with 14 degrees of freedom that one match in a thousand would exceed by chance.
 UNUSUAL_ABOVE = 36.12
 
-# Relative variance below this is floating-point noise.
-_NO_VARIANCE = 1e-11
-
 
 def oddness_scores(matches: DataFrame) -> DataFrame:
     """The squared Mahalanobis distance of each fully recorded match from the mean of all such matches.
 
     One aggregation gives the means and covariances. Scoring is then plain arithmetic on each row.
+    Directions in which the figures don't vary are ignored.
     """
     complete = matches.where(" AND ".join(f"{name} >= 0" for name in FIGURES))
-    rows = checkpoint(distinct_matches(complete, *FIGURES))
-    mean, covariance = _moments(rows)
+    # None is null, and telling Spark so keeps the code for the score small enough for the JVM to compile.
+    figures = [f"coalesce(double({name}), 0D) AS {name}" for name in FIGURES]
+    rows = checkpoint(distinct_matches(complete, *FIGURES).selectExpr("MatchID", *figures))
+    moments = Moments.of(rows, FIGURES)
     score = F.lit(0.0)
-    for direction in _whitening(mean, covariance):
-        score += linear_combination(FIGURES, direction, -direction @ mean) ** 2
+    for direction in moments.whitening(FIGURES):
+        score += linear_combination(FIGURES, direction, -direction @ moments.mean) ** 2
     scores = rows.select("MatchID", score.alias("OddnessScore"))
     return scores.withColumn("Unusual", F.col("OddnessScore") > UNUSUAL_ABOVE)
-
-
-def _moments(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the population covariance matrix of the figures; zeros if there are no rows."""
-    size = len(FIGURES)
-    upper = np.triu_indices(size)
-    terms = [*FIGURES, *(f"double({FIGURES[row]}) * {FIGURES[column]}" for row, column in zip(*upper))]
-    count, *sums = rows.selectExpr("count(*)", *[f"sum(double({term}))" for term in terms]).first()
-    averages = np.array(sums) / count if count else np.zeros(len(terms))
-    mean, products = averages[:size], np.zeros((size, size))
-    products[upper] = products.T[upper] = averages[size:]
-    return mean, products - np.outer(mean, mean)
-
-
-def _whitening(mean: np.ndarray, covariance: np.ndarray) -> np.ndarray:
-    """One row per direction in which the figures vary, scaled to unit variance and uncorrelated with the others."""
-    variance = np.diag(covariance)
-    varies = variance > _NO_VARIANCE * mean**2
-    scale = np.zeros(len(mean))
-    scale[varies] = 1 / np.sqrt(variance[varies])
-    strengths, directions = np.linalg.eigh(covariance * np.outer(scale, scale))
-    real = strengths > _NO_VARIANCE
-    return (directions[:, real] / np.sqrt(strengths[real])).T * scale

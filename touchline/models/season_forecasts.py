@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions.scores import POINTS_FOR_WIN, goal_margin, points
 from touchline.functions.seasons import start_year
 from touchline.models.features import PRIOR_MATCHES
-from touchline.models.fitting import fit_linear
+from touchline.models.moments import Moments
 from touchline.operators.matches import having, played_appearances
 from touchline.sources.storage import checkpoint
 
@@ -56,8 +56,8 @@ def second_half_forecasts(matches: DataFrame, first_season: int = FIRST_FORECAST
     cases = checkpoint(seasons.where(F.col("MatchesPerHalf") >= MIN_MATCHES_PER_HALF))
 
     features = [period + edge for period in ("Early", "Past") for edge in edges]
-    training = having(cases, "Label").where(F.col("Year") < first_season)
-    rate = F.coalesce(fit_linear(training, features, "Label", _RIDGE), "EarlyRate")
+    training = Moments.of(having(cases, "Label").where(F.col("Year") < first_season), [*features, "Label"])
+    rate = F.coalesce(training.regression(features, "Label", _RIDGE), "EarlyRate")
     possible_rate = F.least(F.greatest(rate, F.lit(0)), F.lit(POINTS_FOR_WIN))
     return cases.where(F.col("Year") >= first_season).select(
         "League", "Season", "Team", "EarlyRate", "LateRate", possible_rate.alias("PredictedRate")

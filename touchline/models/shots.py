@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.odds import fair_probability
 from touchline.models.features import TYPICAL
-from touchline.models.fitting import fit_linear
+from touchline.models.moments import Moments, product_sums
 from touchline.operators.matches import played_appearances
 from touchline.operators.skew import join_lookup
+from touchline.operators.totals import added_up
 from touchline.schema import HOME, market_columns
 from touchline.sources.storage import checkpoint
 
@@ -23,19 +24,26 @@ def finishing(matches: DataFrame) -> DataFrame:
     """Each team's goals per season, next to the FittedGoals that its shots bring an ordinary side.
 
     Goals are fitted by ordinary least squares on shots on and off target, over all sides whose two
-    counts are known and agree with each other.
+    counts are known and agree with each other. The teams' totals hold all that the fit needs, so the
+    matches are read once.
     """
+    features = ["OnTarget", "OffTarget"]
     sides = played_appearances(matches, "Season", "Team", "GoalsFor", "Shots", "ShotsOnTarget")
-    consistent = sides.where("ShotsOnTarget BETWEEN 0 AND Shots")
-    observations = checkpoint(consistent.withColumn("ShotsOffTarget", F.expr("Shots - ShotsOnTarget")))
-    fitted = fit_linear(observations, ["ShotsOnTarget", "ShotsOffTarget"], "GoalsFor", ridge=0.0)
-    return observations.groupBy("Season", "Team").agg(
-        F.count("*").alias("Observations"),
-        F.sum("GoalsFor").alias("Goals"),
-        F.sum("Shots").alias("Shots"),
-        F.sum("ShotsOnTarget").alias("ShotsOnTarget"),
-        F.sum(fitted).alias("FittedGoals"),
+    teams = checkpoint(
+        sides.where("ShotsOnTarget BETWEEN 0 AND Shots")
+        .selectExpr("*", "ShotsOnTarget AS OnTarget", "Shots - ShotsOnTarget AS OffTarget")
+        .groupBy("Season", "Team")
+        .agg(
+            F.count("*").alias("Observations"),
+            F.sum("GoalsFor").alias("Goals"),
+            *added_up(["Shots", "ShotsOnTarget"]),
+            *[F.avg(name).alias(name) for name in features],
+            *product_sums([*features, "GoalsFor"]),
+        )
     )
+    per_side = Moments.of_groups(teams, [*features, "GoalsFor"]).regression(features, "GoalsFor", ridge=0.0)
+    fitted = (F.col("Observations") * per_side).alias("FittedGoals")
+    return teams.select("Season", "Team", "Observations", "Goals", "Shots", "ShotsOnTarget", fitted)
 
 
 def impute_shots(matches: DataFrame, train_from: date = TRAIN_IMPUTER_FROM) -> DataFrame:
@@ -67,7 +75,7 @@ def impute_shots(matches: DataFrame, train_from: date = TRAIN_IMPUTER_FROM) -> D
     labels = {"RecordedShots": recorded, "Label": F.when(F.col("Date") >= train_from, recorded)}
     rows = checkpoint(sides.withColumns(features | labels).select("MatchID", "Side", *_HABITS, *features, *labels))
 
-    baseline = fit_linear(rows.where("Label IS NOT NULL"), list(features), "Label")
+    baseline = Moments.of(rows.where("Label IS NOT NULL"), [*features, "Label"]).regression(list(features), "Label")
     estimates = _with_habits(rows.withColumn("Estimate", F.coalesce(baseline, F.lit(TYPICAL["Shots"]))))
     return estimates.selectExpr(
         "MatchID",

@@ -33,6 +33,9 @@ TOLERANCE = 1e-10
 SWEEPS_PER_CYCLE = 8
 MAX_CYCLES = 2_000
 
+# Packs reach tasks by their hash, which only spreads evenly if there are several for each.
+PACKS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Equation:
@@ -58,8 +61,8 @@ def solve_by_group(
     shuffle. Larger ones are spread over the cluster. Both inputs are read more than once.
     """
     sizes = GroupSizes.measure(links, keys, task_rows)
-    packs = max(nodes.sparkSession.sparkContext.defaultParallelism, math.ceil(sizes.total_rows / task_rows))
-    solved = _solve_in_packs(sizes.fitting(nodes), sizes.fitting(links), keys, equation, packs)
+    tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, math.ceil(sizes.total_rows / task_rows))
+    solved = _solve_in_packs(sizes.fitting(nodes), sizes.fitting(links), keys, equation, tasks * PACKS_PER_TASK)
     if not sizes.oversized_rows:
         return solved
     return solved.unionByName(solve_spread(sizes.oversized(nodes), sizes.oversized(links), keys, equation, task_rows))
@@ -83,10 +86,8 @@ def _solve_in_packs(
     """Hash whole systems into packs, and treat each pack as one sparse system in NumPy."""
 
     def solve(pack_nodes: pd.DataFrame, pack_links: pd.DataFrame) -> pd.DataFrame:
-        index = pd.MultiIndex.from_frame(pack_nodes[[*keys, "Node"]])
-        targets, sources = (
-            index.get_indexer(pd.MultiIndex.from_frame(pack_links[[*keys, end]])) for end in ("Node", "Source")
-        )
+        index = pd.Index(pack_nodes["NodeID"])
+        targets, sources = index.get_indexer(pack_links["NodeID"]), index.get_indexer(pack_links["SourceID"])
         attributes = {name: column.to_numpy() for name, column in pack_nodes.items()}
         weights = pack_links["Weight"].to_numpy(float)
 
@@ -96,10 +97,12 @@ def _solve_in_packs(
         values = _fixed_point(lambda values: equation.update(attributes, pull(values)), len(index), equation.positive)
         return pack_nodes.assign(Value=values, Pulled=pull(values))
 
-    pack = F.pmod(F.xxhash64(*keys), F.lit(packs))
-    packed_nodes, packed_links = nodes.withColumn("Pack", pack), links.withColumn("Pack", pack)
+    pack = F.pmod(F.xxhash64(*keys), F.lit(packs)).alias("Pack")
+    # Links travel with 64-bit hashes instead of names. Should two in a pack ever clash, pandas raises an error.
+    node_id, source_id = (F.xxhash64(*keys, end).alias(f"{end}ID") for end in ("Node", "Source"))
+    packed_nodes, packed_links = nodes.select("*", pack, node_id), links.select(pack, node_id, source_id, "Weight")
     schema = f"{packed_nodes.schema.toNullable().toDDL()}, Value double, Pulled double"
-    return cogrouped(packed_nodes, packed_links, "Pack").applyInPandas(solve, schema).drop("Pack")
+    return cogrouped(packed_nodes, packed_links, "Pack").applyInPandas(solve, schema).drop("Pack", "NodeID")
 
 
 def _fixed_point(sweep: Callable[[np.ndarray], np.ndarray], size: int, positive: bool) -> np.ndarray:

@@ -23,7 +23,8 @@ send_to_tasks_by_value(__name__)
 
 CELL_POINTS = 2_000
 _MIN_FAN_OUT = 4
-_SEEKERS_PER_BLOCK = 256
+_SEEKERS_PER_BLOCK = 64
+_ROUNDING_SLACK = 1e-6
 
 # Each point is filed up to this far from where it lies, so that a crowd of equal points can be cut too.
 # Neighbours whose distances differ by less than this count as tied.
@@ -127,17 +128,22 @@ def _nearest_in_cell(seekers: pa.Table, residents: pa.Table, count: int) -> tupl
     )
     owners = pc.unique(residents["Owner"])
     own, other = (pc.index_in(table["Owner"], owners).fill_null(-1).to_numpy() for table in (seekers, residents))
-    kept = min(count, len(there))
+    kept, radii = min(count, len(there)), seekers["Radius"].to_numpy()
+    # Remoteness is half the squared distance, less a term that depends on the seeker alone.
     half_norms = (there**2).sum(axis=1) / 2
+    remoteness_limits = (radii**2 - (here**2).sum(axis=1)) / 2 + _ROUNDING_SLACK
 
-    nearest = np.empty((len(here), kept), int)
-    for start in range(0, len(here), _SEEKERS_PER_BLOCK):
-        block = slice(start, start + _SEEKERS_PER_BLOCK)
+    seeker_rows, resident_rows = [], []
+    for block in np.array_split(np.arange(len(here)), math.ceil(len(here) / _SEEKERS_PER_BLOCK)):
         remoteness = half_norms - here[block] @ there.T
+        # Most visitors have no resident within their radius, and need no ranking.
+        hopeful = remoteness.min(axis=1) < remoteness_limits[block]
+        block, remoteness = block[hopeful], remoteness[hopeful]
         remoteness[own[block, None] == other] = np.inf
-        nearest[block] = np.argpartition(remoteness, kept - 1, axis=1)[:, :kept]
+        seeker_rows.append(np.repeat(block, kept))
+        resident_rows.append(np.argpartition(remoteness, kept - 1, axis=1)[:, :kept].ravel())
 
-    seeker_rows, resident_rows = np.repeat(np.arange(len(here)), kept), nearest.ravel()
+    seeker_rows, resident_rows = np.concatenate(seeker_rows), np.concatenate(resident_rows)
     distances = np.linalg.norm(here[seeker_rows] - there[resident_rows], axis=1)
-    wanted = (own[seeker_rows] != other[resident_rows]) & (distances < seekers["Radius"].to_numpy()[seeker_rows])
+    wanted = (own[seeker_rows] != other[resident_rows]) & (distances < radii[seeker_rows])
     return seeker_rows[wanted], resident_rows[wanted], distances[wanted]

@@ -1,9 +1,12 @@
 """Rules that a match row must meet before it is totalled."""
 
+import math
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.odds import usable
 from touchline.functions.scores import result_by_goals
 from touchline.functions.seasons import start_year
 from touchline.schema import GOAL_COLUMNS, HALF_TIME_COLUMNS, PRICE_COLUMNS, SIDES, STATISTIC_COLUMNS, UNKNOWN
@@ -30,26 +33,22 @@ def _rules() -> dict[str, Column]:
         "result_mismatch": implied_result != F.coalesce("FullTimeResult", F.lit("")),
         "half_time_over_full_time": _any(*[f"{side.half_time_goals} > {side.goals}" for side in SIDES]),
         "on_target_over_shots": _any(*[f"{total} >= 0 AND {total} < {on_target}" for total, on_target in shots]),
-        "negative_count": _any(
-            *[f"{goals} < 0" for goals in (*GOAL_COLUMNS, *HALF_TIME_COLUMNS)],
-            *[f"{statistic} < {UNKNOWN}" for statistic in STATISTIC_COLUMNS],
-        ),
-        "bad_price": ~usable(*PRICE_COLUMNS),
+        "negative_count": (F.least(*GOAL_COLUMNS, *HALF_TIME_COLUMNS) < 0) | (F.least(*STATISTIC_COLUMNS) < UNKNOWN),
+        # Spark orders NaN above infinity.
+        "bad_price": (F.least(*PRICE_COLUMNS) <= 1) | (F.greatest(*PRICE_COLUMNS) >= math.inf),
     }
 
 
-def with_broken_rules(matches: DataFrame) -> DataFrame:
-    """Add `RuleNames`, the rules that each row breaks; empty for a valid row."""
-    broken = [F.when(condition, name) for name, condition in _rules().items()]
-    return matches.withColumn("RuleNames", F.array_compact(F.array(*broken)))
-
-
 def quarantine_matches(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
-    """Sort all rows into the tables of valid and of quarantined matches, and return the quarantined ones."""
-    checked = with_broken_rules(matches)
-    valid = F.size("RuleNames") == 0
-    warehouse.replace(VALID_TABLE, checked.where(valid).drop("RuleNames"))
-    return warehouse.replace(QUARANTINE_TABLE, checked.where(~valid))
+    """Sort all rows into the tables of valid and of quarantined matches, and return the quarantined ones.
+
+    Their `RuleNames` are the rules that each of them breaks.
+    """
+    rules = _rules()
+    broken = reduce(operator.or_, rules.values()).eqNullSafe(True)
+    rule_names = F.array_compact(F.array(*[F.when(condition, name) for name, condition in rules.items()]))
+    warehouse.replace(VALID_TABLE, matches.where(~broken))
+    return warehouse.replace(QUARANTINE_TABLE, matches.where(broken).withColumn("RuleNames", rule_names))
 
 
 def rule_violations(quarantined: DataFrame) -> DataFrame:

@@ -20,16 +20,18 @@ DAMPING = 0.85
 
 
 def _pairings(matches: DataFrame, *keys: str) -> DataFrame:
-    """The record of each Team against each Opponent that it met."""
+    """The record of each Team against each Opponent that it met. A pair is totalled once and then mirrored."""
     margin = goal_margin()
-    sides = played_appearances(matches, *keys, "Team", "Opponent", "GoalsFor", "GoalsAgainst")
+    sides = played_appearances(matches, *keys, "Team", "Opponent", "GoalsFor", "GoalsAgainst").where("Team < Opponent")
     records = sides.groupBy(*keys, "Team", "Opponent").agg(
         F.count("*").alias("Played"),
         F.count_if(margin > 0).alias("Wins"),
         F.count_if(margin < 0).alias("Losses"),
         *added_up(["GoalsFor", "GoalsAgainst"]),
     )
-    return checkpoint(records)
+    own = "Team, Opponent, Wins, Losses, GoalsFor, GoalsAgainst"
+    mirrored = "Opponent, Team, Losses, Wins, GoalsAgainst, GoalsFor"
+    return checkpoint(records).selectExpr(*keys, "Played", f"stack(2, {own}, {mirrored}) AS ({own})")
 
 
 def colley_ratings(matches: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:

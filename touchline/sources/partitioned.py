@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.sources.storage import read_marker, write_marker, write_parquet
-from touchline.sources.warehouse import Warehouse, clustered_by
+from touchline.sources.warehouse import Warehouse
 
 
 class PartitionedTable:
@@ -54,7 +54,11 @@ class PartitionedTable:
         return {partition for (partition,) in rows.select(self._partition_by).distinct().collect()}
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions. Even if the job stops, all change or none does."""
+        """Make `rows` the whole content of the partitions. Even if the job stops, all change or none does.
+
+        The rows are not shuffled again, since those that were read from the table already lie by partition.
+        Any others should come `clustered_by` it.
+        """
         version = self.version + 1
         write_parquet(rows, self._staged_rows)
         emptied = set(partitions) - self.partitions_of(self._read_staged_rows())
@@ -66,7 +70,7 @@ class PartitionedTable:
         self._warehouse.replace_partition(self._name, self._partition_by, partition, rows.drop(self._partition_by))
 
     def _copy_over_table(self, rows: DataFrame) -> None:
-        writer = clustered_by(rows, self._partition_by).write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._warehouse.folder(self._name), mode="overwrite", partitionBy=self._partition_by)
         self._spark.catalog.recoverPartitions(self._warehouse.qualified(self._name))
 

@@ -9,7 +9,7 @@ from touchline.operators.versions import latest_updates
 from touchline.schema import MATCH_COLUMNS
 from touchline.sources.partitioned import PartitionedTable
 from touchline.sources.storage import checkpoint
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Warehouse, clustered_by
 
 PARTITION = "SeasonPartition"
 
@@ -64,7 +64,7 @@ class MatchTable:
             PARTITION,
         )
         kept = join_lookup(stored, ids, ["MatchID"], "left_anti")
-        self._table.replace_partitions(touched, kept.unionByName(new_rows))
+        self._table.replace_partitions(touched, kept.unionByName(clustered_by(new_rows, PARTITION)))
 
     def _newer_than_stored(self, updates: DataFrame) -> DataFrame:
         """Each match's latest update unless the table is ahead of it, with the partitions it moves between."""

@@ -10,7 +10,7 @@ from touchline.operators.totals import SUMMED, TOTALS, TOTALS_INPUT, added_up, t
 from touchline.operators.versions import latest_updates
 from touchline.sources.partitioned import PartitionedTable
 from touchline.sources.storage import checkpoint, read_parquet_or_empty, write_parquet
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Warehouse, clustered_by
 
 PARTITION = "SeasonPartition"
 
@@ -57,7 +57,8 @@ class SeasonStatsTable:
         stored = self._table.read(touched).selectExpr(*differences.columns)
         combined = stored.unionByName(differences).groupBy(*_KEY).agg(*added_up([*TOTALS, *_TALLIES]))
         sums = {total: F.expr(f"if({total}Values > 0, {total}, NULL)") for total in SUMMED}
-        self._table.replace_partitions(touched, _as_stored(combined.where("Appearances > 0").withColumns(sums)))
+        rows = _as_stored(combined.where("Appearances > 0").withColumns(sums))
+        self._table.replace_partitions(touched, clustered_by(rows, PARTITION))
 
     def _newer_than_counted(self, updates: DataFrame, version: int) -> DataFrame:
         """Each match's latest update if it is news, with the update `Counted` so far, if there is one."""
