@@ -21,8 +21,6 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         # Small tables then still span several tasks, as large ones do.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
-        # The tests run many tiny queries, for which the JVM's optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -19,8 +19,9 @@ def test_implied_goals_solve_their_equation_for_extreme_prices(spark):
     ]
     goals = [goals for *_, goals in sorted(tuples(implied_goals(frame(spark, rows))))]
 
-    assert goals == sorted(set(goals)) and goals[7] == pytest.approx(2.674, abs=1e-3)
-    with localcontext(prec=60):
+    # The chance of few goals rises along the list, so the expected goals fall.
+    assert goals == sorted(set(goals), reverse=True) and goals[7] == pytest.approx(2.674, abs=1e-3)
+    with localcontext(prec=400):
         for (over, under), mean in zip(prices, map(Decimal, goals), strict=True):
             chance = (-mean).exp() * (1 + mean + mean * mean / 2)
             assert float(chance / (1 - chance)) == pytest.approx(over / under, rel=1e-8, abs=0)

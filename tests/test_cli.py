@@ -30,6 +30,16 @@ def test_refresh_then_transform_by_table_name(warehouse, into_warehouse, tmp_pat
     assert_rows(warehouse.read("own").select("Team", "TotalWins"), [("A", 0), ("B", 1)])
 
 
+def test_the_three_jobs_run_one_by_one(warehouse, into_warehouse, tmp_path):
+    (tmp_path / "results.csv").write_text("Season,HomeTeam,AwayTeam,HomeTeamShots\n2019-2020,A,B,15.0\n")
+
+    main(["ingest", str(tmp_path / "results.csv"), str(tmp_path / "lake")])
+    main(["load", str(tmp_path / "lake"), "--partition-by", "Season", *into_warehouse])
+    main(["transform", warehouse.folder("matches"), "--format", "parquet", *into_warehouse])
+
+    assert_rows(warehouse.read("team_wise_season_stats").select("Team", "TotalTeamShot"), [("A", 15), ("B", None)])
+
+
 def test_transform_passes_options_to_a_data_source(warehouse, into_warehouse, tmp_path):
     land(tmp_path, MATCHES, [match(1, "A", "B")])
     land(tmp_path, MATCHES, [match(2, "C", "D")])

@@ -8,8 +8,9 @@ import pytest
 
 from tests.support import assert_rows, frame, match, tuples
 from touchline.dashboard.selections import select_stats
+from touchline.dashboard.views import outcomes_view
 from touchline.functions.seasons import season_dates
-from touchline.operators.cleaning import clean_matches
+from touchline.operators.cleaning import clean_matches, conform_to_schema
 from touchline.operators.totals import Outcomes, season_stats
 from touchline.plans.transform import STATS_TABLE, publish_season_stats
 from touchline.sources.tables import read_matches
@@ -70,6 +71,13 @@ def test_every_win_is_someones_loss(spark, messy_dir):
     assert all(wins == losses for _, wins, losses in tuples(stats.groupBy("Season").sum("TotalWins", "TotalLosses")))
 
 
+def test_a_table_from_elsewhere_gets_the_names_and_types_of_the_lake(spark):
+    schema = "`B365Over2.5Goals` double, Time int, HomeTeamShots double, `Notes.v2` string"
+    table = conform_to_schema(spark.createDataFrame([(1.4, 1500, 15.0, "x"), (None, None, float("nan"), None)], schema))
+    assert table.dtypes[:3] == [("B365_Over_2_5_Goals", "double"), ("Time", "string"), ("HomeTeamShots", "bigint")]
+    assert_rows(table, [(1.4, "1500", 15, "x"), (None, None, None, None)])
+
+
 def test_cleaning_twice_changes_nothing(spark):
     cleaned = clean_matches(frame(spark, MATCHES))
     assert_rows(clean_matches(cleaned), tuples(cleaned))
@@ -95,3 +103,9 @@ def test_one_selection_filters_by_season_and_team(spark):
     assert select_stats(stats).count() == len(BY_HAND)
     assert_rows(select_stats(stats, teams=["C"]), [("2019-2020", "C"), ("2020-2021", "C")])
     assert_rows(select_stats(stats, ["bad", "2020-2021"], ["B", "C"]), [("bad", "B"), ("2020-2021", "C")])
+
+
+def test_a_view_totals_only_the_selected_seasons(spark):
+    selected = select_stats(season_stats(frame(spark, MATCHES)), ["1993-1994", "bad"], ["A"])
+    shown = outcomes_view(selected).select("AllSeasons", "Season", "TotalMatch", "TotalWins")
+    assert_rows(shown, [(False, "1993-1994", 2, 1), (False, "bad", 1, 1), (True, None, 3, 2)])

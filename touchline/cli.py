@@ -1,4 +1,4 @@
-"""Run the monthly refresh, a stream or a single query from the command line."""
+"""Run the monthly refresh or one of its jobs, a stream or a single query from the command line."""
 
 import argparse
 import inspect
@@ -9,7 +9,10 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators.cleaning import conform_to_schema
 from touchline.operators.totals import Outcomes
+from touchline.plans.ingest import ingest_folder
+from touchline.plans.load import MATCH_TABLE, rebuild_match_table, register_lake
 from touchline.plans.refresh import RefreshTargets, full_refresh
 from touchline.plans.transform import STATS_TABLE, publish_season_stats
 from touchline.session import cluster_session, local_session
@@ -69,6 +72,15 @@ def _parser() -> argparse.ArgumentParser:
     for target in fields(RefreshTargets):
         refresh.add_argument("--" + target.name.replace("_", "-"))
 
+    ingestion = command("ingest", _ingest, writes_tables=False)
+    ingestion.add_argument("landing", help="a downloaded CSV file, or a folder of them")
+    ingestion.add_argument("lake", help="the folder whose content is replaced by their rows")
+
+    load = command("load", _load)
+    load.add_argument("lake", help="folder of Parquet files with the match columns")
+    load.add_argument("--match-table", default=MATCH_TABLE)
+    load.add_argument("--partition-by", choices=["Date", "Season"], default="Date")
+
     transform = command("transform", _transform)
     transform.add_argument("source", help="the match table: a catalog name, or what --format loads")
     transform.add_argument("--format", help="a Spark data source, such as parquet or a warehouse connector")
@@ -106,11 +118,23 @@ def _refresh(arguments: argparse.Namespace) -> None:
     full_refresh(downloads, warehouse, replace(RefreshTargets.inside(warehouse), **chosen))
 
 
+def _ingest(arguments: argparse.Namespace) -> None:
+    """Turn downloaded CSV files into the typed Parquet of the lake."""
+    ingest_folder(_session(arguments), arguments.landing, arguments.lake)
+
+
+def _load(arguments: argparse.Namespace) -> None:
+    """Rebuild the partitioned match table from the lake."""
+    warehouse = _warehouse(arguments)
+    register_lake(warehouse, arguments.lake)
+    rebuild_match_table(warehouse, match_table=arguments.match_table, partition_by=arguments.partition_by)
+
+
 def _transform(arguments: argparse.Namespace) -> None:
     """Publish the season statistics of a match table that is already loaded."""
     warehouse = _warehouse(arguments)
     matches = tables.read_source(warehouse.spark, arguments.source, arguments.format, dict(arguments.option))
-    publish_season_stats(warehouse, matches, arguments.stats_table, Outcomes(arguments.outcomes))
+    publish_season_stats(warehouse, conform_to_schema(matches), arguments.stats_table, Outcomes(arguments.outcomes))
 
 
 def _stream(arguments: argparse.Namespace) -> None:

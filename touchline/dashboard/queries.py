@@ -12,7 +12,7 @@ from touchline.sources.warehouse import Warehouse
 
 def dashboard_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins, losses and draws of each team, by season and over all seasons."""
-    return views.outcomes_view(read_matches(spark, data_dir))
+    return views.outcomes_view(views.stats_with_own_outcomes(read_matches(spark, data_dir)))
 
 
 def dashboard_shooting(spark: SparkSession, data_dir: str) -> DataFrame:

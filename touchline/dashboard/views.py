@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.scores import own_outcome
-from touchline.operators.matches import appearances, distinct_appearances
-from touchline.operators.totals import COUNTED, TOTALS, TOTALS_INPUT, added_up, team_totals, total_aggregates
+from touchline.operators.matches import distinct_appearances
+from touchline.operators.totals import COUNTED, TOTALS, added_up, team_totals
 from touchline.schema import STATISTICS
 
+_OWN_OUTCOMES = {"OwnWins": "W", "OwnLosses": "L"}
+
 
 def shooting_accuracy() -> Column:
     """Shots on target per shot; null without shots."""
@@ -27,19 +29,15 @@ def _by_season_and_overall(stats: DataFrame, totals: Sequence[str]) -> DataFrame
     return rows.select("Team", "AllSeasons", "Season", *totals)
 
 
-def outcomes_view(matches: DataFrame) -> DataFrame:
-    """Each team's published wins, losses and draws, next to the wins and losses from its own side."""
-    stats = (
-        appearances(matches, "Season", *TOTALS_INPUT)
-        .withColumn("Outcome", own_outcome())
-        .groupBy("Season", "Team")
-        .agg(
-            *total_aggregates(),
-            F.count_if(F.col("Outcome") == "W").alias("OwnWins"),
-            F.count_if(F.col("Outcome") == "L").alias("OwnLosses"),
-        )
-    )
-    return _by_season_and_overall(stats, [*COUNTED, "OwnWins", "OwnLosses"])
+def stats_with_own_outcomes(matches: DataFrame) -> DataFrame:
+    """The totals per season and team, with the wins and losses from the team's own side as further columns."""
+    own = [F.count_if(own_outcome() == outcome).alias(name) for name, outcome in _OWN_OUTCOMES.items()]
+    return team_totals(matches, ["Season", "Team"], extras=own)
+
+
+def outcomes_view(stats: DataFrame) -> DataFrame:
+    """Each team's published wins, losses and draws, next to its own wins and losses if the statistics have them."""
+    return _by_season_and_overall(stats, [*COUNTED, *(name for name in _OWN_OUTCOMES if name in stats.columns)])
 
 
 def shooting_view(stats: DataFrame) -> DataFrame:

@@ -1,13 +1,26 @@
 """Prepare match rows for totalling."""
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.schema import HALF_TIME_COLUMNS, PRICE_COLUMNS, STATISTIC_COLUMNS, UNKNOWN
+from touchline.schema import HALF_TIME_COLUMNS, MATCH_SCHEMA, PRICE_COLUMNS, SOURCE_RENAMES, STATISTIC_COLUMNS, UNKNOWN
 
 UNUSED_COLUMNS = ("Time", *PRICE_COLUMNS)
 GAP_FILLERS = dict.fromkeys(HALF_TIME_COLUMNS, 0) | dict.fromkeys(STATISTIC_COLUMNS, UNKNOWN)
 
 
+def conform_to_schema(matches: DataFrame) -> DataFrame:
+    """Give a table that did not come through ingest the lake's column names and types.
+
+    Dotted names lose their dots, Time becomes text and counts such as 15.0 become whole. Other columns stay.
+    """
+    renamed = matches.withColumnsRenamed(SOURCE_RENAMES).replace(math.nan, None)
+    present = [field for field in MATCH_SCHEMA if field.name in renamed.columns]
+    return renamed.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in present})
+
+
 def drop_unused_columns(matches: DataFrame) -> DataFrame:
     """Leave out the kick-off time and the prices. Columns that are already gone are no error."""
     return matches.drop(*UNUSED_COLUMNS)

@@ -37,7 +37,7 @@ class Outcomes(Enum):
     """The matches that the team itself won and lost."""
 
 
-def total_aggregates(outcomes: Outcomes = Outcomes.RESULT_CODE) -> list[Column]:
+def _total_aggregates(outcomes: Outcomes) -> list[Column]:
     """The totals as aggregates over appearances. A sum without values is null; a count is never null."""
     if outcomes is Outcomes.PERSPECTIVE:
         outcome, win, loss = own_outcome(), "W", "L"
@@ -58,14 +58,21 @@ def added_up(totals: Iterable[str] = TOTALS) -> list[Column]:
     return [F.expr(f"sum({total}) AS {total}") for total in totals]
 
 
-def team_totals(matches: DataFrame, by: Sequence[str], outcomes: Outcomes = Outcomes.RESULT_CODE) -> DataFrame:
+def team_totals(
+    matches: DataFrame,
+    by: Sequence[str],
+    outcomes: Outcomes = Outcomes.RESULT_CODE,
+    extras: Sequence[Column] = (),
+) -> DataFrame:
     """The totals of both sides of every match row, copies included, grouped by any appearance columns.
 
+    `extras` are further aggregates over the same appearances.
+
     One scan and one shuffle. Each task totals its own rows first, so a team that is in a large share
     of all matches sends no more rows than any other.
     """
     rows = appearances(matches, *dict.fromkeys([*by, *TOTALS_INPUT]))
-    return rows.groupBy(*by).agg(*total_aggregates(outcomes))
+    return rows.groupBy(*by).agg(*_total_aggregates(outcomes), *extras)
 
 
 def season_stats(matches: DataFrame, outcomes: Outcomes = Outcomes.RESULT_CODE) -> DataFrame:

@@ -12,6 +12,7 @@ from touchline.sources.partitioned import PartitionedTable
 from touchline.sources.storage import checkpoint, make_folder, no_rows, read_parquet_or_empty
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.job import StreamJob
+from touchline.streaming.messages import first_deliveries
 from touchline.updates.match_table import MatchTable
 from touchline.updates.season_stats import SeasonStatsTable
 
@@ -39,7 +40,7 @@ def keep_season_stats_current(warehouse: Warehouse, matches: DataFrame, updates:
 
 def archive_updates(warehouse: Warehouse, updates: DataFrame, name: str = "update_archive") -> StreamJob:
     """Append each update exactly once to a Parquet archive that is partitioned by the month of its arrival."""
-    archived = updates.dropDuplicates(["UpdateID"]).withColumn("ReceivedMonth", F.trunc("ReceivedAt", "month"))
+    archived = first_deliveries(updates).withColumn("ReceivedMonth", F.trunc("ReceivedAt", "month"))
     folder = warehouse.folder(name)
     writer = archived.writeStream.format("parquet").partitionBy("ReceivedMonth").option("path", folder)
     return StreamJob(warehouse, name, writer, lambda: read_parquet_or_empty(warehouse.spark, folder, archived.schema))
@@ -62,7 +63,7 @@ def alert_on_score_corrections(
         warehouse.replace_partition(table, "Batch", str(batch_id), _score_alerts(matches, checkpoint(batch)))
 
     new_scores = updates.select("UpdateID", "MatchID", "PublishedAt", "Withdrawn", *GOAL_COLUMNS)
-    writer = new_scores.dropDuplicates(["UpdateID"]).writeStream.foreachBatch(append_alerts)
+    writer = first_deliveries(new_scores).writeStream.foreachBatch(append_alerts)
     return StreamJob(warehouse, table, writer, lambda: warehouse.read(table).drop("Batch"))
 
 
@@ -90,10 +91,9 @@ def watch_feed_health(warehouse: Warehouse, updates: DataFrame, name: str = "fee
     so writing a batch twice does no harm.
     """
     delay = (F.col("ReceivedAt") - F.col("PublishedAt")).cast("decimal(20, 6)")
-    day = F.col("PublishedAt").cast("date")
     totals = (
-        updates.select("UpdateID", day.alias("PublishedDay"), "League", "Withdrawn", delay.alias("Delay"))
-        .dropDuplicates(["UpdateID"])
+        first_deliveries(updates.select("UpdateID", "PublishedAt", "ReceivedAt", "League", "Withdrawn"))
+        .withColumns({"PublishedDay": F.col("PublishedAt").cast("date"), "Delay": delay})
         .groupBy("PublishedDay", "League")
         .agg(
             F.count("*").alias("UpdateCount"),

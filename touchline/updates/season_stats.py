@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.seasons import season_dates, season_partition
-from touchline.operators.matches import appearances, match_columns_behind
+from touchline.operators.matches import match_columns_behind
 from touchline.operators.skew import join_lookup
-from touchline.operators.totals import SUMMED, TOTALS, TOTALS_INPUT, added_up, team_totals, total_aggregates
+from touchline.operators.totals import SUMMED, TOTALS, TOTALS_INPUT, added_up, team_totals
 from touchline.operators.versions import latest_updates
 from touchline.sources.partitioned import PartitionedTable
 from touchline.sources.storage import checkpoint, read_parquet_or_empty, write_parquet
@@ -83,8 +83,7 @@ class SeasonStatsTable:
 
 def _tallied_totals(matches: DataFrame, *by: str) -> DataFrame:
     tallies = [F.expr(f"count({column}) AS {total}Values") for total, column in SUMMED.items()]
-    sides = appearances(matches, *dict.fromkeys([*by, *TOTALS_INPUT]))
-    return sides.groupBy(*by).agg(*total_aggregates(), F.count("*").alias("Appearances"), *tallies)
+    return team_totals(matches, by, extras=[F.count("*").alias("Appearances"), *tallies])
 
 
 def _as_stored(totals: DataFrame) -> DataFrame:
