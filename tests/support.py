@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from touchline.schema import DOWNLOAD_SCHEMA, FILTER_SCHEMA, MATCH_SCHEMA, UPDATE_SCHEMA
+from touchline.session import temporary_settings
 from touchline.sources import tables
 
 SCHEMAS = {
@@ -139,18 +140,9 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextmanager
 def setting(spark: SparkSession, key: str, value: str | int):
-    """Give the session a setting for the length of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    """Give the session one setting for the length of a block."""
+    return temporary_settings(spark, {key: value})
 
 
 @contextmanager

@@ -19,11 +19,12 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.groups import TASK_ROWS, GroupSizes, cogrouped, send_to_tasks_by_value
 from touchline.operators.skew import join_lookup
+from touchline.session import SHUFFLE_PARTITIONS, temporary_settings
 from touchline.sources.storage import checkpoint
 
 send_to_tasks_by_value(__name__)
@@ -32,6 +33,8 @@ send_to_tasks_by_value(__name__)
 TOLERANCE = 1e-10
 SWEEPS_PER_CYCLE = 8
 MAX_CYCLES = 2_000
+# Far from the solution an extrapolation can overshoot, so no jump is longer than this.
+MAX_JUMP = 1.0
 
 # Packs reach tasks by their hash, which only spreads evenly if there are several for each.
 PACKS_PER_TASK = 4
@@ -61,13 +64,17 @@ def solve_by_group(
     shuffle. Larger ones are spread over the cluster. Both inputs are read more than once.
     """
     sizes = GroupSizes.measure(links, keys, task_rows)
-    tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, math.ceil(sizes.total_rows / task_rows))
-    solved = _solve_in_packs(sizes.fitting(nodes), sizes.fitting(links), keys, equation, tasks * PACKS_PER_TASK)
+    packs = PACKS_PER_TASK * _tasks_for(nodes.sparkSession, sizes.total_rows, task_rows)
+    solved = _solve_in_packs(sizes.fitting(nodes), sizes.fitting(links), keys, equation, packs)
     if not sizes.oversized_rows:
         return solved
     return solved.unionByName(solve_spread(sizes.oversized(nodes), sizes.oversized(links), keys, equation, task_rows))
 
 
+def _tasks_for(spark: SparkSession, link_count: int, task_rows: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(link_count / task_rows))
+
+
 def _jump_coefficients(step_products: np.ndarray) -> np.ndarray:
     """The multiples of a cycle's steps that lead from its last values to the best mix of all its values."""
     lengths = np.sqrt(np.diag(step_products))
@@ -114,7 +121,7 @@ def _fixed_point(sweep: Callable[[np.ndarray], np.ndarray], size: int, positive:
         steps = np.diff(np.log(trail) if positive else trail, axis=0)
         if np.abs(steps[-1]).max() < TOLERANCE:
             return trail[-1]
-        jump = (_jump_coefficients(steps @ steps.T) @ steps).clip(-1, 1)
+        jump = (_jump_coefficients(steps @ steps.T) @ steps).clip(-MAX_JUMP, MAX_JUMP)
         values = trail[-1] * np.exp(jump) if positive else trail[-1] + jump
     raise ArithmeticError("The rating equations did not converge.")
 
@@ -132,46 +139,57 @@ def solve_spread(
     Source with more than `task_rows` of them are salted over several partitions.
     """
     source = [*keys, "Source"]
-    salts = links.groupBy(*source).agg(F.ceil(F.count("*") / task_rows).alias("Salts")).where("Salts > 1")
-    nodes_with_salts = nodes.join(salts.withColumnRenamed("Source", "Node"), [*keys, "Node"], "left")
-    state = checkpoint(nodes_with_salts.fillna({"Salts": 1}).withColumn("Value0", F.lit(1.0)))
-    node_columns = state.drop("Value0").columns
-
+    fan_outs = checkpoint(links.groupBy(*source).agg(F.count("*").alias("Links")))
+    link_count, widest = fan_outs.agg(F.zeroifnull(F.sum("Links")), F.zeroifnull(F.max("Links"))).first()
     # A node's own row gets through a sweep along a link without weight, so each sweep reads the one before once.
-    links = links.unionByName(state.selectExpr(*keys, "Node", "Node AS Source"), allowMissingColumns=True)
-    if not state.where("Salts > 1").isEmpty():
+    links = links.unionByName(nodes.selectExpr(*keys, "Node", "Node AS Source"), allowMissingColumns=True)
+    if widest > task_rows:
+        salts = fan_outs.select(*source, F.ceil(F.col("Links") / task_rows).alias("Salts")).where("Salts > 1")
+        nodes = join_lookup(nodes, salts.withColumnRenamed("Source", "Node"), [*keys, "Node"], "left")
         salt = F.zeroifnull(F.pmod(F.xxhash64("Node"), "Salts"))
         links = join_lookup(links, salts, source, "left").withColumn("Salt", salt).drop("Salts")
         source.append("Salt")
-    placed_links = links.repartition(*source).persist()
 
+    # Dozens of sweeps over a modest system shouldn't each pay for as many partitions as the largest table needs.
+    spark = nodes.sparkSession
+    partitions = min(_tasks_for(spark, link_count, task_rows), int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    with temporary_settings(spark, {SHUFFLE_PARTITIONS: partitions}):
+        placed_links = links.repartition(*source).persist()
+        try:
+            return _sweep_until_settled(nodes, placed_links, keys, equation).drop("Salts")
+        finally:
+            placed_links.unpersist()
+
+
+def _sweep_until_settled(nodes: DataFrame, links: DataFrame, keys: Sequence[str], equation: Equation) -> DataFrame:
     last = f"Value{SWEEPS_PER_CYCLE}"
     step = "ln(Value{} / Value{})" if equation.positive else "(Value{} - Value{})"
     steps = [step.format(sweep + 1, sweep) for sweep in range(SWEEPS_PER_CYCLE)]
-    try:
-        for _ in range(MAX_CYCLES):
-            for sweep in range(SWEEPS_PER_CYCLE):
-                state = _with_pulled(state.drop("Pulled"), placed_links, keys, source, f"Value{sweep}")
-                state = state.withColumn(f"Value{sweep + 1}", equation.update(state, state["Pulled"]))
-            state = checkpoint(state)
-            last_step, step_products = _measure_steps(state, steps)
-            if last_step < TOLERANCE:
-                return state.select(*nodes.columns, F.col(last).alias("Value"), "Pulled")
-            terms = (f"{multiple:.17e} * {step}" for multiple, step in zip(_jump_coefficients(step_products), steps))
-            jump = f"least(greatest({' + '.join(terms)}, -1D), 1D)"
-            start = f"{last} * exp({jump})" if equation.positive else f"{last} + {jump}"
-            state = state.selectExpr(*node_columns, f"{start} AS Value0")
-    finally:
-        placed_links.unpersist()
+    state = checkpoint(nodes.withColumn("Value0", F.lit(1.0)))
+    for _ in range(MAX_CYCLES):
+        for sweep in range(SWEEPS_PER_CYCLE):
+            state = _with_pulled(state, links, keys, f"Value{sweep}")
+            state = state.withColumn(f"Value{sweep + 1}", equation.update(state, state["Pulled"]))
+        state = checkpoint(state)
+        last_step, step_products = _measure_steps(state, steps)
+        if last_step < TOLERANCE:
+            return state.selectExpr(*nodes.columns, f"{last} AS Value", "Pulled")
+        terms = (f"{multiple:.17e} * {step}" for multiple, step in zip(_jump_coefficients(step_products), steps))
+        jump = f"least(greatest({' + '.join(terms)}, -{MAX_JUMP}D), {MAX_JUMP}D)"
+        start = f"{last} * exp({jump})" if equation.positive else f"{last} + {jump}"
+        state = state.selectExpr(*nodes.columns, f"{start} AS Value0")
     raise ArithmeticError("The rating equations did not converge.")
 
 
-def _with_pulled(state: DataFrame, links: DataFrame, keys: Sequence[str], source: list[str], value: str) -> DataFrame:
-    carried = [name for name in state.columns if name not in (*keys, "Node")]
-    salt = ["explode(sequence(0, Salts - 1)) AS Salt"] if "Salt" in source else []
-    sent = links.join(state.selectExpr(*keys, "Node AS Source", *salt, *carried).hint("shuffle_hash"), source)
+def _with_pulled(state: DataFrame, links: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    carried = [name for name in state.columns if name not in (*keys, "Node", "Pulled")]
+    senders, source = state.selectExpr(*keys, "Node AS Source", *carried), [*keys, "Source"]
+    if "Salt" in links.columns:
+        senders = senders.selectExpr("*", "explode(sequence(0, coalesce(Salts, 1) - 1)) AS Salt")
+        source.append("Salt")
     own_columns = [F.expr(f"max(if(Weight IS NULL, {name}, NULL)) AS {name}") for name in carried]
-    return sent.groupBy(*keys, "Node").agg(*own_columns, F.expr(f"zeroifnull(sum(Weight * {value})) AS Pulled"))
+    pulled = F.expr(f"zeroifnull(sum(Weight * {value})) AS Pulled")
+    return links.join(senders.hint("shuffle_hash"), source).groupBy(*keys, "Node").agg(*own_columns, pulled)
 
 
 def _measure_steps(state: DataFrame, steps: Sequence[str]) -> tuple[float, np.ndarray]:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.session import SHUFFLE_PARTITIONS
+
 # The largest table that is broadcast.
 BROADCAST_BYTES = 64 * 2**20
 # A key with no more rows than this is never worth splitting.
@@ -18,7 +20,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     sizes = rows.groupBy(F.expr(key_hash).alias("KeyHash")).agg(F.count("*").alias("Rows"))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     half_partition = sizes.agg(F.sum("Rows")).scalar() / (2 * partitions)
     hot = sizes.where(F.col("Rows") > F.greatest(half_partition, F.lit(MIN_HOT_ROWS))).collect()
     hashes = ", ".join(f"{key.KeyHash}L" for key in hot)
@@ -29,7 +31,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """Join rows with any skew to a `lookup` that has at most one row per key. `how` is `inner` or a left join.
 
     The lookup is measured first, so it should be cheap to read again. If it is small, it is broadcast.
-    Otherwise only its rows for the hot keys are, and the remaining keys are shuffled.
+    Otherwise only its rows for the hot keys are, and the remaining keys are shuffled. Keys must have
+    the same types in both tables.
     """
     keys = list(keys)
     if _size_in_bytes(lookup) <= BROADCAST_BYTES:

@@ -33,7 +33,7 @@ SCORE_ALERTS = """
                 WHEN NewHomeGoals <> OldHomeGoals OR NewAwayGoals <> OldAwayGoals THEN 'score_changed' END AS Alert,
            OldHomeGoals, OldAwayGoals, NewHomeGoals, NewAwayGoals
     FROM (SELECT *, FullTimeHomeTeamGoals AS NewHomeGoals, FullTimeAwayTeamGoals AS NewAwayGoals FROM match_updates)
-    JOIN (SELECT MatchID, FullTimeHomeTeamGoals AS OldHomeGoals, FullTimeAwayTeamGoals AS OldAwayGoals
+    JOIN (SELECT DISTINCT MatchID, FullTimeHomeTeamGoals AS OldHomeGoals, FullTimeAwayTeamGoals AS OldAwayGoals
           FROM match_records)
     USING (MatchID)
     WHERE OldHomeGoals IS NOT NULL AND OldAwayGoals IS NOT NULL AND Alert IS NOT NULL

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from touchline.session import temporary_settings
 from touchline.sources.warehouse import Warehouse
 
 # No update is too late and a copy may come at any time, so no watermark may expire state. RocksDB keeps
@@ -38,12 +39,7 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         # A stream copies the session's settings as it starts. Those that the caller made take precedence.
-        settings = self.warehouse.spark.conf
-        borrowed = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
-        for key in borrowed:
-            settings.set(key, _STATE_SETTINGS[key])
-        try:
+        spark = self.warehouse.spark
+        defaults = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        with temporary_settings(spark, defaults):
             return writer.start(checkpointLocation=self.warehouse.folder(f"_checkpoints/{self.name}"))
-        finally:
-            for key in borrowed:
-                settings.unset(key)
