@@ -124,6 +124,13 @@ def test_landed_files_are_read_in_blocks_and_give_the_same_lines_as_a_table(spar
     assert lines.where("LineNumber > 100").select(F.spark_partition_id()).distinct().count() > 5
 
 
+def test_a_landing_folder_without_csv_files_leaves_the_lake_alone(spark, tmp_path):
+    (tmp_path / "results.txt").write_text("HomeTeam\nBrook")
+    with pytest.raises(ValueError, match="no CSV file"):
+        ingest_folder(spark, str(tmp_path / "results.txt"), str(tmp_path / "lake"))
+    assert not (tmp_path / "lake").exists()
+
+
 def test_the_lake_may_not_replace_the_landing_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="folder of its own"):
         ingest_folder(spark, str(tmp_path / "landing"), str(tmp_path))

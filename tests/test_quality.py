@@ -21,6 +21,9 @@ def test_every_row_goes_to_the_valid_or_the_quarantine_table(spark, warehouse):
     assert_rows(quarantined.select("MatchID", "RuleNames"), [(2, ["same_team", "result_mismatch"])])
     assert_rows(warehouse.read(VALID_TABLE), tuples(frame(spark, [sound, sound])))
 
+    assert quarantine_matches(warehouse, frame(spark, [sound])).isEmpty()
+    assert warehouse.read(VALID_TABLE).count() == 1
+
 
 @pytest.mark.parametrize(
     "tamper",

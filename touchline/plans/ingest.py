@@ -36,9 +36,15 @@ def ingest_downloads(downloads: DataFrame, lake_folder: str) -> IngestReport:
 
 
 def ingest_folder(spark: SparkSession, landing_folder: str, lake_folder: str) -> IngestReport:
-    """Like `ingest_downloads`, for downloads that lie as files in a folder."""
+    """Like `ingest_downloads`, for downloads that lie as files in a folder.
+
+    A folder without any CSV file is most likely the wrong one, so it is an error and the lake stays as it is.
+    """
     require_separate(spark, landing_folder, lake_folder)
-    return _replace_lake(landed_files(spark, landing_folder), landed_lines(spark, landing_folder), lake_folder)
+    files = landed_files(spark, landing_folder)
+    if files.where(is_csv()).isEmpty():
+        raise ValueError(f"There is no CSV file in {landing_folder}")
+    return _replace_lake(files, landed_lines(spark, landing_folder), lake_folder)
 
 
 def _replace_lake(files: DataFrame, lines: DataFrame, lake_folder: str) -> IngestReport:

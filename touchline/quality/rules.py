@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.scores import result_by_goals
 from touchline.functions.seasons import start_year
 from touchline.schema import GOAL_COLUMNS, HALF_TIME_COLUMNS, PRICE_COLUMNS, SIDES, STATISTIC_COLUMNS, UNKNOWN
+from touchline.sources.storage import make_folder, write_parquet
 from touchline.sources.warehouse import Warehouse
 
 VALID_TABLE = "valid_matches"
@@ -42,13 +43,19 @@ def _rules() -> dict[str, Column]:
 def quarantine_matches(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
     """Sort all rows into the tables of valid and of quarantined matches, and return the quarantined ones.
 
-    Their `RuleNames` are the rules that each of them breaks.
+    Their `RuleNames` are the rules that each of them breaks. The two tables are the partitions of one
+    folder, so a single pass over the matches replaces both.
     """
     rules = _rules()
-    broken = reduce(operator.or_, rules.values()).eqNullSafe(True)
     rule_names = F.array_compact(F.array(*[F.when(condition, name) for name, condition in rules.items()]))
-    warehouse.replace(VALID_TABLE, matches.where(~broken))
-    return warehouse.replace(QUARANTINE_TABLE, matches.where(broken).withColumn("RuleNames", rule_names))
+    checked = matches.withColumn("RuleNames", F.when(reduce(operator.or_, rules.values()), rule_names))
+    destination = F.when(F.col("RuleNames").isNull(), VALID_TABLE).otherwise(QUARANTINE_TABLE)
+    folder = warehouse.folder("checked_matches")
+    write_parquet(checked.withColumn("Destination", destination), folder, partition_by="Destination")
+    for table, schema in ((VALID_TABLE, matches.schema), (QUARANTINE_TABLE, checked.schema)):
+        make_folder(warehouse.spark, f"{folder}/Destination={table}")
+        warehouse.register(table, f"{folder}/Destination={table}", schema)
+    return warehouse.read(QUARANTINE_TABLE)
 
 
 def rule_violations(quarantined: DataFrame) -> DataFrame:

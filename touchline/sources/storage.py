@@ -35,9 +35,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_parquet(rows: DataFrame, folder: str) -> None:
+def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Replace a folder's content with snappy Parquet, written by the executors to any Hadoop file system."""
-    rows.write.parquet(folder, mode="overwrite", compression="snappy")
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy=partition_by, compression="snappy")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
