@@ -91,10 +91,8 @@ def played(rows: Iterable[dict]) -> list[dict]:
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables that a data folder has."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(tables.table_path(str(data_dir), table))
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

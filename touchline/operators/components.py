@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str], task_rows: int =
 
     def resolve(graph: pd.DataFrame) -> pd.DataFrame:
         codes, nodes = pd.factorize(pd.concat([graph["Low"], graph["High"]]), sort=True)
-        roots = _smallest_linked(*np.split(codes, 2), len(nodes))
+        roots = smallest_linked(*np.split(codes, 2), len(nodes))
         return pd.DataFrame({**graph[list(keys)].iloc[0], "Node": nodes, "Root": nodes[roots]})
 
     edges = checkpoint(edges.select(*keys, "Low", "High").distinct())
@@ -31,10 +31,10 @@ def connected_components(edges: DataFrame, keys: Sequence[str], task_rows: int =
     resolved = sizes.fitting(edges).groupBy(*keys).applyInPandas(resolve, edges.toDF(*keys, "Node", "Root").schema)
     if not sizes.oversized_rows:
         return resolved
-    return resolved.unionByName(_contract_to_stars(sizes.oversized(edges), keys))
+    return resolved.unionByName(contract_to_stars(sizes.oversized(edges), keys))
 
 
-def _smallest_linked(low: np.ndarray, high: np.ndarray, node_count: int) -> np.ndarray:
+def smallest_linked(low: np.ndarray, high: np.ndarray, node_count: int) -> np.ndarray:
     """Hook each tree onto the smallest tree next to it and flatten the result, until no edge joins two trees."""
     roots = np.arange(node_count)
     while (roots[low] != roots[high]).any():
@@ -45,7 +45,7 @@ def _smallest_linked(low: np.ndarray, high: np.ndarray, node_count: int) -> np.n
     return roots
 
 
-def _contract_to_stars(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def contract_to_stars(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Alternate the large-star and small-star steps of Kiveris et al. (2014) until each component is a star.
 
     The number of passes grows only with the logarithm of the graph's size, however long its chains are.

@@ -35,6 +35,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a new Parquet table in the shared folder, of which readers scan only what they need."""
+    folder = new_work_folder(rows.sparkSession)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Replace a folder's content with snappy Parquet, written by the executors to any Hadoop file system."""
     writer = rows.write.option("partitionOverwriteMode", "static")
