@@ -8,11 +8,12 @@ from collections import Counter
 
 import numpy as np
 
-_EPSILON = 1e-9
+_EPSILON = 1e-7
 # The linear program is solved until it is provably within this share of its optimum.
-_GAP = 1e-4
+_GAP = 1e-3
 # Degenerate pivots can go on for long. Every basis is feasible, so stopping early costs only some padding.
-_MAX_PIVOTS_PER_SIZE = 40
+_MAX_PRICINGS_PER_SIZE = 4
+_PIVOTS_PER_PRICING = 12
 
 
 def plan_bins(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
@@ -50,7 +51,7 @@ def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and how often to use each if bins could be split: a revised simplex method.
 
     It starts from bins that hold one size only. The dual prices of the sizes are the values of a knapsack problem,
-    whose best filling enters the basis as long as it is worth more than the one bin that it costs.
+    whose best fillings enter the basis as long as they are worth more than the one bin that each costs.
     """
     capacity, present = len(demand), np.flatnonzero(demand)
     sizes, wanted = present + 1, demand[present].astype(float)
@@ -59,39 +60,48 @@ def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     amounts = inverse @ wanted
     lower_bound = wanted @ sizes / capacity
 
-    for _ in range(_MAX_PIVOTS_PER_SIZE * len(sizes)):
+    for _ in range(_MAX_PRICINGS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
-        entering = _best_pattern(sizes, prices, capacity)
-        lower_bound = max(lower_bound, amounts.sum() / (prices @ entering))
+        offers = _best_patterns(sizes, prices, capacity)
+        lower_bound = max(lower_bound, amounts.sum() / (offers @ prices).max())
         if amounts.sum() <= lower_bound * (1 + _GAP):
             break
-        direction = inverse @ entering
-        steps = np.divide(amounts, direction, out=np.full(len(sizes), np.inf), where=direction > _EPSILON)
-        leaving = np.argmin(steps)
-        pivot_row = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, pivot_row)
-        amounts = np.maximum(amounts - steps[leaving] * direction, 0)
-        basis[leaving], inverse[leaving], amounts[leaving] = entering, pivot_row, steps[leaving]
+        directions = inverse @ offers.T
+        for _ in range(_PIVOTS_PER_PRICING):
+            # The steepest edge: the most bins saved for the distance moved.
+            slopes = (directions.sum(axis=0) - 1) / np.sqrt(1 + np.square(directions).sum(axis=0))
+            entering = slopes.argmax()
+            if slopes[entering] <= _EPSILON:
+                break
+            direction = directions[:, entering].copy()
+            steps = np.divide(amounts, direction, out=np.full(len(sizes), np.inf), where=direction > _EPSILON)
+            leaving = steps.argmin()
+            for matrix in (inverse, directions):
+                pivot_row = matrix[leaving] / direction[leaving]
+                matrix -= np.outer(direction, pivot_row)
+                matrix[leaving] = pivot_row
+            amounts = np.maximum(amounts - steps[leaving] * direction, 0)
+            basis[leaving], amounts[leaving] = offers[entering], steps[leaving]
 
     patterns = np.zeros((len(sizes), capacity), np.int64)
     patterns[:, present] = basis
     return patterns, amounts
 
 
-def _best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """The unbounded knapsack by dynamic programming over the room used. Sizes are ascending."""
-    best, last_item = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """For each of the ascending sizes, the most valuable pattern that has it: an unbounded knapsack for the rest.
+
+    One dynamic program over the room that is left solves all of these knapsacks.
+    """
+    best, fillings = np.zeros(capacity + 1), np.zeros((capacity + 1, len(sizes)), np.int64)
     fitting = np.searchsorted(sizes, np.arange(capacity + 1), "right").tolist()
     for room in range(sizes[0], capacity + 1):
         values = best[room - sizes[: fitting[room]]] + prices[: fitting[room]]
         item = values.argmax()
         if values[item] > 0:
-            best[room], last_item[room] = values[item], item
-    pattern, room = np.zeros(len(sizes), np.int64), capacity
-    while last_item[room] >= 0:
-        pattern[last_item[room]] += 1
-        room -= sizes[last_item[room]]
-    return pattern
+            best[room], fillings[room] = values[item], fillings[room - sizes[item]]
+            fillings[room, item] += 1
+    return fillings[capacity - sizes] + np.eye(len(sizes), dtype=np.int64)
 
 
 def _fullest_fit(supply: np.ndarray, room: int) -> np.ndarray:

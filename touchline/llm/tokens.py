@@ -1,17 +1,41 @@
 """Turning texts into token ids with a `tokenizers` file, encoding each different word of a batch only once."""
 
-from itertools import chain, pairwise
+import string
+from array import array
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
-from touchline.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
+from touchline.llm.arrays import binary_array, flat_bytes, list_array
 
-_SPACE = ord(" ")
-# The bytes with which a character that isn't white space is sure to begin. The four left out begin Unicode's spaces.
-_STARTS_WORD = np.array([byte > _SPACE and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-_WORDS_PER_CALL = 64
+_SPACE, _LETTER, _PUNCTUATION, _UNSURE, _OTHER = range(5)
+# Besides the control characters, these bytes begin Unicode's kinds of white space.
+_LEADS_OF_SPACES = (0xC2, 0xE1, 0xE2, 0xE3)
+_SENTENCE_MARKS = ".,;:!?)"
+
+# Words of Latin or Cyrillic letters, which the tokenizer's splitting is sure to leave in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+
+
+def _byte_classes() -> np.ndarray:
+    classes = np.full(256, _OTHER, np.uint8)
+    classes[[*range(ord(" ")), *_LEADS_OF_SPACES]] = _UNSURE
+    classes[ord(" ")] = _SPACE
+    classes[list(string.ascii_letters.encode())] = _LETTER
+    classes[list(_SENTENCE_MARKS.encode())] = _PUNCTUATION
+    return classes
+
+
+def _byte_spellings() -> list[int]:
+    """A byte-level vocabulary spells the visible bytes as in Latin-1, and the others as the characters from 256 on."""
+    spare = count(256)
+    return [byte if chr(byte).isprintable() and chr(byte) != " " else next(spare) for byte in range(256)]
+
+
+_BYTE_CLASSES, _BYTE_SPELLINGS = _byte_classes(), _byte_spellings()
 
 
 class BatchEncoder:
@@ -21,50 +45,46 @@ class BatchEncoder:
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        # A byte-level vocabulary spells each byte as one character.
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._merge = self._tokenizer.model.tokenize
         self._by_word = _splits_before_words(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, laid end to end, and the offsets of each text's ids."""
-        if not self._by_word:
-            id_lists = [self._ids(text) for text in texts.to_pylist()]
-            return np.fromiter(chain.from_iterable(id_lists), np.uint32), offsets_of(list(map(len, id_lists)))
-
         data, text_offsets = flat_bytes(texts)
-        is_cut = _word_starts(data, text_offsets)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._by_word:
+            _mark_word_edges(data, text_offsets, is_cut)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids_by_word = self._encode_words(words.dictionary).take(words.indices)
-        return ids_by_word.values.to_numpy(), ids_by_word.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The list of ids of each word. Several words go into one call where the tokenizer will split them again."""
-        data, offsets = flat_bytes(words)
-        starts_call = ~_word_starts(data, offsets)[offsets]
-        starts_call[::_WORDS_PER_CALL] = True
-        joined = data.tobytes()
-        calls = (self._ids(joined[start:end].decode()) for start, end in pairwise(offsets[starts_call].tolist()))
-        ids = np.fromiter(chain.from_iterable(calls), np.uint32)
-        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        parts = binary_array(data, cuts).dictionary_encode()
+
+        different = parts.dictionary.cast(pa.string())
+        plain = pc.and_(pc.match_substring_regex(different, _PLAIN_WORD), self._by_word)
+        ids, id_offsets = array("I"), array("i", [0])
+        for part, is_plain in zip(different.to_numpy(zero_copy_only=False), plain.to_numpy(zero_copy_only=False)):
+            ids.extend(self._ids_of_word(part) if is_plain else self._ids(part))
+            id_offsets.append(len(ids))
+        by_part = list_array(np.array(ids, np.uint32), np.array(id_offsets)).take(parts.indices)
+        return by_part.values.to_numpy(), by_part.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+
+    def _ids_of_word(self, word: str) -> list[int]:
+        return [token.id for token in self._merge(word.encode().decode("latin-1").translate(_BYTE_SPELLINGS))]
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each position up to the end: is it a space that something other than white space follows in its text?"""
-    starts = np.zeros(len(data) + 1, bool)
-    starts[: max(len(data) - 1, 0)] = (data[:-1] == _SPACE) & _STARTS_WORD[data[1:]]
-    starts[offsets - 1] = False
-    return starts
+def _mark_word_edges(data: np.ndarray, text_offsets: np.ndarray, is_cut: np.ndarray) -> None:
+    """Mark each space that something other than white space follows in its text, and each mark after a letter."""
+    classes = _BYTE_CLASSES[data]
+    before, after = classes[:-1], classes[1:]
+    is_cut[: len(before)] = (before == _SPACE) & (after != _SPACE) & (after != _UNSURE)
+    is_cut[text_offsets - 1] = False
+    is_cut[1:-1] |= (before == _LETTER) & (after == _PUNCTUATION)
 
 
 def _splits_before_words(tokenizer: "tokenizers.Tokenizer") -> bool:
-    """True for plain byte-level BPE, in which no token reaches across the start of a space before a word."""
+    """True for plain byte-level BPE, in which no token reaches across the edges of words."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -75,5 +95,6 @@ def _splits_before_words(tokenizer: "tokenizers.Tokenizer") -> bool:
         and isinstance(model, tokenizers.models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and all(t.content.isascii() and " " not in t.content and not (t.lstrip or t.rstrip) for t in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(token.content.isalpha() or set(token.content) & set(f" {_SENTENCE_MARKS}") for token in added)
     )
