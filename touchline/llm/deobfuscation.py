@@ -60,7 +60,7 @@ class Tokens:
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokens":
         """Lower the case and split at white space, except within a run of single characters, which stays one token."""
-        split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts.cast(pa.string()))))
+        split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(texts.cast(pa.string()))))
         encoded, offsets = split.flatten().dictionary_encode(), split.offsets.to_numpy()
         spellings, sequence = encoded.dictionary, encoded.indices.to_numpy().copy()
 

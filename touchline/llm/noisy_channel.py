@@ -35,6 +35,7 @@ LOOKALIKES = {
 # The costs of the channel, as negative natural logarithms of chances.
 _LOOKALIKE = 2.0
 _DIGIT_AS_WRITTEN = 5.0
+_SIGN_AS_WRITTEN = 2.5
 _FILLER = 3.0
 _SPACE_AS_FILLER = 1.0
 _DOUBLED = 6.0
@@ -97,7 +98,8 @@ def _readings(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     offsets = offsets_of(1 + lookalikes + may_vanish)
     read, costs = np.full(offsets[-1], _NOTHING), np.full(offsets[-1], _LOOKALIKE)
-    read[offsets[:-1]], costs[offsets[:-1]] = codes, np.where(kinds == Kind.DIGIT, _DIGIT_AS_WRITTEN, 0)
+    out_of_place = [kinds == Kind.DIGIT, (codes == ord("$")) | (codes == ord("@"))]
+    read[offsets[:-1]], costs[offsets[:-1]] = codes, np.select(out_of_place, [_DIGIT_AS_WRITTEN, _SIGN_AS_WRITTEN])
     letters = ranges(_LOOKALIKE_OFFSETS.take(codes, mode="clip"), lookalikes)
     read[ranges(offsets[:-1] + 1, lookalikes)] = _LOOKALIKE_CODES[letters]
     vanishing = np.select([stretched, repeat, kinds == Kind.SPACE], [_STRETCHED, _DOUBLED, _SPACE_AS_FILLER], _FILLER)
