@@ -4,21 +4,24 @@ import csv
 import math
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.messy_data import csv_line
-from tests.support import assert_rows, download, frame, match, setting, stored_rows, tuples
+from tests.support import assert_rows, download, frame, match, physical_plan, setting, stored_rows, tuples
 from touchline.functions.csv_text import split_fields
+from touchline.operators.cleaning import conform_to_schema
 from touchline.plans.ingest import REFUSED_FILES_FOLDER, IngestReport, ingest_downloads, ingest_folder
 from touchline.quality.downloads import bad_lines
 from touchline.schema import DOWNLOAD_SCHEMA, MATCH_COLUMNS
 from touchline.sources.csv_lines import LAKE_SCHEMA
 from touchline.sources.downloads import CHUNK_LINES, download_lines
-from touchline.sources.landing import landed_lines
+from touchline.sources.landing import LandedText
 from touchline.sources.match_csv import read_match_csv, write_match_csv
 from touchline.sources.tables import DOWNLOADS
+from touchline.sources.versioned import current_content
 
 RESULTS = "\r\n".join(
     [
@@ -33,22 +36,30 @@ RESULTS = "\r\n".join(
 )
 
 
+def content_of(spark, folder):
+    return Path(current_content(spark, str(folder)))
+
+
+def read_lake(spark, folder):
+    return spark.read.parquet(str(content_of(spark, folder)))
+
+
 def test_ingest_types_renames_and_reports(spark, tmp_path):
     files = [download(1, "a.csv", "HomeTeam\nOutdated"), download(2, "a.csv", RESULTS), download(3, "a.CSV", RESULTS)]
 
     report = ingest_downloads(frame(spark, files, DOWNLOAD_SCHEMA), str(tmp_path))
 
     assert report == IngestReport(good_lines=2, bad_lines=3, refused_files=1)
-    lake = spark.read.parquet(str(tmp_path))
-    assert lake.schema == LAKE_SCHEMA
+    lake = read_lake(spark, tmp_path)
+    assert lake.drop("Remarks").schema == LAKE_SCHEMA
     assert_rows(
-        lake.select("Date", "Time", "HomeTeam", "AwayTeam", "B365_Over_2_5_Goals", "HomeTeamShots", "ExtraColumns"),
+        lake.select("Date", "Time", "HomeTeam", "AwayTeam", "B365_Over_2_5_Goals", "HomeTeamShots", "Remarks"),
         [
-            (date(1993, 8, 14), None, 'Fenn, "Old" Boys', None, None, 15, []),
-            (date(2019, 8, 9), "20:00", " Ashby ", None, 1.4, 15, [("Remarks", "wet, windy")]),
+            (date(1993, 8, 14), None, 'Fenn, "Old" Boys', None, None, 15, None),
+            (date(2019, 8, 9), "20:00", " Ashby ", None, 1.4, 15, "wet, windy"),
         ],
     )
-    refused = [str(file) for file in (tmp_path / REFUSED_FILES_FOLDER).glob("*.parquet")]
+    refused = [str(file) for file in (content_of(spark, tmp_path) / REFUSED_FILES_FOLDER).glob("*.parquet")]
     assert_rows(spark.read.parquet(*refused), [(3, "a.CSV")])
 
 
@@ -56,7 +67,7 @@ def test_a_rerun_replaces_the_lake(spark, tmp_path):
     ingest_downloads(frame(spark, [download(1, "a.csv", RESULTS)], DOWNLOAD_SCHEMA), str(tmp_path))
     later = [download(1, "a.csv", RESULTS), download(2, "a.csv", None), download(3, "b.csv", "HomeTeam\nCorby\n")]
     ingest_downloads(frame(spark, later, DOWNLOAD_SCHEMA), str(tmp_path))
-    assert_rows(spark.read.parquet(str(tmp_path)).select("HomeTeam"), [("Corby",)])
+    assert_rows(read_lake(spark, tmp_path).select("HomeTeam"), [("Corby",)])
 
 
 def test_bad_lines_name_their_place_and_leftmost_fault(spark):
@@ -80,6 +91,17 @@ def test_numbers_fit_only_if_nothing_is_lost(spark):
     assert_rows(found.select("RawLine"), [(text,) for text in bad])
 
 
+def test_prices_may_be_written_in_any_decimal_form(spark):
+    good, bad = [".5", "2.", "+1.5", "1.0E7", "-3e-2"], [".", "1.2.3", "e5", "1e", "NaN", "1.5d", "0x10", "1e999"]
+    found = bad_lines(frame(spark, [download(1, "a.csv", "\n".join(["B365Draw", *good, *bad]))], DOWNLOAD_SCHEMA))
+    assert_rows(found.select("RawLine"), [(text,) for text in bad])
+
+
+def test_a_foreign_table_may_not_lose_half_a_corner_either(spark):
+    with pytest.raises(Exception, match="HomeTeamCorners must be a whole number, not 4.5"):
+        conform_to_schema(spark.sql("SELECT 4.5D AS HomeTeamCorners")).collect()
+
+
 def test_fields_split_as_pythons_csv_module_wrote_them(spark):
     rng = random.Random(1)
     widths = rng.choices(range(1, 6), k=500)
@@ -107,7 +129,7 @@ def test_files_in_a_landing_folder_are_ingested(spark, tmp_path):
     report = ingest_folder(spark, str(landing), str(tmp_path / "lake"))
 
     assert report == IngestReport(good_lines=2, bad_lines=3, refused_files=1)
-    assert_rows(spark.read.parquet(str(tmp_path / "lake")).select("Date"), [(date(1993, 8, 14),), (date(2019, 8, 9),)])
+    assert_rows(read_lake(spark, tmp_path / "lake").select("Date"), [(date(1993, 8, 14),), (date(2019, 8, 9),)])
 
 
 def test_landed_files_are_read_in_blocks_and_give_the_same_lines_as_a_table(spark, messy_dir, tmp_path):
@@ -116,12 +138,25 @@ def test_landed_files_are_read_in_blocks_and_give_the_same_lines_as_a_table(spar
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
 
+    shown = ["FileName", "LineNumber", "RawLine", "Header", "Fields"]
     with setting(spark, "spark.sql.files.maxPartitionBytes", 20_000):
-        lines = landed_lines(spark, str(tmp_path))
+        lines = LandedText(spark, str(tmp_path)).lines()
+        assert_rows(lines.select(shown), tuples(download_lines(frame(spark, files, DOWNLOAD_SCHEMA)).select(shown)))
+        assert lines.where("LineNumber > 100").select(F.spark_partition_id()).distinct().count() > 5
+        assert "Scan text" in physical_plan(lines)
+    with pytest.raises(Exception, match="changed meanwhile"):
+        lines.select("LineNumber").collect()
 
-    shown = ["FileName", "LineNumber", "RawLine", "Header", "Fields"]
-    assert_rows(lines.select(shown), tuples(download_lines(frame(spark, files, DOWNLOAD_SCHEMA)).select(shown)))
-    assert lines.where("LineNumber > 100").select(F.spark_partition_id()).distinct().count() > 5
+
+def test_hidden_files_and_undecodable_lines_are_reported(spark, tmp_path):
+    landing, lake = tmp_path / "landing", tmp_path / "lake"
+    (landing / "2019").mkdir(parents=True)
+    for name in ("a.csv", "_b.csv", "2019/.c.csv"):
+        (landing / name).write_bytes("HomeTeam\r\nUmeå\r\nCorby\r\n".encode("latin-1"))
+
+    assert ingest_folder(spark, str(landing), str(lake)) == IngestReport(good_lines=1, bad_lines=1, refused_files=2)
+    assert ingest_folder(spark, str(landing), str(lake), "ISO-8859-1").bad_lines == 0
+    assert_rows(read_lake(spark, lake).select("LineNumber", "HomeTeam"), [(2, "Umeå"), (3, "Corby")])
 
 
 def test_a_landing_folder_without_csv_files_leaves_the_lake_alone(spark, tmp_path):
@@ -152,7 +187,7 @@ def test_export_reads_back_without_loss(spark, tmp_path):
     write_match_csv(matches, str(tmp_path))
 
     assert_rows(read_match_csv(spark, str(tmp_path)), tuples(matches))
-    for file in tmp_path.glob("*.csv"):
+    for file in content_of(spark, tmp_path).glob("*.csv"):
         with file.open(encoding="utf-8", newline="") as text:
             assert tuple(next(csv.reader(text))) == MATCH_COLUMNS
 

@@ -9,19 +9,23 @@ import pytest
 from tests.support import assert_rows, download, frame, land, match, physical_plan, setting
 from touchline.dashboard.views import period_totals
 from touchline.plans import refresh
-from touchline.plans.load import MATCH_TABLE, rebuild_match_table, register_lake
+from touchline.plans.load import MATCH_TABLE, of_seasons, rebuild_match_table, register_lake
 from touchline.plans.refresh import RefreshTargets, full_refresh
 from touchline.schema import DOWNLOAD_SCHEMA
+from touchline.sources import undeclared
 from touchline.sources.tables import MATCHES, table_path
+from touchline.sources.undeclared import undeclared_values
+from touchline.sources.versioned import current_content
+from touchline.sources.warehouse import Warehouse
 
 HEADER = "Date,Season,HomeTeam,AwayTeam,FullTimeHomeTeamGoals,FullTimeAwayTeamGoals"
 STEPS = ["ingest_downloads", "register_lake", "rebuild_match_table", "write_season_stats", "load_season_stats"]
 
 
-def load(warehouse, data_dir, rows):
+def load(warehouse, data_dir, rows, **layout):
     land(data_dir, MATCHES, rows)
     register_lake(warehouse, table_path(str(data_dir), MATCHES))
-    return rebuild_match_table(warehouse)
+    return rebuild_match_table(warehouse, **layout)
 
 
 def run_refresh(warehouse, line="2020-01-01,2019-2020,A,B,2,1", **targets):
@@ -55,8 +59,53 @@ def test_a_load_leaves_nothing_of_the_one_before(spark, warehouse, tmp_path):
         loaded = load(warehouse, tmp_path / "new", rows)
 
     assert_rows(loaded.select("MatchID", "Date"), [(2, date(2019, 9, 1)), (2, date(2019, 9, 1)), (3, None)])
-    folders = {folder.name for folder in Path.from_uri(warehouse.folder(MATCH_TABLE)).glob("Date=*")}
-    assert folders == {"Date=2019-09-01", "Date=__HIVE_DEFAULT_PARTITION__"}
+    content = Path.from_uri(current_content(spark, warehouse.folder(MATCH_TABLE)))
+    assert {folder.name for folder in content.glob("Date=*")} == {"Date=2019-09-01", "Date=__HIVE_DEFAULT_PARTITION__"}
+
+
+@pytest.mark.parametrize("partition_by", [None, "Part"])
+def test_a_task_that_fails_in_the_middle_of_a_write_leaves_the_old_table(spark, warehouse, partition_by):
+    settings = spark.conf.getAll
+    rows = spark.range(8).selectExpr("id", "id % 3 AS Part", "make_date(if(id = 5, 1000, 2000), 1, 1) AS Day")
+    warehouse.replace("numbers", rows.where("id < 2"), partition_by)
+
+    # The Parquet writer itself refuses the one ancient date.
+    with setting(spark, "spark.sql.parquet.datetimeRebaseModeInWrite", "EXCEPTION"):
+        with pytest.raises(Exception, match="WRITE_ANCIENT_DATETIME"):
+            warehouse.replace("numbers", rows, partition_by)
+
+    assert_rows(spark.table(warehouse.qualified("numbers")).select("id"), [(0,), (1,)])
+    without_catalog = Warehouse(spark, warehouse.root, f"{warehouse.database}_restarted")
+    assert_rows(without_catalog.read("numbers").select("id"), [(0,), (1,)])
+    assert_rows(warehouse.replace("numbers", rows.where("id > 6").drop("Day"), partition_by), [(7, 1)])
+    assert spark.conf.getAll == settings
+
+
+def test_any_season_label_comes_back_as_written(warehouse, tmp_path):
+    labels = ["2019-2020", "1999", "01999", "2001/2002", "x" * 300, "__HIVE_DEFAULT_PARTITION__", "a", "A", None, ""]
+    rows = [match(number, "A", "B", Season=label) for number, label in enumerate(labels)]
+    loaded = load(warehouse, tmp_path, rows, partition_by="Season")
+    assert_rows(loaded.select("Season"), [(label or None,) for label in labels])
+
+    chosen = of_seasons(loaded, ["1999", "a", None])
+    assert_rows(chosen.select("MatchID"), [(1,), (6,), (8,), (9,)])
+    assert "PartitionFilters: [SeasonKey" in physical_plan(chosen)
+
+
+def test_undeclared_columns_reach_the_match_table(spark, warehouse, monkeypatch):
+    headers = ["Referee", "remarks", "Remarks", "fileid", "it's {rows} a.b\\`", "", "zzz"]
+    monkeypatch.setattr(undeclared, "MAX_UNDECLARED_COLUMNS", len(headers) - 1)
+    files = [
+        download(1, "a.csv", "Outdated\nx"),
+        download(2, "a.csv", f"MatchID,{','.join(headers)}\n7,0,1,2,3,4,5,6"),
+        download(3, "b.csv", "Referee,MatchID\n,8"),
+    ]
+    full_refresh(frame(spark, files, DOWNLOAD_SCHEMA), warehouse, RefreshTargets.inside(warehouse), 0)
+
+    matches = warehouse.read(MATCH_TABLE)
+    assert_rows(matches.select("FileName", "MatchID", "Referee"), [("a.csv", 7, "0"), ("b.csv", 8, None)])
+    assert "Outdated" not in matches.columns
+    assert_rows(undeclared_values(matches), [(2, 2, header, 7, None, str(at)) for at, header in enumerate(headers)])
 
 
 def test_a_load_reads_only_parquet_files_and_changes_none(warehouse, tmp_path):

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, download, land, match, stop_at_call, stored_rows, update
-from touchline.sources import partitioned
+from touchline.sources import versioned
 from touchline.sources.tables import DOWNLOADS, UPDATES, read_matches, stream_downloads, stream_updates
 from touchline.streaming import expected_sql, feed, ingest
 
@@ -65,7 +65,7 @@ def test_an_empty_download_replaces_earlier_and_late_ones_despite_a_stop(spark,
         return ingest.keep_lake_current(warehouse, stream_downloads(spark, str(tmp_path))).catch_up().select("HomeTeam")
 
     assert_rows(ingest_next(download(1, "a.csv", "HomeTeam\nFirst")), [("First",)])
-    with stop_at_call(partitioned, "write_marker", 2):
+    with stop_at_call(versioned, "write_marker", 1):
         ingest_next(download(3, "a.csv", None), download(4, "b.csv", "HomeTeam\nKept"))
     assert_rows(ingest_next(download(2, "a.csv", "HomeTeam\nLate")), [("Kept",)])
 
@@ -83,5 +83,5 @@ def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(sp
         running.stop()
 
     assert_rows(job.read_output().select("UpdateID"), [(1,), (2,)])
-    assert len(list(Path.from_uri(warehouse.folder(job.name)).glob("ReceivedMonth=*"))) == 2
+    assert len(list(Path.from_uri(warehouse.folder(job.name)).glob("*/ReceivedMonth=*"))) == 2
     assert spark.conf.getAll == settings

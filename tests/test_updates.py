@@ -2,16 +2,19 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, frame, match, stop_at_call, tuples, update, withdrawal
+from tests.support import assert_rows, frame, match, physical_plan, stop_at_call, tuples, update, withdrawal
 from touchline.operators.totals import season_stats
+from touchline.plans.transform import STATS_TABLE, publish_season_stats
 from touchline.schema import UPDATE_SCHEMA
-from touchline.sources import partitioned
-from touchline.sources.partitioned import PartitionedTable
+from touchline.sources import versioned
+from touchline.sources.partitioned import MERGED_FOLDERS, KeyedRows, id_piece
 from touchline.sources.warehouse import Warehouse
 from touchline.updates.match_table import MatchTable
 from touchline.updates.season_stats import SeasonStatsTable
+from touchline.updates.snapshots import SnapshotChangedError
 
 SNAPSHOT = [
     match(1, "A", "B", 1, 0, Season="2000-2001"),
@@ -53,18 +56,43 @@ def job(request, spark):
     return request.param, CHANGES if request.param is merged else tuples(season_stats(frame(spark, CURRENT)))
 
 
-def data_files(warehouse, partition="*"):
-    return set(Path.from_uri(warehouse.root).glob(f"current_*/SeasonPartition={partition}/*.parquet"))
+def data_files(warehouse):
+    return set(Path.from_uri(warehouse.root).rglob("*.parquet"))
 
 
-def test_only_touched_seasons_are_rewritten(warehouse, job):
-    run, expected = job
-    run(warehouse, [])
-    untouched = data_files(warehouse, "2000-2001")
+def test_only_touched_seasons_are_rewritten(spark, warehouse):
+    def files_of(stats, season):
+        return {file for file in stats.inputFiles() if f"SeasonPartition={season}/" in file}
 
-    assert_rows(run(warehouse, UPDATES), expected)
-    assert untouched and data_files(warehouse, "2000-2001") == untouched
-    assert not data_files(warehouse, "2018-2019")
+    untouched = files_of(applied(warehouse, []), "2000-2001")
+    stats = applied(warehouse, UPDATES)
+
+    assert_rows(stats, tuples(season_stats(frame(spark, CURRENT))))
+    assert untouched and files_of(stats, "2000-2001") == untouched
+    assert not files_of(stats, "2018-2019")
+
+
+def test_a_merge_writes_each_changed_match_once_and_nothing_else(warehouse):
+    merged(warehouse, [])
+    loaded = data_files(warehouse)
+
+    assert_rows(merged(warehouse, UPDATES), CHANGES)
+    written = [row["MatchID"] for file in data_files(warehouse) - loaded for row in pq.ParquetFile(file).read().to_pylist()]
+    assert loaded < data_files(warehouse) and sorted(written) == [2, 3, 4, 5, 6, 99]
+
+
+def test_lookups_read_only_their_pieces_and_many_batches_leave_few_folders(spark, warehouse):
+    home, rows = warehouse.versions("rows"), spark.range(100).selectExpr("id", "0 AS batch")
+    table = KeyedRows.of(home, rows.schema, "id", id_piece("id", 10, 1000), {}).loaded(rows)
+    for batch in range(1, 11):
+        table = table.upserted(spark.range(42, 44).selectExpr("id", f"{batch} AS batch"))
+        home.commit({})
+        assert len(table.paths()) <= 10 + MERGED_FOLDERS
+
+    found = table.lookup(spark.range(41, 43))
+    assert_rows(found, [(41, 0), (42, 10)])
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == 1 and "Python" not in physical_plan(found)
+    assert table.read().count() <= 100 + 2 * MERGED_FOLDERS
 
 
 def test_repeated_and_outdated_updates_change_nothing(warehouse, job):
@@ -78,21 +106,46 @@ def test_repeated_and_outdated_updates_change_nothing(warehouse, job):
     assert data_files(warehouse) == files
 
 
-@pytest.mark.parametrize("marker", [1, 2, 3], ids=["created", "staged", "applied"])
-def test_a_rerun_after_a_stop_neither_loses_nor_doubles_rows(spark, warehouse, job, marker):
+@pytest.mark.parametrize("commit", [1, 2], ids=["load", "batch"])
+def test_a_rerun_after_a_stop_neither_loses_nor_doubles_rows(spark, warehouse, job, commit):
     run, expected = job
-    with stop_at_call(partitioned, "write_marker", marker):
+    with stop_at_call(versioned, "write_marker", commit):
         run(warehouse, UPDATES)
 
     without_catalog = Warehouse(spark, warehouse.root, f"{warehouse.database}_restarted")
     assert_rows(run(without_catalog, UPDATES), expected)
 
 
-def test_partitions_lost_half_way_through_a_change_are_restored(warehouse, job):
-    run, expected = job
-    with stop_at_call(PartitionedTable, "_copy_over_table", 1):
-        run(warehouse, UPDATES)
-    for file in data_files(warehouse, "2019-2020"):
-        file.unlink()
+def test_a_commit_that_was_cut_short_is_unseen_and_reading_writes_nothing(spark, warehouse):
+    applied(warehouse, UPDATES)
+    marker = Path.from_uri(warehouse.folder(STATS_TABLE)) / "_current_0.json"
+    versioned.write_marker(spark, str(marker), marker.read_text()[:100])
+    files = {file: file.stat().st_mtime_ns for file in Path.from_uri(warehouse.root).rglob("*")}
+
+    assert_rows(warehouse.read(STATS_TABLE), tuples(season_stats(frame(spark, SNAPSHOT))))
+    assert {file: file.stat().st_mtime_ns for file in Path.from_uri(warehouse.root).rglob("*")} == files
+    assert_rows(applied(warehouse, UPDATES), tuples(season_stats(frame(spark, CURRENT))))
+
+
+def test_updates_and_full_refreshes_take_turns_on_the_published_table(spark, warehouse):
+    def assert_published(rows):
+        assert_rows(spark.table(warehouse.qualified(STATS_TABLE)), tuples(season_stats(frame(spark, rows))))
+
+    publish_season_stats(warehouse, frame(spark, SNAPSHOT))
+    outdated = SeasonStatsTable(warehouse, frame(spark, SNAPSHOT))
+    outdated.apply(frame(spark, UPDATES, UPDATE_SCHEMA))
+    assert_published(CURRENT)
+
+    reloaded, corrected = [match(1, "A", "B", 5, 0), match(7, "F", "A", 1, 1)], match(1, "A", "B", 2, 0)
+    batch = frame(spark, [update(30, 9, corrected)], UPDATE_SCHEMA)
+    publish_season_stats(warehouse, frame(spark, reloaded))
+    with pytest.raises(SnapshotChangedError):
+        outdated.apply(batch)
+    SeasonStatsTable(warehouse, frame(spark, reloaded)).apply(batch)
+    assert_published([corrected, reloaded[1]])
+
 
-    assert_rows(run(warehouse, []), expected)
+def test_a_new_snapshot_starts_the_match_table_afresh(spark, warehouse):
+    MatchTable(warehouse, frame(spark, [match(1, "A", "B", 1, None)]))
+    reopened = MatchTable(warehouse, frame(spark, [match(1, "A", "B", None, 1)]))
+    assert_rows(reopened.read().select("FullTimeHomeTeamGoals", "FullTimeAwayTeamGoals"), [(None, 1)])

@@ -17,6 +17,8 @@ from touchline.plans.refresh import RefreshTargets, full_refresh
 from touchline.plans.transform import STATS_TABLE, publish_season_stats
 from touchline.session import cluster_session, local_session
 from touchline.sources import tables
+from touchline.sources.landing import ENCODINGS, UTF_8
+from touchline.sources.versioned import current_content
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import feed, ingest
 
@@ -75,6 +77,8 @@ def _parser() -> argparse.ArgumentParser:
     ingestion = command("ingest", _ingest, writes_tables=False)
     ingestion.add_argument("landing", help="a downloaded CSV file, or a folder of them")
     ingestion.add_argument("lake", help="the folder whose content is replaced by their rows")
+    for reads_files in (refresh, ingestion):
+        reads_files.add_argument("--encoding", choices=ENCODINGS, default=UTF_8, help="that of the landed files")
 
     load = command("load", _load)
     load.add_argument("lake", help="folder of Parquet files with the match columns")
@@ -115,12 +119,12 @@ def _refresh(arguments: argparse.Namespace) -> None:
     warehouse = _warehouse(arguments)
     downloads = arguments.landing or tables.read_downloads(warehouse.spark, arguments.data)
     chosen = {target.name: value for target in fields(RefreshTargets) if (value := getattr(arguments, target.name))}
-    full_refresh(downloads, warehouse, replace(RefreshTargets.inside(warehouse), **chosen))
+    full_refresh(downloads, warehouse, replace(RefreshTargets.inside(warehouse), **chosen), encoding=arguments.encoding)
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
     """Turn downloaded CSV files into the typed Parquet of the lake."""
-    ingest_folder(_session(arguments), arguments.landing, arguments.lake)
+    ingest_folder(_session(arguments), arguments.landing, arguments.lake, arguments.encoding)
 
 
 def _load(arguments: argparse.Namespace) -> None:
@@ -133,7 +137,8 @@ def _load(arguments: argparse.Namespace) -> None:
 def _transform(arguments: argparse.Namespace) -> None:
     """Publish the season statistics of a match table that is already loaded."""
     warehouse = _warehouse(arguments)
-    matches = tables.read_source(warehouse.spark, arguments.source, arguments.format, dict(arguments.option))
+    source = current_content(warehouse.spark, arguments.source) if arguments.format == "parquet" else arguments.source
+    matches = tables.read_source(warehouse.spark, source, arguments.format, dict(arguments.option))
     publish_season_stats(warehouse, conform_to_schema(matches), arguments.stats_table, Outcomes(arguments.outcomes))
 
 

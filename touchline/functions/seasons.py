@@ -39,6 +39,12 @@ def season_partition(season: str = "Season") -> Column:
     return F.when(start_year(season).isNotNull(), F.col(season)).otherwise(IRREGULAR_SEASONS)
 
 
+def season_key(season: Column) -> Column:
+    """A short folder name for any one label. A label of digits and hyphens is its own; null and empty share one."""
+    label = F.coalesce(season, F.lit(""))
+    return F.when(label.rlike(r"^[0-9-]{1,16}\z"), label).otherwise(F.concat(F.lit("other-"), F.md5(label)))
+
+
 def kickoff_hour(time: str = "Time") -> Column:
     """The hour of a valid clock time such as `9:30` or `15:00:00`, else null."""
     return _captured_number(time, r"^([01]?[0-9]|2[0-3])(?::[0-5][0-9]){1,2}\z")

@@ -2,8 +2,9 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from touchline.schema import HALF_TIME_COLUMNS, MATCH_SCHEMA, PRICE_COLUMNS, SOURCE_RENAMES, STATISTIC_COLUMNS, UNKNOWN
 
@@ -15,10 +16,19 @@ def conform_to_schema(matches: DataFrame) -> DataFrame:
     """Give a table that did not come through ingest the lake's column names and types.
 
     Dotted names lose their dots, Time becomes text and counts such as 15.0 become whole. Other columns stay.
+    As in ingest, a count such as 4.5 doesn't fit: reading it is an error that names the column.
     """
     renamed = matches.withColumnsRenamed(SOURCE_RENAMES).replace(math.nan, None)
     present = [field for field in MATCH_SCHEMA if field.name in renamed.columns]
-    return renamed.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in present})
+    return renamed.withColumns({field.name: _cast_without_loss(field) for field in present})
+
+
+def _cast_without_loss(field: StructField) -> Column:
+    value = F.col(field.name)
+    if field.dataType != LongType():
+        return value.cast(field.dataType)
+    refusal = F.raise_error(F.concat(F.lit(f"{field.name} must be a whole number, not "), value.cast("string")))
+    return F.when(value.cast("double") % 1 != 0, refusal).otherwise(value.cast("decimal(20, 0)").cast("long"))
 
 
 def drop_unused_columns(matches: DataFrame) -> DataFrame:

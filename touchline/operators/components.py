@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.groups import TASK_ROWS, GroupSizes, send_to_tasks_by_value
 from touchline.operators.skew import join_lookup
-from touchline.sources.storage import checkpoint, new_work_folder, write_parquet
+from touchline.sources.storage import checkpoint, stored
 
 send_to_tasks_by_value(__name__)
 
@@ -51,14 +51,9 @@ def contract_to_stars(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     The number of passes grows only with the logarithm of the graph's size, however long its chains are.
     A node's neighbours are never gathered: their minimum is aggregated and joined back.
     """
-    spark, work_folder = edges.sparkSession, new_work_folder(edges.sparkSession)
-    passes = 0
     while not _all_stars(edges, keys):
         # Unlike a checkpoint, a written table resets Spark's size estimate, which self-joins inflate.
-        folder = f"{work_folder}/edges-{passes % 2}"
-        write_parquet(_small_star(_large_star(edges, keys), keys), folder)
-        edges = spark.read.schema(edges.schema).parquet(folder)
-        passes += 1
+        edges = stored(_small_star(_large_star(edges, keys), keys))
     members = edges.selectExpr(*keys, "explode(array(Low, High)) AS Node", "Low AS Root")
     return members.distinct()
 

@@ -1,12 +1,21 @@
 """What the batch jobs must return, stated independently as DuckDB SQL over the input tables."""
 
 from touchline.operators.expected_sql import ALL_SIDES, OWN_TOTALS, SEASON_DATES, SIDES_OF, TOTALS
-from touchline.sources.expected_sql import LAKE_ROWS
+from touchline.schema import SOURCE_HEADERS
+from touchline.sources.expected_sql import KEPT_LINES, LAKE_ROWS
 
 INGESTED_MATCHES = f"SELECT * EXCLUDE (FileID, LineNumber, FileName) FROM {LAKE_ROWS}"
 
 LOADED_MATCHES = "SELECT * FROM match_records"
 
+UNDECLARED_VALUES = f"""
+    SELECT * FROM (
+        SELECT FileID, LineNumber, unnest(Header) AS ColumnName, MatchID, Date, unnest(Fields) AS ColumnValue
+        FROM {KEPT_LINES}
+    )
+    WHERE ColumnValue <> '' AND ColumnName NOT IN {tuple(SOURCE_HEADERS.values())}
+"""
+
 SEASON_MANIFEST = """
     SELECT nullif(Season, '') AS Season, count(*) AS RowCount, count(DISTINCT MatchID) AS MatchCount,
            count(DISTINCT Date) AS DateCount, min(Date) AS FirstDate, max(Date) AS LastDate

@@ -7,16 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.session import temporary_settings
 from touchline.sources.csv_lines import check_lines, typed_matches
-from touchline.sources.downloads import download_lines, is_csv, latest_downloads
-from touchline.sources.landing import landed_files, landed_lines
+from touchline.sources.downloads import download_layouts, download_lines, is_csv, latest_downloads
+from touchline.sources.landing import UTF_8, LandedText, hidden_files, landed_files
 from touchline.sources.storage import require_separate, write_parquet
+from touchline.sources.undeclared import undeclared_headers, with_undeclared_columns
+from touchline.sources.versioned import replacing
 
 log = logging.getLogger(__name__)
 
 # Readers of the lake skip folders whose name starts with an underscore.
 REFUSED_FILES_FOLDER = "_refused_files"
 
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -28,37 +33,48 @@ class IngestReport:
 
 
 def ingest_downloads(downloads: DataFrame, lake_folder: str) -> IngestReport:
-    """Replace the content of a lake folder with the good lines of the latest download of each CSV file.
+    """Replace the content of a lake folder, all-or-nothing, with the good lines of each CSV file's latest download.
 
     Files that aren't named `*.csv` are refused and listed in the lake's `_refused_files` folder.
     """
-    return _replace_lake(downloads, download_lines(downloads, latest_downloads(downloads)), lake_folder)
+    lines = download_lines(downloads, latest_downloads(downloads))
+    return _replace_lake(lake_folder, lines, download_layouts(downloads), refused_files(downloads))
 
 
-def ingest_folder(spark: SparkSession, landing_folder: str, lake_folder: str) -> IngestReport:
+def ingest_folder(spark: SparkSession, landing_folder: str, lake_folder: str, encoding: str = UTF_8) -> IngestReport:
     """Like `ingest_downloads`, for downloads that lie as files in a folder.
 
+    Lines that aren't in the `encoding` count as bad. Names that start with `_` or `.` are refused as well.
     A folder without any CSV file is most likely the wrong one, so it is an error and the lake stays as it is.
     """
     require_separate(spark, landing_folder, lake_folder)
     files = landed_files(spark, landing_folder)
     if files.where(is_csv()).isEmpty():
-        raise ValueError(f"There is no CSV file in {landing_folder}")
-    return _replace_lake(files, landed_lines(spark, landing_folder), lake_folder)
+        raise ValueError(f"There is no CSV file in {landing_folder} whose name doesn't start with _ or a dot")
+    refused = refused_files(files).unionByName(hidden_files(spark, landing_folder))
+    # Both scans must split the files alike, even if executors come or go between them.
+    splits = spark.conf.get(_MIN_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism
+    with temporary_settings(spark, {_MIN_SPLITS_SETTING: splits}):
+        text = LandedText(spark, landing_folder, encoding)
+        return _replace_lake(lake_folder, text.lines(), text.layouts, refused)
+
+
+def refused_files(files: DataFrame) -> DataFrame:
+    """FileID and FileName of the files that aren't CSV."""
+    return files.where(~is_csv()).select("FileID", "FileName")
 
 
-def _replace_lake(files: DataFrame, lines: DataFrame, lake_folder: str) -> IngestReport:
-    refused_folder = f"{lake_folder}/{REFUSED_FILES_FOLDER}"
-    return ingest_lines(files, lines, lambda rows: write_parquet(rows, lake_folder), refused_folder)
+def _replace_lake(lake_folder: str, lines: DataFrame, layouts: DataFrame, refused: DataFrame) -> IngestReport:
+    def write(rows: DataFrame, refused: DataFrame) -> None:
+        with replacing(rows.sparkSession, lake_folder) as folder:
+            write_parquet(with_undeclared_columns(rows, undeclared_headers(layouts)), folder)
+            write_parquet(refused, f"{folder}/{REFUSED_FILES_FOLDER}")
 
+    return ingest_lines(lines, refused, write)
 
-def ingest_lines(
-    files: DataFrame,
-    lines: DataFrame,
-    write_rows: Callable[[DataFrame], None],
-    refused_folder: str,
-) -> IngestReport:
-    """Type the lines and write the good ones, list those of the `files` that aren't CSV, and report on both.
+
+def ingest_lines(lines: DataFrame, refused: DataFrame, write: Callable[[DataFrame, DataFrame], None]) -> IngestReport:
+    """Type the lines, hand the good ones and the `refused` files to `write`, and report on both.
 
     The counts are taken while the rows are written, at no extra pass.
     """
@@ -68,15 +84,12 @@ def ingest_lines(
         F.count_if(F.col("Reason").isNull()).alias("good_lines"),
         F.count("Reason").alias("bad_lines"),
     )
-    write_rows(typed_matches(checked))
-
-    refused = files.where(~is_csv()).select("FileID", "FileName")
-    write_parquet(refused.observe(file_counts, F.count("*").alias("refused_files")), refused_folder)
+    write(typed_matches(checked), refused.observe(file_counts, F.count("*").alias("refused_files")))
 
     report = IngestReport(**line_counts.get, **file_counts.get)
     log.info("Ingested %d lines", report.good_lines)
     if report.bad_lines:
         log.warning("Skipped %d lines that could not be typed", report.bad_lines)
     if report.refused_files:
-        log.warning("Refused %d files that are not CSV; they are listed in %s", report.refused_files, refused_folder)
+        log.warning("Refused %d files that are hidden or not CSV; they are listed with the lake", report.refused_files)
     return report

@@ -8,10 +8,12 @@ from touchline.plans.ingest import ingest_downloads
 from touchline.plans.load import MATCH_TABLE, rebuild_match_table, register_lake, season_manifest
 from touchline.plans.refresh import RefreshTargets, full_refresh
 from touchline.plans.transform import publish_season_stats
-from touchline.schema import MATCH_SCHEMA
+from touchline.schema import MATCH_COLUMNS, MATCH_SCHEMA
 from touchline.sources.match_csv import read_match_csv, write_match_csv
 from touchline.sources.storage import new_work_folder
 from touchline.sources.tables import MATCHES, read_downloads, read_matches, table_path
+from touchline.sources.undeclared import undeclared_values
+from touchline.sources.versioned import current_content
 from touchline.sources.warehouse import Warehouse
 
 
@@ -19,14 +21,22 @@ def ingest_csv_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the current CSV downloads into typed Parquet, and return the matches that the lake then holds."""
     lake_folder = f"{new_work_folder(spark)}/lake"
     ingest_downloads(read_downloads(spark, data_dir), lake_folder)
-    return spark.read.schema(MATCH_SCHEMA).parquet(lake_folder)
+    return spark.read.schema(MATCH_SCHEMA).parquet(current_content(spark, lake_folder))
 
 
 def load_lake_to_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the date-partitioned match table from an external table over the match files, and return it."""
     warehouse = Warehouse.scratch(spark)
     register_lake(warehouse, table_path(data_dir, MATCHES))
-    return rebuild_match_table(warehouse)
+    return rebuild_match_table(warehouse).select(*MATCH_COLUMNS)
+
+
+def warehouse_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest and load the downloads, and return the values that the match table has in columns no schema declares."""
+    warehouse = Warehouse.scratch(spark)
+    ingest_downloads(read_downloads(spark, data_dir), warehouse.folder("lake"))
+    register_lake(warehouse, warehouse.folder("lake"))
+    return undeclared_values(rebuild_match_table(warehouse))
 
 
 def season_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from touchline.plans.ingest import ingest_downloads, ingest_folder
 from touchline.plans.load import LAKE_TABLE, MATCH_TABLE, rebuild_match_table, register_lake
 from touchline.plans.transform import STATS_TABLE, TRANSFORMED_FOLDER, load_season_stats, write_season_stats
+from touchline.sources.landing import UTF_8
 from touchline.sources.storage import require_separate
 from touchline.sources.warehouse import Warehouse
 
@@ -42,10 +43,11 @@ def full_refresh(
     warehouse: Warehouse,
     targets: RefreshTargets,
     retry_pause_seconds: float = 5.0,
+    encoding: str = UTF_8,
 ) -> DataFrame:
     """Run ingest, load and transform in order, and return the published statistics.
 
-    `downloads` is a table of downloads, or the folder in which they lie as files.
+    `downloads` is a table of downloads, or the folder in which they lie as files in this `encoding`.
 
     A step that keeps failing stops the run before any later step. Each step replaces its whole output
     and changes none of its input, so a restart after a stop at any point ends with the same tables.
@@ -54,7 +56,7 @@ def full_refresh(
     outputs += [warehouse.folder(table) for table in (targets.match_table, targets.stats_table)]
     if isinstance(downloads, str):
         require_separate(warehouse.spark, downloads, *outputs)
-        ingest = partial(ingest_folder, warehouse.spark)
+        ingest = partial(ingest_folder, warehouse.spark, encoding=encoding)
     else:
         require_separate(warehouse.spark, *outputs)
         ingest = ingest_downloads

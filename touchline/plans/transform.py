@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from touchline.operators.cleaning import clean_matches
 from touchline.operators.totals import Outcomes, season_stats
 from touchline.sources.storage import write_parquet
+from touchline.sources.versioned import current_content, replacing
 from touchline.sources.warehouse import Warehouse
 
 STATS_TABLE = "team_wise_season_stats"
@@ -13,16 +14,16 @@ TRANSFORMED_FOLDER = "transformed"
 
 def write_season_stats(matches: DataFrame, folder: str, outcomes: Outcomes = Outcomes.RESULT_CODE) -> None:
     """Clean the matches, total them and replace the folder's content with the result."""
-    write_parquet(season_stats(clean_matches(matches), outcomes), folder)
+    with replacing(matches.sparkSession, folder) as content:
+        write_parquet(season_stats(clean_matches(matches), outcomes), content)
 
 
 def load_season_stats(warehouse: Warehouse, folder: str, table: str = STATS_TABLE) -> DataFrame:
     """Replace all rows of the published table with those of the folder, and return them.
 
-    The table is only touched once the totals are complete, so a failure in computing them leaves the
-    dashboard with its earlier figures.
+    Wherever this fails, the dashboard is left with its earlier figures.
     """
-    return warehouse.replace(table, warehouse.spark.read.parquet(folder))
+    return warehouse.replace(table, warehouse.spark.read.parquet(current_content(warehouse.spark, folder)))
 
 
 def publish_season_stats(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.scores import result_by_goals
 from touchline.functions.seasons import start_year
 from touchline.schema import GOAL_COLUMNS, HALF_TIME_COLUMNS, PRICE_COLUMNS, SIDES, STATISTIC_COLUMNS, UNKNOWN
-from touchline.sources.storage import make_folder, write_parquet
+from touchline.sources.storage import partition_folders, write_parquet
 from touchline.sources.warehouse import Warehouse
 
 VALID_TABLE = "valid_matches"
@@ -50,11 +50,12 @@ def quarantine_matches(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
     rule_names = F.array_compact(F.array(*[F.when(condition, name) for name, condition in rules.items()]))
     checked = matches.withColumn("RuleNames", F.when(reduce(operator.or_, rules.values()), rule_names))
     destination = F.when(F.col("RuleNames").isNull(), VALID_TABLE).otherwise(QUARANTINE_TABLE)
-    folder = warehouse.folder("checked_matches")
+    folder = warehouse.versions(VALID_TABLE).new_subfolder()
     write_parquet(checked.withColumn("Destination", destination), folder, partition_by="Destination")
+    written = partition_folders(warehouse.spark, folder)
     for table, schema in ((VALID_TABLE, matches.schema), (QUARANTINE_TABLE, checked.schema)):
-        make_folder(warehouse.spark, f"{folder}/Destination={table}")
-        warehouse.register(table, f"{folder}/Destination={table}", schema)
+        folders = [written[table]] if table in written else []
+        warehouse.commit(table, schema, folders, f"SELECT {', '.join(schema.names)} FROM {{rows}}")
     return warehouse.read(QUARANTINE_TABLE)
 
 

@@ -110,5 +110,9 @@ UPDATE_SCHEMA = StructType(
     + _fields(BooleanType(), "Withdrawn")
     + MATCH_SCHEMA.fields
 )
+FIXTURE_SCHEMA = StructType(
+    _fields(LongType(), "FixtureID")
+    + [MATCH_SCHEMA[name] for name in ("League", "Date", "Season", HOME.team, AWAY.team)]
+)
 DOWNLOAD_SCHEMA = StructType(_fields(LongType(), "FileID") + _fields(StringType(), "FileName", "Content"))
 FILTER_SCHEMA = StructType(_fields(LongType(), "FilterID") + _fields(ArrayType(StringType()), "Seasons", "Teams"))

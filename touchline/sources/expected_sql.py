@@ -35,7 +35,9 @@ CHECKED_LINES = rf"""(
         WHERE Field <> '' AND NOT CASE
             WHEN Name IN ({_headers_of_type("bigint")})
                 THEN regexp_full_match(Field, '-?[0-9]+(\.0+)?') AND try_cast(Field AS BIGINT) IS NOT NULL
-            WHEN Name IN ({_headers_of_type("double")}) THEN regexp_full_match(Field, '-?[0-9]+(\.[0-9]+)?')
+            WHEN Name IN ({_headers_of_type("double")})
+                THEN regexp_full_match(Field, '[+-]?[0-9.]+([eE][+-]?[0-9][0-9]?)?')
+                     AND try_cast(Field AS DOUBLE) IS NOT NULL
             WHEN Name = 'Date' THEN coalesce(try_cast(Field AS DATE)::VARCHAR = Field AND length(Field) = 10, false)
             ELSE true END
         GROUP BY ALL
@@ -49,8 +51,10 @@ _TYPED_COLUMNS = ",\n".join(
     for field in MATCH_SCHEMA
 )
 
-LAKE_ROWS = f"""(
-    SELECT FileID, LineNumber, FileName, {_TYPED_COLUMNS}
+KEPT_LINES = f"""(
+    SELECT FileID, LineNumber, FileName, {_TYPED_COLUMNS}, Header, Fields
     FROM {CHECKED_LINES}
     WHERE Reason IS NULL AND FileID IN (SELECT max(FileID) FROM source_files GROUP BY FileName)
 )"""
+
+LAKE_ROWS = f"(SELECT * EXCLUDE (Header, Fields) FROM {KEPT_LINES})"

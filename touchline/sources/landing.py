@@ -7,45 +7,72 @@ from touchline.functions.csv_text import split_fields
 from touchline.operators.skew import join_lookup
 from touchline.sources.csv_lines import with_fields, with_layout
 from touchline.sources.downloads import CSV_SUFFIX
-from touchline.sources.storage import checkpoint
+from touchline.sources.storage import checkpoint, has_matching_path, matching_paths
+
+UTF_8 = "UTF-8"
+ENCODINGS = (UTF_8, "ISO-8859-1")
 
 # A path holds only its latest download, so FileID need not order them and is a hash of the path.
 _FILE = ("xxhash64(_metadata.file_path) AS FileID", "_metadata.file_path AS FileName")
+_BLOCK = ["FileID", "BlockStart", "BlockLength"]
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """FileID and FileName of the files under a folder, from its listing alone."""
+    """FileID and FileName of the files under a folder that Spark can read, from its listing alone."""
     return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(*_FILE)
 
 
-def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the CSV files under a folder, with the same columns as those of a table of downloads.
+def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for the files and folders that Spark's readers pass over: those whose name starts with `_` or `.`."""
+    paths, level = [], folder
+    while has_matching_path(spark, f"{level}/*"):
+        paths += matching_paths(spark, f"{level}/[_.]*")
+        level += "/[!_.]*"
+    names = spark.range(1).select(F.explode(F.lit(paths).cast("array<string>")).alias("FileName"))
+    return names.selectExpr("xxhash64(FileName) AS FileID", "FileName")
+
 
-    Tasks read blocks of a file without knowing its header or how many lines come before. One summary
-    row per block supplies both.
+class LandedText:
+    """The text of the CSV files under a folder.
+
+    Tasks read blocks of a file without knowing its header or how many lines come before. A first scan supplies both,
+    as one row of `layouts` per block; the lines themselves are neither copied nor shuffled.
     """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
-    # Row ids depend on how the scan was split. The checkpoint makes the summary and the join see the same ones.
-    lines = checkpoint(
-        text.selectExpr(
+
+    def __init__(self, spark: SparkSession, folder: str, encoding: str = UTF_8):
+        if encoding not in ENCODINGS:
+            raise ValueError(f"The encoding must be one of {', '.join(ENCODINGS)}, not {encoding}")
+        text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
+        raw = r"substring(binary(value), 1, octet_length(value) - int(endswith(value, '\r')))"
+        # Bytes that aren't UTF-8 are kept as they are, so that the line is found to be bad.
+        line = f"string({raw})" if encoding == UTF_8 else f"decode({raw}, '{encoding}')"
+        self._text = text.selectExpr(
             *_FILE,
-            "_metadata.file_block_start AS Block",
+            "_metadata.file_block_start AS BlockStart",
+            "_metadata.file_block_length AS BlockLength",
             "monotonically_increasing_id() AS RowID",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS RawLine",
+            f"{line} AS RawLine",
         )
-    )
-    blocks = lines.groupBy("FileID", "Block").agg(
-        F.count("*").alias("Lines"),
-        F.max("RowID").alias("LastRowID"),
-        F.min_by("RawLine", "RowID").alias("FirstLine"),
-    )
-    so_far = Window.partitionBy("FileID").orderBy("Block")
-    summaries = blocks.select(
-        "FileID",
-        "Block",
-        (F.sum("Lines").over(so_far) - F.col("LastRowID")).alias("Shift"),
-        F.first("FirstLine").over(so_far).alias("Header"),
-    )
-    layouts = checkpoint(with_layout(summaries.withColumn("Header", split_fields(F.col("Header")))))
-    numbered = join_lookup(lines, layouts, ["FileID", "Block"]).withColumn("LineNumber", F.expr("RowID + Shift"))
-    return with_fields(numbered.drop("Block", "RowID", "Shift"))
+        blocks = self._text.groupBy(*_BLOCK).agg(
+            F.count("*").alias("Lines"),
+            F.min("RowID").alias("FirstRowID"),
+            F.min_by("RawLine", "RowID").alias("FirstLine"),
+        )
+        so_far = Window.partitionBy("FileID").orderBy("BlockStart")
+        summaries = blocks.withColumns(
+            {"LinesBefore": F.sum("Lines").over(so_far) - F.col("Lines"), "FirstLine": F.first("FirstLine").over(so_far)}
+        )
+        headers = summaries.withColumn("Header", split_fields(F.col("FirstLine"))).drop("FirstLine")
+        self.layouts = checkpoint(with_layout(headers))
+
+    def lines(self) -> DataFrame:
+        """The lines, with the same columns as those of a table of downloads.
+
+        The files must be split into the same blocks as in the first scan, or else reading them is an error.
+        """
+        joined = join_lookup(self._text, self.layouts, _BLOCK, "left")
+        place = F.col("RowID") - F.col("FirstRowID") + 1
+        unchanged = F.when(place.between(1, F.col("Lines")), F.col("LinesBefore") + place)
+        number = unchanged.otherwise(F.raise_error("The landed files, or the way they are split, changed meanwhile."))
+        bookkeeping = ("BlockStart", "BlockLength", "RowID", "FirstRowID", "Lines", "LinesBefore")
+        return with_fields(joined.withColumn("LineNumber", number).drop(*bookkeeping))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.schema import MATCH_SCHEMA
+from touchline.sources.versioned import current_content, replacing
 
 # Inner quotes are doubled, backslashes mean nothing and spaces belong to the value.
 _DIALECT = {
@@ -18,10 +19,11 @@ _DIALECT = {
 
 def write_match_csv(matches: DataFrame, folder: str) -> None:
     """Replace a folder's content with CSV files of the matches. Null and empty text are both an empty field."""
-    matches.write.options(**_DIALECT, emptyValue="").csv(folder, mode="overwrite")
+    with replacing(matches.sparkSession, folder) as content:
+        matches.write.options(**_DIALECT, emptyValue="").csv(content)
 
 
 def read_match_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export back with the match schema. A different header or a value that doesn't fit is an error."""
     reader = spark.read.schema(MATCH_SCHEMA).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(folder)
+    return reader.csv(current_content(spark, folder))

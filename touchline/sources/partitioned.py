@@ -1,95 +1,142 @@
-"""A warehouse table that is changed a few partitions at a time.
+"""Stored rows that grow batch by batch, at a cost that follows the batch and not the table or its age.
 
-Plain Parquet has no transactions. A job that rewrote partitions straight from their own rows would lose
-them if it stopped between dropping the old files and moving the new ones in. So a change is first written
-in full to a staging folder and noted in a marker, and only then copied over the table. Whoever uses the
-table next finishes a change that was staged but not applied. A table has one writer at a time.
+A batch is written once, to a new folder. What changes is only the list of the folders that make up each partition.
+That list is a plain value which its owner commits, together with any others, so a stop before the commit changes
+nothing. When a partition has collected a few small folders, they are merged along with the next batch.
 """
 
-import json
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from touchline.sources.storage import read_marker, write_marker, write_parquet
-from touchline.sources.warehouse import Warehouse
+from touchline.operators.skew import join_lookup
+from touchline.sources.storage import no_rows, partition_folders, write_parquet
+from touchline.sources.versioned import VersionedFolder
+from touchline.sources.warehouse import clustered_by
 
+# A partition's newest folders are merged once there are so many that are no heavier than those after them.
+MERGED_FOLDERS = 4
+# A folder weighs as many batches as went into it. A first load counts as this many.
+_LOAD_WEIGHT = 1000
 
-class PartitionedTable:
-    """Opens the named table, or creates it from `initial_rows` if its folder holds none yet.
+VERSION = "RowVersion"
 
-    The partition column must be non-null text with few distinct values.
+
+@dataclass(frozen=True)
+class PartitionedRows:
+    """Rows of a `schema`, partitioned by the expression `partition` into folders that are named after `column`.
+
+    Partition values must be numbers, dates or plain words, and bounded in number. `folders` has for each of them
+    the (path, weight) of its folders, oldest first.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, partition_by: str, initial_rows: DataFrame):
-        self._warehouse = warehouse
-        self._spark = warehouse.spark
-        self._name = name
-        self._partition_by = partition_by
-        self._schema = initial_rows.schema
-        self._staged_rows, self._staged_marker, self._applied_marker = (
-            warehouse.folder(f"_changes/{name}/{part}") for part in ("rows", "staged", "applied")
-        )
-        if read_marker(self._spark, self._applied_marker) or self._staged_change():
-            warehouse.register(name, warehouse.folder(name), self._schema, partition_by)
-        else:
-            warehouse.replace(name, initial_rows, partition_by)
-            write_marker(self._spark, self._applied_marker, "0")
-
-    @property
-    def version(self) -> int:
-        """The number of changes that the table has been through."""
-        self._apply_staged_change()
-        return int(read_marker(self._spark, self._applied_marker))
+    home: VersionedFolder
+    schema: StructType
+    column: str
+    partition: Column
+    folders: dict[str, list] = field(default_factory=dict)
+
+    def paths(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders of some partitions, or of all."""
+        chosen = self.folders if partitions is None else sorted(partitions)
+        return [path for partition in chosen for path, _ in self.folders.get(partition, [])]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of some partitions or of all, to be used before the next change."""
-        self._apply_staged_change()
-        rows = self._warehouse.read(self._name)
-        return rows if partitions is None else rows.where(F.col(self._partition_by).isin(list(partitions)))
+        """The rows of some partitions, or of all. Other partitions aren't even listed."""
+        return self._read(self.paths(partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows belong."""
-        return {partition for (partition,) in rows.select(self._partition_by).distinct().collect()}
+        return {partition for (partition,) in rows.select(self.partition.cast("string")).distinct().collect()}
+
+    def replaced(self, partitions: Collection[str], rows: DataFrame) -> Self:
+        """With `rows` in the place of all that the partitions hold."""
+        kept = {partition: folders for partition, folders in self.folders.items() if partition not in partitions}
+        written = {partition: [(path, _LOAD_WEIGHT)] for partition, path in self._write(rows).items()}
+        return replace(self, folders=kept | written)
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions. Even if the job stops, all change or none does.
+    def appended(self, rows: DataFrame) -> Self:
+        """With `rows` added, which are read twice.
 
-        The rows are not shuffled again, since those that were read from the table already lie by partition.
-        Any others should come `clustered_by` it.
+        A row is only merged again when its folder has doubled in weight, and so a logarithmic number of times.
         """
-        version = self.version + 1
-        write_parquet(rows, self._staged_rows)
-        emptied = set(partitions) - self.partitions_of(self._read_staged_rows())
-        write_marker(self._spark, self._staged_marker, json.dumps({"version": version, "emptied": sorted(emptied)}))
-        self._apply_staged_change()
-
-    def overwrite_partition(self, partition: str, rows: DataFrame) -> None:
-        """Replace one partition without staging. Only for rows that a retry can make again."""
-        self._warehouse.replace_partition(self._name, self._partition_by, partition, rows.drop(self._partition_by))
-
-    def _copy_over_table(self, rows: DataFrame) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._warehouse.folder(self._name), mode="overwrite", partitionBy=self._partition_by)
-        self._spark.catalog.recoverPartitions(self._warehouse.qualified(self._name))
-
-    def _read_staged_rows(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._staged_rows)
-
-    def _staged_change(self) -> dict | None:
-        try:
-            return json.loads(read_marker(self._spark, self._staged_marker))
-        except json.JSONDecodeError:
-            # The marker is absent or was cut short, so the table was not touched.
-            return None
-
-    def _apply_staged_change(self) -> None:
-        change = self._staged_change()
-        if change is None or read_marker(self._spark, self._applied_marker) == str(change["version"]):
-            return
-        staged = self._read_staged_rows()
-        self._copy_over_table(staged)
-        for partition in change["emptied"]:
-            self.overwrite_partition(partition, staged.where("false"))
-        write_marker(self._spark, self._applied_marker, str(change["version"]))
+        touched = {partition: _split(self.folders.get(partition, [])) for partition in self.partitions_of(rows)}
+        if not touched:
+            return self
+        due = [path for _, merged in touched.values() for path, _ in merged]
+        written = self._write(self._tidied(rows.unionByName(self._read(due))) if due else rows)
+        grown = {
+            partition: [*kept, (written[partition], 1 + sum(weight for _, weight in merged))]
+            for partition, (kept, merged) in touched.items()
+        }
+        return replace(self, folders=self.folders | grown)
+
+    def _tidied(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        spark = self.home.spark
+        return spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(spark, self.schema)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        folder = self.home.new_subfolder()
+        labelled = rows.select(*self.schema.names, self.partition.alias(self.column))
+        write_parquet(clustered_by(labelled, self.column), folder, self.column)
+        return partition_folders(self.home.spark, folder)
+
+
+@dataclass(frozen=True)
+class KeyedRows(PartitionedRows):
+    """Partitioned rows of which only the last one written for each `key` counts. The key decides on the partition."""
+
+    key: str = ""
+
+    @classmethod
+    def of(cls, home: VersionedFolder, schema: StructType, key: str, piece: Column, folders: dict) -> "KeyedRows":
+        """Rows of the schema, in pieces by an expression of the key."""
+        return cls(home, StructType([*schema, StructField(VERSION, LongType())]), "Piece", piece, folders, key)
+
+    def loaded(self, rows: DataFrame) -> Self:
+        """With nothing but `rows`, one for each key."""
+        return self.replaced(self.folders, rows.withColumn(VERSION, F.lit(0).cast("long")))
+
+    def upserted(self, rows: DataFrame) -> Self:
+        """With `rows`, one for each key, in the place of those with the same keys. Only they are written."""
+        version = self.home.current().get("version", 0) + 1
+        return self.appended(rows.withColumn(VERSION, F.lit(version).cast("long")).select(self.schema.names))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows with the keys that `wanted` has, which is read several times. Only their pieces are scanned."""
+        keys = wanted.select(self.key)
+        found = join_lookup(self.read(self.partitions_of(keys)), keys, [self.key], "left_semi")
+        return self._tidied(found).drop(VERSION)
+
+    def view(self, columns: Sequence[str], condition: str = "true") -> str:
+        """SQL for the rows that count. It joins them with just the keys that were written after the first load."""
+        rewritten = f"SELECT {self.key}, max({VERSION}) AS Last FROM {{rows}} WHERE {VERSION} > 0 GROUP BY {self.key}"
+        return (
+            f"SELECT {', '.join(columns)} FROM {{rows}} AS stored LEFT ANTI JOIN ({rewritten}) AS later "
+            f"ON stored.{self.key} = later.{self.key} AND stored.{VERSION} < later.Last WHERE {condition}"
+        )
+
+    def _tidied(self, rows: DataFrame) -> DataFrame:
+        recency = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(VERSION)))
+        return rows.withColumn("Recency", recency).where("Recency = 1").drop("Recency")
+
+
+def id_piece(column: str, ids_per_range: int, pieces: int) -> Column:
+    """One of so many pieces for each range of consecutive ids. Neighbours stay together, and scattered ids spread."""
+    return F.pmod(F.xxhash64(F.expr(f"{column} DIV {ids_per_range}")), F.lit(pieces))
+
+
+def _split(folders: list) -> tuple[list, list]:
+    """The folders of a partition that stay as they are, and those that are due to be merged with a new batch."""
+    start, weight = len(folders), MERGED_FOLDERS
+    while start and folders[start - 1][1] <= weight:
+        start -= 1
+        weight += folders[start][1]
+    return (folders[:start], folders[start:]) if len(folders) - start >= MERGED_FOLDERS else (folders, [])

@@ -43,9 +43,8 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Replace a folder's content with snappy Parquet, written by the executors to any Hadoop file system."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy=partition_by, compression="snappy")
+    """Have the executors write snappy Parquet to a new folder on any Hadoop file system."""
+    rows.write.parquet(folder, partitionBy=partition_by, compression="snappy")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -53,16 +52,23 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("Row")).select("Row.*")
 
 
-def read_parquet_or_empty(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of a Parquet folder, which is created empty if nothing has been written to it yet."""
-    make_folder(spark, folder)
-    return spark.read.schema(schema).parquet(folder)
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that fit a glob pattern, including those that Spark's readers take for hidden."""
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder unless it is there already."""
+def has_matching_path(spark: SparkSession, pattern: str) -> bool:
+    """True if `matching_paths` would find anything."""
+    file_system, path = _locate(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
+def partition_folders(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The subfolder of each value of the column by which a folder was partitioned. Values must need no escaping."""
     file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
+    names = [status.getPath().getName() for status in file_system.listStatus(path)]
+    return {name.partition("=")[2]: f"{folder}/{name}" for name in names if "=" in name}
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -1,16 +1,17 @@
-"""Readers for the four input tables of a data folder. Each table is a Parquet file or a folder of them."""
+"""Readers for the input tables of a data folder. Each table is a Parquet file or a folder of them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from touchline.schema import DOWNLOAD_SCHEMA, FILTER_SCHEMA, MATCH_SCHEMA, UPDATE_SCHEMA
+from touchline.schema import DOWNLOAD_SCHEMA, FILTER_SCHEMA, FIXTURE_SCHEMA, MATCH_SCHEMA, UPDATE_SCHEMA
 
 MATCHES = "match_records"
 UPDATES = "match_updates"
 DOWNLOADS = "source_files"
 FILTERS = "dashboard_filters"
+FIXTURES = "local_fixtures"
 
 # A backlog is worked off in micro-batches of at most this many files.
 FILES_PER_BATCH = 10_000
@@ -41,6 +42,11 @@ def read_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FILTER_SCHEMA).parquet(table_path(data_dir, FILTERS))
 
 
+def read_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per match in the hand-typed lists of district leagues. Rows with the same FixtureID are exact copies."""
+    return spark.read.schema(FIXTURE_SCHEMA).parquet(table_path(data_dir, FIXTURES))
+
+
 def read_source(
     spark: SparkSession,
     source: str,

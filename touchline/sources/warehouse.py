@@ -1,11 +1,19 @@
-"""Named Parquet tables in Spark's catalog."""
+"""Named Parquet tables in Spark's catalog, which are replaced all-or-nothing.
+
+Each version of a table is an external table over files that never change. The table's own name is a view of the
+current version, and is switched in one step. The versions are recorded beside the files, so a session with an empty
+catalog finds them again.
+"""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from touchline.session import temporary_settings
 from touchline.sources.storage import absolute, new_work_folder
+from touchline.sources.versioned import VersionedFolder
 
 # Spark lists a table's partitions in one task per folder. For thousands of daily partitions, starting those
 # tasks takes longer than reading the table, so a warehouse shares them out unless the session says otherwise.
@@ -13,7 +21,8 @@ _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.paralleli
 _MIN_LISTING_TASKS = 32
 
 
-def _quoted(identifier: str) -> str:
+def quoted(identifier: str) -> str:
+    """A table or column name as SQL, whatever characters it holds."""
     return "`" + identifier.replace("`", "``") + "`"
 
 
@@ -29,9 +38,7 @@ class Warehouse:
         self.spark = spark
         self.root = absolute(spark, root)
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :root", {"root": self.root})
-        if spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
-            spark.conf.set(_LISTING_TASKS_SETTING, max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :root", {"root": self.root})
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -42,46 +49,95 @@ class Warehouse:
         """The folder of the table or other output with this name."""
         return f"{self.root}/{name}"
 
+    def versions(self, table: str) -> VersionedFolder:
+        """The record of a table's versions."""
+        return VersionedFolder(self.spark, self.folder(table))
+
     def qualified(self, table: str) -> str:
         """A table's full name, quoted for SQL."""
-        return f"{_quoted(self.database)}.{_quoted(table)}"
+        return f"{quoted(self.database)}.{quoted(table)}"
 
     def read(self, table: str) -> DataFrame:
-        """A table's present rows, even if another session, such as that of a stream, has just written them."""
-        self.spark.catalog.refreshTable(self.qualified(table))
+        """A table's present rows, even if another session or application committed them. No file is written."""
+        if record := self.versions(table).current():
+            self._expose(table, record)
+        else:
+            self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
+    def notes(self, table: str) -> dict:
+        """What was committed along with the table's current version."""
+        return self.versions(table).current().get("notes", {})
+
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Create a table or replace all of it, and return what it now holds in the column order of `rows`.
+        """Create a table or replace all of it, and return what it now holds.
 
-        Nothing of the earlier table survives, whatever overwrite mode the session has, so a job that
-        was stopped half-way can simply be run again.
+        The old rows stay readable by name until the new ones are complete, and for good if the write fails.
         """
+        folder, physical = self.versions(table).new_subfolder(), _physical_name(table)
         writer = clustered_by(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.saveAsTable(
-            self.qualified(table),
-            format="parquet",
-            mode="overwrite",
-            path=self.folder(table),
-            compression="snappy",
-            partitionOverwriteMode="static",
-        )
-        return self.spark.table(self.qualified(table)).select(*map(_quoted, rows.columns))
-
-    def replace_partition(self, table: str, column: str, value: str, rows: DataFrame) -> None:
-        """Make `rows`, which lack the partition column, the whole content of one partition of a table."""
-        target = f"{self.qualified(table)} PARTITION ({_quoted(column)} = :value)"
-        rows.sparkSession.sql(f"INSERT OVERWRITE {target} BY NAME SELECT * FROM {{rows}}", {"value": value}, rows=rows)
+        view = f"SELECT {', '.join(map(quoted, rows.columns))} FROM {{rows}}"
+        with self._few_listing_tasks():
+            writer.saveAsTable(self.qualified(physical), format="parquet", path=folder, compression="snappy")
+            layout = {"subfolder": folder.rpartition("/")[2], "partition_by": partition_by}
+            self._switch(table, {"physical": physical, "schema": rows.schema.jsonValue(), "view": view, **layout})
+            replaced = self.spark.table(self.qualified(table))
+            # The session remembers this listing, and these files never change.
+            replaced.inputFiles()
+        return replaced
+
+    def commit(self, table: str, schema: StructType, folders: Sequence[str], view: str, **notes: object) -> None:
+        """Make a table consist of folders of Parquet files that are already written, and record `notes` with it.
+
+        `view` is the SQL for what readers of the table see, in which `{rows}` stands for the rows of the files.
+        """
+        record = {"physical": _physical_name(table), "schema": schema.jsonValue(), "view": view}
+        self._switch(table, record | {"folders": list(folders), "notes": notes})
 
     def register(self, table: str, folder: str, schema: StructType, partition_by: str | None = None) -> None:
         """Expose the `*.parquet` files of a folder as an external table. The files are left untouched."""
-        name = self.qualified(table)
-        partitioning = f"PARTITIONED BY ({_quoted(partition_by)})" if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        self._create(table, absolute(self.spark, folder), schema, partition_by)
+        if partition_by:
+            self.spark.catalog.recoverPartitions(self.qualified(table))
+
+    def _switch(self, table: str, record: dict) -> None:
+        before = self.versions(table).current()
+        self._expose(table, self.versions(table).commit(record | {"previous": before.get("physical")}))
+        # The version before stays in the catalog for queries that are under way. Dropping leaves the files alone.
+        if before.get("previous"):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(before['previous'])}")
+
+    def _expose(self, table: str, record: dict) -> None:
+        physical, schema = record["physical"], StructType.fromJson(record["schema"])
+        if not self.spark.catalog.tableExists(self.qualified(physical)):
+            if "subfolder" in record:
+                self.register(physical, f"{self.folder(table)}/{record['subfolder']}", schema, record["partition_by"])
+            else:
+                self._create(physical, self.folder(table), schema.add("Folder", "integer"), "Folder")
+        if folders := record.get("folders"):
+            places = " ".join(f"PARTITION (Folder = {at}) LOCATION {_text(path)}" for at, path in enumerate(folders))
+            self.spark.sql(f"ALTER TABLE {self.qualified(physical)} ADD IF NOT EXISTS {places}")
+        verb = "ALTER" if self.spark.catalog.tableExists(self.qualified(table)) else "CREATE"
+        query = record["view"].replace("{rows}", self.qualified(physical))
+        self.spark.sql(f"{verb} VIEW {self.qualified(table)} AS {query}")
+
+    def _create(self, table: str, folder: str, schema: StructType, partition_by: str | None) -> None:
+        partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (pathGlobFilter '*.parquet') {partitioning} LOCATION :folder",
-            {"folder": absolute(self.spark, folder)},
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema.toNullable().toDDL()}) USING parquet "
+            f"OPTIONS (pathGlobFilter '*.parquet') {partitioning} LOCATION {_text(folder)}"
         )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(name)
+
+    def _few_listing_tasks(self):
+        tasks = max(self.spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+        chosen = self.spark.conf.get(_LISTING_TASKS_SETTING, None)
+        return temporary_settings(self.spark, {_LISTING_TASKS_SETTING: chosen or tasks})
+
+
+def _physical_name(table: str) -> str:
+    return f"{table}_{uuid.uuid4().hex[:12]}"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

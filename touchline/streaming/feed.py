@@ -1,117 +1,101 @@
-"""Streams over the feed of match updates, in which messages come late, twice and out of order."""
+"""Streams over the feed of match updates, in which messages come late, twice and out of order.
+
+No update is too late, so no watermark could ever expire state. What a stream has to remember is therefore kept in
+partitioned files beside its table and committed with it, and a batch reads only the partitions that it touches.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from touchline.functions.scores import result_by_goals
-from touchline.operators.matches import having
-from touchline.operators.skew import join_lookup
-from touchline.schema import AWAY, GOAL_COLUMNS, HOME
-from touchline.sources.partitioned import PartitionedTable
-from touchline.sources.storage import checkpoint, make_folder, no_rows, read_parquet_or_empty
+
+from touchline.sources.partitioned import PartitionedRows
 from touchline.sources.warehouse import Warehouse
+from touchline.streaming.alerts import ScoreAlerts
 from touchline.streaming.job import StreamJob
-from touchline.streaming.messages import first_deliveries
+from touchline.streaming.messages import RECEIVED_MONTH, by_month_received, first_deliveries
 from touchline.updates.match_table import MatchTable
 from touchline.updates.season_stats import SeasonStatsTable
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
-_ALERT_SCHEMA = """
-    UpdateID bigint, MatchID bigint, PublishedAt timestamp_ntz, Alert string,
-    OldHomeGoals bigint, OldAwayGoals bigint, NewHomeGoals bigint, NewAwayGoals bigint, Batch string
-"""
-
 
 def keep_matches_current(warehouse: Warehouse, matches: DataFrame, updates: DataFrame) -> StreamJob:
     """Merge every batch into the stored match table. A batch that is replayed after a stop changes nothing."""
     table = MatchTable(warehouse, matches)
-    writer = updates.writeStream.foreachBatch(lambda batch, _: table.merge(batch))
-    return StreamJob(warehouse, "current_matches", writer, table.read)
+    return StreamJob(warehouse, table.name, updates, table.merge, table.load_id)
 
 
 def keep_season_stats_current(warehouse: Warehouse, matches: DataFrame, updates: DataFrame) -> StreamJob:
-    """Apply every batch to the stored season statistics. A batch that is replayed is not counted again."""
+    """Apply every batch to the published season statistics. A batch that is replayed is not counted again."""
     table = SeasonStatsTable(warehouse, matches)
-    writer = updates.writeStream.foreachBatch(lambda batch, _: table.apply(batch))
-    return StreamJob(warehouse, "current_season_stats", writer, table.read)
+    return StreamJob(warehouse, table.name, updates, table.apply, table.load_id)
+
+
+def alert_on_score_corrections(warehouse: Warehouse, matches: DataFrame, updates: DataFrame) -> StreamJob:
+    """Append one alert for each update that changes or takes away a final score of the snapshot `matches`."""
+    table = ScoreAlerts(warehouse, matches)
+    return StreamJob(warehouse, table.name, updates, table.check)
 
 
 def archive_updates(warehouse: Warehouse, updates: DataFrame, name: str = "update_archive") -> StreamJob:
     """Append each update exactly once to a Parquet archive that is partitioned by the month of its arrival."""
-    archived = first_deliveries(updates).withColumn("ReceivedMonth", F.trunc("ReceivedAt", "month"))
-    folder = warehouse.folder(name)
-    writer = archived.writeStream.format("parquet").partitionBy("ReceivedMonth").option("path", folder)
-    return StreamJob(warehouse, name, writer, lambda: read_parquet_or_empty(warehouse.spark, folder, archived.schema))
+    view = f"SELECT {', '.join(updates.columns)}, {RECEIVED_MONTH} AS ReceivedMonth FROM {{rows}}"
 
+    def stored() -> PartitionedRows:
+        return by_month_received(warehouse.versions(name), updates.schema, warehouse.notes(name).get("archive", {}))
 
-def alert_on_score_corrections(
-    warehouse: Warehouse,
-    matches: DataFrame,
-    updates: DataFrame,
-    table: str = "score_alerts",
-) -> StreamJob:
-    """Append one alert for each update that changes or takes away a final score of the snapshot `matches`.
+    def publish(archive: PartitionedRows) -> None:
+        warehouse.commit(name, archive.schema, archive.paths(), view, archive=archive.folders)
 
-    Each batch has its own partition of the table, so one that is replayed repeats no alert.
-    """
-    make_folder(warehouse.spark, warehouse.folder(table))
-    warehouse.register(table, warehouse.folder(table), StructType.fromDDL(_ALERT_SCHEMA), "Batch")
-
-    def append_alerts(batch: DataFrame, batch_id: int) -> None:
-        warehouse.replace_partition(table, "Batch", str(batch_id), _score_alerts(matches, checkpoint(batch)))
-
-    new_scores = updates.select("UpdateID", "MatchID", "PublishedAt", "Withdrawn", *GOAL_COLUMNS)
-    writer = first_deliveries(new_scores).writeStream.foreachBatch(append_alerts)
-    return StreamJob(warehouse, table, writer, lambda: warehouse.read(table).drop("Batch"))
-
-
-def _score_alerts(matches: DataFrame, updates: DataFrame) -> DataFrame:
-    """The snapshot is narrowed to the updated matches as it is read, so a batch doesn't shuffle all of it."""
-    old_goals = {HOME.goals: "OldHomeGoals", AWAY.goals: "OldAwayGoals"}
-    new_goals = {HOME.goals: "NewHomeGoals", AWAY.goals: "NewAwayGoals"}
-    scores = having(matches, *GOAL_COLUMNS).select("MatchID", *GOAL_COLUMNS).withColumnsRenamed(old_goals)
-    old_scores = join_lookup(scores, updates.select("MatchID").distinct(), ["MatchID"], "left_semi").distinct()
-    old_result, new_result = result_by_goals(*old_goals.values()), result_by_goals(*new_goals.values())
-    alert = (
-        F.when(F.col("Withdrawn"), "withdrawn")
-        .when(new_result.isNull(), "score_removed")
-        .when(new_result != old_result, "result_changed")
-        .when(F.array(*new_goals.values()) != F.array(*old_goals.values()), "score_changed")
-    )
-    compared = updates.withColumnsRenamed(new_goals).join(old_scores, "MatchID").withColumn("Alert", alert)
-    return compared.where("Alert IS NOT NULL").drop("Withdrawn")
+    def append(batch: DataFrame) -> None:
+        archive = stored()
+        publish(archive.appended(first_deliveries(batch, archive)))
+
+    if not warehouse.notes(name):
+        publish(stored())
+    return StreamJob(warehouse, name, updates, append)
 
 
 def watch_feed_health(warehouse: Warehouse, updates: DataFrame, name: str = "feed_health") -> StreamJob:
     """Keep a table of the feed's volume, withdrawals and delays, per league and day of publication.
 
-    Each batch yields the new totals of the days and leagues that it touches. They replace the stored ones,
-    so writing a batch twice does no harm.
+    A batch adds its new messages to the totals of the months that they were published in.
     """
+    messages = updates.select("UpdateID", "PublishedAt", "ReceivedAt", "League", "Withdrawn")
+    id_schema, totals_schema = messages.select("UpdateID", "ReceivedAt").schema, _added_up(_health(messages)).schema
+    view = f"SELECT {', '.join(totals_schema.names)} FROM {{rows}}"
+
+    def stored() -> tuple[PartitionedRows, PartitionedRows]:
+        home, notes = warehouse.versions(name), warehouse.notes(name)
+        totals = PartitionedRows(home, totals_schema, "Month", F.trunc("PublishedDay", "month"), notes.get("totals", {}))
+        return totals, by_month_received(home, id_schema, notes.get("counted", {}))
+
+    def publish(totals: PartitionedRows, counted: PartitionedRows) -> None:
+        warehouse.commit(name, totals.schema, totals.paths(), view, totals=totals.folders, counted=counted.folders)
+
+    def count(batch: DataFrame) -> None:
+        totals, counted = stored()
+        news = first_deliveries(batch, counted)
+        if months := totals.partitions_of(_health(news)):
+            rows = _added_up(totals.read(months).unionByName(_health(news)))
+            publish(totals.replaced(months, rows), counted.appended(news.select(id_schema.names)))
+
+    if not warehouse.notes(name):
+        publish(*stored())
+    return StreamJob(warehouse, name, messages, count)
+
+
+def _health(messages: DataFrame) -> DataFrame:
     delay = (F.col("ReceivedAt") - F.col("PublishedAt")).cast("decimal(20, 6)")
-    totals = (
-        first_deliveries(updates.select("UpdateID", "PublishedAt", "ReceivedAt", "League", "Withdrawn"))
-        .withColumns({"PublishedDay": F.col("PublishedAt").cast("date"), "Delay": delay})
-        .groupBy("PublishedDay", "League")
-        .agg(
-            F.count("*").alias("UpdateCount"),
-            F.count_if("Withdrawn").alias("Withdrawals"),
-            F.count_if(F.col("Delay") > LATE_AFTER_SECONDS).alias("LateUpdates"),
-            F.floor(F.max("Delay")).cast("long").alias("MaxDelaySeconds"),
-        )
-        .withColumn("Month", F.trunc("PublishedDay", "month").cast("string"))
-    )
-    table = PartitionedTable(warehouse, name, "Month", no_rows(warehouse.spark, totals.schema))
-
-    def store(changed: DataFrame, _: int) -> None:
-        changed = checkpoint(changed)
-        months = table.partitions_of(changed)
-        if months:
-            same_row = F.expr("stored.PublishedDay = changed.PublishedDay AND stored.League <=> changed.League")
-            kept = table.read(months).alias("stored").join(changed.alias("changed"), same_row, "left_anti")
-            table.replace_partitions(months, kept.unionByName(changed))
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(warehouse, name, writer, lambda: table.read().drop("Month"))
+    figures = {
+        "UpdateCount": F.lit(1),
+        "Withdrawals": F.col("Withdrawn"),
+        "LateUpdates": delay > LATE_AFTER_SECONDS,
+        "MaxDelaySeconds": F.floor(delay),
+    }
+    day = F.col("PublishedAt").cast("date").alias("PublishedDay")
+    return messages.select(day, "League", *[figure.cast("long").alias(name) for name, figure in figures.items()])
+
+
+def _added_up(health: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("UpdateCount", "Withdrawals", "LateUpdates")]
+    return health.groupBy("PublishedDay", "League").agg(*counts, F.max("MaxDelaySeconds").alias("MaxDelaySeconds"))

@@ -1,54 +1,84 @@
 """Ingest CSV downloads as they land."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import join_lookup
-from touchline.plans.ingest import ingest_lines
+from touchline.plans.ingest import ingest_lines, refused_files
+from touchline.schema import DOWNLOAD_SCHEMA
 from touchline.sources.csv_lines import LAKE_SCHEMA
 from touchline.sources.downloads import download_lines, latest_downloads
-from touchline.sources.partitioned import PartitionedTable
-from touchline.sources.storage import checkpoint, no_rows, read_parquet_or_empty, write_parquet
+from touchline.sources.partitioned import KeyedRows, PartitionedRows, id_piece
+from touchline.sources.storage import checkpoint, stored
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.job import StreamJob
 
+_DOWNLOADS_PER_RANGE = 256
+_LAKE_PIECES = 8192
+_REGISTER_PIECES = 16
+
 
 def keep_lake_current(warehouse: Warehouse, downloads: DataFrame, name: str = "streamed_lake") -> StreamJob:
     """Keep a lake with the good lines of the highest FileID of each CSV file, in whatever order they land.
 
-    The lake has one partition per batch, so new files are written once, and only the partitions that
-    hold a replaced download are rewritten. A register of the accepted downloads tells which those are. It
-    also remembers downloads without any good line, which replace earlier ones all the same.
+    A batch that is replayed after a stop finds its downloads in the register, and changes nothing.
+    """
+    if not warehouse.notes(name):
+        StreamedLake.open(warehouse, name).publish()
+    return StreamJob(warehouse, name, downloads, lambda batch: StreamedLake.open(warehouse, name).ingest(batch))
+
 
-    A batch decides from the register of the batches before it, so it does the same when it is replayed.
+@dataclass
+class StreamedLake:
+    """The lake's `rows` by ranges of FileID, the `register` of the download held for each name, and the `refused`.
+
+    The register also remembers downloads without any good line, which replace earlier ones all the same.
     """
-    spark = warehouse.spark
-    lake = PartitionedTable(warehouse, name, "Batch", no_rows(spark, LAKE_SCHEMA).withColumn("Batch", F.lit("")))
-    register_folder = warehouse.folder(f"{name}_downloads")
-
-    def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        register = read_parquet_or_empty(spark, register_folder, "FileName string, FileID long, Batch long")
-        earlier = register.where(F.col("Batch") < batch_id)
-        held = earlier.groupBy("FileName").agg(
-            F.max("FileID").alias("HeldFileID"),
-            F.max("Batch").cast("string").alias("Batch"),
+
+    warehouse: Warehouse
+    name: str
+    rows: PartitionedRows
+    register: KeyedRows
+    refused: KeyedRows
+
+    @classmethod
+    def open(cls, warehouse: Warehouse, name: str) -> "StreamedLake":
+        """The lake as it was last committed."""
+        home, notes, files = warehouse.versions(name), warehouse.notes(name), DOWNLOAD_SCHEMA[:2]
+        by_id = id_piece("FileID", _DOWNLOADS_PER_RANGE, _LAKE_PIECES)
+        by_name = F.pmod(F.xxhash64("FileName"), F.lit(_REGISTER_PIECES))
+        return cls(
+            warehouse,
+            name,
+            PartitionedRows(home, LAKE_SCHEMA, "Piece", by_id, notes.get("rows", {})),
+            KeyedRows.of(home, files, "FileName", by_name, notes.get("register", {})),
+            KeyedRows.of(home, files, "FileID", by_id, notes.get("refused", {})),
         )
+
+    def ingest(self, batch: DataFrame) -> None:
+        """Add a batch of downloads. Of the lake, only the ranges that hold a replaced download are rewritten."""
         files = checkpoint(batch.select("FileID", "FileName"))
+        held = self.register.lookup(files).withColumnRenamed("FileID", "HeldFileID")
         candidates = latest_downloads(files).join(held, "FileName", "left")
         accepted = checkpoint(candidates.where("HeldFileID IS NULL OR FileID > HeldFileID"))
-        current = accepted.select("FileName", "FileID")
-        write_parquet(current, f"{register_folder}/Batch={batch_id}")
-        ingest_lines(
-            files,
-            download_lines(batch, current),
-            write_rows=lambda rows: lake.overwrite_partition(str(batch_id), rows),
-            refused_folder=warehouse.folder(f"{name}_refused_files/Batch={batch_id}"),
-        )
 
-        replaced = accepted.where("HeldFileID IS NOT NULL").selectExpr("HeldFileID AS FileID", "Batch")
-        outdated = lake.partitions_of(replaced)
-        if outdated:
-            lake.replace_partitions(outdated, join_lookup(lake.read(outdated), replaced, ["FileID"], "left_anti"))
+        replaced = accepted.where("HeldFileID IS NOT NULL").selectExpr("HeldFileID AS FileID")
+        if outdated := self.rows.partitions_of(replaced):
+            remaining = join_lookup(self.rows.read(outdated), replaced, ["FileID"], "left_anti")
+            self.rows = self.rows.replaced(outdated, remaining)
+
+        def write(rows: DataFrame, refused: DataFrame) -> None:
+            self.rows, self.refused = self.rows.appended(stored(rows)), self.refused.upserted(stored(refused))
+
+        current = accepted.select("FileName", "FileID")
+        ingest_lines(download_lines(batch, current), refused_files(files), write)
+        self.register = self.register.upserted(current)
+        self.publish()
 
-    writer = downloads.writeStream.foreachBatch(ingest_batch)
-    return StreamJob(warehouse, name, writer, lambda: lake.read().drop("Batch"))
+    def publish(self) -> None:
+        """Commit all three parts at once."""
+        view = f"SELECT {', '.join(LAKE_SCHEMA.names)} FROM {{rows}}"
+        notes = {"rows": self.rows.folders, "register": self.register.folders, "refused": self.refused.folders}
+        self.warehouse.commit(self.name, LAKE_SCHEMA, self.rows.paths(), view, **notes)

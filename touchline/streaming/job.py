@@ -4,42 +4,38 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from touchline.session import temporary_settings
 from touchline.sources.warehouse import Warehouse
 
-# No update is too late and a copy may come at any time, so no watermark may expire state. RocksDB keeps
-# that state on the executors' disks instead of their heaps, and uploads only each batch's changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start. It resumes from the checkpoint that its name has in the warehouse."""
+    """A stream that keeps the table `name` current by handing each batch of `source` to `process`.
+
+    Processing a batch twice must do no harm. The stream resumes from the checkpoint that its table and `load_id`
+    have in the warehouse, so a table that was loaded afresh gets all of the source again.
+    """
 
     warehouse: Warehouse
     name: str
-    writer: DataStreamWriter
-    read_output: Callable[[], DataFrame]
+    source: DataFrame
+    process: Callable[[DataFrame], None]
+    load_id: str = "first"
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep running in the background, looking for new input at this interval."""
-        return self._start(self.writer.trigger(processingTime=every))
+        return self._start(processingTime=every)
 
     def catch_up(self) -> DataFrame:
         """Process all input that has landed so far, stop, and return the stored output."""
-        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.read_output()
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        # A stream copies the session's settings as it starts. Those that the caller made take precedence.
-        spark = self.warehouse.spark
-        defaults = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-        with temporary_settings(spark, defaults):
-            return writer.start(checkpointLocation=self.warehouse.folder(f"_checkpoints/{self.name}"))
+    def read_output(self) -> DataFrame:
+        """The table as of the last batch that was finished. This is safe while the stream runs."""
+        return self.warehouse.read(self.name)
+
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        writer = self.source.writeStream.foreachBatch(lambda batch, _: self.process(batch)).trigger(**trigger)
+        return writer.start(checkpointLocation=self.warehouse.folder(f"_checkpoints/{self.name}-{self.load_id}"))

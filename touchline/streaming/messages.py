@@ -1,22 +1,29 @@
-"""Dropping the messages that the feed sends more than once."""
+"""Dropping the messages that the feed sends more than once, however much later a copy arrives."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from touchline.operators.skew import join_lookup
+from touchline.sources.partitioned import PartitionedRows
+from touchline.sources.storage import checkpoint
+from touchline.sources.versioned import VersionedFolder
 
-def first_deliveries(updates: DataFrame) -> DataFrame:
-    """Each update of a stream once, however much later a copy of it arrives.
+RECEIVED_MONTH = "trunc(ReceivedAt, 'month')"
 
-    A stream shuffles all copies of a key to one task before it drops them. Thinning them out in every
-    task first keeps a message that is resent in a loop from swamping that task.
-    """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch["UpdateID"], return_index=True)
-            yield batch.take(first_rows)
+def by_month_received(home: VersionedFolder, schema: StructType, folders: dict) -> PartitionedRows:
+    """Stored updates, or some of their columns, in the layout that `first_deliveries` looks them up in."""
+    return PartitionedRows(home, schema, "ReceivedMonth", F.expr(RECEIVED_MONTH), folders)
+
 
-    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["UpdateID"])
+def first_deliveries(batch: DataFrame, delivered: PartitionedRows) -> DataFrame:
+    """Each update of a batch once, unless it is among those `delivered` before.
+
+    Copies agree in every column, so they collapse in each task before the shuffle, and an earlier delivery can only
+    lie in the partitions of the batch itself. Of those only the ids are read.
+    """
+    distinct = checkpoint(batch.distinct())
+    earlier = delivered.read(delivered.partitions_of(distinct)).select("UpdateID")
+    repeats = join_lookup(earlier, distinct.select("UpdateID"), ["UpdateID"], "left_semi")
+    return checkpoint(distinct.join(repeats, "UpdateID", "left_anti"))

@@ -7,17 +7,17 @@ LATEST_UPDATES = """(
     SELECT * FROM match_updates
     QUALIFY row_number() OVER (PARTITION BY MatchID ORDER BY PublishedAt DESC, UpdateID DESC) = 1
 )"""
-_CURRENT_MATCHES = f"""(
+UPDATED_MATCHES = f"""(
     SELECT * FROM match_records WHERE MatchID NOT IN (SELECT MatchID FROM match_updates)
     UNION ALL
     SELECT {MATCH_PART} FROM {LATEST_UPDATES} WHERE NOT Withdrawn
 )"""
 CURRENT_TOTALS = f"""
-    SELECT Season, Team, {TOTALS} FROM {SIDES_OF.format(matches=_CURRENT_MATCHES)} GROUP BY Season, Team
+    SELECT Season, Team, {TOTALS} FROM {SIDES_OF.format(matches=UPDATED_MATCHES)} GROUP BY Season, Team
 """
 
 MERGED_MATCHES = f"""
-    WITH merged AS (SELECT DISTINCT * FROM {_CURRENT_MATCHES})
+    WITH merged AS (SELECT DISTINCT * FROM {UPDATED_MATCHES})
     SELECT *, CASE WHEN MatchID NOT IN (SELECT MatchID FROM match_records) THEN 'inserted'
                    WHEN MatchID IN (SELECT MatchID FROM (FROM merged EXCEPT FROM match_records)) THEN 'updated'
                    ELSE 'unchanged' END AS ChangeType

@@ -1,80 +1,77 @@
 """The stored match table, kept current by merging updates into it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from touchline.functions.seasons import season_partition
 from touchline.operators.skew import join_lookup
 from touchline.operators.versions import latest_updates
-from touchline.schema import MATCH_COLUMNS
-from touchline.sources.partitioned import PartitionedTable
+from touchline.schema import MATCH_COLUMNS, MATCH_SCHEMA
+from touchline.sources.partitioned import KeyedRows
 from touchline.sources.storage import checkpoint
-from touchline.sources.warehouse import Warehouse, clustered_by
-
-PARTITION = "SeasonPartition"
+from touchline.sources.warehouse import Warehouse
+from touchline.updates.snapshots import SnapshotTable
 
+_STORED_SCHEMA = StructType(
+    [
+        *MATCH_SCHEMA,
+        StructField("LastUpdateID", LongType()),
+        StructField("LastPublishedAt", TimestampNTZType()),
+        StructField("ChangeType", StringType()),
+        StructField("Withdrawn", BooleanType()),
+    ]
+)
 _MATCH_VALUES = f"struct({', '.join(MATCH_COLUMNS)})"
 
 
-class MatchTable:
-    """One row per match, partitioned by season. It starts as `matches`, unless the warehouse has it already.
+class MatchTable(SnapshotTable):
+    """One row per match that isn't withdrawn, with its last update and the `ChangeType` that this caused.
 
-    Each row remembers the update that wrote it, and a withdrawn match stays as a row marked `Withdrawn`.
-    An update that arrives twice, or after a newer one, is thus recognised and changes nothing.
+    A withdrawn match stays stored, out of sight. An update that arrives twice, or after a newer one, is thus
+    recognised and changes nothing.
     """
 
     def __init__(self, warehouse: Warehouse, matches: DataFrame, name: str = "current_matches"):
-        initial_rows = matches.distinct().selectExpr(
-            *MATCH_COLUMNS,
-            "bigint(NULL) AS LastUpdateID",
-            "cast(NULL AS timestamp_ntz) AS LastPublishedAt",
-            "false AS Withdrawn",
-            "'unchanged' AS ChangeType",
-        )
-        initial_rows = initial_rows.withColumn(PARTITION, season_partition())
-        self._table = PartitionedTable(warehouse, name, PARTITION, initial_rows)
-
-    def read(self) -> DataFrame:
-        """The matches that aren't withdrawn, each with its last update and the `ChangeType` that this caused."""
-        return self._table.read().where("NOT Withdrawn").drop("Withdrawn", PARTITION)
+        super().__init__(warehouse, matches.select(*MATCH_COLUMNS), name)
 
     def merge(self, updates: DataFrame) -> None:
-        """Insert, replace and withdraw matches, rewriting only the seasons that they leave or enter."""
-        accepted = checkpoint(self._newer_than_stored(updates))
-        moves = accepted.selectExpr(f"explode(array_compact(array(StoredIn, {PARTITION}))) AS {PARTITION}")
-        touched = self._table.partitions_of(moves)
-        if not touched:
-            return
-        stored, ids = self._table.read(touched), accepted.select("MatchID")
-
-        replaced = join_lookup(stored.where("NOT Withdrawn"), ids, ["MatchID"], "left_semi")
+        """Insert, replace and withdraw matches. Only their id ranges are read, and only their rows are written."""
+        table = self._by_match(_STORED_SCHEMA, self._notes()["matches"])
+        latest = checkpoint(latest_updates(updates))
+        stored = table.lookup(latest).selectExpr(
+            "MatchID", "LastPublishedAt", "LastUpdateID", f"if(Withdrawn, NULL, {_MATCH_VALUES}) AS Replaced"
+        )
         change_type = f"""
             CASE WHEN Withdrawn THEN 'withdrawn'
                  WHEN Replaced IS NULL THEN 'inserted'
                  WHEN Replaced = {_MATCH_VALUES} THEN 'unchanged'
                  ELSE 'updated' END AS ChangeType
         """
-        new_rows = accepted.join(replaced.selectExpr("MatchID", f"{_MATCH_VALUES} AS Replaced"), "MatchID", "left")
-        new_rows = new_rows.selectExpr(
-            *MATCH_COLUMNS,
-            "UpdateID AS LastUpdateID",
-            "PublishedAt AS LastPublishedAt",
-            "Withdrawn",
-            change_type,
-            PARTITION,
+        stamps = ("UpdateID AS LastUpdateID", "PublishedAt AS LastPublishedAt")
+        accepted = checkpoint(
+            latest.join(stored, "MatchID", "left")
+            .where("LastUpdateID IS NULL OR (PublishedAt, UpdateID) > (LastPublishedAt, LastUpdateID)")
+            .selectExpr(*MATCH_COLUMNS, *stamps, change_type, "Withdrawn")
         )
-        kept = join_lookup(stored, ids, ["MatchID"], "left_anti")
-        self._table.replace_partitions(touched, kept.unionByName(clustered_by(new_rows, PARTITION)))
+        if not accepted.isEmpty():
+            self._publish(table.upserted(accepted))
 
-    def _newer_than_stored(self, updates: DataFrame) -> DataFrame:
-        """Each match's latest update unless the table is ahead of it, with the partitions it moves between."""
-        latest = checkpoint(latest_updates(updates))
-        stamps = self._table.read().selectExpr("MatchID", "LastPublishedAt", "LastUpdateID", f"{PARTITION} AS StoredIn")
-        wanted_stamps = join_lookup(stamps, latest.select("MatchID"), ["MatchID"], "left_semi")
-        # A withdrawal names no season, so its marker takes the place of the match.
-        partition = F.coalesce(F.when(F.col("Withdrawn"), F.col("StoredIn")), season_partition())
-        return (
-            latest.join(wanted_stamps, "MatchID", "left")
-            .where("LastUpdateID IS NULL OR (PublishedAt, UpdateID) > (LastPublishedAt, LastUpdateID)")
-            .withColumn(PARTITION, partition)
+    def _load(self, matches: DataFrame) -> None:
+        rows = matches.distinct().selectExpr(
+            "*",
+            "bigint(NULL) AS LastUpdateID",
+            "cast(NULL AS timestamp_ntz) AS LastPublishedAt",
+            "'unchanged' AS ChangeType",
+            "false AS Withdrawn",
         )
+        self._publish(self._by_match(_STORED_SCHEMA, {}).loaded(rows))
+
+    def _publish(self, table: KeyedRows) -> None:
+        view = table.view([name for name in _STORED_SCHEMA.names if name != "Withdrawn"], "NOT Withdrawn")
+        self._commit(table.schema, table.paths(), view, matches=table.folders)
+
+
+def current_matches(matches: DataFrame, updates: DataFrame) -> DataFrame:
+    """The snapshot's rows, repeats included, with each match's latest update in the place of all of its rows."""
+    latest = checkpoint(latest_updates(updates))
+    untouched = join_lookup(matches, latest.select("MatchID"), ["MatchID"], "left_anti")
+    return untouched.unionByName(latest.where("NOT Withdrawn").select(*MATCH_COLUMNS))

@@ -8,86 +8,83 @@ from touchline.operators.matches import match_columns_behind
 from touchline.operators.skew import join_lookup
 from touchline.operators.totals import SUMMED, TOTALS, TOTALS_INPUT, added_up, team_totals
 from touchline.operators.versions import latest_updates
-from touchline.sources.partitioned import PartitionedTable
-from touchline.sources.storage import checkpoint, read_parquet_or_empty, write_parquet
-from touchline.sources.warehouse import Warehouse, clustered_by
-
-PARTITION = "SeasonPartition"
+from touchline.plans.transform import STATS_TABLE
+from touchline.sources.partitioned import KeyedRows, PartitionedRows
+from touchline.sources.storage import checkpoint
+from touchline.sources.warehouse import Warehouse
+from touchline.updates.snapshots import SnapshotTable
 
 _KEY = ("Season", "Team")
 _MATCH_FACTS = ("MatchID", *match_columns_behind("Season", *TOTALS_INPUT))
-_UPDATE_FACTS = ("PublishedAt", "UpdateID", "Withdrawn", *_MATCH_FACTS)
 
 # Stored beside the totals: they tell when a sum has lost its last value, or a team its last match.
 _TALLIES = ("Appearances", *(f"{total}Values" for total in SUMMED))
 
 
-class SeasonStatsTable:
-    """The published statistics of the snapshot `matches` and of all updates applied since, partitioned by season.
+class SeasonStatsTable(SnapshotTable):
+    """The published statistics, exactly as a full rebuild from the snapshot and the updates since would give them.
 
-    An update takes back what its match had contributed and adds the new version, so no season is totalled
-    again. The versions that were counted are logged beside the table, in one folder per change. Every
-    opening of the table must be given the same snapshot.
+    An update takes back what its match had contributed and adds the new version, so no season is totalled again.
+    For that, the version of each match that was counted, and its number of `Copies`, is kept beside the table.
     """
 
-    def __init__(self, warehouse: Warehouse, matches: DataFrame, name: str = "current_season_stats"):
-        self._spark = warehouse.spark
-        self._snapshot = matches.selectExpr(*_MATCH_FACTS)
-        self._log_folder = warehouse.folder(f"{name}_counted_updates")
-        self._table = PartitionedTable(warehouse, name, PARTITION, _as_stored(_tallied_totals(matches, *_KEY)))
-
-    def read(self) -> DataFrame:
-        """The statistics, exactly as a full rebuild from the current matches would give them."""
-        return self._table.read().drop(*_TALLIES, PARTITION)
+    def __init__(self, warehouse: Warehouse, matches: DataFrame, name: str = STATS_TABLE):
+        facts = matches.select(*_MATCH_FACTS)
+        self._counted_schema = _as_counted(facts).schema
+        self._totals_schema = _settled(_contributions(_as_counted(facts))).schema
+        super().__init__(warehouse, facts, name)
 
     def apply(self, updates: DataFrame) -> None:
-        """Count a batch of updates, rewriting only the seasons that its matches leave or enter.
+        """Count a batch of updates, reading only their id ranges and rewriting only the seasons that they touch.
 
         Updates that are no newer than the version already counted are ignored, so a batch can be repeated.
         """
-        version = self._table.version
-        accepted = checkpoint(self._newer_than_counted(updates, version))
+        notes = self._notes()
+        counted, totals = self._by_match(self._counted_schema, notes["counted"]), self._totals(notes["totals"])
+        versions = updates.selectExpr(*_MATCH_FACTS, "if(Withdrawn, 0L, 1L) AS Copies", "PublishedAt", "UpdateID")
+        latest = checkpoint(latest_updates(versions))
+        so_far = counted.lookup(latest).selectExpr("MatchID", "struct(*) AS Counted")
+        is_news = "Counted.UpdateID IS NULL OR (PublishedAt, UpdateID) > (Counted.PublishedAt, Counted.UpdateID)"
+        accepted = checkpoint(latest.join(so_far, "MatchID", "left").where(is_news))
         if accepted.isEmpty():
             return
-        # The log entry only takes effect with the table's next version. Until then a retry overwrites it.
-        write_parquet(accepted.drop("Counted"), f"{self._log_folder}/Version={version + 1}")
-
-        differences = checkpoint(self._differences(accepted))
-        touched = self._table.partitions_of(differences.withColumn(PARTITION, season_partition()))
-        stored = self._table.read(touched).selectExpr(*differences.columns)
-        combined = stored.unionByName(differences).groupBy(*_KEY).agg(*added_up([*TOTALS, *_TALLIES]))
-        sums = {total: F.expr(f"if({total}Values > 0, {total}, NULL)") for total in SUMMED}
-        rows = _as_stored(combined.where("Appearances > 0").withColumns(sums))
-        self._table.replace_partitions(touched, clustered_by(rows, PARTITION))
-
-    def _newer_than_counted(self, updates: DataFrame, version: int) -> DataFrame:
-        """Each match's latest update if it is news, with the update `Counted` so far, if there is one."""
-        latest = checkpoint(latest_updates(updates.selectExpr(*_UPDATE_FACTS)))
-        log_schema = latest.withColumn("Version", F.lit(0)).schema
-        log = read_parquet_or_empty(self._spark, self._log_folder, log_schema).where(F.col("Version") <= version)
-        logged = join_lookup(log, latest.select("MatchID"), ["MatchID"], "left_semi")
-        counted = latest_updates(logged).selectExpr("MatchID", "struct(*) AS Counted")
-        is_news = "Counted IS NULL OR (PublishedAt, UpdateID) > (Counted.PublishedAt, Counted.UpdateID)"
-        return latest.join(counted, "MatchID", "left").where(is_news)
-
-    def _differences(self, accepted: DataFrame) -> DataFrame:
-        """The totals of the new versions, and the negated totals of the rows that they replace."""
-        first_updated = accepted.where("Counted IS NULL").select("MatchID")
-        from_snapshot = join_lookup(self._snapshot, first_updated, ["MatchID"], "left_semi")
-        from_log = accepted.select("Counted.*").where("NOT Withdrawn").selectExpr(*_MATCH_FACTS)
-        removed = from_snapshot.unionByName(from_log).withColumn("Sign", F.lit(-1))
-        added = accepted.where("NOT Withdrawn").selectExpr(*_MATCH_FACTS, "1 AS Sign")
-        totals = _tallied_totals(removed.unionByName(added), *_KEY, "Sign")
-        return totals.selectExpr(*_KEY, *[f"Sign * {figure} AS {figure}" for figure in (*TOTALS, *_TALLIES)])
-
-
-def _tallied_totals(matches: DataFrame, *by: str) -> DataFrame:
+
+        added = accepted.drop("Counted")
+        taken_back = accepted.select("Counted.*").withColumn("Copies", -F.col("Copies"))
+        differences = checkpoint(_contributions(added.unionByName(taken_back).where("Copies != 0")))
+        touched = totals.partitions_of(differences)
+        rows = _settled(totals.read(touched).select(differences.columns).unionByName(differences))
+        self._publish(totals.replaced(touched, rows), counted.upserted(added))
+
+    def _load(self, matches: DataFrame) -> None:
+        counted = self._by_match(self._counted_schema, {}).loaded(_as_counted(matches))
+        self._publish(self._totals({}).replaced([], _settled(_contributions(counted.read()))), counted)
+
+    def _totals(self, folders: dict) -> PartitionedRows:
+        home = self.warehouse.versions(self.name)
+        return PartitionedRows(home, self._totals_schema, "SeasonPartition", season_partition(), folders)
+
+    def _publish(self, totals: PartitionedRows, counted: KeyedRows) -> None:
+        view = f"SELECT {', '.join(name for name in totals.schema.names if name not in _TALLIES)} FROM {{rows}}"
+        self._commit(totals.schema, totals.paths(), view, totals=totals.folders, counted=counted.folders)
+
+
+def _as_counted(facts: DataFrame) -> DataFrame:
+    matches = facts.groupBy(*_MATCH_FACTS).agg(F.count("*").alias("Copies"))
+    return matches.selectExpr("*", "cast(NULL AS timestamp_ntz) AS PublishedAt", "bigint(NULL) AS UpdateID")
+
+
+def _contributions(matches: DataFrame) -> DataFrame:
+    """Partial totals and tallies of matches that each count `Copies` times, which may be negative."""
     tallies = [F.expr(f"count({column}) AS {total}Values") for total, column in SUMMED.items()]
-    return team_totals(matches, by, extras=[F.count("*").alias("Appearances"), *tallies])
+    totals = team_totals(matches, [*_KEY, "Copies"], extras=[F.count("*").alias("Appearances"), *tallies])
+    return totals.selectExpr(*_KEY, *[f"Copies * {figure} AS {figure}" for figure in (*TOTALS, *_TALLIES)])
 
 
-def _as_stored(totals: DataFrame) -> DataFrame:
-    return totals.withColumns(season_dates() | {PARTITION: season_partition()})
+def _settled(contributions: DataFrame) -> DataFrame:
+    combined = contributions.groupBy(*_KEY).agg(*added_up([*TOTALS, *_TALLIES])).where("Appearances > 0")
+    sums = {total: F.expr(f"if({total}Values > 0, {total}, NULL)") for total in SUMMED}
+    return combined.withColumns(sums | season_dates())
 
 
 def pending_changes(matches: DataFrame, updates: DataFrame) -> DataFrame:
