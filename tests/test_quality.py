@@ -12,7 +12,7 @@ from touchline.quality.identity import club_identities
 from touchline.quality.reconciliation import ReconciliationError, reconcile
 from touchline.quality.rules import VALID_TABLE, quarantine_matches
 from touchline.schema import UPDATE_SCHEMA
-from touchline.sources.tables import UPDATES
+from touchline.sources.tables import FIXTURES, UPDATES
 
 
 def test_every_row_goes_to_the_valid_or_the_quarantine_table(spark, warehouse):
@@ -79,6 +79,28 @@ def test_typing_errors_join_their_club_and_similar_clubs_stay_apart(spark):
     assert_rows(club_identities(matches, updates).select("Team", "ClubName", "Link"), expected)
 
 
+def test_the_schedule_decides_however_few_or_many_matches_a_name_has(spark):
+    fixtures = [
+        *weekly("Corby Town", range(200)),
+        *weekly("Colby Town", range(2), League="Second"),
+        *weekly("Croby Town", [300]),
+        *weekly("Ashby Athletic", range(0, 21, 2)),
+        *weekly("Ashby Atletic", range(1, 21, 2)),
+    ]
+    matches = frame(spark, [match(number, None, None) | fixture for number, fixture in enumerate(fixtures)])
+    typos = club_identities(matches).where("Link = 'typo'").select("Team", "ClubName")
+    assert_rows(typos, [("Croby Town", "Corby Town"), ("Ashby Atletic", "Ashby Athletic")])
+
+
+def test_clubs_of_the_fixture_lists_hardly_ever_meet_themselves(spark, small_dir):
+    identities = queries.local_club_identities(spark, small_dir).collect()
+    clubs, rows = {row.Team: row.ClubID for row in identities}, stored_rows(small_dir, FIXTURES)
+    assert set(clubs) == {row[side] for row in rows for side in ("HomeTeam", "AwayTeam")} - {None}
+    assert any(row.Link == "typo" for row in identities)
+    named = [row for row in rows if row["HomeTeam"] and row["AwayTeam"] and row["HomeTeam"] != row["AwayTeam"]]
+    assert sum(clubs[row["HomeTeam"]] == clubs[row["AwayTeam"]] for row in named) <= len(named) / 500
+
+
 def test_errors_typed_into_the_sample_data_are_traced_back(spark, sample_dir):
     rows = list({row["MatchID"]: row for row in stored_rows(sample_dir)}.values())
     no_updates = frame(spark, [], UPDATE_SCHEMA)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def one_edit_pairs(names: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
+def one_edit_pairs(names: DataFrame, name: str, within: Sequence[str] = (), swaps: bool = False) -> DataFrame:
     """All pairs of rows that agree on `within` and whose `name` is at edit distance exactly 1.
 
     `names` has one row per `within` and name. The result has `within` and the two rows as the structs
-    `A` and `B`, with A's name first in code point order.
+    `A` and `B`, with A's name first in code point order. With `swaps`, exchanging two neighbouring
+    characters counts as one edit too.
 
     Each name is filed under every pattern it makes with one wildcard, either in place of a character or
     between two. Names share a pattern exactly if they are one edit apart, so the join misses no pair and
@@ -19,12 +20,20 @@ def one_edit_pairs(names: DataFrame, name: str, within: Sequence[str] = ()) -> D
     length = f"char_length({name})"
     replaced = f"transform(sequence(0, {length}), at -> xxhash64(at, left({name}, at) || substr({name}, at + 2)))"
     inserted = f"transform(sequence(0, {length}), at -> xxhash64(at, {name}))"
-    filed = names.selectExpr(*within, "struct(*) AS A", f"explode(array_union({replaced}, {inserted})) AS Pattern")
+    patterns = f"array_union({replaced}, {inserted})"
     first, second = F.col(f"A.{name}"), F.col(f"B.{name}")
+    one_edit = F.levenshtein(first, second, 1) == 1
+    if swaps:
+        pair = f"sort_array(array(substr({name}, at + 1, 1), substr({name}, at + 2, 1)))"
+        unordered = f"xxhash64(-1 - at, left({name}, at), {pair}, substr({name}, at + 3))"
+        patterns = f"array_union({patterns}, transform(sequence(0, {length}), at -> {unordered}))"
+        same_letters = F.sort_array(F.split(first, "")) == F.sort_array(F.split(second, ""))
+        one_edit |= (F.levenshtein(first, second, 2) == 2) & same_letters
+    filed = names.selectExpr(*within, "struct(*) AS A", f"explode({patterns}) AS Pattern")
     return (
         filed.hint("merge")
         .join(filed.withColumnRenamed("A", "B"), [*within, "Pattern"])
-        .where((first < second) & (F.levenshtein(first, second, 1) == 1))
+        .where((first < second) & one_edit)
         .drop("Pattern")
         .distinct()
     )

@@ -1,9 +1,9 @@
 """One identity for all spellings of a club.
 
-Spellings that differ only in case, spaces, accents or punctuation are the same club. A name that is one
-letter off a far more common name is either a typing error or another club, and the schedule decides: a
-typing error turns up where the club plays, on days when the club has no other match, and never as the
-opponent of a club that it resembles.
+Spellings that differ only in case, spaces, accents or punctuation are the same club. A name that is one letter or
+one swap off a more common name is either a typing error or another club, and the schedule decides: a typing error
+turns up where the club plays, on days when the club has no other match, and never as the opponent of a club that it
+resembles. Every match adds its evidence to one score, however many or few matches the name has.
 """
 
 from pyspark.sql import DataFrame
@@ -17,23 +17,25 @@ from touchline.operators.skew import join_lookup
 from touchline.operators.totals import Outcomes, added_up, team_totals
 from touchline.sources.storage import checkpoint
 
-# A club's name is used at least this many times as often as any typing error of it.
-MIN_USE_RATIO = 4
-# A name in no more matches than this is too rare to be a club, wherever and whenever it turns up.
-STRAY_MATCHES = 2
+# The score is the log-odds that a name is a typing error. It starts at the first of these, plus the logarithm of how
+# many times more often the club's name is used. Beyond the second, that ratio says nothing more.
+_RESEMBLANCE = 1.0
+_TELLING_USE_RATIO = 20
+# What one match adds: in a league season of the club, outside of them, and on a day when the club has another match.
+_FITS, _ELSEWHERE, _CLASHES = 1.0, -2.1, -2.5
 
 _SCHEDULE = ("MatchID", "League", "Season", "Date", "Team", "Opponent")
 _CLUB_SEASON = ["Club", "League", "Season"]
 
 
-def club_identities(matches: DataFrame, updates: DataFrame) -> DataFrame:
+def club_identities(matches: DataFrame, updates: DataFrame | None = None) -> DataFrame:
     """One row per spelling (Team) in the matches or any update, with its club and its number of Appearances.
 
     ClubID is the club's name in normal form and ClubName its most used spelling. `Link` says how the
     spelling relates to that: it is the `preferred` one, a `variant` of it, or a `typo`. An update only
     adds to the Appearances if it changes who played, when or in which league.
     """
-    all_versions = matches.unionByName(updates, allowMissingColumns=True)
+    all_versions = matches if updates is None else matches.unionByName(updates, allowMissingColumns=True)
     fixtures = checkpoint(distinct_matches(all_versions, *match_columns_behind(*_SCHEDULE)))
     sides = having(appearances(fixtures, *_SCHEDULE), "Team")
     uses = sides.groupBy("Team").agg(F.count("*").alias("Appearances"))
@@ -52,13 +54,12 @@ def _typing_errors(sides: DataFrame, spellings: DataFrame) -> DataFrame:
     """(Name, Club) for the normalised names that are misspellings of another."""
     names = spellings.groupBy("Name").agg(F.sum("Appearances").alias("Uses"))
     suspects = checkpoint(
-        one_edit_pairs(names, "Name")
+        one_edit_pairs(names.where("Name != ''"), "Name", swaps=True)
         .selectExpr("if(A.Uses < B.Uses, A, B) AS Rare", "if(A.Uses < B.Uses, B, A) AS Common")
-        .where(f"Common.Uses >= {MIN_USE_RATIO} * Rare.Uses AND Rare.Name != '' AND Common.Name != ''")
-        .selectExpr("Rare.Name AS Name", "Common.Name AS Club", "Common.Uses AS ClubUses")
+        .selectExpr("Rare.Name AS Name", "Common.Name AS Club", "Common.Uses / Rare.Uses AS UseRatio")
     )
-    believable = F.expr(f"Uses <= {STRAY_MATCHES} OR (2 * Fits >= Uses AND 2 * Clashes <= Uses)")
-    merit = F.when(believable, F.struct("Fits", -F.col("Clashes"), "ClubUses", "Club"))
+    score = _RESEMBLANCE + F.log(F.least("UseRatio", F.lit(_TELLING_USE_RATIO))) + F.col("Evidence")
+    merit = F.when(score > 0, F.struct(score, "UseRatio", "Club"))
     verdicts = (
         _schedule_evidence(sides, spellings, suspects)
         .groupBy("Name")
@@ -68,37 +69,35 @@ def _typing_errors(sides: DataFrame, spellings: DataFrame) -> DataFrame:
 
 
 def _schedule_evidence(sides: DataFrame, spellings: DataFrame, suspects: DataFrame) -> DataFrame:
-    """How the matches of each suspect name sit in the schedule of each Club that it resembles.
+    """The `Evidence` of each suspect name's matches for each Club that it resembles, and its `Meetings` with it.
 
-    Of its Uses, `Fits` are in a league season of the club, `Clashes` on a day when the club had another
-    match there, and `Meetings` against the club itself. A club with several matches on one day is a stock
+    A clash counts in whichever league the club's own match is. A club with several matches on one day is a stock
     name for scratch sides, and one more match is no clash.
     """
-    suspect_spellings = spellings.join(suspects, "Name", "left_semi").select("Team", "Name")
+    suspect_spellings = checkpoint(spellings.join(suspects, "Name", "left_semi").select("Team", "Name"))
     cases = checkpoint(join_lookup(sides, suspect_spellings, ["Team"]).join(suspects, "Name"))
 
-    in_question = cases.select(_CLUB_SEASON).distinct().join(spellings.selectExpr("Name AS Club", "Team"), "Club")
-    club_days = checkpoint(
-        join_lookup(sides, in_question, ["Team", "League", "Season"])
-        .groupBy(*_CLUB_SEASON, "Date")
-        .agg(F.when(F.min("MatchID") == F.max("MatchID"), F.min("MatchID")).alias("OnlyMatchID"))
-    )
-    club_seasons = club_days.select(*_CLUB_SEASON, F.lit(True).alias("Fit")).distinct()
+    club_spellings = checkpoint(spellings.selectExpr("Team", "Name AS Club").join(suspects, "Club", "left_semi"))
+    club_sides = join_lookup(sides, club_spellings, ["Team"])
+    club_seasons = checkpoint(club_sides.select(*_CLUB_SEASON, F.lit(True).alias("Fit")).distinct())
+    only_match = F.when(F.min("MatchID") == F.max("MatchID"), F.min("MatchID")).alias("OnlyMatchID")
+    club_days = checkpoint(club_sides.groupBy("Club", "Date").agg(only_match).where("OnlyMatchID IS NOT NULL"))
+
+    clashes = F.col("OnlyMatchID") != F.col("MatchID")
+    placed = F.col("League").isNotNull() & F.col("Season").isNotNull()
+    evidence = F.when(clashes, _CLASHES).when(F.col("Fit"), _FITS).when(placed, _ELSEWHERE).otherwise(0)
     return (
-        cases.join(club_seasons, _CLUB_SEASON, "left")
-        .join(club_days, [*_CLUB_SEASON, "Date"], "left")
+        join_lookup(join_lookup(cases, club_seasons, _CLUB_SEASON, "left"), club_days, ["Club", "Date"], "left")
         .groupBy(*suspects.columns)
         .agg(
-            F.count("*").alias("Uses"),
-            F.count("Fit").alias("Fits"),
-            F.count_if(F.col("OnlyMatchID") != F.col("MatchID")).alias("Clashes"),
+            F.sum(evidence.cast("decimal(3, 1)")).alias("Evidence"),
             F.count_if(folded_name("Opponent") == F.col("Club")).alias("Meetings"),
         )
     )
 
 
 def _to_end_of_chains(typos: DataFrame) -> DataFrame:
-    """Point a misspelling of a misspelling at the club itself. Uses grow along a chain, so it is short and ends."""
+    """Point a misspelling of a misspelling at the club itself. Uses never fall along a chain, and it ends."""
     while True:
         followed = typos.join(typos.toDF("Club", "Further"), "Club", "left")
         if followed.where("Further IS NOT NULL").isEmpty():

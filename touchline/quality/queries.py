@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.transform import publish_season_stats
 from touchline.quality import coverage, downloads, duplicates, identity, names, reconciliation, rules
-from touchline.sources.tables import read_downloads, read_matches, read_updates
+from touchline.sources.tables import read_downloads, read_fixtures, read_matches, read_updates
 from touchline.sources.warehouse import Warehouse
 
 
@@ -68,6 +68,11 @@ def club_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.club_identities(read_matches(spark, data_dir), read_updates(spark, data_dir))
 
 
+def local_club_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The club behind every spelling in the district leagues' fixture lists, where look-alike clubs are common."""
+    return identity.club_identities(read_fixtures(spark, data_dir).withColumnRenamed("FixtureID", "MatchID"))
+
+
 def club_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season statistics with all spellings of a club totalled together, and wins seen from its own side."""
     matches = read_matches(spark, data_dir)
