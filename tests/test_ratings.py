@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, frame, match, played, stored_rows
+from tests.support import assert_matches_sql, assert_rows, frame, match, physical_plan, played, stored_rows
 from touchline.operators.groups import TASK_ROWS
-from touchline.ratings import expected_sql, queries
+from touchline.ratings import elo, expected_sql, queries
 from touchline.ratings.elo import elo_ratings
 from touchline.ratings.strength import attack_and_defence, colley_ratings, linked_teams, win_graph_rank
 from touchline.schema import GOAL_COLUMNS
@@ -117,3 +117,26 @@ def test_ratings_converge_when_the_same_teams_meet_over_and_over(spark, rate, pl
     scores = Counter({("A", "B", 3, 0): 3_000, ("B", "A", 1, 1): 2_000, ("C", "D", 0, 9): 800, ("B", "C", 0, 0): 1})
     rows = [match(number, *score) for number, score in enumerate(scores.elements())]
     assert_rows(rate(frame(spark, rows), task_rows), plain(rows), tolerance=1e-7)
+
+
+@pytest.mark.parametrize(("passes_to_forget", "replayed"), [(16, [[1], [2], [3], []]), (0, [[1, 2, 3], [2, 3], [3], []])])
+def test_later_elo_passes_shuffle_no_match_and_skip_settled_segments(spark, monkeypatch, passes_to_forget, replayed):
+    due, plans, due_segments, with_jumps = [], [], elo._due_segments, elo._with_jumps
+
+    def noting_segments(*arguments, **options):
+        due.append(sorted(due_segments(*arguments, **options)))
+        return due[-1]
+
+    def noting_plans(replays):
+        plans.append(physical_plan(replays))
+        return with_jumps(replays)
+
+    monkeypatch.setattr(elo, "_PASSES_TO_FORGET", passes_to_forget)
+    monkeypatch.setattr(elo, "_due_segments", noting_segments)
+    monkeypatch.setattr(elo, "_with_jumps", noting_plans)
+    rows = [match(number, "ABC"[number % 3], "DE"[number % 2], number % 5, number % 7) for number in range(80)]
+
+    assert_rows(elo_ratings(frame(spark, rows), task_rows=20), replayed_elo(rows))
+    assert due == replayed
+    shuffles = [step for plan in plans for step in plan.split("\n\n") if ") Exchange\n" in step]
+    assert shuffles and not any("HomeScore" in step for step in shuffles)

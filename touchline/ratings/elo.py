@@ -4,11 +4,13 @@ A league that fits in a task is replayed there, all such leagues side by side. A
 into segments that are all replayed at once, each from a guess of its teams' opening ratings. The guesses
 are then corrected from the segments before, until every segment opens where the last one closed.
 
-Each pass settles at least one more segment, so the result is that of a replay in one go. Since a rating
-forgets its past by a few percent with every match, the errors of the guesses also die out by themselves,
-and a history of thousands of segments needs far fewer passes than it has segments.
+The matches are shuffled into their segments once; after that only opening ratings move, and only segments whose
+openings have changed are replayed. Each pass settles at least one more segment, so the result is that of a replay in
+one go. Since a rating forgets its past by a few percent with every match, the errors of the guesses also die out by
+themselves, and a history of thousands of segments needs far fewer passes than it has segments.
 """
 
+import logging
 import math
 
 import pandas as pd
@@ -19,10 +21,13 @@ from touchline.operators.groups import TASK_ROWS, GroupSizes, cogrouped, send_to
 from touchline.operators.matches import having, played_matches
 from touchline.operators.ordered import SEGMENT, in_segments
 from touchline.schema import AWAY, GOAL_COLUMNS, HOME
-from touchline.sources.storage import checkpoint
+from touchline.session import SHUFFLE_PARTITIONS, temporary_settings
+from touchline.sources.storage import checkpoint, stored
 
 send_to_tasks_by_value(__name__)
 
+log = logging.getLogger(__name__)
+
 OPENING_RATING = 1500.0
 # The most points that change hands in a match, and the lead in points that makes a team a 10 to 1 favourite.
 K_FACTOR = 20.0
@@ -30,6 +35,8 @@ RATING_SCALE = 400.0
 
 # Segments fit together when no team's rating jumps by more than this between two of them.
 _SEAM_TOLERANCE = 1e-9
+# Errors take about so many passes to die out. With no more segments than that, replaying ahead gains nothing.
+_PASSES_TO_FORGET = 16
 
 _MATCH_ORDER = ["Date", "MatchID"]
 _REPLAY_SCHEMA = (
@@ -95,12 +102,25 @@ def _replay_in_segments(results: DataFrame, segments: int) -> DataFrame:
     def replay_from(segment: pd.DataFrame, openings: pd.DataFrame) -> pd.DataFrame:
         return _replay(segment, dict(zip(openings["Team"], openings["Opening"])))
 
+    # Without adaptive execution a checkpoint remembers its partitioning, so no pass shuffles the matches again.
+    fixed_partitions = {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: segments}
     results = in_segments(results, ["League", *_MATCH_ORDER], segments)
-    by_segment = results.groupBy("League", SEGMENT)
-    replays = _with_jumps(by_segment.applyInPandas(lambda segment: _replay(segment, {}), _REPLAY_SCHEMA))
-    while not replays.where(F.abs("Jump") > _SEAM_TOLERANCE).isEmpty():
-        with_openings = cogrouped(results, _corrected_openings(replays), "League", SEGMENT)
-        replays = _with_jumps(with_openings.applyInPandas(replay_from, _REPLAY_SCHEMA))
+    with temporary_settings(results.sparkSession, fixed_partitions):
+        results = checkpoint(results.repartition("League", SEGMENT).sortWithinPartitions("League", SEGMENT))
+        by_segment = results.groupBy("League", SEGMENT)
+        replays = _with_jumps(by_segment.applyInPandas(lambda segment: _replay(segment, {}), _REPLAY_SCHEMA))
+        for done in range(1, segments + 2):
+            openings = _corrected_openings(replays)
+            due = _due_segments(openings, ahead=segments > _PASSES_TO_FORGET)
+            log.info("After pass %d, %d of %d segments are to be replayed", done, len(due), segments)
+            if not due:
+                break
+            is_due = F.col(SEGMENT).isin(due)
+            with_openings = cogrouped(results.where(is_due), openings.where(is_due), "League", SEGMENT)
+            replayed = with_openings.applyInPandas(replay_from, _REPLAY_SCHEMA)
+            replays = _with_jumps(replays.where(~is_due).drop("Jump").unionByName(replayed))
+        else:
+            raise ArithmeticError(f"The ratings of {segments} segments did not settle in {segments + 1} passes.")
     return replays.groupBy("League", "Team").agg(
         F.sum("Played").alias("Played"),
         F.max_by("Rating", SEGMENT).alias("Rating"),
@@ -108,10 +128,18 @@ def _replay_in_segments(results: DataFrame, segments: int) -> DataFrame:
     )
 
 
+def _due_segments(openings: DataFrame, ahead: bool) -> list[int]:
+    """The segments in which an opening has changed: all of them, or else just the earliest of each league."""
+    changed = openings.where("Correction != 0")
+    due = changed if ahead else changed.groupBy("League").agg(F.min(SEGMENT).alias(SEGMENT))
+    return [segment for (segment,) in due.select(SEGMENT).distinct().collect()]
+
+
 def _with_jumps(replays: DataFrame) -> DataFrame:
     """Add `Jump`: the rating with which the team closed its previous segment, minus the one assumed here."""
     career = Window.partitionBy("League", "Team").orderBy(SEGMENT)
-    return checkpoint(replays.withColumn("Jump", F.lag("Rating", 1, OPENING_RATING).over(career) - F.col("Opening")))
+    jump = F.lag("Rating", 1, OPENING_RATING).over(career) - F.col("Opening")
+    return stored(replays.withColumn("Jump", F.when(F.abs(jump) > _SEAM_TOLERANCE, jump).otherwise(0.0)))
 
 
 def _corrected_openings(replays: DataFrame) -> DataFrame:
@@ -122,6 +150,6 @@ def _corrected_openings(replays: DataFrame) -> DataFrame:
     era_length = 100
     era = Window.partitionBy("League", "Team", "Era").orderBy(SEGMENT)
     correction = F.sum(F.col("Jump") * F.col("Recency")).over(era) / F.col("Recency")
-    return replays.withColumns(
-        {"Era": F.floor(forgotten / era_length), "Recency": F.exp(forgotten % era_length)}
-    ).select("League", SEGMENT, "Team", (F.col("Opening") + correction).alias("Opening"))
+    in_eras = replays.withColumns({"Era": F.floor(forgotten / era_length), "Recency": F.exp(forgotten % era_length)})
+    corrected = in_eras.withColumn("Correction", correction)
+    return corrected.selectExpr("League", SEGMENT, "Team", "Correction", "Opening + Correction AS Opening")
