@@ -12,7 +12,7 @@ from touchline.schema import SIDES, STATISTICS
 
 
 def assert_counts_are_close(result, rows):
-    groups = defaultdict(list)
+    groups = defaultdict(list, {("all", None): []})
     for row in rows:
         for key in (("season", row["Season"]), ("league", row["League"]), ("all", None)):
             groups[key].append((row["HomeTeam"], row["AwayTeam"]))

@@ -40,7 +40,10 @@ def distinct_counts(matches: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("Fixtures")).alias("FixtureCount"),
     )
     label = F.coalesce("Season", "League").alias("Label")
-    return merged.select("Grain", label, "RowCount", "TeamCount", "FixtureCount")
+    counts = merged.select("Grain", label, "RowCount", "TeamCount", "FixtureCount")
+    # Grouping sets give no row at all for an empty table.
+    whole_table = matches.sparkSession.range(1).select(F.lit("all").alias("Grain"))
+    return counts.join(whole_table, "Grain", "full").fillna(0)
 
 
 def statistic_quantiles(matches: DataFrame) -> DataFrame:
