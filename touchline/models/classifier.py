@@ -23,18 +23,15 @@ def fit_class_chances(
     label: str,
     classes: Sequence[str],
 ) -> dict[str, Column]:
-    """The chance of each class by multinomial logistic regression. Even chances if there are no training rows.
-
-    Equal training rows are counted first, so the optimiser's passes see each of them once, with a weight.
-    """
+    """The chance of each class by multinomial logistic regression. Even chances if there are no training rows."""
     if training.isEmpty():
         return dict.fromkeys(classes, F.lit(1 / len(classes)))
     number = F.array_position(F.lit(list(classes)), F.col(label)) - 1
-    counted = training.groupBy(*features, number.cast("double").alias("label")).count()
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(counted)
+    labelled = training.select(*features, number.cast("double").alias("label"))
+    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
     # Declaring the classes keeps one in the model even if no training row has it.
     examples = examples.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(classes)}})
-    model = LogisticRegression(family="multinomial", regParam=_RIDGE, tol=1e-4, weightCol="count").fit(examples)
+    model = LogisticRegression(family="multinomial", regParam=_RIDGE, tol=1e-4).fit(examples)
 
     rows = zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray().clip(-100, 100))
     scores = [linear_combination(features, coefficients, constant) for coefficients, constant in rows]

@@ -63,9 +63,6 @@ def forecast_results(matches: DataFrame, cutoff: date = FORECAST_FROM) -> DataFr
     """The chances of a home win, a draw and an away win, learned from the expected goals, next to the Outcome."""
     rows = _with_predicted_goals(matches, cutoff).withColumn("Outcome", result_by_goals("HomeGoals", "AwayGoals"))
     names = {HOME_WIN: "HomeChance", DRAW: "DrawChance", AWAY_WIN: "AwayChance"}
-    # To a hundredth of a goal, any number of matches comes down to a small table of different cases.
-    rounded = {name: F.rint(100 * F.col(name)) / 100 for name in _PREDICTIONS.values()}
-    training = rows.where(F.col("Date") < cutoff).withColumns(rounded)
-    chances = fit_class_chances(training, list(rounded), "Outcome", list(names))
+    chances = fit_class_chances(rows.where(F.col("Date") < cutoff), list(_PREDICTIONS.values()), "Outcome", list(names))
     forecasts = rows.where(F.col("Date") >= cutoff)
     return forecasts.select("MatchID", *[chances[code].alias(name) for code, name in names.items()], "Outcome")
