@@ -1,13 +1,17 @@
 """Corners of the odds reports that the sample data doesn't reach."""
 
+import math
+from collections import Counter
 from datetime import date
 from decimal import Decimal, localcontext
+from itertools import product
 
 import pytest
 
 from tests.support import assert_rows, frame, match, tuples
 from touchline.betting.accuracy import flat_stake_returns
 from touchline.betting.prices import implied_goals
+from touchline.betting.replays import finishing_chances
 
 
 def test_implied_goals_solve_their_equation_for_extreme_prices(spark):
@@ -27,6 +31,31 @@ def test_implied_goals_solve_their_equation_for_extreme_prices(spark):
             assert float(chance / (1 - chance)) == pytest.approx(over / under, rel=1e-8, abs=0)
 
 
+def test_replayed_chances_are_close_to_those_of_all_possible_seasons(spark):
+    priced = {("A", "B"): (1.5, 4.0, 6.0), ("B", "C"): (2.5, 3.0, 2.8), ("C", "A"): (5.0, 3.5, 1.7)}
+    columns = ("B365HomeTeam", "B365Draw", "B365AwayTeam")
+    rows = [match(-at, *pair, 0, 9, **dict(zip(columns, prices))) for at, (pair, prices) in enumerate(priced.items())]
+    rows += [rows[0], match(5, "B", "A", 1, 0, B365HomeTeam=1.0), match(6, "A", "C"), match(7, "X", "Y", 2, 2, League="")]
+
+    first, last = Counter(), Counter()
+    for results in product(range(3), repeat=len(priced)):
+        points, chance = Counter(A=0, B=3, C=0), 1.0
+        for ((home, away), prices), result in zip(priced.items(), results):
+            points.update({home: (3, 1, 0)[result], away: (0, 1, 3)[result]})
+            chance *= 1 / prices[result] / sum(1 / price for price in prices)
+        for chances, extreme in ((first, max), (last, min)):
+            level = [team for team in points if points[team] == extreme(points.values())]
+            chances.update(dict.fromkeys(level, chance / len(level)))
+
+    found = {row.Team: row for row in finishing_chances(frame(spark, rows)).collect()}
+    assert [found[team][3:] for team in "XY"] == [(1, 0, 0.5, 0.5)] * 2
+    assert [found[team][3:5] for team in "ABC"] == [(3, 2), (3, 2), (2, 2)]
+    for name, exact in (("FirstChance", first), ("LastChance", last)):
+        assert sum(found[team][name] for team in "ABC") == pytest.approx(1)
+        for team, chance in exact.items():
+            assert found[team][name] == pytest.approx(chance, abs=0.1 * math.sqrt(chance * (1 - chance)))
+
+
 def test_payouts_go_up_from_half_a_cent_and_drawdown_counts_from_zero(spark):
     bets = [(0, 2.0), (1, 1.005), (1, 3.125), (0, 2.0)]
     rows = [

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.betting import accuracy, prices
+from touchline.betting import accuracy, prices, replays
 from touchline.sources.tables import read_matches
 
 
@@ -41,6 +41,11 @@ def expected_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.expected_points(read_matches(spark, data_dir))
 
 
+def season_replay_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chances of finishing first and last if its season were replayed from the bookmaker's prices."""
+    return replays.finishing_chances(read_matches(spark, data_dir))
+
+
 def biggest_upsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most surprising wins of each league and season."""
     return accuracy.upsets(read_matches(spark, data_dir))
