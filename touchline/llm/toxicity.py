@@ -79,12 +79,14 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The chance from 0 to 1 that a text is toxic."""
-        return text_function(self._score, "double", SLICE_BYTES)(as_unicode(text))
+        # Only these values travel to the tasks. The class would take the training code along.
+        spelling, cues, hazards, base_hazard = self.spelling, self.cues, self.hazards, self.base_hazard
 
-    def _score(self, texts: pa.Array) -> pa.Array:
-        _, owners, found, exposures = _exposures(Tokens.of(texts).restored(self.spelling), self.cues)
-        hazards = self.base_hazard + np.bincount(owners, self.hazards[found] * exposures, len(texts))
-        return pa.array(-np.expm1(-hazards))
+        def chances(texts: pa.Array) -> pa.Array:
+            _, owners, found, exposures = _exposures(Tokens.of(texts).restored(spelling), cues)
+            return pa.array(-np.expm1(-base_hazard - np.bincount(owners, hazards[found] * exposures, len(texts))))
+
+        return text_function(chances, "double", SLICE_BYTES)(as_unicode(text))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
