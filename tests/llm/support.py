@@ -51,7 +51,9 @@ def odd_documents() -> list[Document]:
     ]
 
 
-def documents(spark: SparkSession, rows: Iterable[Document], id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Iterable[Document], id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """The rows as a table in three partitions, with extra columns that the operators must not trip over."""
     schema = pa.schema({id_column: pa.int64(), text: pa.string()})
     table = pa.Table.from_pylist([{id_column: row[0], text: row[1]} for row in rows], schema)
@@ -77,7 +79,8 @@ def sample_documents(data_dir: str) -> list[Document]:
 def held_out_outcomes(result: DataFrame, data_dir: str, label: str) -> Counter:
     """How often each (label, prediction) occurs among the held-out documents."""
     truth = {row["doc_id"]: row[label] for row in stored_rows(data_dir, "labels")}
-    return Counter((truth[row.doc_id], row.predicted) for row in result.collect() if row.held_out and row.doc_id in truth)
+    held_out = result.where("held_out").collect()
+    return Counter((truth[row.doc_id], row.predicted) for row in held_out if row.doc_id in truth)
 
 
 def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

@@ -74,7 +74,8 @@ def test_odd_rows(spark, model):
 def test_no_documents_or_no_labels(spark):
     untrained = QualityModel.fit(documents(spark, []), labels(spark, []))
     assert_rows(score_quality(documents(spark, []), untrained), [])
-    assert_rows(score_quality(documents(spark, [(1, "a\nb"), (2, None)]), untrained).drop("lines"), [(1, 0.5), (2, 0.0)])
+    scored = score_quality(documents(spark, [(1, "a\nb"), (2, None)]), untrained)
+    assert_rows(scored.drop("lines"), [(1, 0.5), (2, 0.0)])
 
 
 def test_held_out_documents_of_the_sample_data(spark, sample_dir):

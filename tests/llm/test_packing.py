@@ -88,7 +88,9 @@ def test_odd_rows_come_back_from_the_sequences(spark):
     for number, length in enumerate(lengths):
         assert sequences[number][length:] == ([] if length.bit_count() == 1 else [7] * (256 - length))
 
-    found = [(row.doc_id, row.start, row.doc_tokens, sequences[row.sequence_id][row.offset :][: row.length]) for row in rows]
+    found = [
+        (row.doc_id, row.start, row.doc_tokens, sequences[row.sequence_id][row.offset :][: row.length]) for row in rows
+    ]
     id_lists = [(doc_id, [*plain_ids(text), 1]) for doc_id, text in odd_documents()]
     expected = [(i, at, len(ids), ids[at : at + 256]) for i, ids in id_lists for at in range(0, len(ids), 256)]
     assert sorted(found, key=repr) == sorted(expected, key=repr)

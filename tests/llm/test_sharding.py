@@ -81,4 +81,5 @@ def test_report_on_sample_data_runs_no_python(spark, sample_dir):
     assert_gapless(rows)
     assert {row.shard for row in rows} == set(range(8))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {8}
-    assert {row.doc_id: row["size"] for row in rows} == {i: len(t.encode()) + 1 for i, t in sample_documents(sample_dir)}
+    sizes = {doc_id: len(text.encode()) + 1 for doc_id, text in sample_documents(sample_dir)}
+    assert {row.doc_id: row["size"] for row in rows} == sizes

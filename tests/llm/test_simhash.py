@@ -24,8 +24,8 @@ def plain_fingerprint(text):
 
 
 def plain_groups(fingerprints):
-    pairs = combinations(fingerprints, 2)
-    return smallest_reachable(fingerprints, [(a, b) for a, b in pairs if (fingerprints[a] ^ fingerprints[b]).bit_count() <= 3])
+    links = [(a, b) for a, b in combinations(fingerprints, 2) if (fingerprints[a] ^ fingerprints[b]).bit_count() <= 3]
+    return smallest_reachable(fingerprints, links)
 
 
 def clustered(count, seed):

@@ -2,7 +2,6 @@
 
 from itertools import product
 
-import numpy as np
 import pytest
 
 from tests.llm.support import documents, held_out_outcomes, labels, odd_documents, prose

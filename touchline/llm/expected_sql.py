@@ -24,7 +24,8 @@ BENCHMARK_CONTAMINATION = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
 item_windows AS (
-    SELECT item_id, unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS gram
+    SELECT item_id,
+           unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS gram
     FROM items WHERE width > 0
 ),
 doc_words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs),

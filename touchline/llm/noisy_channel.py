@@ -8,7 +8,7 @@ with the least sum of those costs and of the character model's surprise. Many la
 import numpy as np
 
 from touchline.llm.arrays import chunks, offsets_of, ranges, starts_run
-from touchline.llm.character_model import BOUNDARY, HISTORY_BITS, SYMBOL_BITS, SYMBOL_MASK, CharacterModel, symbols_of
+from touchline.llm.character_model import BOUNDARY, HISTORY_BITS, SYMBOL_BITS, CharacterModel, symbols_of
 from touchline.llm.texts import Kind, code_points, is_letter, kinds_of
 
 # The letters that digits and signs commonly stand for; a star hides a vowel.
