@@ -35,7 +35,8 @@ def test_replayed_chances_are_close_to_those_of_all_possible_seasons(spark):
     priced = {("A", "B"): (1.5, 4.0, 6.0), ("B", "C"): (2.5, 3.0, 2.8), ("C", "A"): (5.0, 3.5, 1.7)}
     columns = ("B365HomeTeam", "B365Draw", "B365AwayTeam")
     rows = [match(-at, *pair, 0, 9, **dict(zip(columns, prices))) for at, (pair, prices) in enumerate(priced.items())]
-    rows += [rows[0], match(5, "B", "A", 1, 0, B365HomeTeam=1.0), match(6, "A", "C"), match(7, "X", "Y", 2, 2, League="")]
+    rows += [rows[0], match(5, "B", "A", 1, 0, B365HomeTeam=1.0), match(6, "A", "C")]
+    rows.append(match(7, "X", "Y", 2, 2, League=""))
 
     first, last = Counter(), Counter()
     for results in product(range(3), repeat=len(priced)):

@@ -119,7 +119,9 @@ def test_ratings_converge_when_the_same_teams_meet_over_and_over(spark, rate, pl
     assert_rows(rate(frame(spark, rows), task_rows), plain(rows), tolerance=1e-7)
 
 
-@pytest.mark.parametrize(("passes_to_forget", "replayed"), [(16, [[1], [2], [3], []]), (0, [[1, 2, 3], [2, 3], [3], []])])
+@pytest.mark.parametrize(
+    ("passes_to_forget", "replayed"), [(16, [[1], [2], [3], []]), (0, [[1, 2, 3], [2, 3], [3], []])]
+)
 def test_later_elo_passes_shuffle_no_match_and_skip_settled_segments(spark, monkeypatch, passes_to_forget, replayed):
     due, plans, due_segments, with_jumps = [], [], elo._due_segments, elo._with_jumps
 

@@ -77,7 +77,8 @@ def test_a_merge_writes_each_changed_match_once_and_nothing_else(warehouse):
     loaded = data_files(warehouse)
 
     assert_rows(merged(warehouse, UPDATES), CHANGES)
-    written = [row["MatchID"] for file in data_files(warehouse) - loaded for row in pq.ParquetFile(file).read().to_pylist()]
+    new_files = map(pq.ParquetFile, data_files(warehouse) - loaded)
+    written = [row["MatchID"] for file in new_files for row in file.read().to_pylist()]
     assert loaded < data_files(warehouse) and sorted(written) == [2, 3, 4, 5, 6, 99]
 
 

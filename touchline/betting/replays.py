@@ -77,7 +77,8 @@ def _replayed_points(matches: DataFrame, replays: int) -> DataFrame:
 
 def _points_of_runs(sides: pd.DataFrame, replays: int) -> pd.DataFrame:
     """The points in every replay, added up over each run of rows of one team."""
-    draws = np.array([np.random.default_rng(match_id % 2**64).random(replays) for match_id in sides["MatchID"].tolist()])
+    seeds = [match_id % 2**64 for match_id in sides["MatchID"].tolist()]
+    draws = np.array([np.random.default_rng(seed).random(replays) for seed in seeds])
     win, loss, at_home = (sides[name].to_numpy()[:, None] for name in ("Win", "Loss", "AtHome"))
     # Low draws are home wins and high draws away wins, for both teams alike.
     won = np.where(at_home, draws < win, draws >= 1 - win)

@@ -59,9 +59,8 @@ class LandedText:
             F.min_by("RawLine", "RowID").alias("FirstLine"),
         )
         so_far = Window.partitionBy("FileID").orderBy("BlockStart")
-        summaries = blocks.withColumns(
-            {"LinesBefore": F.sum("Lines").over(so_far) - F.col("Lines"), "FirstLine": F.first("FirstLine").over(so_far)}
-        )
+        lines_before = F.sum("Lines").over(so_far) - F.col("Lines")
+        summaries = blocks.withColumns({"LinesBefore": lines_before, "FirstLine": F.first("FirstLine").over(so_far)})
         headers = summaries.withColumn("Header", split_fields(F.col("FirstLine"))).drop("FirstLine")
         self.layouts = checkpoint(with_layout(headers))
 

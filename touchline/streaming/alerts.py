@@ -43,8 +43,8 @@ class ScoreAlerts(SnapshotTable):
             .when(new_result != old_result, "result_changed")
             .when(F.array(*_NEW_GOALS) != F.array(*_OLD_GOALS), "score_changed")
         )
-        compared = join_lookup(new_scores, checkpoint(scores.lookup(new_scores)), ["MatchID"]).withColumn("Alert", alert)
-        raised = compared.where("Alert IS NOT NULL").select(alerts.schema.names)
+        compared = join_lookup(new_scores, checkpoint(scores.lookup(new_scores)), ["MatchID"])
+        raised = compared.withColumn("Alert", alert).where("Alert IS NOT NULL").select(alerts.schema.names)
         self._publish(alerts.appended(first_deliveries(raised, alerts)), scores)
 
     def _load(self, matches: DataFrame) -> None:

@@ -65,8 +65,8 @@ def watch_feed_health(warehouse: Warehouse, updates: DataFrame, name: str = "fee
     view = f"SELECT {', '.join(totals_schema.names)} FROM {{rows}}"
 
     def stored() -> tuple[PartitionedRows, PartitionedRows]:
-        home, notes = warehouse.versions(name), warehouse.notes(name)
-        totals = PartitionedRows(home, totals_schema, "Month", F.trunc("PublishedDay", "month"), notes.get("totals", {}))
+        home, notes, month = warehouse.versions(name), warehouse.notes(name), F.trunc("PublishedDay", "month")
+        totals = PartitionedRows(home, totals_schema, "Month", month, notes.get("totals", {}))
         return totals, by_month_received(home, id_schema, notes.get("counted", {}))
 
     def publish(totals: PartitionedRows, counted: PartitionedRows) -> None:
