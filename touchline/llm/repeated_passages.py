@@ -133,16 +133,10 @@ class _Job:
         counts, offsets = _payload(messages, "counts", np.uint8)
         counts, parts = counts.astype(np.int64), _payload(messages, "parts", np.uint8)[0]
         text, owners = _payload(messages, "contents", np.uint8)[0].tobytes(), _payload(messages, "owners", np.int64)[0]
-        stretches = Stretches(text, self.width, offsets_of(counts + self.width - 1)[:-1], counts, parts, owners)
-
-        first_windows = offsets_of(counts)
-        seen = np.empty(first_windows[-1], bool)
-        by_part = np.argsort(parts, kind="stable")
-        part_offsets = np.append(np.flatnonzero(starts_run(parts[by_part])), len(parts))
-        for some in chunks(offsets_of(counts[by_part] + self.width - 1)[part_offsets], _SORTED_BYTES):
-            chosen = by_part[part_offsets[some.start] : part_offsets[some.stop]]
-            seen[ranges(first_windows[chosen], counts[chosen])] = stretches[chosen].seen_before()
-        return messages.select(["group", "bucket"]).append_column("seen", binary_array(seen, first_windows[offsets]))
+        received = Stretches(text, self.width, offsets_of(counts + self.width - 1)[:-1], counts, parts, owners)
+        stretches, carry_back = received.distinct()
+        seen = binary_array(carry_back(_seen_part_by_part(stretches)), offsets_of(counts)[offsets])
+        return messages.select(["group", "bucket"]).append_column("seen", seen)
 
     def cut_documents(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         group = _Group(docs, self.width)
@@ -224,6 +218,18 @@ def _to_be_sorted(candidates: Stretches, hot_anchors: np.ndarray) -> tuple[Stret
     return replace(pieces, anchors=anchors)[order], carry_back
 
 
+def _seen_part_by_part(stretches: Stretches) -> np.ndarray:
+    """`seen_before` of a bucket's stretches, whose anchors have been reduced to the number of their part."""
+    first_windows = offsets_of(stretches.counts)
+    seen = np.empty(first_windows[-1], bool)
+    by_part = np.argsort(stretches.anchors, kind="stable")
+    part_offsets = np.append(np.flatnonzero(starts_run(stretches.anchors[by_part])), len(by_part))
+    for some in chunks(offsets_of(stretches.counts[by_part] + stretches.width - 1)[part_offsets], _SORTED_BYTES):
+        chosen = by_part[part_offsets[some.start] : part_offsets[some.stop]]
+        seen[ranges(first_windows[chosen], stretches.counts[chosen])] = stretches[chosen].seen_before()
+    return seen
+
+
 def _payload(messages: pa.Table, column: str, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in a binary column, and the offsets of each message's share."""
     data, offsets = flat_bytes(messages[column].combine_chunks())
