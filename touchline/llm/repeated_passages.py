@@ -20,6 +20,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,8 +122,10 @@ class _Job:
         asked, _ = _to_be_sorted(*_Group(docs, self.width).candidates(_answer(answers, "news", np.uint8)))
         address, offsets = self._addresses(docs, asked.anchors)
         contents, content_offsets = flat_bytes(asked.contents())
+        shares = binary_array(contents, content_offsets[offsets]).to_pylist()
         payload = {
-            "contents": binary_array(contents, content_offsets[offsets]),
+            # The shuffle's own compression only finds repeats, of which these scraps of text have few.
+            "contents": pa.array(map(zstandard.ZstdCompressor(level=1).compress, shares), pa.binary()),
             "counts": binary_array(asked.counts.astype(np.uint8), offsets),
             "parts": binary_array((asked.anchors % _PARTS_PER_BUCKET).astype(np.uint8), offsets),
             "owners": binary_array(asked.owners, offsets),
@@ -132,7 +135,8 @@ class _Job:
     def sort_suffixes(self, messages: pa.Table) -> pa.Table:
         counts, offsets = _payload(messages, "counts", np.uint8)
         counts, parts = counts.astype(np.int64), _payload(messages, "parts", np.uint8)[0]
-        text, owners = _payload(messages, "contents", np.uint8)[0].tobytes(), _payload(messages, "owners", np.int64)[0]
+        text = b"".join(map(zstandard.ZstdDecompressor().decompress, messages["contents"].to_pylist()))
+        owners, _ = _payload(messages, "owners", np.int64)
         received = Stretches(text, self.width, offsets_of(counts + self.width - 1)[:-1], counts, parts, owners)
         stretches, carry_back = received.distinct()
         seen = binary_array(carry_back(_seen_part_by_part(stretches)), offsets_of(counts)[offsets])
