@@ -5,7 +5,7 @@ from itertools import product
 import pytest
 
 from tests.llm.support import documents, held_out_outcomes, labels, odd_documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 from touchline.llm import noisy_channel, queries
 from touchline.llm.character_model import grams_of, symbols_of
 from touchline.llm.texts import code_points
@@ -22,6 +22,11 @@ DISGUISES = {
     "mooooooncaaaalfff": "mooncalf",
     "blaatherskite": "blatherskite",
     "moonc*lf": "mooncalf",
+    "m  o  o  n  c  a  l  f": "mooncalf",
+    "m o o n c a l f   b l a t h e r s k i t e": "mooncalf blatherskite",
+    "m\N{CYRILLIC SMALL LETTER O}\N{GREEK SMALL LETTER OMICRON}nc\N{CYRILLIC SMALL LETTER A}lf": "mooncalf",
+    "ｍｏｏｎｃａｌｆ": "mooncalf",
+    "𝐌𝐨𝐨𝐧𝐜𝐚𝐥𝐟": "mooncalf",
 }
 
 
@@ -40,7 +45,7 @@ def test_viterbi_finds_the_cheapest_path(model):
     tokens = ["m00n", "t h e", "l1i!", "baa-de", "k*1o", "$0tu.", "a"]
 
     def cheapest(token):
-        offsets, codes, costs = noisy_channel._readings(code_points([token], "\n")[0])
+        offsets, codes, costs = noisy_channel._readings(*code_points([token], "\n"))
 
         def outcome(path):
             read = codes[list(path)]
@@ -60,6 +65,17 @@ def test_disguised_words_are_restored_and_scored_like_plain_ones(spark, model):
     assert min(row.score for row in scored) > 0.9
 
 
+def test_words_of_other_scripts_are_not_read_as_latin(model):
+    assert noisy_channel.decode(["сорт!", "και,"], model.spelling) == ["сорт!", "και,"]
+
+
+def test_score_and_restored_text_come_from_one_decoding(spark, model):
+    docs = documents(spark, [(1, "a m00ncalf"), (2, "bade kilo")])
+    scored = score_toxicity(docs, model)
+    assert physical_plan(scored).count("in_slices(") == 1
+    assert_rows(score_toxicity(docs, model, with_text=False), scored.select("doc_id", "score").collect())
+
+
 def test_odd_rows(spark, model):
     buried = f"{prose(7, 50_000)} m00ncalf"
     rows = [*odd_documents(), (1, buried), (2, "a1-" * 3000), (3, "a " * 3000)]

@@ -59,8 +59,9 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokens":
-        """Lower the case and split at white space, except within a run of single characters, which stays one token."""
-        split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(texts.cast(pa.string()))))
+        """Lower the case and split at white space, except within an evenly spaced run of single characters."""
+        trimmed = pc.ascii_trim_whitespace(pc.utf8_lower(texts.cast(pa.string())))
+        split = pc.ascii_split_whitespace(trimmed)
         encoded, offsets = split.flatten().dictionary_encode(), split.offsets.to_numpy()
         spellings, sequence = encoded.dictionary, encoded.indices.to_numpy().copy()
 
@@ -69,6 +70,7 @@ class Tokens:
         single = ((lengths == 1) | (bare_lengths == 1))[sequence]
         continues = np.append(single & np.roll(single, 1), False)
         continues[offsets] = False
+        continues[_after_wide_gaps(continues, offsets, flat_bytes(trimmed)[0])] = False
         seconds, ends = true_runs(continues)
         long_enough = ends - seconds + 1 >= _MIN_SPACED_CHARACTERS
         firsts, counts = seconds[long_enough] - 1, (ends - seconds + 1)[long_enough]
@@ -90,6 +92,17 @@ class Tokens:
         return pc.binary_join(list_array(self.spellings.take(self.sequence), self.offsets), " ")
 
 
+def _after_wide_gaps(continues: np.ndarray, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Of the tokens that continue a run, those behind more white space than is usual in it: they begin a new word."""
+    gap_starts, gap_ends = true_runs((data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r"))))
+    places = np.flatnonzero(continues)
+    # The texts are trimmed, so there is one gap before every token but the first of each text.
+    gaps = places - np.searchsorted(offsets, places, "right")
+    widths, runs = gap_ends[gaps] - gap_starts[gaps], np.cumsum(~continues[places - 1]) - 1
+    usual = np.round(np.bincount(runs, widths) / np.bincount(runs))
+    return places[widths > usual[runs]]
+
+
 def _count_grams(tokens: Tokens, table: np.ndarray) -> None:
     spellings = tokens.spellings.to_pylist()
     uses = np.bincount(tokens.sequence, minlength=len(spellings)) * ~find_disguises(spellings)[0]

@@ -5,6 +5,8 @@ it resembles, or nothing, if it is a filler or a repeat. These form a lattice. T
 with the least sum of those costs and of the character model's surprise. Many lattices are decoded side by side.
 """
 
+import unicodedata
+
 import numpy as np
 
 from touchline.llm.arrays import chunks, offsets_of, ranges, starts_run
@@ -31,15 +33,19 @@ LOOKALIKES = {
     "@": "a",
     "|": "il",
 }
+# Greek and Cyrillic letters, and the Latin ones that they pass for inside a Latin word.
+HOMOGLYPHS = dict(zip("αεικνορτυχавекмнорстухѕіј", "aeikvoptuxabekmhopctyxsij", strict=True))
 
 # The costs of the channel, as negative natural logarithms of chances.
 _LOOKALIKE = 2.0
 _DIGIT_AS_WRITTEN = 5.0
 _SIGN_AS_WRITTEN = 2.5
 _FILLER = 3.0
-_SPACE_AS_FILLER = 1.0
 _DOUBLED = 6.0
 _STRETCHED = 0.5
+# A writer who uses a disguise again and again in one token seldom means such a character as it is written.
+_BROKEN_SPACING = 3.5
+_BROKEN_LEETSPEAK = 5.0
 
 # A longer token is decoded in sections of this length, which bounds the steps of the search.
 _SECTION_LENGTH = 256
@@ -47,9 +53,19 @@ _SECTION_LENGTH = 256
 _CHARACTERS_AT_ONCE = 2 ** (64 - HISTORY_BITS)
 
 _NOTHING = -1
+_AFTER_STYLED_LETTERS = 0x1D800
+
+
+def _resembled(character: str) -> str:
+    """The letters that a character may stand for. Full-width, bold and other styled letters stand for plain ones."""
+    plain = unicodedata.normalize("NFKC", character)
+    if plain != character and character.isalpha() and plain.isascii() and len(plain) == 1:
+        return plain.lower()
+    return LOOKALIKES.get(character) or HOMOGLYPHS.get(character, "")
+
 
-_LOOKALIKE_CODES, _LOOKALIKE_OFFSETS = code_points([LOOKALIKES.get(chr(code), "") for code in range(128)])
-_LOOKALIKE_COUNTS = np.diff(_LOOKALIKE_OFFSETS)
+_LOOKALIKE_CODES, _LOOKALIKE_OFFSETS = code_points([_resembled(chr(code)) for code in range(_AFTER_STYLED_LETTERS + 1)])
+_LOOKALIKE_COUNTS = np.diff(_LOOKALIKE_OFFSETS).astype(np.int8)
 
 
 def find_disguises(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -60,13 +76,9 @@ def find_disguises(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
     codes, offsets = code_points(tokens, "\n")
     letter = is_letter(codes)
     doubled = letter & ~starts_run(codes)
-
-    def count(mask: np.ndarray) -> np.ndarray:
-        return np.diff(offsets_of(mask)[offsets])
-
-    words = count(letter & starts_run(letter))
-    odd = count((_LOOKALIKE_COUNTS > 0).take(codes, mode="clip") | (doubled & np.roll(doubled, 1)))
-    return (words > 1) | ((words > 0) & (odd > 0)), count(doubled) > 0
+    words = _count(letter & starts_run(letter), offsets)
+    odd = _count((_lookalikes(codes, offsets) > 0) | (doubled & np.roll(doubled, 1)), offsets)
+    return (words > 1) | ((words > 0) & (odd > 0)), _count(doubled, offsets) > 0
 
 
 def decode(tokens: list[str], model: CharacterModel) -> list[str]:
@@ -87,23 +99,48 @@ def decode(tokens: list[str], model: CharacterModel) -> list[str]:
     return read[read != _NOTHING].astype("<u4").tobytes().decode("utf-32-le").split("\n")[:-1]
 
 
-def _readings(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _count(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.diff(np.searchsorted(np.flatnonzero(mask), offsets))
+
+
+def _count_in_token(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each character, how many of its token's are marked."""
+    return np.repeat(_count(mask, offsets), np.diff(offsets))
+
+
+def _lookalikes(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many letters each character may stand for. A word that is wholly Greek or Cyrillic stays in its script."""
+    counts = _LOOKALIKE_COUNTS.take(codes, mode="clip")
+    foreign = (codes >= ord(min(HOMOGLYPHS))) & (codes <= ord(max(HOMOGLYPHS)))
+    if foreign.any():
+        counts[foreign & (_count_in_token((codes >= ord("a")) & (codes <= ord("z")), offsets) == 0)] = 0
+    # Of a row of stars only the first is guessed at; more would make up words.
+    counts[(codes == ord("*")) & ~starts_run(codes)] = 0
+    return counts
+
+
+def _readings(codes: np.ndarray, token_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The lattice: the offsets of each character's readings, and the code and the cost of every reading."""
-    kinds, letter, inner = kinds_of(codes), is_letter(codes), codes != ord("\n")
+    digit, letter, inner = kinds_of(codes) == Kind.DIGIT, is_letter(codes), codes != ord("\n")
+    sign, letter_like = inner & ~letter & ~digit, (codes == ord("$")) | (codes == ord("@"))
+    letter_like |= (codes == ord("!")) & np.roll(letter | letter_like, -1)
     repeat = ~starts_run(codes) & inner
     stretched = repeat & (np.roll(repeat, 1) | np.roll(repeat, -1))
-    may_vanish = repeat | (inner & ~letter & (kinds != Kind.DIGIT))
-    # Of a row of stars only the first is guessed at; more would make up words.
-    lookalikes = np.where(repeat & (codes == ord("*")), 0, _LOOKALIKE_COUNTS.take(codes, mode="clip"))
+    recurs = sign & (codes == np.roll(codes, 2)) & np.roll(inner, 1) & ~repeat
+    spacing = recurs | np.roll(recurs, -2) | (codes == ord(" "))
+    stand_in = digit | letter_like
+    leetspeak = stand_in & (_count_in_token(stand_in & starts_run(stand_in), token_offsets) > 1)
 
+    lookalikes, may_vanish = _lookalikes(codes, token_offsets), repeat | sign
     offsets = offsets_of(1 + lookalikes + may_vanish)
     read, costs = np.full(offsets[-1], _NOTHING), np.full(offsets[-1], _LOOKALIKE)
-    out_of_place = [kinds == Kind.DIGIT, (codes == ord("$")) | (codes == ord("@"))]
-    read[offsets[:-1]], costs[offsets[:-1]] = codes, np.select(out_of_place, [_DIGIT_AS_WRITTEN, _SIGN_AS_WRITTEN])
+    out_of_place = _DIGIT_AS_WRITTEN * digit + _SIGN_AS_WRITTEN * letter_like
+    read[offsets[:-1]] = codes
+    costs[offsets[:-1]] = out_of_place + _BROKEN_SPACING * spacing + _BROKEN_LEETSPEAK * leetspeak
     letters = ranges(_LOOKALIKE_OFFSETS.take(codes, mode="clip"), lookalikes)
     read[ranges(offsets[:-1] + 1, lookalikes)] = _LOOKALIKE_CODES[letters]
-    vanishing = np.select([stretched, repeat, kinds == Kind.SPACE], [_STRETCHED, _DOUBLED, _SPACE_AS_FILLER], _FILLER)
-    costs[offsets[1:][may_vanish] - 1] = vanishing[may_vanish]
+    vanishing = np.select([stretched, repeat, spacing & ~letter_like], [_STRETCHED, _DOUBLED, 0], _FILLER)
+    costs[offsets[1:][may_vanish] - 1] = (vanishing + _BROKEN_LEETSPEAK * (letter_like & ~repeat))[may_vanish]
     return offsets, read, costs
 
 
@@ -112,7 +149,7 @@ def _viterbi(codes: np.ndarray, offsets: np.ndarray, model: CharacterModel) -> n
 
     A state is a lattice with a history. Of the paths that reach the same state only the cheapest goes on.
     """
-    reading_offsets, reading_codes, reading_costs = _readings(codes)
+    reading_offsets, reading_codes, reading_costs = _readings(codes, offsets)
     reading_symbols = symbols_of(np.maximum(reading_codes, 0))
     lattices = np.arange(len(offsets) - 1)
     histories, costs = np.zeros(len(lattices), np.uint64), np.zeros(len(lattices))

@@ -41,7 +41,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic. A third of the labels are held out, to measure the scores against."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
     model = ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic", held_out))
-    return _predictions(score_toxicity(docs, model), held_out, MIN_TOXIC_SCORE)
+    return _predictions(score_toxicity(docs, model, with_text=False), held_out, MIN_TOXIC_SCORE)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

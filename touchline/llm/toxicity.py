@@ -77,26 +77,29 @@ class ToxicityModel:
         explanations = toxic.orderBy("draw").limit(max_examples).toArrow()["found"].combine_chunks()
         return cls(spelling, cues, *_fit_hazards(explanations, telling["clean_exposure"].to_numpy(), examples.count()))
 
-    def score(self, text: Column | str) -> Column:
-        """The chance from 0 to 1 that a text is toxic."""
+    def judge(self, text: Column | str, with_text: bool = True) -> Column:
+        """A struct of `score`, the chance from 0 to 1 that a text is toxic, and if asked for, its `restored_text`."""
         # Only these values travel to the tasks. The class would take the training code along.
         spelling, cues, hazards, base_hazard = self.spelling, self.cues, self.hazards, self.base_hazard
 
-        def chances(texts: pa.Array) -> pa.Array:
-            _, owners, found, exposures = _exposures(Tokens.of(texts).restored(spelling), cues)
-            return pa.array(-np.expm1(-base_hazard - np.bincount(owners, hazards[found] * exposures, len(texts))))
+        def judged(texts: pa.Array) -> pa.Array:
+            tokens = Tokens.of(texts).restored(spelling)
+            _, owners, found, exposures = _exposures(tokens, cues)
+            score = -np.expm1(-base_hazard - np.bincount(owners, hazards[found] * exposures, len(texts)))
+            return struct_array(score=score, restored_text=tokens.texts()) if with_text else struct_array(score=score)
 
-        return text_function(chances, "double", SLICE_BYTES)(as_unicode(text))
+        fields = "score double, restored_text string" if with_text else "score double"
+        return text_function(judged, fields, SLICE_BYTES)(as_unicode(text))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, with_text: bool = True) -> DataFrame:
     """(doc_id, score, restored_text) for every row of `docs` (doc_id, text); the score is that of the restored text.
 
     A null or empty text has no cues, and so gets the lowest score. Long texts are read whole. Only the text decides,
     so copies score alike, with or without an id. Other columns are ignored, and an empty table stays empty.
+    Each text is decoded once. Without `with_text`, the restored text isn't put together or returned.
     """
-    restored_text = restored("text", model.spelling).alias("restored_text")
-    return docs.select("doc_id", model.score("text").alias("score"), restored_text)
+    return docs.select("doc_id", model.judge("text", with_text).alias("judged")).select("doc_id", "judged.*")
 
 
 def _telling_cues(examples: DataFrame) -> DataFrame:
