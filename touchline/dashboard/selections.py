@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.dashboard.views import shooting_accuracy
+from touchline.operators.skew import join_lookup
 from touchline.operators.totals import COUNTED, SUMMED, added_up
+from touchline.sources.storage import checkpoint
 
 SHOWN_TOTALS = (*COUNTED, *(total for total in SUMMED if total != "TotalCorners"))
 
@@ -41,14 +43,17 @@ def _selected_cells(stats: DataFrame, filters: DataFrame) -> DataFrame:
     """Join each selection to the subtotals that add up to it.
 
     On both sides a null Season or Team stands for "all of them". An unrestricted list therefore costs
-    one row, not one per team, and the join is a plain equi-join that Spark can split for popular cells.
+    one row, not one per team. The subtotals of popular cells travel to the selections, which stay where they are.
     """
     cube = stats.cube("Season", "Team").agg(
         F.expr("(grouping(Season) = 1) = (Season IS NULL) AND (grouping(Team) = 1) = (Team IS NULL) AS Selectable"),
         *added_up(SHOWN_TOTALS),
     )
     wanted = filters
-    for chosen, cell in (("Seasons", "WantedSeason"), ("Teams", "WantedTeam")):
+    for chosen, column in (("Seasons", "Season"), ("Teams", "Team")):
         entries = f"if(size({chosen}) > 0, array_distinct(array_compact({chosen})), array(NULL))"
-        wanted = wanted.withColumn(cell, F.expr(f"explode({entries})")).drop(chosen)
-    return wanted.join(cube.where("Selectable"), F.expr("WantedSeason <=> Season AND WantedTeam <=> Team"))
+        wanted = wanted.withColumn(column, F.expr(f"explode({entries})"))
+    # Within a struct nulls compare as equal.
+    cell = F.struct("Season", "Team").alias("Cell")
+    subtotals = checkpoint(cube.where("Selectable").select(cell, *SHOWN_TOTALS))
+    return join_lookup(wanted.select("FilterID", "Team", cell), subtotals, ["Cell"])

@@ -46,7 +46,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 def _size_in_bytes(rows: DataFrame) -> int:
     """Eight bytes for every row and value, and the length of the values whose length varies."""
-    varying = [name for name, kind in rows.dtypes if kind.startswith(("string", "array", "struct"))]
+    varying = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
     lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
     ((size,),) = rows.agg(F.sum(sum(lengths, F.lit(8 + 8 * len(rows.columns))))).collect()
     return size or 0
