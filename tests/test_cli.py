@@ -62,3 +62,11 @@ def test_query_writes_its_result_but_overwrites_nothing(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "table")).select("Team", "Place"), [("A", 1), ("B", 2)])
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         main(command)
+
+
+def test_query_leaves_no_database_of_its_own_and_spares_the_others(spark, warehouse, tmp_path):
+    land(tmp_path, MATCHES, [match(1, "A", "B", 1, 0)])
+    before = spark.sql("SHOW DATABASES").collect()
+    main(["query", "team_wise_season_stats", "--data", str(tmp_path), "--output", str(tmp_path / "stats")])
+    assert spark.sql("SHOW DATABASES").collect() == before and (warehouse.database,) in before
+    assert_rows(spark.read.parquet(str(tmp_path / "stats")).select("Team", "TotalGoals"), [("A", 1), ("B", 0)])

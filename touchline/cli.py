@@ -19,7 +19,7 @@ from touchline.session import cluster_session, local_session
 from touchline.sources import tables
 from touchline.sources.landing import ENCODINGS, UTF_8
 from touchline.sources.versioned import current_content
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Warehouse, discarding_scratch
 from touchline.streaming import feed, ingest
 
 _QUERY_PACKAGES = ("plans", "dashboard", "quality", "updates", "streaming", "league", "betting", "ratings", "models")
@@ -155,11 +155,12 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run one query on a data folder."""
-    result = named_queries()[arguments.name](_session(arguments), arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    with discarding_scratch():
+        result = named_queries()[arguments.name](_session(arguments), arguments.data)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show()
 
 
 def _list(_: argparse.Namespace) -> None:

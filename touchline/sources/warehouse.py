@@ -6,7 +6,9 @@ catalog finds them again.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +22,8 @@ from touchline.sources.versioned import VersionedFolder
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_LISTING_TASKS = 32
 
+_scratch_of_block: ContextVar[list["Warehouse"]] = ContextVar("scratch_of_block")
+
 
 def quoted(identifier: str) -> str:
     """A table or column name as SQL, whatever characters it holds."""
@@ -43,7 +47,9 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder, for a run that must not disturb any other."""
-        return cls(spark, new_work_folder(spark), f"touchline_{uuid.uuid4().hex}")
+        warehouse = cls(spark, new_work_folder(spark), f"touchline_{uuid.uuid4().hex}")
+        _scratch_of_block.get([]).append(warehouse)
+        return warehouse
 
     def folder(self, name: str) -> str:
         """The folder of the table or other output with this name."""
@@ -135,6 +141,19 @@ class Warehouse:
         return temporary_settings(self.spark, {_LISTING_TASKS_SETTING: chosen or tasks})
 
 
+@contextmanager
+def discarding_scratch() -> Iterator[None]:
+    """When the block ends, drop the scratch warehouses that it made, with their files. Use their rows within it."""
+    made: list[Warehouse] = []
+    token = _scratch_of_block.set(made)
+    try:
+        yield
+    finally:
+        _scratch_of_block.reset(token)
+        for warehouse in made:
+            warehouse.spark.sql(f"DROP DATABASE {quoted(warehouse.database)} CASCADE")
+
+
 def _physical_name(table: str) -> str:
     return f"{table}_{uuid.uuid4().hex[:12]}"
 
