@@ -1,6 +1,7 @@
 """League and odds reports on a season that is small enough to work out by hand, with ties, copies and nulls."""
 
 from datetime import date
+from math import exp, log
 
 import pytest
 
@@ -15,17 +16,21 @@ def day(number):
     return date(2019, 9, number)
 
 
-def prices(book, *odds):
-    return dict(zip(market_columns(book, "result"), odds))
+def prices(book, *odds, market="result"):
+    return dict(zip(market_columns(book, market), odds))
 
 
+# The chance of two goals at most where two are expected.
+UNDER = exp(-2) * (1 + 2 + 2)
+
 OPENER = match(1, "A", "C", 2, 1, Date=day(1), HalfTimeAwayTeamGoals=1, **prices("B365", 4.0, 4.0, 2.0))
+OPENER |= {"Time": "9:30", "HomeTeamShots": 7, "AwayTeamShots": -1, "HomeTeamYellowCards": 1, "AwayTeamYellowCards": 3}
 SEASON = [
     OPENER,
     OPENER,
     match(2, "C", "B", 1, 2, Date=day(4), FullTimeResult="H", **prices("B365", 2.0, 4.0, 4.0)),
     match(3, "A", "B", 0, 0, Date=day(8), **prices("B365", 1.0, 3.0, 3.0), **prices("MarketMax", 4.0, 4.0, 4.0)),
-    match(4, "B", "A", 3, None, Date=day(9)),
+    match(4, "B", "A", 3, None, Date=day(9), **prices("B365", 1 / (1 - UNDER), 1 / UNDER, market="goals")),
     match(5, "A", None, 5, 0, Date=day(10)),
     match(6, "C", "D", Date=None, Season="2020-2021", League="Second"),
 ]
@@ -72,6 +77,42 @@ WORKED_OUT = {
         "Team Season FromLeague ToLeague",
         [("C", "2020-2021", "First", "Second")],
     ),
+    league.team_defence_stats: (
+        "Season = '2019-2020'",
+        "Team GoalsConceded CleanSheets ShotsFaced",
+        [("A", 5, 2, None), ("B", 1, 1, None), ("C", 6, 0, 14), (None, 5, 0, None)],
+    ),
+    league.season_leaderboards: (
+        "Measure IN ('Goals', 'Shots')",
+        "Measure Team Total Place",
+        [("Goals", "A", 9, 1), ("Goals", "B", 5, 2), ("Goals", "C", 3, 3), ("Shots", "A", 14, 1)],
+    ),
+    league.home_advantage: (
+        "true",
+        "Played HomeWins Draws AwayWins HomePointsShare HomeGoalsPerMatch HomeYellowsPerMatch AwayYellowsPerMatch",
+        [(3, 1, 1, 1, 0.5, 1.0, 1.0, 3.0)],
+    ),
+    league.kickoff_slot_profile: (
+        "true",
+        "DayOfWeek KickoffHour Played HomeWins GoalsPerMatch",
+        [(7, 9, 1, 1, 3.0), (3, None, 1, 0, 3.0), (7, None, 1, 0, 0.0)],
+    ),
+    betting.odds_accuracy_by_season: (
+        "true",
+        "Book Market Played MeanOverround LogLoss BrierScore",
+        [("B365", "result", 2, 1.0, log(4), 0.875), ("MarketMax", "result", 1, 0.75, log(3), 2 / 3)],
+    ),
+    betting.odds_calibration: (
+        "Book = 'B365' AND Pick != 'away'",
+        "Pick BandFrom Offers Hits ImpliedRate",
+        [("home", 2.0, 1, 0, 0.5), ("home", 3.0, 1, 1, 0.25), ("draw", 3.0, 3, 1, 5 / 18)],
+    ),
+    betting.flat_stake_backtest: (
+        "Pick = 'away'",
+        "Date Bets ProfitCents BalanceCents DrawdownCents",
+        [(day(1), 1, -100, -100, 100), (day(4), 1, 300, 200, 0), (day(8), 1, -100, 100, 100)],
+    ),
+    betting.odds_implied_goals: ("true", "MatchID UnderProbability ExpectedGoals", [(4, UNDER, 2.0)]),
     betting.odds_implied_probabilities: (
         "Pick = 'home'",
         "MatchID Book Overround Probability",
@@ -96,3 +137,17 @@ def test_report_equals_the_figures_worked_out_by_hand(spark, tmp_path, report):
     land(tmp_path, MATCHES, SEASON)
     condition, columns, expected = WORKED_OUT[report]
     assert_rows(report(spark, str(tmp_path)).where(condition).select(columns.split()), expected)
+
+
+def test_rates_are_compared_with_the_season_just_before_only(spark, tmp_path):
+    earlier = [
+        match(7, "A", "E", 4, 0, Season="2018-2019", HomeTeamShots=-1),
+        match(8, "B", "E", 6, 0, Season="2017-2018"),
+        match(9, "C", "E", 8, 0, Season="2018-19"),
+    ]
+    land(tmp_path, MATCHES, [*SEASON, *earlier])
+    changes = league.season_over_season_change(spark, str(tmp_path)).where("Season = '2019-2020'")
+    assert_rows(
+        changes.select("Team", "Played", "GoalsPerMatch", "ShotsPerMatch", "PreviousGoalsPerMatch"),
+        [("A", 2, 1.0, 7.0, 4.0), ("B", 2, 1.0, None, None), ("C", 2, 1.0, None, None)],
+    )
