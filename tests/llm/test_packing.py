@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import documents, odd_documents, sample_documents, with_clashing_columns
 from tests.support import assert_rows
 from touchline.llm import queries
-from touchline.llm.cutting_stock import plan_bins, solve_relaxation
+from touchline.llm.cutting_stock import plan_bins, planned_sizes, solve_relaxation
 from touchline.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from touchline.llm.tokens import BatchEncoder
 
@@ -55,27 +55,42 @@ def test_batches_are_encoded_like_single_texts(name, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [plain_ids(text, name) for text in texts]
 
 
-def demand_of(capacity, counts):
-    return np.array([counts.get(size, 0) for size in range(1, capacity + 1)])
+def sizes_and_demand(counts):
+    return np.array(sorted(item for item in counts.items() if item[1]), np.int64).reshape(-1, 2).T
 
 
 def test_column_generation_reaches_the_optimum_that_greedy_packing_misses():
     # Taking the largest first needs 11,000 bins; 51 + 26 + 23 and 27 + 27 + 23 + 23 fill 9,000.
-    demand = demand_of(100, {51: 6000, 27: 6000, 26: 6000, 23: 12_000})
-    assert sum(count for _, count in plan_bins(demand)) == 9000
-    _, amounts = solve_relaxation(demand_of(100, {45: 97, 36: 610, 31: 395, 14: 211}))
+    sizes, demand = sizes_and_demand({51: 6000, 27: 6000, 26: 6000, 23: 12_000})
+    assert sum(count for _, count in plan_bins(sizes, demand, 100)) == 9000
+    _, amounts = solve_relaxation(*sizes_and_demand({45: 97, 36: 610, 31: 395, 14: 211}), 100)
     assert amounts.sum() == pytest.approx(452.25)
 
 
 @settings(database=None, deadline=None)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 10**10]), min_size=1, max_size=24))
 def test_bins_hold_exactly_the_demand(counts):
-    demand, sizes = np.array(counts), np.arange(1, len(counts) + 1)
-    plan = plan_bins(demand)
-    assert sum((pattern * count for pattern, count in plan), np.zeros_like(demand)).tolist() == counts
+    sizes, demand = sizes_and_demand(dict(enumerate(counts, 1)))
+    plan = plan_bins(sizes, demand, len(counts))
+    assert sum((pattern * count for pattern, count in plan), np.zeros_like(demand)).tolist() == demand.tolist()
     assert all(pattern @ sizes <= len(counts) for pattern, _ in plan)
 
 
+def test_only_rare_sizes_are_rounded_up():
+    sizes, demand = sizes_and_demand({1: 10**9, 5: 3, 6: 1000, 40: 1, 41: 2, 90: 1})
+    assert planned_sizes(sizes, demand, 6).tolist() == sizes.tolist()
+    assert planned_sizes(sizes, demand, 4).tolist() == [1, 6, 6, 41, 41, 90]
+    assert planned_sizes(sizes, demand, 1).tolist() == [90] * 6
+
+
+@pytest.mark.parametrize(("max_sizes", "min_fill"), [(512, 0.995), (8, 0.85)])
+def test_short_pieces_of_which_a_third_are_empty_texts_leave_little_padding(spark, max_sizes, min_fill):
+    pieces = spark.range(60_000).selectExpr("id AS doc_id", "0 AS start", "if(id % 3 = 0, 1, 2 + id % 29) AS length")
+    packed = pack_pieces(pieces, max_sizes=max_sizes).collect()
+    lengths = sequence_lengths(packed, 2048)
+    assert len(packed) == 60_000 and sum(lengths) > min_fill * 2048 * len(lengths)
+
+
 def test_odd_rows_come_back_from_the_sequences(spark):
     pieces = cut_into_pieces(documents(spark, odd_documents()), tokenizer_file(), end_id=1, max_tokens=256)
     packed = pack_pieces(with_clashing_columns(pieces), max_tokens=256).cache()
@@ -109,7 +124,7 @@ def test_no_documents(spark):
 def test_report_on_sample_data_has_every_id_and_little_padding(spark, sample_dir):
     pieces = queries.packed_sequences(spark, sample_dir).collect()
     lengths = sequence_lengths(pieces, 2048)
-    assert sum(lengths) > 0.98 * 2048 * len(lengths)
+    assert sum(lengths) > 0.997 * 2048 * len(lengths)
 
     id_lists = [(doc_id, np.array([*plain_ids(text), 1], "<u4")) for doc_id, text in sample_documents(sample_dir)]
     cuts = [(doc_id, at, ids[at : at + 2048], len(ids)) for doc_id, ids in id_lists for at in range(0, len(ids), 2048)]

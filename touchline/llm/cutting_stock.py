@@ -1,7 +1,7 @@
 """The cutting-stock problem by column generation (Gilmore and Gomory, 1961).
 
-Items have the sizes 1 to `capacity`, and `demand[size - 1]` of each are to be put into as few bins as possible.
-A pattern says how many items of each size share a bin. The work depends on the capacity, not on the demand.
+Items come in some ascending `sizes`, and a positive `demand` of each is to be put into as few bins as possible.
+A pattern says how many items of each size share a bin. The work depends on the number of sizes, not on the demand.
 """
 
 from collections import Counter
@@ -10,13 +10,26 @@ import numpy as np
 
 _EPSILON = 1e-7
 # The linear program is solved until it is provably within this share of its optimum.
-_GAP = 1e-3
+_GAP = 3e-4
 # Degenerate pivots can go on for long. Every basis is feasible, so stopping early costs only some padding.
-_MAX_PRICINGS_PER_SIZE = 4
+_MAX_PRICINGS = 600
 _PIVOTS_PER_PRICING = 12
 
 
-def plan_bins(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
+def planned_sizes(sizes: np.ndarray, demand: np.ndarray, max_sizes: int) -> np.ndarray:
+    """For each size, the one that its items are rounded up to so that no more than `max_sizes` different ones remain.
+
+    Again and again, the size whose items lose least by it joins the next larger one. Common sizes thus stay exact.
+    """
+    kept, items = sizes, demand.astype(float)
+    while len(kept) > max_sizes:
+        cheapest = (items[:-1] * np.diff(kept)).argmin()
+        items[cheapest + 1] += items[cheapest]
+        kept, items = np.delete(kept, cheapest), np.delete(items, cheapest)
+    return kept[np.searchsorted(kept, sizes)]
+
+
+def plan_bins(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """(pattern, number of bins) pairs that hold exactly the items demanded.
 
     The fractional solution is rounded down, and then up where the remaining items allow. The few items left after
@@ -31,7 +44,7 @@ def plan_bins(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
             bins[tuple(pattern.tolist())] += count
             left[:] -= count * pattern
 
-    patterns, amounts = solve_relaxation(demand)
+    patterns, amounts = solve_relaxation(sizes, demand, capacity)
     whole = np.floor(amounts + _EPSILON)
     for pattern, count in zip(patterns, whole):
         use(pattern, int(count))
@@ -39,28 +52,21 @@ def plan_bins(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
         if amounts[index] - whole[index] > _EPSILON:
             use(patterns[index], 1)
 
-    sizes = np.arange(1, len(demand) + 1)
     while left.any():
-        largest = int(np.flatnonzero(left)[-1])
-        pattern = (sizes == largest + 1).astype(np.int64)
-        use(pattern + _fullest_fit(left - pattern, len(demand) - largest - 1), int(left[largest]))
+        use(_around_largest(sizes, left, capacity), int(left.max()))
     return [(np.array(pattern), count) for pattern, count in bins.items()]
 
 
-def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and how often to use each if bins could be split: a revised simplex method.
 
-    It starts from bins that hold one size only. The dual prices of the sizes are the values of a knapsack problem,
-    whose best fillings enter the basis as long as they are worth more than the one bin that each costs.
+    The dual prices of the sizes are the values of a knapsack problem, whose best fillings enter the basis as long
+    as they are worth more than the one bin that each costs.
     """
-    capacity, present = len(demand), np.flatnonzero(demand)
-    sizes, wanted = present + 1, demand[present].astype(float)
-    basis = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
-    amounts = inverse @ wanted
-    lower_bound = wanted @ sizes / capacity
-
-    for _ in range(_MAX_PRICINGS_PER_SIZE * len(sizes)):
+    basis, amounts, inverse = _first_basis(sizes, demand, capacity)
+    lower_bound = demand.astype(float) @ sizes / capacity
+
+    for _ in range(_MAX_PRICINGS if len(sizes) else 0):
         prices = inverse.sum(axis=0)
         offers = _best_patterns(sizes, prices, capacity)
         lower_bound = max(lower_bound, amounts.sum() / (offers @ prices).max())
@@ -69,50 +75,78 @@ def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         directions = inverse @ offers.T
         for _ in range(_PIVOTS_PER_PRICING):
             # The steepest edge: the most bins saved for the distance moved.
-            slopes = (directions.sum(axis=0) - 1) / np.sqrt(1 + np.square(directions).sum(axis=0))
+            slopes = (directions.sum(axis=0) - 1) / np.sqrt(1 + np.einsum("ij,ij->j", directions, directions))
             entering = slopes.argmax()
             if slopes[entering] <= _EPSILON:
                 break
             direction = directions[:, entering].copy()
             steps = np.divide(amounts, direction, out=np.full(len(sizes), np.inf), where=direction > _EPSILON)
             leaving = steps.argmin()
-            for matrix in (inverse, directions):
-                pivot_row = matrix[leaving] / direction[leaving]
-                matrix -= np.outer(direction, pivot_row)
-                matrix[leaving] = pivot_row
+            _pivot(inverse, direction, leaving)
+            _pivot(directions, direction, leaving)
             amounts = np.maximum(amounts - steps[leaving] * direction, 0)
             basis[leaving], amounts[leaving] = offers[entering], steps[leaving]
+    return basis, amounts
+
+
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Well-filled patterns to start from, their amounts and the inverse of the basis that they form.
+
+    Each pattern is used until one of its sizes runs out, and takes the row of that size.
+    """
+    patterns, amounts, inverse = np.eye(len(sizes), dtype=np.int64), np.zeros(len(sizes)), np.eye(len(sizes))
+    left, supply = demand.astype(float), capacity // sizes
+    while supply.any():
+        pattern = _around_largest(sizes, supply, capacity)
+        uses = np.divide(left, pattern, out=np.full(len(sizes), np.inf), where=pattern > 0)
+        row = uses.argmin()
+        patterns[row], amounts[row], supply[row] = pattern, uses[row], 0
+        left = np.maximum(left - amounts[row] * pattern, 0)
+        _pivot(inverse, pattern, row)
+    return patterns, amounts, inverse
+
 
-    patterns = np.zeros((len(sizes), capacity), np.int64)
-    patterns[:, present] = basis
-    return patterns, amounts
+def _pivot(matrix: np.ndarray, direction: np.ndarray, row: int) -> None:
+    pivot_row = matrix[row] / direction[row]
+    matrix -= np.outer(direction, pivot_row)
+    matrix[row] = pivot_row
 
 
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each of the ascending sizes, the most valuable pattern that has it: an unbounded knapsack for the rest.
+    """For each size, the most valuable pattern that has it: an unbounded knapsack for the rest.
 
-    One dynamic program over the room that is left solves all of these knapsacks.
+    One dynamic program solves all of these knapsacks. It offers each size to every room at once, in lots of
+    1, 2, 4 and so on, and remembers for each room the last lot that raised its value.
     """
-    best, fillings = np.zeros(capacity + 1), np.zeros((capacity + 1, len(sizes)), np.int64)
-    fitting = np.searchsorted(sizes, np.arange(capacity + 1), "right").tolist()
-    for room in range(sizes[0], capacity + 1):
-        values = best[room - sizes[: fitting[room]]] + prices[: fitting[room]]
-        item = values.argmax()
-        if values[item] > 0:
-            best[room], fillings[room] = values[item], fillings[room - sizes[item]]
-            fillings[room, item] += 1
-    return fillings[capacity - sizes] + np.eye(len(sizes), dtype=np.int64)
-
-
-def _fullest_fit(supply: np.ndarray, room: int) -> np.ndarray:
-    """The pattern within the supply that fills most of the room, preferring large items: a subset sum on a bit set."""
-    items = [size for size in range(room, 0, -1) for _ in range(min(supply[size - 1], room // size))]
-    reachable = [1]
-    for size in items:
-        reachable.append((reachable[-1] | reachable[-1] << size) & (2 ** (room + 1) - 1))
-    pattern, filled = np.zeros(len(supply), np.int64), reachable[-1].bit_length() - 1
-    for size, without in zip(reversed(items), reversed(reachable[:-1])):
+    best = np.zeros(capacity + 1)
+    last_item, last_lot = np.zeros((2, capacity + 1), np.int64)
+    for item, (size, price) in enumerate(zip(sizes.tolist(), prices.tolist())):
+        if price <= best[size]:
+            continue
+        for lot in (2**power for power in range((capacity // size).bit_length())):
+            values = best[: -lot * size] + lot * price
+            raised = np.flatnonzero(values > best[lot * size :])
+            rooms = raised + lot * size
+            best[rooms], last_item[rooms], last_lot[rooms] = values[raised], item, lot
+
+    patterns, rooms = np.eye(len(sizes), dtype=np.int64), capacity - sizes
+    while last_lot[rooms].any():
+        patterns[np.arange(len(sizes)), last_item[rooms]] += last_lot[rooms]
+        rooms = rooms - last_lot[rooms] * sizes[last_item[rooms]]
+    return patterns
+
+
+def _around_largest(sizes: np.ndarray, supply: np.ndarray, capacity: int) -> np.ndarray:
+    """The largest item of the supply and those that fill its bin best, large ones first: a subset sum on a bit set."""
+    pattern = (sizes == sizes[supply > 0][-1]).astype(np.int64)
+    room = int(capacity - pattern @ sizes)
+    items = np.repeat(np.arange(len(sizes)), np.minimum(supply - pattern, room // sizes))
+    reachable, within_room = [1], 2 ** (room + 1) - 1
+    for size in sizes[items[::-1]].tolist():
+        reachable.append((reachable[-1] | reachable[-1] << size) & within_room)
+    filled = reachable[-1].bit_length() - 1
+    for item, without in zip(items.tolist(), reversed(reachable[:-1])):
         if not without >> filled & 1:
-            pattern[size - 1] += 1
-            filled -= size
+            pattern[item] += 1
+            filled -= int(sizes[item])
     return pattern

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import binary_array, chunks, flat_bytes, offsets_of, ranges
 from touchline.llm.columns import all_columns, unused_name
-from touchline.llm.cutting_stock import plan_bins
+from touchline.llm.cutting_stock import plan_bins, planned_sizes
 from touchline.llm.numbering import numbered
 from touchline.llm.texts import as_unicode
 from touchline.llm.tokens import BatchEncoder
@@ -60,31 +60,27 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_token
     return texts.mapInArrow(cut, f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, grain: int = 8) -> DataFrame:
+def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, max_sizes: int = 512) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces (doc_id, start, length) of 1 to `max_tokens` tokens.
 
-    Sequence ids are gapless from 0, and so are the tokens within a sequence. Lengths are planned in multiples of
-    `grain`, which must divide `max_tokens`: that keeps the linear program small, for half a grain of padding per
-    piece. Pieces of one size are dealt out in shuffled order, and repeated ones each get a place of their own.
+    Sequence ids are gapless from 0, and so are the tokens within a sequence. The linear program has `max_sizes`
+    rows at most; if there are more lengths, the rarer ones are planned as slightly longer than they are.
+    Pieces of one size are dealt out in shuffled order, and repeated ones each get a place of their own.
     Other columns are kept, except those with one of the two names. An empty table stays empty.
     """
-    if max_tokens % grain:
-        raise ValueError(f"The grain {grain} doesn't divide the sequence length {max_tokens}.")
     pieces = pieces.drop("sequence_id", "offset")
     key = unused_name(pieces, "piece")
     # Once written, the keys are fixed, and the planning below scans only the narrow columns.
     keyed = stored(pieces.withColumn(key, F.monotonically_increasing_id()))
-    size = F.when(F.col("length").between(1, max_tokens), F.ceil(F.col("length") / grain))
-    sized = keyed.select(key, "length", size.alias("size"), F.xxhash64("doc_id", "start", "length").alias("draw"))
-
-    histogram = dict(sized.groupBy("size").count().collect())
+    valid_length = F.when(F.col("length").between(1, max_tokens), F.col("length"))
+    histogram = dict(keyed.groupBy(valid_length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {max_tokens}.")
-    demand = np.array([histogram.get(size, 0) for size in range(1, max_tokens // grain + 1)])
-    # There are about as many patterns as sizes, so this table's size doesn't depend on the corpus.
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_bins(demand), len(demand)))
+    # One has a row per length and the other a few per size, so neither table grows with the corpus.
+    sizes, slots = map(pieces.sparkSession.createDataFrame, _plan(histogram, max_tokens, max_sizes))
 
-    ranked = numbered(sized, "size", F.col("draw"), "rank", key)
+    drawn = keyed.select(key, "length", F.xxhash64("doc_id", "start", "length").alias("draw"))
+    ranked = numbered(drawn.join(F.broadcast(sizes), "length"), "size", F.col("draw"), "rank", key)
     slotted = ranked.join(F.broadcast(slots), "size").where("first_rank <= rank AND rank < end_rank")
     in_sequence = slotted.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
     longest_first = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
@@ -106,11 +102,21 @@ def assemble_sequences(packed: DataFrame, pad_id: int, max_tokens: int = SEQUENC
     return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), finished.alias("ids"))
 
 
-def _slots(plan: list[tuple[np.ndarray, int]], capacity: int) -> pa.Table:
+def _plan(histogram: dict[int, int], capacity: int, max_sizes: int) -> tuple[pa.Table, pa.Table]:
+    """The size that each length is planned as, and the slots for the pieces of those sizes."""
+    lengths, counts = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
+    planned = planned_sizes(lengths, counts, max_sizes)
+    sizes, firsts = np.unique(planned, return_index=True)
+    bins = plan_bins(sizes, np.add.reduceat(counts, firsts), capacity)
+    return pa.table({"length": lengths, "size": planned}), _slots(bins, sizes)
+
+
+def _slots(plan: list[tuple[np.ndarray, int]], sizes: np.ndarray) -> pa.Table:
     """For each pattern and size in it, the ranks of the pieces that fill it and the sequence that they start in."""
-    rows, next_rank, next_sequence = [], np.zeros(capacity, np.int64), 0
+    rows, next_rank, next_sequence = [], np.zeros(len(sizes), np.int64), 0
     for pattern, sequences in plan:
         end_rank = next_rank + sequences * pattern
-        rows += [(at + 1, next_rank[at], end_rank[at], pattern[at], next_sequence) for at in np.flatnonzero(pattern)]
+        for at in np.flatnonzero(pattern):
+            rows.append((sizes[at], next_rank[at], end_rank[at], pattern[at], next_sequence))
         next_rank, next_sequence = end_rank, next_sequence + sequences
     return pa.table(dict(zip(_SLOT_COLUMNS, np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T)))
