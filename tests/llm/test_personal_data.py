@@ -2,14 +2,16 @@
 
 import hashlib
 import re
+from itertools import pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import CLASHING_COLUMNS, documents, odd_documents, sample_documents
 from tests.support import assert_rows
 from touchline.llm import queries
-from touchline.llm.identifiers import KINDS, known_spans
+from touchline.llm.identifiers import KINDS, candidate_spans, known_spans
 from touchline.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 
 
@@ -46,6 +48,30 @@ def test_linear_scans_find_what_the_plain_expressions_find(parts):
 
 def test_long_words_and_numbers_are_scanned_in_linear_time():
     assert list(known_spans("a" * 300_000 + " @ " + "7" * 300_000 + ".1.1.1 " + "@a" * 100_000)) == []
+    assert len(list(candidate_spans("1 " * 200_000 + "!" * 200_000 + "1) 2" + "!" * 200_000 + "x"))) == 3
+
+
+@pytest.mark.parametrize(
+    ("text", "tokens"),
+    [
+        ("Call 020 7946 0958. 12 others did.", ["020 7946 0958"]),
+        ("(555) 010-9999, or (555) alone", ["(555) 010-9999"]),
+        ("To XX89 3704 0044 0532 01 3rd time", ["XX89 3704 0044 0532 01"]),
+        ("ZK-00017 10.0.0.1 1234 5678\n90", ["ZK-00017", "1234 5678"]),
+        ("In 1984, 12 of 345", []),
+    ],
+)
+def test_a_number_in_groups_is_one_candidate(text, tokens):
+    assert [text[start:end] for start, end in candidate_spans(text, known_spans(text))] == tokens
+
+
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"a@.!-  ()1", "@b.c", "1.2.3.4", "0256", "+4 555 01234"])).map("".join))
+def test_candidates_overlap_neither_seeds_nor_each_other(text):
+    seeds = list(known_spans(text))
+    candidates = list(candidate_spans(text, seeds))
+    assert all(first[1] <= second[0] for first, second in pairwise(candidates))
+    assert all(end <= seed[0] or seed[1] <= start for start, end in candidates for seed in seeds)
 
 
 def corpus_with_contexts():
@@ -70,6 +96,17 @@ def test_trusted_patterns_discover_identifiers_step_by_step(spark):
     assert discovered(spark, Bootstrap()) == known | {"The badge number QQ-77777": "QQ-77777"}
 
 
+def test_seeds_of_either_origin_lead_to_identifiers_of_other_forms(spark):
+    redacted = {f"Ring me on +44 20 7946 {number:04d}": "Ring me on <PHONE>" for number in range(30)}
+    redacted |= dict.fromkeys(["Ring me on 020 7946 0958", "Ring me on (555) 010-9999"], "Ring me on <IDENTIFIER>")
+    redacted |= {f"Patient file PF{number:05d} is open": "Patient file <IDENTIFIER> is open" for number in range(33)}
+    redacted |= {text: text for text in ["Sold 1 000 000 copies", "Order PX00031 is late"]}
+    listed = [None, "PF00000", "absent-1", *(f"PF{number:05d}" for number in range(30))]
+    seeds = documents(spark, enumerate(listed), text="instance")
+    result = redact_personal_data(documents(spark, enumerate(redacted)), seeds=seeds)
+    assert_rows(result.select("doc_id", "text"), enumerate(redacted.values()))
+
+
 def test_redaction_of_odd_rows_changes_only_the_spans(spark, as_if_huge):
     changed = {
         "🙂 a.b@example.org, +1 (555) 010-9999.": "🙂 <EMAIL>, <PHONE>.",

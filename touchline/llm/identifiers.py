@@ -2,7 +2,7 @@
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -15,7 +15,10 @@ _PHONE_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Any identifier has a digit or an at sign, and stands between white space or these delimiters.
 TELLTALE = "[0-9@]"
 _TELLTALE = re.compile(TELLTALE)
-_TOKEN_PART = re.compile(r"""[^\s"'<>()\[\]{},;:=]*+""")
+_TOKEN_CHARACTER = r"""[^\s"'<>()\[\]{},;:=]"""
+_TOKEN_PART = re.compile(f"{_TOKEN_CHARACTER}*+")
+# A number may go on in further groups, as in `020 7946 0958` or `(555) 010-9999`.
+_FURTHER_GROUP = re.compile(rf"(?<=[0-9])\)? [0-9](?:[./-]?[0-9])*+(?!{_TOKEN_CHARACTER}*?[\w@])")
 _MIN_TOKEN_LENGTH = 6
 
 _CONTEXT_ITEM = re.compile(r"\w+|[^\w\s]")
@@ -35,12 +38,26 @@ def known_spans(text: str) -> Iterator[tuple[int, int, str]]:
         yield from ((*match.span(), kind) for match in pattern.finditer(text) if is_valid(match[0]))
 
 
-def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
-    """(start, end) of the tokens that could be identifiers: six characters or more, with a digit or an at sign."""
+def candidate_spans(text: str, known: Iterable[tuple[int, int, str]] = ()) -> Iterator[tuple[int, int]]:
+    """(start, end) of the tokens that could be identifiers: six characters or more, with a digit or an at sign.
+
+    A number that is written in groups is one token, together with the brackets around its first group.
+    No token overlaps one of the `known` spans.
+    """
+    taken = bytearray(len(text))
+    for start, end, _ in known:
+        taken[start:end] = b"\1" * (end - start)
+
     backwards, position = text[::-1], 0
     while telltale := _TELLTALE.search(text, position):
         start = len(text) - _TOKEN_PART.match(backwards, len(text) - telltale.start()).end()
-        position = _TOKEN_PART.match(text, telltale.start()).end()
+        position = first_end = _TOKEN_PART.match(text, telltale.start()).end()
+        if 1 in taken[start:position]:
+            continue
+        while (group := _FURTHER_GROUP.match(text, position)) and 1 not in taken[position : group.end()]:
+            position = group.end()
+        if position > first_end and text[first_end] == ")" and text.endswith("(", 0, start):
+            start -= 1
         length = len(text[start:position].rstrip(string.punctuation))
         if length >= _MIN_TOKEN_LENGTH and start + length > telltale.start():
             yield start, start + length

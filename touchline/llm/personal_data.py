@@ -1,14 +1,14 @@
 """Finding personal data by bootstrapping from identifiers of known form to the contexts in which they stand.
 
-E-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words around them, and around every
-other token that could be an identifier, are patterns; patterns and identifiers form a graph over the whole corpus.
+E-mail addresses, IP addresses, card numbers and phone numbers are the seeds, along with any identifiers that the
+caller knows of. The words around them, and around every other token that could be an identifier, are patterns;
+patterns and identifiers form a graph over the whole corpus.
 Confidence flows back and forth along it (Agichtein and Gravano, 2000): a pattern is trusted if nearly all that it
 extracts is believed, and what a trusted pattern extracts is believed in turn.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,18 +48,26 @@ class Bootstrap:
     iterations: int = 3
 
 
-def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
+) -> DataFrame:
     """(doc_id, spans) for every row of `docs` (doc_id, text); a span is (kind, start, end), in code points.
 
     Spans are ordered by start, then by kind: email, ip, card, phone, and `identifier` for what was discovered.
     A discovered identifier is marked wherever it occurs, also without its pattern, but never on top of a seed.
+    `seeds` (instance) lists further identifiers, such as some customer numbers, from which to find the others. They
+    are marked as `identifier` too. The list may be of any size; its nulls, its repeats and entries that don't have
+    the form of `candidate_spans` are ignored.
+
     Null and empty texts have no spans, and long ones are read whole. Repeated rows and rows without an id get their
     text's spans, and copies add no confidence. Other columns are ignored, and an empty table stays empty.
     """
-    return _with_spans(docs.select("doc_id", "text"), "spans", bootstrap).select("doc_id", "spans")
+    return _with_spans(docs.select("doc_id", "text"), "spans", bootstrap, seeds).select("doc_id", "spans")
 
 
-def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
+) -> DataFrame:
     """All rows and columns of `docs`, with each span of `find_personal_data` replaced by a tag such as `<EMAIL>`.
 
     Overlapping spans become one tag. A text without spans is left exactly as it is, null included.
@@ -71,7 +79,7 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
     spans = unused_name(docs, "spans")
     affected = F.when(F.size(spans) > 0, as_unicode("text"))
     text = F.coalesce(F.arrow_udf(redact, "string")(affected, spans), "text")
-    return _with_spans(docs, spans, bootstrap).withColumn("text", text).select(*all_columns(docs))
+    return _with_spans(docs, spans, bootstrap, seeds).withColumn("text", text).select(*all_columns(docs))
 
 
 def discover_identifiers(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -97,13 +105,15 @@ def discover_identifiers(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame
     return believed
 
 
-def _with_spans(docs: DataFrame, name: str, bootstrap: Bootstrap) -> DataFrame:
+def _with_spans(docs: DataFrame, name: str, bootstrap: Bootstrap, seeds: DataFrame | None) -> DataFrame:
     # Within a struct null ids compare as equal, and the hash tells apart texts that share an id.
     identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     key = unused_name(docs, "key")
     found = text_function(_mentions, _MENTIONS)(as_unicode("text"))
     listed = docs.where(F.col("text").rlike(TELLTALE)).select(identity.alias(key), found.alias("mentions"))
     mentions = stored(listed.select(key, F.inline_outer("mentions")).where(F.col("start").isNotNull()))
+    if seeds is not None:
+        mentions = _with_listed_seeds(mentions, seeds)
 
     discovered = discover_identifiers(mentions, bootstrap)
     unseen = join_lookup(mentions.where(F.col("kind").isNull()), discovered, ["instance"], "left_semi")
@@ -116,13 +126,16 @@ def _with_spans(docs: DataFrame, name: str, bootstrap: Bootstrap) -> DataFrame:
     return joined.withColumn(name, F.coalesce(name, F.array().cast(_SPANS))).drop(key)
 
 
+def _with_listed_seeds(mentions: DataFrame, seeds: DataFrame) -> DataFrame:
+    listed = seeds.select(F.col("instance").cast("string"), F.lit(DISCOVERED).alias("listed_kind")).distinct()
+    looked_up = join_lookup(mentions, checkpoint(listed), ["instance"], "left")
+    return stored(looked_up.withColumn("kind", F.coalesce("kind", "listed_kind")).drop("listed_kind"))
+
+
 def _mentions(texts: pa.Array) -> pa.Array:
     def mentions_in(text: str) -> list[tuple]:
         spans = list(known_spans(text))
-        taken = np.zeros(len(text), bool)
-        for start, end, _ in spans:
-            taken[start:end] = True
-        spans += [(start, end, None) for start, end in candidate_spans(text) if not taken[start:end].any()]
+        spans += [(start, end, None) for start, end in candidate_spans(text, spans)]
         return [(start, end, kind, text[start:end], context_patterns(text, start, end)) for start, end, kind in spans]
 
     return pa.array(map(mentions_in, texts.to_pylist()), pa.list_(_MENTION_TYPE))
