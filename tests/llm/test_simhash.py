@@ -74,6 +74,13 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "node"), [(i, "mine") for i in (1000, 1003, 1004, 1005, None, None, -7, 2**62)])
 
 
+def test_the_row_that_stays_for_a_repeated_id_does_not_depend_on_the_order_of_rows(spark):
+    rows = [(1, "b c d", "x"), (1, "a b c", "y"), (1, "a b c", "z"), (2, "b c d", "x")]
+    schema = "doc_id long, text string, first string"
+    forth, back = (drop_near_duplicates(spark.createDataFrame(some, schema)).collect() for some in (rows, rows[::-1]))
+    assert forth == back and [row.text for row in forth] == ["a b c"]
+
+
 def test_no_documents(spark):
     assert_rows(drop_near_duplicates(documents(spark, [])), [])
 

@@ -56,17 +56,21 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Of each group of `group_near_duplicates`, one row with the smallest id, with all columns of `docs`.
 
+    Of several rows with that id, the one whose text sorts first stays, and a hash of all columns settles ties.
     Rows without an id can't be told apart from each other, and all stay.
     """
     grouped = group_near_duplicates(docs, shingle_words, radius).where(F.col("doc_id").isNotNull())
     leads = F.max(F.col("doc_id") == F.col("component_id"))
     by_id = grouped.groupBy("doc_id").agg(leads.alias("leads"), F.count("*").alias("rows"))
     affected = checkpoint(by_id.where("NOT leads OR rows > 1"))
-    kept = join_lookup(docs, affected.select("doc_id"), ["doc_id"], "left_anti")
+    kept = join_lookup(docs, affected.select("doc_id"), ["doc_id"], "left_anti").select(*all_columns(docs))
     repeated_leaders = affected.where("leads").select("doc_id")
     if not repeated_leaders.isEmpty():
-        kept = kept.union(join_lookup(docs, repeated_leaders, ["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
-    return kept.select(*all_columns(docs))
+        row = F.struct(*all_columns(docs))
+        first = F.min_by(row, F.struct("text", F.xxhash64(row.cast("string")))).alias("first")
+        repeated = join_lookup(docs, repeated_leaders, ["doc_id"], "left_semi")
+        kept = kept.union(repeated.groupBy("doc_id").agg(first).select("first.*"))
+    return kept
 
 
 def group_fingerprints(rows: DataFrame, radius: int = 3, bucket_rows: int = 4096) -> DataFrame:
