@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, setting, tuples
+from touchline.operators import skew
 from touchline.operators.components import connected_components
 from touchline.operators.edit_distance import one_edit_pairs
 from touchline.operators.neighbours import nearest_neighbours
@@ -40,6 +41,13 @@ def test_hot_keys_are_those_with_a_large_share_of_rows(events, as_if_huge):
     assert hot_keys(events, ["Number"]) is None
 
 
+def test_keys_are_not_hot_for_sharing_a_full_bin(events, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "_MIN_BINS", 3)
+    monkeypatch.setattr(skew, "_BINS_PER_PARTITION", 0)
+    assert set(tuples(events.where(hot_keys(events, ["Key"])).select("Key"))) == {("hot",)}
+    assert hot_keys(events, ["Number"]) is None
+
+
 def test_a_small_table_has_no_hot_keys(events):
     assert hot_keys(events, ["Key"]) is None
 
@@ -78,8 +86,10 @@ def test_only_hot_keys_are_cut_into_segments(events, as_if_huge):
     assert len(pieces) > 1 and {key for key, _ in pieces} == {"hot"}
 
 
-@pytest.mark.parametrize("hot", [None, "Key = 'hot'"])
-def test_places_equal_a_plain_rank(events, hot):
+@pytest.mark.parametrize(("hot", "many_scores"), [(None, False), ("Key = 'hot'", False), ("Key = 'hot'", True)])
+def test_places_equal_a_plain_rank(request, events, hot, many_scores):
+    if many_scores:
+        request.getfixturevalue("as_if_huge")
     best_first = Window.partitionBy("Key").orderBy(F.desc("Day"), F.desc("Amount"))
     expected = events.withColumn("Place", F.rank().over(best_first))
     assert_rows(with_place(events, ["Key"], ["Day", "Amount"], hot and F.expr(hot)), tuples(expected))

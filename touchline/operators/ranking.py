@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.ordered import OrderedRows
 from touchline.operators.skew import join_lookup
 from touchline.sources.storage import checkpoint
 
@@ -13,8 +14,7 @@ def with_place(rows: DataFrame, keys: Sequence[str], scores: Sequence[str], hot:
     """Add `Place`: 1 plus the number of rows of the same keys that are strictly ahead on the scores.
 
     Higher scores are better and earlier ones decide first; neither keys nor scores may be null. Of the
-    groups that `hot` picks out, only the distinct scores are sorted. Being whole numbers, those stay
-    few as a group grows.
+    groups that `hot` picks out, only the distinct scores are sorted, and if even those are many, in segments.
     """
     best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, scores))
     place = F.rank().over(best_first).cast("long")
@@ -22,7 +22,8 @@ def with_place(rows: DataFrame, keys: Sequence[str], scores: Sequence[str], hot:
         return rows.withColumn("Place", place)
 
     crowded = checkpoint(rows.where(hot))
-    ahead = F.sum("Level").over(best_first.rowsBetween(Window.unboundedPreceding, -1))
-    levels = crowded.groupBy(*keys, *scores).agg(F.count("*").alias("Level"))
-    places = checkpoint(levels.select(*keys, *scores, (F.zeroifnull(ahead) + 1).alias("Place")))
+    deficit = F.struct(*[(-F.col(score)).alias(score) for score in scores])
+    levels = checkpoint(crowded.groupBy(*keys, *scores).agg(F.count("*").alias("Level")).withColumn("Deficit", deficit))
+    counted = OrderedRows.of(levels, keys, ["Deficit"]).with_running_totals(LevelOrAhead=F.col("Level")).rows
+    places = checkpoint(counted.selectExpr(*keys, *scores, "LevelOrAhead - Level + 1 AS Place"))
     return rows.where(~hot).withColumn("Place", place).unionByName(join_lookup(crowded, places, [*keys, *scores]))

@@ -12,17 +12,28 @@ BROADCAST_BYTES = 64 * 2**20
 # A key with no more rows than this is never worth splitting.
 MIN_HOT_ROWS = 20_000
 
+_MIN_BINS = 2**14
+_BINS_PER_PARTITION = 8
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition for the keys that fill more than half of an average shuffle partition; None if there are none.
 
-    However large the table is, there are fewer such keys than twice the number of partitions.
+    However large the table is, there are fewer such keys than twice the number of partitions. Rows are first counted
+    in a bounded number of hash bins, so that a task sends a count per bin and not one per key. Keys are counted one
+    by one only in the bins that are full enough to hold a hot key, and only if any of those has several.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(F.expr(key_hash).alias("KeyHash")).agg(F.count("*").alias("Rows"))
     partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    bins = max(_MIN_BINS, _BINS_PER_PARTITION * partitions)
+    hashed = rows.selectExpr(f"{key_hash} AS KeyHash").withColumn("Bin", F.pmod("KeyHash", F.lit(bins)))
+    mixed = (F.min("KeyHash") < F.max("KeyHash")).alias("Mixed")
+    sizes = hashed.groupBy("Bin").agg(F.count("*").alias("Rows"), mixed, F.min("KeyHash").alias("KeyHash"))
     half_partition = sizes.agg(F.sum("Rows")).scalar() / (2 * partitions)
-    hot = sizes.where(F.col("Rows") > F.greatest(half_partition, F.lit(MIN_HOT_ROWS))).collect()
+    hot = sizes.withColumn("Limit", F.greatest(half_partition, F.lit(MIN_HOT_ROWS))).where("Rows > Limit").collect()
+    if any(full.Mixed for full in hot):
+        suspects = hashed.where(F.col("Bin").isin([full.Bin for full in hot]))
+        hot = suspects.groupBy("KeyHash").count().where(F.col("count") > hot[0].Limit).collect()
     hashes = ", ".join(f"{key.KeyHash}L" for key in hot)
     return F.expr(f"{key_hash} IN ({hashes})") if hot else None
 
