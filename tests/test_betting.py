@@ -5,13 +5,16 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal, localcontext
 from itertools import product
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_rows, frame, match, tuples
+from touchline.betting import replays
 from touchline.betting.accuracy import flat_stake_returns
 from touchline.betting.prices import implied_goals
 from touchline.betting.replays import finishing_chances
+from touchline.sources.storage import shared_folder
 
 
 def test_implied_goals_solve_their_equation_for_extreme_prices(spark):
@@ -57,6 +60,25 @@ def test_replayed_chances_are_close_to_those_of_all_possible_seasons(spark):
             assert found[team][name] == pytest.approx(chance, abs=0.1 * math.sqrt(chance * (1 - chance)))
 
 
+def test_replays_of_ordinary_seasons_leave_no_points_in_storage(spark):
+    prices = {"B365HomeTeam": 2.5, "B365Draw": 3.0, "B365AwayTeam": 2.8}
+    rows = [match(at, f"Home {at}", f"Away {at}", 1, 0, League=f"League {at % 20}", **prices) for at in range(200)]
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("part-*"))
+    chances = finishing_chances(frame(spark, rows))
+    assert len(tuples(chances)) == 400
+    assert sum(file.stat().st_size for file in set(shared.rglob("part-*")) - before) < 400 * 100
+
+
+def test_a_season_split_by_team_has_the_same_chances(spark, monkeypatch):
+    monkeypatch.setattr(replays, "_RUNS_PER_LANE", 8)
+    prices = {"B365HomeTeam": 1.2, "B365Draw": 6.0, "B365AwayTeam": 9.0}
+    rows = [match(at - 9, f"Host {at % 2}", f"Guest {at % 31}", 1, 0, **prices) for at in range(600)]
+    rows += [rows[0], match(900, "Guest 1", "", 1, 1), match(901, "A", "B", 0, 2, League="Small", **prices)]
+    matches = frame(spark, rows)
+    assert sorted(tuples(finishing_chances(matches, season_rows=5))) == sorted(tuples(finishing_chances(matches)))
+
+
 def test_payouts_go_up_from_half_a_cent_and_drawdown_counts_from_zero(spark):
     bets = [(0, 2.0), (1, 1.005), (1, 3.125), (0, 2.0)]
     rows = [

@@ -1,111 +1,181 @@
 """Replaying every league season from the bookmaker's prices, to show how much each place owed to luck.
 
-A team's points in all replays travel as one array. A match draws its results from its own id, so both teams see the
-same ones wherever their rows are, and no task ever needs a whole league or all matches of a team.
+A team's points in all replays are far larger than its matches, so they stay in the task that replays its season.
+Only the seasons that are too large for that are split by team. A match draws its results from its own id, so both
+teams see the same ones wherever their rows are, and no task needs all of such a season or all matches of a team.
 """
 
-import operator
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.odds import fair_probability
-from touchline.functions.scores import POINTS_FOR_DRAW, POINTS_FOR_WIN, goal_margin
-from touchline.operators.groups import send_to_tasks_by_value
-from touchline.operators.matches import having, played_appearances
+from touchline.functions.odds import fair_probability, pick_wins, usable
+from touchline.functions.scores import POINTS_FOR_DRAW, POINTS_FOR_WIN
+from touchline.operators.groups import GroupSizes, cogrouped, send_to_tasks_by_value
+from touchline.operators.matches import appearances, having, is_played, played_matches
+from touchline.operators.sizing import spread, tasks_for
 from touchline.operators.skew import join_lookup
-from touchline.schema import HOME, market_columns
-from touchline.session import SHUFFLE_PARTITIONS
-from touchline.sources.storage import checkpoint
+from touchline.schema import AWAY, GOAL_COLUMNS, HOME, market_columns, price_column
+from touchline.sources.storage import stored
 
 send_to_tasks_by_value(__name__)
 
 # The standard error of a chance p is then sqrt(p * (1 - p)) / 32.
 REPLAYS = 1024
+# The most matches of a season that is replayed in one task, which holds 4 bytes per team and replay.
+SEASON_ROWS = 10_000
 
 _SEASON = ["League", "Season"]
 _TEAM = [*_SEASON, "Team"]
-_ROWS_AT_ONCE = 2048
+_LANE = [*_SEASON, "Lane"]
+_TEAMS = [HOME.team, AWAY.team]
+_COUNTS = "League string, Season string, Team string, Played long, Replayed long"
+_CHANCES = f"{_COUNTS}, FirstChance double, LastChance double"
+_ENDS = {"First": np.max, "Last": np.min}
+_MATCHES_AT_ONCE = 128
+_RUNS_PER_LANE = 4096
 
 
-def finishing_chances(matches: DataFrame, replays: int = REPLAYS) -> DataFrame:
+def finishing_chances(matches: DataFrame, replays: int = REPLAYS, season_rows: int = SEASON_ROWS) -> DataFrame:
     """Each team's chances of ending its league season with the most and with the fewest points.
 
     A played match with usable prices ends as they imply, and any other as it really did. Teams that are level
-    share the place equally. The same matches always give the same chances.
+    share the place equally. The same matches always give the same chances, whatever `season_rows` is.
     """
-    teams = checkpoint(_replayed_points(matches, replays))
-    for name, extreme in (("FirstChance", F.greatest), ("LastChance", F.least)):
-        marked = _with_season_total(teams, F.col("Points"), extreme)
-        is_level = F.zip_with("Points", "SeasonTotal", lambda points, mark: (points == mark).cast("int"))
-        level = checkpoint(marked.withColumn("Level", is_level).drop("SeasonTotal"))
-        shares = F.zip_with("Level", "SeasonTotal", lambda own, level_teams: own / level_teams)
-        chance = F.aggregate(shares, F.lit(0.0), lambda total, share: total + share) / replays
-        shared = _with_season_total(level, F.col("Level"), operator.add)
-        teams = checkpoint(shared.withColumn(name, chance).drop("Level", "SeasonTotal"))
-    return teams.drop("Points")
-
-
-def _replayed_points(matches: DataFrame, replays: int) -> DataFrame:
+    played = having(matches, *_SEASON).where(is_played())
+    sizes = GroupSizes.measure(played, _SEASON, season_rows)
+    tasks = tasks_for(matches.sparkSession, sizes.total_rows)
+    seasons = spread(_win_chances(sizes.fitting(played)), tasks, *_SEASON).groupBy(*_SEASON)
+    chances = seasons.applyInPandas(lambda season: _replay_season(season, replays), _CHANCES)
+    if not sizes.oversized_rows:
+        return chances
+    side_tasks = tasks_for(matches.sparkSession, 2 * sizes.oversized_rows)
+    return chances.unionByName(_replay_by_team(_win_chances(sizes.oversized(played)), replays, side_tasks))
+
+
+def _win_chances(matches: DataFrame) -> DataFrame:
+    """Each played match with the chances of a home and of an away win, which are 0 or 1 unless it is `Priced`."""
     market = market_columns("B365", "result")
-    facts = ("MatchID", "Side", "GoalsFor", "GoalsAgainst", "WinPrice", "LossPrice", *market)
-    win, loss = fair_probability("WinPrice", market), fair_probability("LossPrice", market)
-    sides = played_appearances(having(matches, *_SEASON), *_TEAM, *facts).select(
-        *_TEAM,
-        "MatchID",
-        (F.col("Side") == HOME.name).alias("AtHome"),
-        win.isNotNull().alias("Priced"),
-        F.coalesce(win, (goal_margin() > 0).cast("double")).alias("Win"),
-        F.coalesce(loss, (goal_margin() < 0).cast("double")).alias("Loss"),
-    )
+    chances = [
+        F.coalesce(fair_probability(price_column("B365", pick), market), pick_wins(pick).cast("double")).alias(name)
+        for name, pick in (("HomeWin", "home"), ("AwayWin", "away"))
+    ]
+    priced = F.coalesce(usable(*market), F.lit(False)).alias("Priced")
+    played = played_matches(matches, *_SEASON, *_TEAMS, *GOAL_COLUMNS, *market)
+    return played.select(*_SEASON, *_TEAMS, "MatchID", priced, *chances)
+
+
+def _replay_by_team(matches: DataFrame, replays: int, tasks: int | None) -> DataFrame:
+    """Replay seasons of any size. Their teams are compared in lanes, which exchange only their highs and lows."""
+    sides = appearances(matches, *_TEAM, "Side", "MatchID", "Priced", "HomeWin", "AwayWin")
+    sides = sides.withColumn("AtHome", F.col("Side") == HOME.name).drop("Side")
 
     def replay(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                yield _points_of_runs(batch.iloc[start : start + _ROWS_AT_ONCE], replays)
+        return (_points_of_runs(batch, replays) for batch in batches)
 
     # In ranges, an ordinary team's rows lie together, and those of a team with very many are spread over tasks.
-    runs = sides.repartitionByRange(*_TEAM, "MatchID").sortWithinPartitions(*_TEAM)
-    columns = "League string, Season string, Team string, Played long, Replayed long, Points array<int>"
-    counts = [F.sum(name).alias(name) for name in ("Played", "Replayed")]
-    points = _elementwise(F.col("Points"), operator.add).alias("Points")
-    return runs.mapInPandas(replay, columns).groupBy(*_TEAM).agg(*counts, points)
+    in_order = sides.repartitionByRange(*([tasks] if tasks else []), *_TEAM, "MatchID").sortWithinPartitions(*_TEAM)
+    runs = stored(in_order.mapInPandas(replay, f"{_COUNTS}, Points binary"))
+    lanes = runs.groupBy(*_SEASON).agg(F.ceil(F.count("*") / _RUNS_PER_LANE).alias("Lanes"))
+    runs = join_lookup(runs, lanes, _SEASON).withColumn("Lane", F.pmod(F.xxhash64("Team"), "Lanes"))
+
+    columns = "League string, Season string, Lane long"
+    columns += "".join(f", {end}Points array<int>, {end}Teams array<long>" for end in _ENDS)
+    ends = runs.groupBy(*_LANE).applyInPandas(_lane_ends, columns)
+    ends = ends.groupBy(*_SEASON).applyInPandas(_season_ends, columns)
+    return cogrouped(runs, ends, *_LANE).applyInPandas(_lane_chances, _CHANCES)
+
+
+def _match_points(matches: pd.DataFrame, replays: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each match in turn, the home and the away side's points in every replay."""
+    ids, priced, home_win, away_win = (matches[name].to_numpy() for name in ("MatchID", "Priced", "HomeWin", "AwayWin"))
+    for start in range(0, len(ids), _MATCHES_AT_ONCE):
+        some = slice(start, start + _MATCHES_AT_ONCE)
+        draws = np.zeros((len(ids[some]), replays))
+        for at in np.flatnonzero(priced[some]).tolist():
+            np.random.default_rng(int(ids[start + at]) % 2**64).random(out=draws[at])
+        # Low draws are home wins and high draws away wins.
+        home_won, away_won = draws < home_win[some, None], draws >= 1 - away_win[some, None]
+        level = ~(home_won | away_won) * np.int8(POINTS_FOR_DRAW)
+        yield from zip(home_won * np.int8(POINTS_FOR_WIN) + level, away_won * np.int8(POINTS_FOR_WIN) + level)
+
+
+def _replay_season(matches: pd.DataFrame, replays: int) -> pd.DataFrame:
+    names, teams = np.unique(np.concatenate([matches[side].to_numpy() for side in _TEAMS]), return_inverse=True)
+    points = np.zeros((len(names), replays), np.int32)
+    for home, away, (home_points, away_points) in zip(*teams.reshape(2, -1).tolist(), _match_points(matches, replays)):
+        points[home] += home_points
+        points[away] += away_points
+    replayed = np.bincount(teams[np.tile(matches["Priced"].to_numpy(), 2)], minlength=len(names))
+    counts = {"Team": names, "Played": np.bincount(teams), "Replayed": replayed}
+    return pd.DataFrame({key: matches[key].iat[0] for key in _SEASON} | counts | _chances(points, _ends(points)))
+
+
+def _ends(points: np.ndarray) -> dict[str, np.ndarray]:
+    """For every replay, the most and the fewest points among some teams, and how many of the teams have them."""
+    marks = {end: extreme(points, axis=0) for end, extreme in _ENDS.items()}
+    teams = {f"{end}Teams": (points == mark).sum(axis=0) for end, mark in marks.items()}
+    return {f"{end}Points": mark for end, mark in marks.items()} | teams
+
+
+def _chances(points: np.ndarray, ends: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Each team's mean share of the first and of the last place, given the `ends` of its whole season."""
+    chances = {}
+    for end in _ENDS:
+        team, replay = np.nonzero(points == ends[f"{end}Points"])
+        chances[f"{end}Chance"] = np.bincount(team, 1 / ends[f"{end}Teams"][replay], len(points)) / points.shape[1]
+    return chances
 
 
 def _points_of_runs(sides: pd.DataFrame, replays: int) -> pd.DataFrame:
-    """The points in every replay, added up over each run of rows of one team."""
-    seeds = [match_id % 2**64 for match_id in sides["MatchID"].tolist()]
-    draws = np.array([np.random.default_rng(seed).random(replays) for seed in seeds])
-    win, loss, at_home = (sides[name].to_numpy()[:, None] for name in ("Win", "Loss", "AtHome"))
-    # Low draws are home wins and high draws away wins, for both teams alike.
-    won = np.where(at_home, draws < win, draws >= 1 - win)
-    lost = np.where(at_home, draws >= 1 - loss, draws < loss)
-    points = won * np.int32(POINTS_FOR_WIN) + ~(won | lost) * np.int32(POINTS_FOR_DRAW)
-
-    starts = np.flatnonzero(~sides.duplicated(_TEAM))
+    """The points in every replay, added up over each run of rows of one team, in the narrowest type that fits."""
+    keys = sides[_TEAM].to_numpy()
+    begins = np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)]
+    starts = np.flatnonzero(begins)
+    points = np.zeros((len(starts), replays), np.int32)
+    for run, at_home, (home, away) in zip(np.cumsum(begins) - 1, sides["AtHome"], _match_points(sides, replays)):
+        points[run] += home if at_home else away
+    played = np.diff(starts, append=len(sides))
     return sides.iloc[starts][_TEAM].assign(
-        Played=np.diff(starts, append=len(sides)),
+        Played=played,
         Replayed=np.add.reduceat(sides["Priced"].to_numpy(np.int64), starts),
-        Points=list(np.add.reduceat(points, starts, dtype=np.int32)),
+        Points=[run.astype(_points_type(length)).tobytes() for run, length in zip(points, played)],
     )
 
 
-def _with_season_total(teams: DataFrame, values: Column, combine: Callable[[Column, Column], Column]) -> DataFrame:
-    """Add `SeasonTotal`: the arrays of all teams of the league season combined. A large one is combined in lanes."""
-    lane = F.pmod(F.xxhash64("Team"), F.lit(int(teams.sparkSession.conf.get(SHUFFLE_PARTITIONS))))
-    lanes = teams.groupBy(*_SEASON, lane).agg(_elementwise(values, combine).alias("LaneTotal"))
-    totals = lanes.groupBy(*_SEASON).agg(_elementwise(F.col("LaneTotal"), combine).alias("SeasonTotal"))
-    return join_lookup(teams, checkpoint(totals), _SEASON)
+def _points_type(played: int) -> np.dtype:
+    return np.min_scalar_type(POINTS_FOR_WIN * played)
 
 
-def _elementwise(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The aggregate that combines a group's arrays position by position."""
-    arrays = F.collect_list(values)
-    return F.aggregate(
-        F.slice(arrays, 2, F.size(arrays)),
-        arrays[0].cast("array<int>"),
-        lambda so_far, array: F.zip_with(so_far, array, lambda left, right: combine(left, right)),
-    )
+def _teams_of_runs(runs: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+    """The teams of a lane with their counts, and their points in every replay."""
+    _, firsts, teams = np.unique(runs["Team"].to_numpy(), return_index=True, return_inverse=True)
+    parts = [np.frombuffer(run, _points_type(played)) for run, played in zip(runs["Points"], runs["Played"])]
+    points = np.zeros((len(firsts), len(parts[0])), np.int32)
+    for team, part in zip(teams, parts):
+        points[team] += part
+    counts = {name: np.bincount(teams, runs[name]).astype(np.int64) for name in ("Played", "Replayed")}
+    return runs.iloc[firsts][_TEAM].assign(**counts), points
+
+
+def _lane_ends(runs: pd.DataFrame) -> pd.DataFrame:
+    _, points = _teams_of_runs(runs)
+    return runs.iloc[:1][_LANE].assign(**{name: [values] for name, values in _ends(points).items()})
+
+
+def _season_ends(lanes: pd.DataFrame) -> pd.DataFrame:
+    """Give every lane the ends of the whole season in the place of its own."""
+    ends = {}
+    for end, extreme in _ENDS.items():
+        points, teams = (np.stack(lanes[f"{end}{figure}"].tolist()) for figure in ("Points", "Teams"))
+        mark = extreme(points, axis=0)
+        ends |= {f"{end}Points": mark, f"{end}Teams": (teams * (points == mark)).sum(axis=0)}
+    return lanes.assign(**{name: [values] * len(lanes) for name, values in ends.items()})
+
+
+def _lane_chances(runs: pd.DataFrame, ends: pd.DataFrame) -> pd.DataFrame:
+    teams, points = _teams_of_runs(runs)
+    return teams.assign(**_chances(points, ends.iloc[0].to_dict()))
