@@ -43,7 +43,11 @@ def longest_streaks(matches: DataFrame) -> DataFrame:
     margin = goal_margin()
     kinds = {"win": margin > 0, "unbeaten": margin >= 0, "loss": margin < 0, "clean_sheet": F.col("GoalsAgainst") == 0}
     interruptions = {kind: (~met).cast("int") for kind, met in kinds.items()}
-    counted = _team_histories(matches).with_running_totals(Number=F.lit(1), **interruptions).rows
+    counted = _team_histories(matches).with_running_totals(Number=F.lit(1), **interruptions)
+    return counted.summarised(lambda rows: _longest_runs(rows, kinds))
+
+
+def _longest_runs(counted: DataFrame, kinds: dict[str, Column]) -> DataFrame:
     # Unlike an unpivot, `inline` keeps the rows partitioned by team, so the runs are found without another shuffle.
     runs = [
         F.struct(F.lit(kind).alias("Kind"), F.when(met, F.col(kind)).alias("Interruptions"))

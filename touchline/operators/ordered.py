@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from touchline.operators.sizing import count_tasks
 from touchline.operators.skew import hot_keys
 from touchline.sources.storage import checkpoint
 
@@ -40,16 +41,23 @@ class OrderedRows:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
         """Sort out the hot keys. Copies of a row count once, and are removed in the shuffle that the windows need."""
         hot = hot_keys(rows, keys)
+        ordinary = rows if hot is None else rows.where(~hot)
+        tasks = count_tasks(ordinary)
+        ordinary = ordinary.repartition(*([tasks] if tasks else []), *keys).distinct()
         if hot is None:
-            return cls(keys, order, rows.repartition(*keys).distinct(), None)
-        segmented = in_segments(rows.where(hot).distinct(), [*keys, *order])
-        return cls(keys, order, rows.where(~hot).repartition(*keys).distinct(), segmented)
+            return cls(keys, order, ordinary, None)
+        return cls(keys, order, ordinary, in_segments(rows.where(hot).distinct(), [*keys, *order]))
 
     @property
     def rows(self) -> DataFrame:
         """The rows of all keys."""
         return self.ordinary if self.segmented is None else self.ordinary.unionByName(self.segmented.drop(SEGMENT))
 
+    def summarised(self, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The `summary` of `rows`, which must group within keys. Ordinary keys need no further shuffle for it."""
+        ordinary = summary(self.ordinary)
+        return ordinary if self.segmented is None else ordinary.unionByName(summary(self.segmented.drop(SEGMENT)))
+
     def with_running_totals(self, **amounts: Column) -> "OrderedRows":
         """Add, under each name, the sum of its amount over the key's rows up to and including this one."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
