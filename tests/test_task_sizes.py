@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, land, match, physical_plan
+from touchline.dashboard.expected_sql import HEADLINE_TOTALS
+from touchline.dashboard.queries import dashboard_filtered_totals
 from touchline.league.expected_sql import LONGEST_STREAKS
 from touchline.league.queries import team_longest_streaks
 from touchline.operators import sizing, skew
@@ -58,3 +60,12 @@ def test_streaks_of_ordinary_teams_are_found_in_tasks_of_bounded_size(spark, cro
     assert max(shuffles(streaks, "Team")) > MATCHES / ROWS_PER_TASK
     assert largest_task(streaks) <= 2 * ROWS_PER_TASK
     assert_matches_sql(streaks, crowded_dir, LONGEST_STREAKS)
+
+
+def test_the_cells_of_a_small_file_of_selections_are_not_broadcast(spark, crowded_dir, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    seasons, teams = ["2018-2019", "2019-2020"], [f"Away {number}" for number in range(90)]
+    land(crowded_dir, tables.FILTERS, [{"FilterID": at, "Seasons": seasons, "Teams": teams[at:]} for at in range(4)])
+    totals = dashboard_filtered_totals(spark, crowded_dir)
+    assert "Broadcast" not in physical_plan(totals) and min(shuffles(totals, "Cell")) >= 10
+    assert_matches_sql(totals, crowded_dir, HEADLINE_TOTALS)

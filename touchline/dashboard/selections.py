@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.dashboard.views import shooting_accuracy
+from touchline.operators.sizing import count_tasks
 from touchline.operators.skew import join_lookup
 from touchline.operators.totals import COUNTED, SUMMED, added_up
 from touchline.sources.storage import checkpoint
@@ -56,4 +57,4 @@ def _selected_cells(stats: DataFrame, filters: DataFrame) -> DataFrame:
     # Within a struct nulls compare as equal.
     cell = F.struct("Season", "Team").alias("Cell")
     subtotals = checkpoint(cube.where("Selectable").select(cell, *SHOWN_TOTALS))
-    return join_lookup(wanted.select("FilterID", "Team", cell), subtotals, ["Cell"])
+    return join_lookup(wanted.select("FilterID", "Team", cell), subtotals, ["Cell"], tasks=count_tasks(wanted))

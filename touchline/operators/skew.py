@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators import sizing
 from touchline.session import SHUFFLE_PARTITIONS
 
 # The largest table that is broadcast.
@@ -38,21 +39,29 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{key_hash} IN ({hashes})") if hot else None
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    tasks: int | None = None,
+) -> DataFrame:
     """Join rows with any skew to a `lookup` that has at most one row per key. `how` is `inner` or a left join.
 
     The lookup is measured first, so it should be cheap to read again. If it is small, it is broadcast.
-    Otherwise only its rows for the hot keys are, and the remaining keys are shuffled. Keys must have
-    the same types in both tables.
+    Otherwise only its rows for the hot keys are, and the remaining keys are shuffled, into so many `tasks`
+    if given. Keys must have the same types in both tables.
     """
     keys = list(keys)
     if _size_in_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
     hot = hot_keys(rows, keys)
+    # Left to itself, Spark would broadcast `rows` if their files are small, however many rows an explode made of them.
+    merged = sizing.spread(lookup, tasks, *keys).hint("merge")
     if hot is None:
-        return rows.join(lookup, keys, how)
+        return sizing.spread(rows, tasks, *keys).join(merged, keys, how)
     in_place = rows.where(hot).join(F.broadcast(lookup.where(hot)), keys, how)
-    return rows.where(~hot).join(lookup, keys, how).unionByName(in_place)
+    return sizing.spread(rows.where(~hot), tasks, *keys).join(merged, keys, how).unionByName(in_place)
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
