@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, land, match, physical_plan
 from touchline.dashboard.expected_sql import HEADLINE_TOTALS
 from touchline.dashboard.queries import dashboard_filtered_totals
-from touchline.league.expected_sql import LONGEST_STREAKS
-from touchline.league.queries import team_longest_streaks
+from touchline.league.expected_sql import FORM_BEFORE_MATCHES, LONGEST_STREAKS
+from touchline.league.queries import team_form_before_match, team_longest_streaks
 from touchline.operators import sizing, skew
 from touchline.sources import tables
 
@@ -69,3 +69,11 @@ def test_the_cells_of_a_small_file_of_selections_are_not_broadcast(spark, crowde
     totals = dashboard_filtered_totals(spark, crowded_dir)
     assert "Broadcast" not in physical_plan(totals) and min(shuffles(totals, "Cell")) >= 10
     assert_matches_sql(totals, crowded_dir, HEADLINE_TOTALS)
+
+
+def test_form_is_found_in_tasks_of_bounded_size_also_for_a_hot_team(spark, crowded_dir):
+    land(crowded_dir, tables.MATCHES, [match(-at, "Host", f"Guest {at}", at % 3, 1) for at in range(1, MATCHES)])
+    form = team_form_before_match(spark, crowded_dir)
+    assert min(shuffles(form, "Team", "Segment")) > MATCHES / ROWS_PER_TASK
+    assert max(shuffles(form, "Team")) > 2 * MATCHES / ROWS_PER_TASK
+    assert_matches_sql(form, crowded_dir, FORM_BEFORE_MATCHES)

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.sizing import count_tasks
+from touchline.operators.sizing import count_tasks, spread
 from touchline.operators.skew import hot_keys
 from touchline.sources.storage import checkpoint
 
@@ -36,6 +36,7 @@ class OrderedRows:
     order: Sequence[str]
     ordinary: DataFrame
     segmented: DataFrame | None
+    segments: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
@@ -46,7 +47,9 @@ class OrderedRows:
         ordinary = ordinary.repartition(*([tasks] if tasks else []), *keys).distinct()
         if hot is None:
             return cls(keys, order, ordinary, None)
-        return cls(keys, order, ordinary, in_segments(rows.where(hot).distinct(), [*keys, *order]))
+        segments = count_tasks(rows.where(hot))
+        distinct = spread(rows.where(hot), segments, *keys, *order).distinct()
+        return cls(keys, order, ordinary, in_segments(distinct, [*keys, *order], segments), segments)
 
     @property
     def rows(self) -> DataFrame:
@@ -73,6 +76,9 @@ class OrderedRows:
     def _window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
+    def _by_segment(self) -> DataFrame:
+        return spread(self.segmented, self.segments, *self.keys, SEGMENT)
+
     def _running_totals_across_cuts(self, amounts: Mapping[str, Column]) -> DataFrame:
         earlier_segments = Window.partitionBy(*self.keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
@@ -91,7 +97,7 @@ class OrderedRows:
             name: F.sum(amount).over(so_far) + F.zeroifnull(f"Carried.{name}") for name, amount in amounts.items()
         }
         # A cut runs through at most one key, so there are fewer carried rows than segments.
-        joined = self.segmented.join(F.broadcast(carried), [*self.keys, SEGMENT], "left")
+        joined = self._by_segment().join(F.broadcast(carried), [*self.keys, SEGMENT], "left")
         return joined.withColumns(totals).drop("EarlierSegments", "Carried")
 
     def _nearby_across_cuts(self, reach: int, columns: WindowColumns) -> DataFrame:
@@ -101,9 +107,10 @@ class OrderedRows:
         length = F.count("*").over(segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         from_end = {"FromEnd": F.least(position, length - position + 1)}
 
-        middles = self.segmented.withColumns(from_end | columns(segment)).where(F.col("FromEnd") > reach)
+        rows = self._by_segment()
+        middles = rows.withColumns(from_end | columns(segment)).where(F.col("FromEnd") > reach)
         ends = (
-            self.segmented.withColumns(from_end)
+            rows.withColumns(from_end)
             .where(F.col("FromEnd") <= 2 * reach)
             .withColumns(columns(self._window()))
             .where(F.col("FromEnd") <= reach)
