@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, land, match, physical_plan
 from touchline.dashboard.expected_sql import HEADLINE_TOTALS
 from touchline.dashboard.queries import dashboard_filtered_totals
-from touchline.league.expected_sql import FORM_BEFORE_MATCHES, LONGEST_STREAKS
-from touchline.league.queries import team_form_before_match, team_longest_streaks
+from touchline.league.expected_sql import FORM_BEFORE_MATCHES, LONGEST_STREAKS, TABLE_PROGRESSION
+from touchline.league.queries import standings_progression, team_form_before_match, team_longest_streaks
 from touchline.operators import sizing, skew
 from touchline.sources import tables
 
@@ -77,3 +77,14 @@ def test_form_is_found_in_tasks_of_bounded_size_also_for_a_hot_team(spark, crowd
     assert min(shuffles(form, "Team", "Segment")) > MATCHES / ROWS_PER_TASK
     assert max(shuffles(form, "Team")) > 2 * MATCHES / ROWS_PER_TASK
     assert_matches_sql(form, crowded_dir, FORM_BEFORE_MATCHES)
+
+
+def test_places_after_each_match_are_ranked_in_tasks_of_bounded_size(spark, crowded_dir):
+    progression = standings_progression(spark, crowded_dir)
+    assert min(shuffles(progression, "League", "Season", "MatchNumber")) >= 2 * MATCHES / ROWS_PER_TASK
+    assert_matches_sql(progression, crowded_dir, TABLE_PROGRESSION)
+
+
+def test_a_key_that_overfills_a_task_is_hot_however_small_its_share(spark, crowded_dir):
+    rows = spark.range(5000).selectExpr(f"greatest(id, {ROWS_PER_TASK}) AS Key")
+    assert rows.where(skew.hot_keys(rows, ["Key"])).count() == ROWS_PER_TASK + 1

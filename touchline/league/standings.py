@@ -8,6 +8,7 @@ from touchline.functions.seasons import start_year
 from touchline.operators.matches import appearances, distinct_appearances, having, is_played, played_appearances
 from touchline.operators.ordered import OrderedRows
 from touchline.operators.ranking import with_place
+from touchline.operators.sizing import count_tasks
 from touchline.operators.skew import hot_keys
 from touchline.schema import STATISTICS
 
@@ -46,7 +47,7 @@ def table_progression(matches: DataFrame) -> DataFrame:
         GoalsFor=F.col("GoalsFor"),
     )
     totals = running.rows.select(*TABLE, "Team", "MatchNumber", "MatchID", "Date", *RANKED_BY)
-    return with_place(totals, [*TABLE, "MatchNumber"], RANKED_BY, hot_keys(matches, TABLE))
+    return with_place(totals, [*TABLE, "MatchNumber"], RANKED_BY, hot_keys(matches, TABLE), count_tasks(sides))
 
 
 def leaderboards(matches: DataFrame, places: int = 10) -> DataFrame:

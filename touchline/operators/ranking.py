@@ -6,24 +6,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.ordered import OrderedRows
+from touchline.operators.sizing import spread
 from touchline.operators.skew import join_lookup
 from touchline.sources.storage import checkpoint
 
 
-def with_place(rows: DataFrame, keys: Sequence[str], scores: Sequence[str], hot: Column | None) -> DataFrame:
+def with_place(
+    rows: DataFrame,
+    keys: Sequence[str],
+    scores: Sequence[str],
+    hot: Column | None,
+    tasks: int | None = None,
+) -> DataFrame:
     """Add `Place`: 1 plus the number of rows of the same keys that are strictly ahead on the scores.
 
     Higher scores are better and earlier ones decide first; neither keys nor scores may be null. Of the
     groups that `hot` picks out, only the distinct scores are sorted, and if even those are many, in segments.
+    The rows are shuffled into so many `tasks`, if given.
     """
     best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, scores))
     place = F.rank().over(best_first).cast("long")
     if hot is None:
-        return rows.withColumn("Place", place)
+        return spread(rows, tasks, *keys).withColumn("Place", place)
 
     crowded = checkpoint(rows.where(hot))
     deficit = F.struct(*[(-F.col(score)).alias(score) for score in scores])
     levels = checkpoint(crowded.groupBy(*keys, *scores).agg(F.count("*").alias("Level")).withColumn("Deficit", deficit))
     counted = OrderedRows.of(levels, keys, ["Deficit"]).with_running_totals(LevelOrAhead=F.col("Level")).rows
     places = checkpoint(counted.selectExpr(*keys, *scores, "LevelOrAhead - Level + 1 AS Place"))
-    return rows.where(~hot).withColumn("Place", place).unionByName(join_lookup(crowded, places, [*keys, *scores]))
+    ordinary = spread(rows.where(~hot), tasks, *keys).withColumn("Place", place)
+    return ordinary.unionByName(join_lookup(crowded, places, [*keys, *scores], tasks=tasks))

@@ -18,9 +18,9 @@ _BINS_PER_PARTITION = 8
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition for the keys that fill more than half of an average shuffle partition; None if there are none.
+    """A condition for the keys that fill half of an average shuffle partition, or a whole task; None if none do.
 
-    However large the table is, there are fewer such keys than twice the number of partitions. Rows are first counted
+    There are fewer such keys than twice the number of partitions, or than the rows need tasks. Rows are first counted
     in a bounded number of hash bins, so that a task sends a count per bin and not one per key. Keys are counted one
     by one only in the bins that are full enough to hold a hot key, and only if any of those has several.
     """
@@ -31,7 +31,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     mixed = (F.min("KeyHash") < F.max("KeyHash")).alias("Mixed")
     sizes = hashed.groupBy("Bin").agg(F.count("*").alias("Rows"), mixed, F.min("KeyHash").alias("KeyHash"))
     half_partition = sizes.agg(F.sum("Rows")).scalar() / (2 * partitions)
-    hot = sizes.withColumn("Limit", F.greatest(half_partition, F.lit(MIN_HOT_ROWS))).where("Rows > Limit").collect()
+    limit = F.greatest(F.least(half_partition, F.lit(sizing.ROWS_PER_TASK)), F.lit(MIN_HOT_ROWS))
+    hot = sizes.withColumn("Limit", limit).where("Rows > Limit").collect()
     if any(full.Mixed for full in hot):
         suspects = hashed.where(F.col("Bin").isin([full.Bin for full in hot]))
         hot = suspects.groupBy("KeyHash").count().where(F.col("count") > hot[0].Limit).collect()
