@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, land, match, physical_plan
-from touchline.dashboard.expected_sql import HEADLINE_TOTALS
-from touchline.dashboard.queries import dashboard_filtered_totals
+from touchline.dashboard.expected_sql import HEADLINE_TOTALS, MATCH_LOG
+from touchline.dashboard.queries import dashboard_filtered_totals, team_match_log
 from touchline.league.expected_sql import FORM_BEFORE_MATCHES, LONGEST_STREAKS, TABLE_PROGRESSION
 from touchline.league.queries import standings_progression, team_form_before_match, team_longest_streaks
 from touchline.operators import sizing, skew
@@ -88,3 +88,9 @@ def test_places_after_each_match_are_ranked_in_tasks_of_bounded_size(spark, crow
 def test_a_key_that_overfills_a_task_is_hot_however_small_its_share(spark, crowded_dir):
     rows = spark.range(5000).selectExpr(f"greatest(id, {ROWS_PER_TASK}) AS Key")
     assert rows.where(skew.hot_keys(rows, ["Key"])).count() == ROWS_PER_TASK + 1
+
+
+def test_copies_are_dropped_from_the_match_log_in_tasks_of_bounded_size(spark, crowded_dir):
+    log = team_match_log(spark, crowded_dir)
+    assert largest_task(log) / 2 <= 1.5 * ROWS_PER_TASK
+    assert_matches_sql(log, crowded_dir, MATCH_LOG)

@@ -8,7 +8,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.schema import AWAY, HOME, STATISTIC_COLUMNS, STATISTICS, UNKNOWN, Side, price_column
+from touchline.operators.sizing import count_tasks, spread
+from touchline.schema import AWAY, HOME, STATISTICS, STATISTIC_COLUMNS, UNKNOWN, Side, price_column
 
 
 def _point_of_view(own: Side, other: Side) -> dict[str, str]:
@@ -38,9 +39,11 @@ def is_played() -> Column:
 def distinct_matches(matches: DataFrame, *columns: str) -> DataFrame:
     """MatchID and the given columns, once per match.
 
-    Copies agree in every column, so a plain DISTINCT finds them, and collapses them before the shuffle.
+    Copies agree in every column, so a plain DISTINCT finds them. A large table is shuffled first, or else each
+    task would hold all the rows of its input files in memory.
     """
-    return matches.selectExpr(*dict.fromkeys(["MatchID", *columns])).distinct()
+    rows = matches.selectExpr(*dict.fromkeys(["MatchID", *columns]))
+    return spread(rows, count_tasks(rows), "MatchID").distinct()
 
 
 def played_matches(matches: DataFrame, *columns: str) -> DataFrame:
