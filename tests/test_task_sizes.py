@@ -7,13 +7,16 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, land, match, physical_plan
+from tests.support import assert_matches_sql, land, match, physical_plan, update, withdrawal
 from touchline.dashboard.expected_sql import HEADLINE_TOTALS, MATCH_LOG
 from touchline.dashboard.queries import dashboard_filtered_totals, team_match_log
 from touchline.league.expected_sql import FORM_BEFORE_MATCHES, LONGEST_STREAKS, TABLE_PROGRESSION
 from touchline.league.queries import standings_progression, team_form_before_match, team_longest_streaks
 from touchline.operators import sizing, skew
-from touchline.sources import tables
+from touchline.sources import partitioned, tables
+from touchline.streaming.expected_sql import CURRENT_MATCHES
+from touchline.streaming.queries import stream_upsert_matches
+from touchline.updates import snapshots
 
 MATCHES, ROWS_PER_TASK = 600, 60
 
@@ -45,6 +48,32 @@ def crowded_dir(tmp_path, monkeypatch):
     return str(tmp_path)
 
 
+@pytest.fixture
+def updated_dir(crowded_dir, monkeypatch):
+    """The same with corrections, new matches and a withdrawal."""
+    monkeypatch.setattr(snapshots, "RANGE_IDS", 20)
+    versions = [update(100 + at, 1, match(at, "Host", "Away 1", 5, 5)) for at in range(-64, 700, 9)]
+    land(crowded_dir, tables.UPDATES, [*versions, withdrawal(900, 2, 63)])
+    return crowded_dir
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The rows of each write to a table that is kept in pieces."""
+    writes, write = [], partitioned.write_parquet
+
+    def recorded(rows, *arguments):
+        writes.append(rows)
+        write(rows, *arguments)
+
+    monkeypatch.setattr(partitioned, "write_parquet", recorded)
+    return writes
+
+
+def assert_one_sized_shuffle(rows) -> None:
+    assert physical_plan(rows).count(") Exchange") == 1 and min(shuffles(rows, "Piece")) >= MATCHES / ROWS_PER_TASK
+
+
 def largest_task(rows) -> int:
     return max(Counter(row.Task for row in rows.withColumn("Task", F.spark_partition_id()).collect()).values())
 
@@ -94,3 +123,8 @@ def test_copies_are_dropped_from_the_match_log_in_tasks_of_bounded_size(spark, c
     log = team_match_log(spark, crowded_dir)
     assert largest_task(log) / 2 <= 1.5 * ROWS_PER_TASK
     assert_matches_sql(log, crowded_dir, MATCH_LOG)
+
+
+def test_the_streamed_match_table_is_loaded_in_one_sized_shuffle(spark, updated_dir, written):
+    assert_matches_sql(stream_upsert_matches(spark, updated_dir), updated_dir, CURRENT_MATCHES)
+    assert_one_sized_shuffle(written[0])

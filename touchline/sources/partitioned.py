@@ -82,23 +82,42 @@ class PartitionedRows:
         spark = self.home.spark
         return spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(spark, self.schema)
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return clustered_by(rows.select(*self.schema.names, self.partition.alias(self.column)), self.column)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = self.home.new_subfolder()
-        labelled = rows.select(*self.schema.names, self.partition.alias(self.column))
-        write_parquet(clustered_by(labelled, self.column), folder, self.column)
+        write_parquet(self._clustered(rows), folder, self.column)
         return partition_folders(self.home.spark, folder)
 
 
 @dataclass(frozen=True)
 class KeyedRows(PartitionedRows):
-    """Partitioned rows of which only the last one written for each `key` counts. The key decides on the partition."""
+    """Partitioned rows of which only the last one written for each `key` counts. The key decides on the partition.
+
+    A shuffle of all the rows takes so many `tasks`, if given.
+    """
 
     key: str = ""
+    tasks: int | None = None
 
     @classmethod
-    def of(cls, home: VersionedFolder, schema: StructType, key: str, piece: Column, folders: dict) -> "KeyedRows":
+    def of(
+        cls,
+        home: VersionedFolder,
+        schema: StructType,
+        key: str,
+        piece: Column,
+        folders: dict,
+        tasks: int | None = None,
+    ) -> "KeyedRows":
         """Rows of the schema, in pieces by an expression of the key."""
-        return cls(home, StructType([*schema, StructField(VERSION, LongType())]), "Piece", piece, folders, key)
+        return cls(home, StructType([*schema, StructField(VERSION, LongType())]), "Piece", piece, folders, key, tasks)
+
+    def in_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add each row's piece and shuffle by it. While they keep it, rows are grouped and written where they are."""
+        count = [self.tasks] if self.tasks else []
+        return rows.withColumn(self.column, self.partition).repartition(*count, self.column)
 
     def loaded(self, rows: DataFrame) -> Self:
         """With nothing but `rows`, one for each key."""
@@ -123,6 +142,9 @@ class KeyedRows(PartitionedRows):
             f"ON stored.{self.key} = later.{self.key} AND stored.{VERSION} < later.Last WHERE {condition}"
         )
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self.column) if self.column in rows.columns else super()._clustered(rows)
+
     def _tidied(self, rows: DataFrame) -> DataFrame:
         recency = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(VERSION)))
         return rows.withColumn("Recency", recency).where("Recency = 1").drop("Recency")

@@ -56,14 +56,15 @@ class MatchTable(SnapshotTable):
             self._publish(table.upserted(accepted))
 
     def _load(self, matches: DataFrame) -> None:
-        rows = matches.distinct().selectExpr(
+        table = self._by_match(_STORED_SCHEMA, {})
+        rows = table.in_pieces(matches).distinct().selectExpr(
             "*",
             "bigint(NULL) AS LastUpdateID",
             "cast(NULL AS timestamp_ntz) AS LastPublishedAt",
             "'unchanged' AS ChangeType",
             "false AS Withdrawn",
         )
-        self._publish(self._by_match(_STORED_SCHEMA, {}).loaded(rows))
+        self._publish(table.loaded(rows))
 
     def _publish(self, table: KeyedRows) -> None:
         view = table.view([name for name in _STORED_SCHEMA.names if name != "Withdrawn"], "NOT Withdrawn")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.operators.sizing import tasks_for
 from touchline.sources.partitioned import KeyedRows, id_piece
 from touchline.sources.warehouse import Warehouse
 
@@ -58,8 +59,11 @@ class SnapshotTable(ABC):
 
     def _by_match(self, schema: StructType, folders: dict) -> KeyedRows:
         """Rows of this table that are found by MatchID, in pieces that suit the snapshot's size."""
-        piece = id_piece("MatchID", self._snapshot["range_ids"], self._snapshot["pieces"])
-        return KeyedRows.of(self.warehouse.versions(self.name), schema, "MatchID", piece, folders)
+        range_ids, pieces = self._snapshot["range_ids"], self._snapshot["pieces"]
+        # The pieces have room for twice the snapshot's rows. Rows are wide and pieces uneven, so all that room counts.
+        tasks = tasks_for(self.warehouse.spark, pieces * range_ids)
+        piece = id_piece("MatchID", range_ids, pieces)
+        return KeyedRows.of(self.warehouse.versions(self.name), schema, "MatchID", piece, folders, tasks)
 
 
 def _identity(matches: DataFrame) -> dict:
