@@ -7,16 +7,19 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, land, match, physical_plan, update, withdrawal
+from tests.support import assert_matches_sql, assert_rows, land, match, physical_plan, setting, update, withdrawal
 from touchline.dashboard.expected_sql import HEADLINE_TOTALS, MATCH_LOG
 from touchline.dashboard.queries import dashboard_filtered_totals, team_match_log
 from touchline.league.expected_sql import FORM_BEFORE_MATCHES, LONGEST_STREAKS, TABLE_PROGRESSION
 from touchline.league.queries import standings_progression, team_form_before_match, team_longest_streaks
 from touchline.operators import sizing, skew
+from touchline.operators.id_sets import id_set, where_listed
 from touchline.sources import partitioned, tables
 from touchline.streaming.expected_sql import CURRENT_MATCHES
 from touchline.streaming.queries import stream_upsert_matches
 from touchline.updates import snapshots
+from touchline.updates.expected_sql import MERGED_MATCHES
+from touchline.updates.queries import upsert_match_updates
 
 MATCHES, ROWS_PER_TASK = 600, 60
 
@@ -128,3 +131,24 @@ def test_copies_are_dropped_from_the_match_log_in_tasks_of_bounded_size(spark, c
 def test_the_streamed_match_table_is_loaded_in_one_sized_shuffle(spark, updated_dir, written):
     assert_matches_sql(stream_upsert_matches(spark, updated_dir), updated_dir, CURRENT_MATCHES)
     assert_one_sized_shuffle(written[0])
+
+
+def test_the_match_table_is_read_without_a_sort_after_few_updates(spark, updated_dir):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert "Sort" not in physical_plan(upsert_match_updates(spark, updated_dir))
+
+
+def test_the_match_table_is_read_in_tasks_of_bounded_size_after_many_updates(spark, updated_dir, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    merged = upsert_match_updates(spark, updated_dir)
+    assert largest_task(merged) <= 1.5 * ROWS_PER_TASK
+    assert_matches_sql(merged, updated_dir, MERGED_MATCHES)
+
+
+def test_an_id_set_holds_exactly_its_ids_however_they_are_scattered(spark):
+    listed = [(number,) for number in (-(2**63), -65, -1, 0, 31, 63, 64, 10**15, 2**63 - 1)]
+    others = [(number,) for number in (None, 1 - 2**63, -64, -2, 1, 32, 127, 10**15 + 64, 2**63 - 2)]
+    rows = spark.createDataFrame(listed + others, "Id long")
+    ids = id_set(spark.createDataFrame(listed * 2, "Id long"), "Id")
+    assert_rows(where_listed(rows, "Id", ids), listed)
+    assert_rows(where_listed(rows, "Id", ids, listed=False), others)

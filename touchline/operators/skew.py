@@ -54,7 +54,7 @@ def join_lookup(
     if given. Keys must have the same types in both tables.
     """
     keys = list(keys)
-    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     hot = hot_keys(rows, keys)
     # Left to itself, Spark would broadcast `rows` if their files are small, however many rows an explode made of them.
@@ -65,6 +65,11 @@ def join_lookup(
     return sizing.spread(rows.where(~hot), tasks, *keys).join(merged, keys, how).unionByName(in_place)
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """True if `join_lookup` broadcasts this lookup, and so leaves all rows where they are."""
+    return _size_in_bytes(lookup) <= BROADCAST_BYTES
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     """Eight bytes for every row and value, and the length of the values whose length varies."""
     varying = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]

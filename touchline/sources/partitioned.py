@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from touchline.operators.skew import join_lookup
+from touchline.operators import skew
+from touchline.operators.id_sets import id_set, where_listed
 from touchline.sources.storage import no_rows, partition_folders, write_parquet
 from touchline.sources.versioned import VersionedFolder
 from touchline.sources.warehouse import clustered_by
@@ -23,6 +24,9 @@ MERGED_FOLDERS = 4
 # A folder weighs as many batches as went into it. A first load counts as this many.
 _LOAD_WEIGHT = 1000
 
+# The size of a row that holds a key and its version.
+_VERSION_BYTES = 24
+
 VERSION = "RowVersion"
 
 
@@ -131,14 +135,27 @@ class KeyedRows(PartitionedRows):
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows with the keys that `wanted` has, which is read several times. Only their pieces are scanned."""
         keys = wanted.select(self.key)
-        found = join_lookup(self.read(self.partitions_of(keys)), keys, [self.key], "left_semi")
+        candidates = self.read(self.partitions_of(keys))
+        if self.schema[self.key].dataType == LongType():
+            found = where_listed(candidates, self.key, id_set(keys, self.key), tasks=self.tasks)
+        else:
+            found = skew.join_lookup(candidates, keys, [self.key], "left_semi", self.tasks)
         return self._tidied(found).drop(VERSION)
 
-    def view(self, columns: Sequence[str], condition: str = "true") -> str:
-        """SQL for the rows that count. It joins them with just the keys that were written after the first load."""
+    def view(self, columns: Sequence[str], condition: str = "true", upserts: int = 0) -> str:
+        """SQL for the rows that count. It joins them with just the keys that were written after the first load.
+
+        While the number of such `upserts` allows, their keys are broadcast and the table isn't shuffled at all.
+        """
         rewritten = f"SELECT {self.key}, max({VERSION}) AS Last FROM {{rows}} WHERE {VERSION} > 0 GROUP BY {self.key}"
+        join, rows = "BROADCAST", "{rows}"
+        if upserts * _VERSION_BYTES > skew.BROADCAST_BYTES:
+            join = "MERGE"
+            if self.tasks:
+                rows = f"(SELECT /*+ REPARTITION({self.tasks}, {self.key}) */ * FROM {rows})"
         return (
-            f"SELECT {', '.join(columns)} FROM {{rows}} AS stored LEFT ANTI JOIN ({rewritten}) AS later "
+            f"SELECT /*+ {join}(later) */ {', '.join(columns)} "
+            f"FROM {rows} AS stored LEFT ANTI JOIN ({rewritten}) AS later "
             f"ON stored.{self.key} = later.{self.key} AND stored.{VERSION} < later.Last WHERE {condition}"
         )
 

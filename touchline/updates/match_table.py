@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from touchline.operators.sizing import spread, tasks_for
 from touchline.operators.skew import join_lookup
 from touchline.operators.versions import latest_updates
 from touchline.schema import MATCH_COLUMNS, MATCH_SCHEMA
@@ -35,8 +36,10 @@ class MatchTable(SnapshotTable):
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and withdraw matches. Only their id ranges are read, and only their rows are written."""
-        table = self._by_match(_STORED_SCHEMA, self._notes()["matches"])
+        notes = self._notes()
         latest = checkpoint(latest_updates(updates))
+        upserts, batch_rows = notes.get("upserts", 0), latest.count()
+        table = self._by_match(_STORED_SCHEMA, notes["matches"], upserts + batch_rows)
         stored = table.lookup(latest).selectExpr(
             "MatchID", "LastPublishedAt", "LastUpdateID", f"if(Withdrawn, NULL, {_MATCH_VALUES}) AS Replaced"
         )
@@ -47,13 +50,15 @@ class MatchTable(SnapshotTable):
                  ELSE 'updated' END AS ChangeType
         """
         stamps = ("UpdateID AS LastUpdateID", "PublishedAt AS LastPublishedAt")
+        tasks = tasks_for(latest.sparkSession, batch_rows)
         accepted = checkpoint(
-            latest.join(stored, "MatchID", "left")
+            spread(latest, tasks, "MatchID")
+            .join(spread(stored, tasks, "MatchID"), "MatchID", "left")
             .where("LastUpdateID IS NULL OR (PublishedAt, UpdateID) > (LastPublishedAt, LastUpdateID)")
             .selectExpr(*MATCH_COLUMNS, *stamps, change_type, "Withdrawn")
         )
-        if not accepted.isEmpty():
-            self._publish(table.upserted(accepted))
+        if changed := accepted.count():
+            self._publish(table.upserted(accepted), upserts + changed)
 
     def _load(self, matches: DataFrame) -> None:
         table = self._by_match(_STORED_SCHEMA, {})
@@ -66,9 +71,9 @@ class MatchTable(SnapshotTable):
         )
         self._publish(table.loaded(rows))
 
-    def _publish(self, table: KeyedRows) -> None:
-        view = table.view([name for name in _STORED_SCHEMA.names if name != "Withdrawn"], "NOT Withdrawn")
-        self._commit(table.schema, table.paths(), view, matches=table.folders)
+    def _publish(self, table: KeyedRows, upserts: int = 0) -> None:
+        view = table.view([name for name in _STORED_SCHEMA.names if name != "Withdrawn"], "NOT Withdrawn", upserts)
+        self._commit(table.schema, table.paths(), view, matches=table.folders, upserts=upserts)
 
 
 def current_matches(matches: DataFrame, updates: DataFrame) -> DataFrame:

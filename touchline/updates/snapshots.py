@@ -57,11 +57,11 @@ class SnapshotTable(ABC):
         """Like `Warehouse.commit`."""
         self.warehouse.commit(self.name, schema, folders, view, snapshot=self._snapshot, load_id=self.load_id, **notes)
 
-    def _by_match(self, schema: StructType, folders: dict) -> KeyedRows:
-        """Rows of this table that are found by MatchID, in pieces that suit the snapshot's size."""
+    def _by_match(self, schema: StructType, folders: dict, upserts: int = 0) -> KeyedRows:
+        """Rows of this table that are found by MatchID, in pieces that suit the snapshot, plus so many `upserts`."""
         range_ids, pieces = self._snapshot["range_ids"], self._snapshot["pieces"]
         # The pieces have room for twice the snapshot's rows. Rows are wide and pieces uneven, so all that room counts.
-        tasks = tasks_for(self.warehouse.spark, pieces * range_ids)
+        tasks = tasks_for(self.warehouse.spark, pieces * range_ids + upserts)
         piece = id_piece("MatchID", range_ids, pieces)
         return KeyedRows.of(self.warehouse.versions(self.name), schema, "MatchID", piece, folders, tasks)
 
