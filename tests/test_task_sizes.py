@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, land, match, physical_plan, setting, update, withdrawal
+from tests.support import assert_matches_sql, assert_rows, land, match, physical_plan, setting, tuples, update, withdrawal
 from touchline.dashboard.expected_sql import HEADLINE_TOTALS, MATCH_LOG
 from touchline.dashboard.queries import dashboard_filtered_totals, team_match_log
 from touchline.league.expected_sql import FORM_BEFORE_MATCHES, LONGEST_STREAKS, TABLE_PROGRESSION
@@ -18,7 +18,8 @@ from touchline.sources import partitioned, tables
 from touchline.streaming.expected_sql import CURRENT_MATCHES
 from touchline.streaming.queries import stream_upsert_matches
 from touchline.updates import snapshots
-from touchline.updates.expected_sql import MERGED_MATCHES
+from touchline.updates.expected_sql import MERGED_MATCHES, UPDATED_MATCHES
+from touchline.updates.match_table import current_matches
 from touchline.updates.queries import upsert_match_updates
 
 MATCHES, ROWS_PER_TASK = 600, 60
@@ -152,3 +153,27 @@ def test_an_id_set_holds_exactly_its_ids_however_they_are_scattered(spark):
     ids = id_set(spark.createDataFrame(listed * 2, "Id long"), "Id")
     assert_rows(where_listed(rows, "Id", ids), listed)
     assert_rows(where_listed(rows, "Id", ids, listed=False), others)
+
+
+def test_refreshing_a_partitioned_table_shuffles_only_the_new_versions(spark, warehouse, updated_dir):
+    published = warehouse.replace("matches", tables.read_matches(spark, updated_dir), "Date")
+    current = current_matches(published, tables.read_updates(spark, updated_dir), "Date")
+    kept, _, new_versions = physical_plan(current).partition("\n\n")[0].partition("BroadcastExchange")
+    assert "Scan parquet" in kept and "Exchange" not in kept and "Scan parquet" not in new_versions
+    replaced = warehouse.replace("matches", current, "Date", clustered=True)
+    assert len(replaced.inputFiles()) <= len(published.inputFiles()) + 1
+    assert_matches_sql(replaced, updated_dir, f"SELECT * FROM {UPDATED_MATCHES}")
+
+
+def test_clustered_rows_are_written_by_the_tasks_that_have_them(spark, warehouse):
+    rows = spark.range(0, 6, 1, 3).selectExpr("id", "DATE'2020-01-01' AS Date")
+    replaced = warehouse.replace("days", rows, "Date", clustered=True)
+    assert len(replaced.inputFiles()) == 3
+    assert_rows(replaced, tuples(rows))
+
+
+def test_current_matches_are_clustered_again_after_a_shuffled_join(spark, updated_dir, as_if_huge):
+    current = current_matches(tables.read_matches(spark, updated_dir), tables.read_updates(spark, updated_dir), "Date")
+    places = set(tuples(current.select("Date", F.spark_partition_id())))
+    assert len(places) == len({day for day, _ in places})
+    assert_matches_sql(current, updated_dir, f"SELECT * FROM {UPDATED_MATCHES}")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from touchline.operators.sizing import spread, tasks_for
-from touchline.operators.skew import join_lookup
+from touchline.operators.id_sets import id_set, where_listed
+from touchline.operators.sizing import count_tasks, spread, tasks_for
+from touchline.operators.skew import fits_broadcast
 from touchline.operators.versions import latest_updates
 from touchline.schema import MATCH_COLUMNS, MATCH_SCHEMA
 from touchline.sources.partitioned import KeyedRows
 from touchline.sources.storage import checkpoint
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Warehouse, clustered_by
 from touchline.updates.snapshots import SnapshotTable
 
 _STORED_SCHEMA = StructType(
@@ -76,8 +77,17 @@ class MatchTable(SnapshotTable):
         self._commit(table.schema, table.paths(), view, matches=table.folders, upserts=upserts)
 
 
-def current_matches(matches: DataFrame, updates: DataFrame) -> DataFrame:
-    """The snapshot's rows, repeats included, with each match's latest update in the place of all of its rows."""
+def current_matches(matches: DataFrame, updates: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """The snapshot's rows, repeats included, with each match's latest update in the place of all of its rows.
+
+    Matches from a table with a `partition_by` column come back clustered by it, ready to replace that table.
+    """
     latest = checkpoint(latest_updates(updates))
-    untouched = join_lookup(matches, latest.select("MatchID"), ["MatchID"], "left_anti")
-    return untouched.unionByName(latest.where("NOT Withdrawn").select(*MATCH_COLUMNS))
+    ids = id_set(latest, "MatchID")
+    in_place = fits_broadcast(ids)
+    untouched = where_listed(matches, "MatchID", ids, listed=False, tasks=None if in_place else count_tasks(matches))
+    new_versions = latest.where("NOT Withdrawn").select(*MATCH_COLUMNS)
+    if partition_by and in_place:
+        return untouched.unionByName(clustered_by(new_versions, partition_by))
+    current = untouched.unionByName(new_versions)
+    return clustered_by(current, partition_by) if partition_by else current
