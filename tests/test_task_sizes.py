@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, land, match, physical_plan, setting, tuples, update, withdrawal
+from touchline.betting.expected_sql import FLAT_STAKE_RETURNS
+from touchline.betting.queries import flat_stake_backtest
 from touchline.dashboard.expected_sql import HEADLINE_TOTALS, MATCH_LOG
 from touchline.dashboard.queries import dashboard_filtered_totals, team_match_log
 from touchline.league.expected_sql import FORM_BEFORE_MATCHES, LONGEST_STREAKS, TABLE_PROGRESSION
@@ -177,3 +179,10 @@ def test_current_matches_are_clustered_again_after_a_shuffled_join(spark, update
     places = set(tuples(current.select("Date", F.spark_partition_id())))
     assert len(places) == len({day for day, _ in places})
     assert_matches_sql(current, updated_dir, f"SELECT * FROM {UPDATED_MATCHES}")
+
+
+def test_bets_are_totalled_per_day_and_balanced_in_tasks_of_bounded_size(spark, crowded_dir):
+    returns = flat_stake_backtest(spark, crowded_dir)
+    assert not shuffles(returns, "League", "Pick", "Date")
+    assert min(shuffles(returns, "League", "Pick")) >= MATCHES / ROWS_PER_TASK
+    assert_matches_sql(returns, crowded_dir, FLAT_STAKE_RETURNS)

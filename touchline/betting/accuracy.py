@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.odds import overround, pick_wins, usable
 from touchline.functions.scores import POINTS_FOR_DRAW, POINTS_FOR_WIN, points
 from touchline.operators.matches import having, played_appearances, played_matches
+from touchline.operators.sizing import count_tasks, spread
 from touchline.schema import BOOKS, GOAL_COLUMNS, MARKETS, PICKS, PRICE_COLUMNS, market_columns, price_column
 
 # The lower ends of the price bands, from favourites to long shots.
@@ -49,16 +50,16 @@ def book_accuracy(matches: DataFrame) -> DataFrame:
     )
 
 
-def _settled_offers(matches: DataFrame, books: Sequence[str], *kept: str) -> DataFrame:
+def _settled_offers(matches: DataFrame, books: Sequence[str]) -> DataFrame:
     """One row per usable price of a played match: Book, Pick, Price and whether it `Won`."""
     prices = {(book, pick): price_column(book, pick) for book in books for pick in PICKS}
     offers = ", ".join(
         f"struct('{book}' AS Book, '{pick}' AS Pick, {price} AS Price, {pick}_won AS Won)"
         for (book, pick), price in prices.items()
     )
-    played = played_matches(matches, *kept, *GOAL_COLUMNS, *prices.values())
+    played = played_matches(matches, *GOAL_COLUMNS, *prices.values())
     settled = played.withColumns({f"{pick}_won": pick_wins(pick) for pick in PICKS})
-    return settled.selectExpr(*kept, f"inline(array({offers}))").where(usable("Price"))
+    return settled.selectExpr(f"inline(array({offers}))").where(usable("Price"))
 
 
 def calibration(matches: DataFrame) -> DataFrame:
@@ -80,18 +81,25 @@ def calibration(matches: DataFrame) -> DataFrame:
 def flat_stake_returns(matches: DataFrame) -> DataFrame:
     """Daily profit, balance and drawdown, per league, of always staking the same amount on the same pick.
 
-    Bets are added up per day first, so the running window of even the largest league sees one row a day.
+    Bets are added up per day first, so the running window of even the largest league sees one row a day. Until then
+    the picks are columns, so a match takes one row and not five.
     """
-    # As a decimal, a price of 1.005 pays 101 cents; as a double it would fall just short of the half.
-    payout = F.round(F.col("Price").cast("decimal(34, 16)") * STAKE_CENTS).cast("long")
-    days = (
-        _settled_offers(having(matches, "League", "Date"), ["B365"], "League", "Date")
-        .groupBy("League", "Pick", "Date")
-        .agg(
-            F.count("*").alias("Bets"),
-            F.sum(F.when(F.col("Won"), payout).otherwise(0) - STAKE_CENTS).alias("ProfitCents"),
-        )
+    dated, prices = having(matches, "League", "Date"), {pick: price_column("B365", pick) for pick in PICKS}
+
+    def day_total(pick: str, price: str) -> Column:
+        # As a decimal, a price of 1.005 pays 101 cents; as a double it would fall just short of the half.
+        payout = F.round(F.col(price).cast("decimal(34, 16)") * STAKE_CENTS).cast("long")
+        profit = F.sum(F.when(usable(price), F.when(pick_wins(pick), payout).otherwise(0) - STAKE_CENTS))
+        return F.struct(F.lit(pick).alias("Pick"), F.count_if(usable(price)).alias("Bets"), profit.alias("ProfitCents"))
+
+    totals = (
+        played_matches(dated, "League", "Date", *GOAL_COLUMNS, *prices.values())
+        .groupBy("League", "Date")
+        .agg(F.array(*[day_total(pick, price) for pick, price in prices.items()]).alias("Picks"))
+        .select("League", "Date", F.inline("Picks"))
+        .where("Bets > 0")
     )
+    days = spread(totals.select("League", "Pick", "Date", "Bets", "ProfitCents"), count_tasks(dated), "League", "Pick")
     so_far = Window.partitionBy("League", "Pick").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
     balances = days.withColumn("BalanceCents", F.sum("ProfitCents").over(so_far))
     peak = F.greatest(F.max("BalanceCents").over(so_far), F.lit(0))
