@@ -20,9 +20,9 @@ from touchline.sources import partitioned, tables
 from touchline.streaming.expected_sql import CURRENT_MATCHES
 from touchline.streaming.queries import stream_upsert_matches
 from touchline.updates import snapshots
-from touchline.updates.expected_sql import MERGED_MATCHES, UPDATED_MATCHES
+from touchline.updates.expected_sql import CURRENT_SEASON_STATS, MERGED_MATCHES, UPDATED_MATCHES
 from touchline.updates.match_table import current_matches
-from touchline.updates.queries import upsert_match_updates
+from touchline.updates.queries import incremental_season_stats, upsert_match_updates
 
 MATCHES, ROWS_PER_TASK = 600, 60
 
@@ -186,3 +186,8 @@ def test_bets_are_totalled_per_day_and_balanced_in_tasks_of_bounded_size(spark,
     assert not shuffles(returns, "League", "Pick", "Date")
     assert min(shuffles(returns, "League", "Pick")) >= MATCHES / ROWS_PER_TASK
     assert_matches_sql(returns, crowded_dir, FLAT_STAKE_RETURNS)
+
+
+def test_the_matches_behind_the_statistics_are_counted_in_one_sized_shuffle(spark, updated_dir, written):
+    assert_matches_sql(incremental_season_stats(spark, updated_dir), updated_dir, CURRENT_SEASON_STATS)
+    assert_one_sized_shuffle(written[0])

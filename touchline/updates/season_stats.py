@@ -57,7 +57,8 @@ class SeasonStatsTable(SnapshotTable):
         self._publish(totals.replaced(touched, rows), counted.upserted(added))
 
     def _load(self, matches: DataFrame) -> None:
-        counted = self._by_match(self._counted_schema, {}).loaded(_as_counted(matches))
+        empty = self._by_match(self._counted_schema, {})
+        counted = empty.loaded(_as_counted(empty.in_pieces(matches)))
         self._publish(self._totals({}).replaced([], _settled(_contributions(counted.read()))), counted)
 
     def _totals(self, folders: dict) -> PartitionedRows:
@@ -70,7 +71,7 @@ class SeasonStatsTable(SnapshotTable):
 
 
 def _as_counted(facts: DataFrame) -> DataFrame:
-    matches = facts.groupBy(*_MATCH_FACTS).agg(F.count("*").alias("Copies"))
+    matches = facts.groupBy(*facts.columns).agg(F.count("*").alias("Copies"))
     return matches.selectExpr("*", "cast(NULL AS timestamp_ntz) AS PublishedAt", "bigint(NULL) AS UpdateID")
 
 
