@@ -17,8 +17,8 @@ from touchline.league.queries import standings_progression, team_form_before_mat
 from touchline.operators import sizing, skew
 from touchline.operators.id_sets import id_set, where_listed
 from touchline.sources import partitioned, tables
-from touchline.streaming.expected_sql import CURRENT_MATCHES
-from touchline.streaming.queries import stream_upsert_matches
+from touchline.streaming.expected_sql import CURRENT_MATCHES, LIVE_SEASON_TOTALS
+from touchline.streaming.queries import stream_team_season_stats, stream_upsert_matches
 from touchline.updates import snapshots
 from touchline.updates.expected_sql import CURRENT_SEASON_STATS, MERGED_MATCHES, UPDATED_MATCHES
 from touchline.updates.match_table import current_matches
@@ -191,3 +191,8 @@ def test_bets_are_totalled_per_day_and_balanced_in_tasks_of_bounded_size(spark,
 def test_the_matches_behind_the_statistics_are_counted_in_one_sized_shuffle(spark, updated_dir, written):
     assert_matches_sql(incremental_season_stats(spark, updated_dir), updated_dir, CURRENT_SEASON_STATS)
     assert_one_sized_shuffle(written[0])
+
+
+def test_the_live_statistics_start_from_one_sized_shuffle(spark, updated_dir, written):
+    assert_matches_sql(stream_team_season_stats(spark, updated_dir), updated_dir, LIVE_SEASON_TOTALS)
+    assert_one_sized_shuffle(written[0])
