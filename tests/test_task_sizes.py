@@ -16,6 +16,8 @@ from touchline.league.expected_sql import FORM_BEFORE_MATCHES, LONGEST_STREAKS,
 from touchline.league.queries import standings_progression, team_form_before_match, team_longest_streaks
 from touchline.operators import sizing, skew
 from touchline.operators.id_sets import id_set, where_listed
+from touchline.quality import rules
+from touchline.quality.rules import VALID_TABLE, quarantine_matches
 from touchline.sources import partitioned, tables
 from touchline.streaming.expected_sql import CURRENT_MATCHES, LIVE_SEASON_TOTALS
 from touchline.streaming.queries import stream_team_season_stats, stream_upsert_matches
@@ -196,3 +198,19 @@ def test_the_matches_behind_the_statistics_are_counted_in_one_sized_shuffle(spar
 def test_the_live_statistics_start_from_one_sized_shuffle(spark, updated_dir, written):
     assert_matches_sql(stream_team_season_stats(spark, updated_dir), updated_dir, LIVE_SEASON_TOTALS)
     assert_one_sized_shuffle(written[0])
+
+
+def test_valid_and_quarantined_matches_are_written_without_a_sort(spark, warehouse, crowded_dir, monkeypatch):
+    land(crowded_dir, tables.MATCHES, [match(-1, "A", "A", 1, 0)])
+    plans, write = [], rules.write_parquet
+
+    def explained(rows, folder, partition_by):
+        table = warehouse.qualified("explained")
+        spark.sql(f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet PARTITIONED BY ({partition_by})")
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {table} SELECT * FROM {{rows}}", rows=rows).first()[0])
+        write(rows, folder, partition_by)
+
+    monkeypatch.setattr(rules, "write_parquet", explained)
+    assert quarantine_matches(warehouse, tables.read_matches(spark, crowded_dir)).count() == 1
+    assert warehouse.read(VALID_TABLE).count() == len(fixture_list())
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0]

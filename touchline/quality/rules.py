@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.scores import result_by_goals
 from touchline.functions.seasons import start_year
 from touchline.schema import GOAL_COLUMNS, HALF_TIME_COLUMNS, PRICE_COLUMNS, SIDES, STATISTIC_COLUMNS, UNKNOWN
-from touchline.sources.storage import partition_folders, write_parquet
+from touchline.sources.storage import partition_folders, unsorted_writes, write_parquet
 from touchline.sources.warehouse import Warehouse
 
 VALID_TABLE = "valid_matches"
@@ -44,14 +44,15 @@ def quarantine_matches(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
     """Sort all rows into the tables of valid and of quarantined matches, and return the quarantined ones.
 
     Their `RuleNames` are the rules that each of them breaks. The two tables are the partitions of one
-    folder, so a single pass over the matches replaces both.
+    folder, so a single pass over the matches replaces both, and no task holds its rows back to sort them.
     """
     rules = _rules()
     rule_names = F.array_compact(F.array(*[F.when(condition, name) for name, condition in rules.items()]))
     checked = matches.withColumn("RuleNames", F.when(reduce(operator.or_, rules.values()), rule_names))
     destination = F.when(F.col("RuleNames").isNull(), VALID_TABLE).otherwise(QUARANTINE_TABLE)
     folder = warehouse.versions(VALID_TABLE).new_subfolder()
-    write_parquet(checked.withColumn("Destination", destination), folder, partition_by="Destination")
+    with unsorted_writes(matches.sparkSession, partitions=2):
+        write_parquet(checked.withColumn("Destination", destination), folder, partition_by="Destination")
     written = partition_folders(warehouse.spark, folder)
     for table, schema in ((VALID_TABLE, matches.schema), (QUARANTINE_TABLE, checked.schema)):
         folders = [written[table]] if table in written else []
