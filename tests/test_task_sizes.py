@@ -19,6 +19,7 @@ from touchline.operators.id_sets import id_set, where_listed
 from touchline.quality import rules
 from touchline.quality.rules import VALID_TABLE, quarantine_matches
 from touchline.sources import partitioned, tables
+from touchline.sources.match_csv import read_match_csv, write_match_csv
 from touchline.streaming.expected_sql import CURRENT_MATCHES, LIVE_SEASON_TOTALS
 from touchline.streaming.queries import stream_team_season_stats, stream_upsert_matches
 from touchline.updates import snapshots
@@ -214,3 +215,11 @@ def test_valid_and_quarantined_matches_are_written_without_a_sort(spark, warehou
     assert quarantine_matches(warehouse, tables.read_matches(spark, crowded_dir)).count() == 1
     assert warehouse.read(VALID_TABLE).count() == len(fixture_list())
     assert "WriteFiles" in plans[0] and "Sort" not in plans[0]
+
+
+def test_an_export_is_cut_into_files_of_bounded_size(spark, crowded_dir):
+    matches, folder = tables.read_matches(spark, crowded_dir), f"{crowded_dir}/export"
+    write_match_csv(matches, folder, rows_per_file=100)
+    exported = read_match_csv(spark, folder)
+    assert max(Counter(tuples(exported.select(F.input_file_name()))).values()) == 100
+    assert_rows(exported, tuples(matches))

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.schema import MATCH_SCHEMA
 from touchline.sources.versioned import current_content, replacing
 
+# Values may hold line breaks, so a file can't be split and is read whole by one task.
+ROWS_PER_FILE = 100_000
+
 # Inner quotes are doubled, backslashes mean nothing and spaces belong to the value.
 _DIALECT = {
     "header": True,
@@ -17,10 +20,10 @@ _DIALECT = {
 }
 
 
-def write_match_csv(matches: DataFrame, folder: str) -> None:
+def write_match_csv(matches: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace a folder's content with CSV files of the matches. Null and empty text are both an empty field."""
     with replacing(matches.sparkSession, folder) as content:
-        matches.write.options(**_DIALECT, emptyValue="").csv(content)
+        matches.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(content)
 
 
 def read_match_csv(spark: SparkSession, folder: str) -> DataFrame:
