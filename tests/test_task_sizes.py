@@ -7,7 +7,17 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, land, match, physical_plan, setting, tuples, update, withdrawal
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    land,
+    match,
+    physical_plan,
+    setting,
+    tuples,
+    update,
+    withdrawal,
+)
 from touchline.betting.expected_sql import FLAT_STAKE_RETURNS
 from touchline.betting.queries import flat_stake_backtest
 from touchline.dashboard.expected_sql import HEADLINE_TOTALS, MATCH_LOG
